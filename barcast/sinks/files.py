@@ -1,0 +1,46 @@
+"""Small file operations through Spark's Hadoop client, so that any path Spark can write to works."""
+
+from __future__ import annotations
+
+import posixpath
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern``, sorted."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a new small file, which readers see either whole or not at all."""
+    file_system, location = _locate(spark, path)
+    _, draft = _locate(spark, posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}"))
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, location):
+        raise OSError(f"could not create {path}")
