@@ -14,9 +14,10 @@ from functools import reduce
 from operator import and_
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barcast.functions.literals import is_among
 from barcast.functions.statistics import QUARTILES
 from barcast.operators.broadcast import broadcast_if_small, join_null_safe
 from barcast.operators.chunks import CHUNK, SEQUENCE, chunked_quartiles
@@ -61,12 +62,6 @@ def _aggregated(rows: DataFrame, keys: Sequence[str], aggregates: dict[str, Aggr
     return rows.groupBy(*keys).agg(*(_build(figure).alias(name) for name, figure in aggregates.items()))
 
 
-def _is_among(key: str, listed: list[Row]) -> Column:
-    values = {row[key] for row in listed}
-    known = F.col(key).isNotNull() & F.col(key).isin(sorted(values - {None}))
-    return known | F.col(key).isNull() if None in values else known
-
-
 @dataclass(frozen=True)
 class LargeKeys:
     """Which keys have large groups, and into how many chunks their rows should be cut."""
@@ -79,7 +74,8 @@ class LargeKeys:
         """Size the groups of ``rows``, each row counting as ``row_cost``; None if all of them fit a task."""
         size, ceiling = F.sum(F.lit(row_cost)).alias("_size"), _group_limit(rows)
         sizes = rows.groupBy(*keys).agg(size).where(F.col("_size") > min(MIN_LARGE_ROWS, ceiling))
-        largest = sizes.orderBy(F.desc("_size")).take(MAX_LISTED_GROUPS + 1)
+        as_text = sizes.withColumns({key: F.col(key).cast("string") for key in keys})
+        largest = as_text.orderBy(F.desc("_size")).take(MAX_LISTED_GROUPS + 1)
         if not largest:
             return None
         total = rows.agg(size).first()[0]
@@ -89,7 +85,7 @@ class LargeKeys:
             return None
         if len(listed) > MAX_LISTED_GROUPS:
             return cls(F.lit(True), _chunk_count(rows, total))
-        condition = reduce(and_, (_is_among(key, listed) for key in keys))
+        condition = reduce(and_, (is_among(rows, key, (row[key] for row in listed)) for key in keys))
         return cls(condition, _chunk_count(rows, sum(row["_size"] for row in listed)))
 
     @classmethod

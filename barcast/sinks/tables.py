@@ -15,9 +15,9 @@ from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barcast.functions.literals import distinct_texts
 from barcast.sinks import files
 
 _SCHEMA_FILE = "_schema.json"
@@ -168,4 +168,4 @@ class PartitionedTable(Versions):
     def _touched_by(self, changes: DataFrame) -> DataFrame | None:
         if not self.exists():
             return None
-        return self.read(row[0] for row in changes.select(self.column).distinct().collect())
+        return self.read(distinct_texts(changes, self.column))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.constants import POLL_SECONDS
+from barcast.functions.literals import literal_for
 from barcast.sinks import files
 from barcast.sinks.workspace import Workspace
 
@@ -39,6 +40,5 @@ def run_stream(
 
 def within_span_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The ``stored`` rows between the batch's least and greatest ``column``; Parquet skips all others."""
-    kind = batch.schema[column].dataType
     bounds = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return stored.where(F.col(column).between(*(F.lit(bound).cast(kind) for bound in bounds)))
+    return stored.where(F.col(column).between(*(literal_for(batch, column, bound) for bound in bounds)))

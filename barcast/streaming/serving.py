@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.functions.literals import distinct_texts, is_among
 from barcast.functions.statistics import mean_absolute_error, mean_squared_error
 from barcast.functions.times import later_by, month_of
 from barcast.models.registry import Registry
@@ -64,8 +65,8 @@ def stream_forecast_accuracy(
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         new = arrivals.append(batch.sortWithinPartitions("month_start"), label)
-        months = [row.month_start for row in new.select("month_start").distinct().collect()]
-        accuracy.replace(_monthly_errors(arrivals.read().where(F.col("month_start").isin(months))), label)
+        touched = is_among(new, "month_start", distinct_texts(new, "month_start"))
+        accuracy.replace(_monthly_errors(arrivals.read().where(touched)), label)
 
     forecasts = (
         stream_table(spark, data_dir, "forecast_log", files_per_batch)

@@ -6,7 +6,7 @@ import pytest
 from barcast.session import build_session
 from barcast.sources.schemas import SCHEMAS
 from tests.market import awkward_market
-from tests.support import write_tables
+from tests.support import groups_limited_to, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +46,16 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, spark):
+    """The sample tables, and the awkward ones with a group limit that their longer series exceed."""
+    if request.param == "sample":
+        yield request.getfixturevalue("sample_dir")
+    else:
+        with groups_limited_to(spark, 800):
+            yield request.getfixturevalue("awkward_dir")
+
+
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")

@@ -7,17 +7,20 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barcast.operators.groups import MAX_GROUP_ROWS_SETTING
+from barcast.sinks import files
 from barcast.sources.schemas import SCHEMAS
 
 _STARTED = time.time()
@@ -33,7 +36,7 @@ def add_file(data_dir: Path | str, table: str, rows: list[dict]) -> None:
     os.utime(path, (_STARTED + number, _STARTED + number))
 
 
-def write_tables(data_dir: Path, **tables: list[dict]) -> str:
+def write_tables(data_dir: Path | str, **tables: list[dict]) -> str:
     for table, rows in tables.items():
         add_file(data_dir, table, rows)
     return str(data_dir)
@@ -101,6 +104,26 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
         spark.conf.unset(key) if earlier is None else spark.conf.set(key, earlier)
 
 
+class Stopped(Exception):
+    """Stands for a process that dies."""
+
+
+@contextmanager
+def dying_in(table: str, finished: bool = False) -> Iterator[None]:
+    """Make the enclosed job die with the data of ``table`` written, and that version ``finished`` or not."""
+    write_text = files.write_text
+
+    def dying(spark: SparkSession, path: str, text: str) -> None:
+        is_fatal = f"/{table}/v" in path
+        if finished or not is_fatal:
+            write_text(spark, path, text)
+        if is_fatal:
+            raise Stopped(f"stopped in {table}")
+
+    with mock.patch.object(files, "write_text", dying), pytest.raises(Exception, match=f"stopped in {table}"):
+        yield
+
+
 def groups_limited_to(spark: SparkSession, rows: int):
     """Treat groups of more than ``rows`` rows as too large for a task."""
     return setting(spark, MAX_GROUP_ROWS_SETTING, rows)

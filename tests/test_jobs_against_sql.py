@@ -6,7 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from barcast.catalog import all_jobs
-from tests.support import assert_same_rows, groups_limited_to, run_sql
+from tests.support import assert_same_rows, run_sql
 
 JOBS = all_jobs()
 
@@ -16,21 +16,8 @@ def statement_of(name):
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-STATED = [name for name in JOBS if statement_of(name)]
-
-
-def check(spark, name, data_dir):
+@pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
+def test_job_returns_what_its_statement_returns(spark, data_dir, name):
     expected = run_sql(data_dir, statement_of(name))
     assert expected.num_rows > 0
     assert_same_rows(JOBS[name](spark, data_dir), expected)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_some_groups_too_large_for_a_task(spark, awkward_dir, name):
-    with groups_limited_to(spark, 800):
-        check(spark, name, awkward_dir)
