@@ -9,6 +9,9 @@ from barcast.constants import DRIFT_DEVIATIONS, FENCE_FACTOR
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+# A quantile sketch of this size keeps ranks within about 0.3 percent.
+SKETCH_SIZE = 1000
+
 
 def _over(aggregate: Column, window: WindowSpec | None) -> Column:
     return aggregate if window is None else aggregate.over(window)
@@ -31,6 +34,28 @@ def sample_std(value: Column, window: WindowSpec | None = None) -> Column:
     return F.when(deviation.isNotNull() & is_constant(value, window), 0.0).otherwise(deviation)
 
 
+def interpolate(below: Column, above: Column, fraction: Column) -> Column:
+    """The point ``fraction`` of the way between two neighbouring values; exactly the value if they are equal."""
+    return F.when(below == above, below).otherwise((1 - fraction) * below + fraction * above)
+
+
+def quartiles_of_sorted(values: Column) -> Column:
+    """The three linearly interpolated quartiles of a sorted array; null if it is empty."""
+
+    def quartile(share: float) -> Column:
+        place = share * (F.size(values) - 1)
+        below, above = (F.get(values, index.cast("int")) for index in (F.floor(place), F.ceil(place)))
+        return interpolate(below, above, place - F.floor(place))
+
+    return F.when(F.size(values) > 0, F.array(*map(quartile, QUARTILES)))
+
+
+def sketched_quartiles(value: Column, sketch_size: int = SKETCH_SIZE) -> Column:
+    """An aggregate in fixed memory: three of the values whose ranks are close to the quartiles'."""
+    sketch = F.kll_sketch_agg_double(value.cast("double"), sketch_size)
+    return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(list(QUARTILES))))
+
+
 def fences(quartiles: Column, factor: float = FENCE_FACTOR) -> tuple[Column, Column]:
     """The lower and upper outlier fence for an array of the three quartiles."""
     reach = factor * (quartiles[2] - quartiles[0])

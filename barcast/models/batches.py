@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, chain, groupby
 from operator import itemgetter
 
@@ -10,6 +10,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from barcast.constants import WINDOW_LENGTH
+from barcast.session import shuffle_width
 
 # The most partial sums of one key that are ever brought together in one place.
 FAN_IN = 32
@@ -19,9 +24,9 @@ _VECTORS_PER_BATCH = 256
 KeyedVector = tuple[tuple, np.ndarray]
 
 
-def complete_windows(values: np.ndarray, length: int) -> np.ndarray:
-    """The runs of ``length`` values and their label, one per row, in which nothing is missing."""
-    windows = np.lib.stride_tricks.sliding_window_view(values, length + 1)
+def complete_windows(values: np.ndarray) -> np.ndarray:
+    """The windows in which nothing is missing, one per row and each followed by its label."""
+    windows = np.lib.stride_tricks.sliding_window_view(values, WINDOW_LENGTH + 1)
     return windows[~np.isnan(windows).any(axis=1)] if np.isnan(values).any() else windows
 
 
@@ -64,6 +69,25 @@ def add_up(partials: DataFrame) -> DataFrame:
     return salted.sortWithinPartitions(*keys, "salt").mapInArrow(add, partials.schema)
 
 
+def for_each_key(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[list[dict]], Iterable[dict]], columns: str
+) -> DataFrame:
+    """Call ``compute`` with the records of each key, which must be few, and add the key to what it yields.
+
+    ``columns`` is the schema of the yielded records in DDL; a column that one leaves out is null.
+    """
+    schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(columns)]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def of_group(group):
+        records = group.to_pylist()
+        key = {name: records[0][name] for name in keys}
+        return pa.Table.from_pylist([key | result for result in compute(records)], arrow_schema)
+
+    dealt = rows.repartition(shuffle_width(rows.sparkSession), *keys)
+    return dealt.groupBy(*keys).applyInArrow(of_group, schema)
+
+
 def total_of(encoded: Iterable[bytes]) -> np.ndarray:
     """The sum of some ``vector`` cells."""
     return np.sum([np.frombuffer(vector) for vector in encoded], axis=0)

@@ -12,7 +12,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.functions.linear import linear_output
+from barcast.functions.linear import scaled_forecast
 from barcast.models.moments import LinearModel, pooled_moments
 from barcast.models.network_fitting import Learner, Settings, WindowStore, train_on_lots
 from barcast.models.network_tables import network_from_table, network_output, network_to_table
@@ -52,7 +52,7 @@ class MomentForecaster:
 
     def forecast(self, windows: DataFrame, store: Table) -> DataFrame:
         model = {name: F.lit(value) for name, value in store.read().first().asDict().items()}
-        return windows.withColumns(model).withColumn("output", linear_output(F.col("features"))).drop(*model)
+        return windows.withColumns(model).withColumn("output", scaled_forecast()).drop(*model)
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ class EstimatorForecaster:
             array_to_vector("features").alias("features"), F.col("scaled").alias("label")
         )
         model = Pipeline(stages=[self.estimator]).fit(examples)
-        with store.new_version(examples.schema) as folder:
+        with store.new_version(examples.schema, "mllib") as folder:
             model.save(folder)
 
     def forecast(self, windows: DataFrame, store: Table) -> DataFrame:

@@ -7,13 +7,12 @@ One pass over a series therefore serves any number of fits, tuning trials, epoch
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Any, NamedTuple, Self
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -38,6 +37,10 @@ class LinearModel(NamedTuple):
     intercept: float
     weights: np.ndarray
 
+    @classmethod
+    def of(cls, record: Mapping) -> LinearModel:
+        return cls(record["intercept"], np.array(record["weights"]))
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -98,7 +101,7 @@ def _partial_moments(packed: DataFrame, keys: Sequence[str], tag: str | None) ->
         tags = arrays_in(batch[tag]) if tag else None
         for key, values in zip(keys_in(batch, keys), arrays_in(batch["values"]), strict=True):
             for part, run in _runs(values, next(tags)) if tag else [((), values)]:
-                windows = complete_windows(run, WINDOW_LENGTH)
+                windows = complete_windows(run)
                 if len(windows):
                     yield (*key, *part), Moments.of(windows).pack()
 
@@ -142,32 +145,12 @@ def pooled_moments(splits: DataFrame) -> dict[str, Moments]:
     """The moments of each prepared split over all symbols together; a split without windows is absent."""
     packed = strips(splits, ["split_name", "symbol"], "scaled")
     partials = add_up(_partial_moments(packed, ["split_name"], None)).collect()
-    return _by_part((row["split_name"], row["vector"]) for row in partials)
+    return moments_by(partials, "split_name")
 
 
-def _by_part(partials: Iterable[tuple[Any, bytes]]) -> dict[Any, Moments]:
+def moments_by(partials: Iterable[Mapping], part: str) -> dict[Any, Moments]:
+    """Add up records of partial moments by their value of ``part``, in the order of those values."""
     vectors: dict[Any, list[bytes]] = {}
-    for part, vector in partials:
-        vectors.setdefault(part, []).append(vector)
-    return {part: Moments.unpack(total_of(encoded)) for part, encoded in sorted(vectors.items())}
-
-
-def solve_each(
-    moments: DataFrame,
-    keys: Sequence[str],
-    part: str,
-    solve: Callable[[dict[Any, Moments], dict], Iterable[tuple]],
-    columns: str,
-) -> DataFrame:
-    """Call ``solve`` for each key with its moments by ``part``, in order, and the other columns of its rows.
-
-    The tuples it yields become rows with the keys and ``columns``, a schema in DDL.
-    """
-    schema = StructType([*(moments.schema[key] for key in keys), *StructType.fromDDL(columns)])
-
-    def of_group(key, partials):
-        parts = _by_part(zip(partials[part], partials["vector"], strict=True))
-        shared = {column: values.iat[0] for column, values in partials.items()}
-        return pd.DataFrame([(*key, *row) for row in solve(parts, shared)], columns=schema.names)
-
-    return moments.groupBy(*keys).applyInPandas(of_group, schema)
+    for partial in partials:
+        vectors.setdefault(partial[part], []).append(partial["vector"])
+    return {name: Moments.unpack(total_of(encoded)) for name, encoded in sorted(vectors.items())}

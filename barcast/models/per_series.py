@@ -3,30 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from barcast.constants import WINDOW_LENGTH
 from barcast.functions.scaling import SCALER
 from barcast.functions.splits import SPLITS
-from barcast.models.batches import complete_windows
-from barcast.models.moments import LinearModel, Moments, solve_each
+from barcast.models.batches import complete_windows, for_each_key
+from barcast.models.moments import LinearModel, Moments, moments_by
 from barcast.models.regressors import Regressor, continue_training, settings_of, window_mean
 from barcast.operators.windows import strips
 
 _FIT_COLUMNS = (
     "train_windows bigint, eval_windows bigint, test_windows bigint, params string, intercept double, "
-    "weights array<double>, eval_mse double, test_mse double, rival_mse double"
+    "weights array<double>, train_mse double, eval_mse double, test_mse double, rival_mse double"
 )
 _BACKTEST_COLUMNS = "train_windows bigint, test_windows bigint, model_mse double, baseline_mse double"
 _RETRAIN_COLUMNS = (
-    "symbol string, base_model_id bigint, scaler_min double, scaler_max double, window_count bigint, "
-    "mse_before double, mse_after double, intercept double, weights array<double>"
+    "window_count bigint, mse_before double, mse_after double, intercept double, weights array<double>"
 )
 
 
@@ -42,25 +38,27 @@ def fit_each(
     if rivals is not None:
         moments = moments.join(rivals.select("symbol", "intercept", "weights"), "symbol", "left")
 
-    def fit(parts: dict[str, Moments], rival: dict) -> Iterator[tuple]:
+    def fit(partials: list[dict]) -> Iterator[dict]:
+        parts = moments_by(partials, "split_name")
         train, held_out, test = map(parts.get, SPLITS)
-        counts = [part.count if part else 0 for part in (train, held_out, test)]
-        if train is None:
-            yield *counts, None, None, None, None, None, None
-            return
-        fitted = [(each, each.fit(train)) for each in (candidates if held_out else candidates[:1])]
-        regressor, model = min(fitted, key=lambda pair: held_out.mse(pair[1]) if held_out else 0.0)
-        has_rival = test and rival.get("weights") is not None
-        yield (
-            *counts,
-            settings_of(regressor),
-            *model,
-            held_out.mse(model) if held_out else None,
-            test.mse(model) if test else None,
-            test.mse(LinearModel(rival["intercept"], rival["weights"])) if has_rival else None,
-        )
-
-    return solve_each(moments, keys, "split_name", fit, _FIT_COLUMNS)
+        result = {f"{split}_windows": parts[split].count if split in parts else 0 for split in SPLITS}
+        if train:
+            regressor, model = _tuned(candidates, train, held_out)
+            result |= {"params": settings_of(regressor), **model._asdict()}
+            result |= {f"{split}_mse": part.mse(model) for split, part in parts.items()}
+        if test and partials[0].get("weights"):
+            result["rival_mse"] = test.mse(LinearModel.of(partials[0]))
+        yield result
+
+    return for_each_key(moments, keys, fit, _FIT_COLUMNS)
+
+
+def _tuned(
+    candidates: Sequence[Regressor], train: Moments, held_out: Moments | None
+) -> tuple[Regressor, LinearModel]:
+    if held_out is None:
+        return candidates[0], candidates[0].fit(train)
+    return min(((each, each.fit(train)) for each in candidates), key=lambda fit: held_out.mse(fit[1]))
 
 
 def backtest_each(moments: DataFrame, keys: Sequence[str], period: str, regressor: Regressor) -> DataFrame:
@@ -69,12 +67,19 @@ def backtest_each(moments: DataFrame, keys: Sequence[str], period: str, regresso
     ``baseline_mse`` is the error of forecasting each window's mean.
     """
 
-    def backtest(parts: dict[int, Moments], _: dict) -> Iterator[tuple]:
-        for earlier, (name, test) in zip(accumulate(parts.values()), list(parts.items())[1:], strict=False):
-            errors = test.mse(regressor.fit(earlier)), test.mse(window_mean(test.length))
-            yield name, earlier.count, test.count, *errors
+    def backtest(partials: list[dict]) -> Iterator[dict]:
+        (_, earlier), *later = moments_by(partials, period).items()
+        for name, test in later:
+            yield {
+                period: name,
+                "train_windows": earlier.count,
+                "test_windows": test.count,
+                "model_mse": test.mse(regressor.fit(earlier)),
+                "baseline_mse": test.mse(window_mean(test.length)),
+            }
+            earlier += test
 
-    return solve_each(moments, keys, period, backtest, f"{period} int, {_BACKTEST_COLUMNS}")
+    return for_each_key(moments, keys, backtest, f"{period} int, {_BACKTEST_COLUMNS}")
 
 
 def retrain_each(daily: DataFrame, bases: DataFrame, batch_size: int) -> DataFrame:
@@ -83,22 +88,16 @@ def retrain_each(daily: DataFrame, bases: DataFrame, batch_size: int) -> DataFra
     A pass is sequential, so it runs in one task. That is safe for ``daily`` series, which have at most one
     value per day of the calendar.
     """
-    schema = StructType.fromDDL(_RETRAIN_COLUMNS)
-
-    def retrain(key, packed):
-        ordered = packed.sort_values("block_no")["values"]
-        windows = np.vstack([complete_windows(values, WINDOW_LENGTH) for values in ordered])
-        if not len(windows):
-            return pd.DataFrame(columns=schema.names)
-        base = LinearModel(packed["intercept"].iat[0], packed["weights"].iat[0])
-        model = continue_training(base, np.split(windows, range(batch_size, len(windows), batch_size)))
-        errors = map(Moments.of(windows).mse, (base, model))
-        return pd.DataFrame([(*key, len(windows), *errors, *model)], columns=schema.names)
+
+    def retrain(packed: list[dict]) -> Iterator[dict]:
+        in_order = sorted(packed, key=itemgetter("block_no"))
+        windows = np.vstack([complete_windows(np.array(strip["values"], float)) for strip in in_order])
+        if len(windows):
+            base, moments = LinearModel.of(packed[0]), Moments.of(windows)
+            model = continue_training(base, np.split(windows, range(batch_size, len(windows), batch_size)))
+            errors = {"mse_before": moments.mse(base), "mse_after": moments.mse(model)}
+            yield {"window_count": len(windows), **errors, **model._asdict()}
 
     base_models = bases.select("symbol", F.col("model_id").alias("base_model_id"), "intercept", "weights")
-    return (
-        strips(daily, ["symbol", *SCALER], "scaled")
-        .join(base_models, "symbol")
-        .groupBy("symbol", "base_model_id", *SCALER)
-        .applyInPandas(retrain, schema)
-    )
+    based = strips(daily, ["symbol", *SCALER], "scaled").join(base_models, "symbol")
+    return for_each_key(based, ["symbol", "base_model_id", *SCALER], retrain, _RETRAIN_COLUMNS)

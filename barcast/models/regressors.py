@@ -48,11 +48,16 @@ class SmoothingRidge:
 
 Regressor = Ridge | SmoothingRidge
 
-# The 30 settings that tuning tries. The first also serves where there is nothing to tune on.
+# The 30 settings that a search on the windows of all symbols tries.
 SEARCH_SPACE = tuple(
     SmoothingRidge(penalty, decay)
-    for decay in (0.3, 0.0, 0.5, 0.7, 0.85)
-    for penalty in (10.0, 0.01, 0.1, 1.0, 100.0, 1000.0)
+    for decay in (0.0, 0.3, 0.5, 0.7, 0.85, 0.95)
+    for penalty in (0.01, 0.1, 1.0, 10.0, 1000.0)
+)
+
+# One series' eval split can tell only a few settings apart. The first also serves where there is none.
+SERIES_SEARCH_SPACE = tuple(
+    SmoothingRidge(penalty, decay) for decay in (0.3, 0.0, 0.6) for penalty in (10.0, 1.0)
 )
 
 

@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barcast.functions.statistics import QUARTILES
+from barcast.functions.statistics import QUARTILES, interpolate
 from barcast.operators.broadcast import broadcast_if_small, join_null_safe
 from barcast.sinks.scratch import materialize
 
@@ -84,8 +84,7 @@ def chunked_quartiles(
     def interpolated(place: Column) -> Column:
         below = F.min(F.when(F.col("_through") > F.floor(place), F.col("_value")))
         above = F.min(F.when(F.col("_through") > F.ceil(place), F.col("_value")))
-        fraction = F.max(place - F.floor(place))
-        return F.when(below == above, below).otherwise((1 - fraction) * below + fraction * above)
+        return interpolate(below, above, F.max(place - F.floor(place)))
 
     found = ranked.groupBy(*group).agg(F.array(*map(interpolated, places)).alias("_quartiles"))
     return found.groupBy(*keys).agg(

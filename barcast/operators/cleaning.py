@@ -23,11 +23,9 @@ def restricted(column: str, only: Column | None) -> Column:
     return F.col(column) if only is None else F.when(only, F.col(column))
 
 
-def fill_forward(series: Series, columns: Sequence[str], only: Column | None = None) -> Series:
-    """Replace nulls by the last earlier value; leading nulls stay. ``only`` selects the rows that take part."""
-    known = {f"_known_{column}": restricted(column, only) for column in columns}
-    filled = {column: F.coalesce(column, restricted(f"_known_{column}", only)) for column in columns}
-    return series.with_last_known(**known).with_columns(**filled).drop(*known)
+def fill_forward(series: Series, columns: Sequence[str]) -> Series:
+    """Replace nulls by the last earlier value of their column, however far back; leading nulls stay."""
+    return series.with_last_known(**{column: F.col(column) for column in columns})
 
 
 def drop_outliers(

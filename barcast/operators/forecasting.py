@@ -1,37 +1,23 @@
-"""Applying stored linear models to series of prices."""
+"""The windows of raw prices that stored models are applied to."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.constants import WINDOW_LENGTH
-from barcast.functions.linear import linear_output
-from barcast.functions.scaling import scale, unscale
 from barcast.functions.splits import in_split
 from barcast.operators.groups import Groups
-from barcast.operators.reshape import with_computed
 from barcast.operators.series import Series
 from barcast.operators.splitting import separate_splits
-from barcast.operators.windows import with_features
-
-
-def with_scaled_window(windows: DataFrame) -> DataFrame:
-    """Add ``scaled``, the row's ``features`` on the scale of the model that is joined to it."""
-    return with_computed(windows, scaled=F.transform("features", lambda price: scale(price)))
-
-
-def price_forecast(intercept: str = "intercept", weights: str = "weights") -> Column:
-    """The price that a model forecasts after the window from :func:`with_scaled_window`."""
-    return unscale(linear_output(F.col("scaled"), 0, intercept, weights))
+from barcast.operators.windows import series_windows
 
 
 def windows_of_test_split(series: Series) -> Groups:
     """The raw ``features`` before each test row that has a whole window inside the split."""
-    test = separate_splits(series).where(in_split("test"))
-    return test.transform(lambda rows: with_features(rows, series.keys, "price"))
+    return series_windows(separate_splits(series).where(in_split("test")), "price")
 
 
 def _newest(prices: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barcast.functions.literals import is_among
-from barcast.functions.statistics import QUARTILES
+from barcast.functions.statistics import QUARTILES, quartiles_of_sorted
 from barcast.operators.broadcast import broadcast_if_small, join_null_safe
 from barcast.operators.chunks import CHUNK, SEQUENCE, chunked_quartiles
 from barcast.session import task_slots
@@ -44,13 +44,19 @@ class Quartiles:
     value: Column
 
     def __call__(self, window: WindowSpec | None) -> Column:
-        quartiles = F.percentile(self.value, list(QUARTILES))
-        return quartiles if window is None else quartiles.over(window)
+        """The quartiles of groups that fit a task; :func:`chunked_quartiles` finds those of the others."""
+        if window is not None:
+            return F.percentile(self.value, list(QUARTILES)).over(window)
+        # In a groupBy, sorting a list is three times as fast as percentile. The lambda sorts it only once.
+        values = F.sort_array(F.collect_list(self.value.cast("double")))
+        return F.transform(F.array(values), quartiles_of_sorted)[0]
 
 
 # One aggregate function, or a figure made of several, which is built for a window or, given None, a groupBy.
 Aggregate = Column | Callable[[WindowSpec | None], Column]
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def _build(aggregate: Aggregate, window: WindowSpec | None = None) -> Column:
     if not isinstance(aggregate, Column):
@@ -135,17 +141,12 @@ class Groups:
     @property
     def rows(self) -> DataFrame:
         """All rows as one DataFrame."""
-        return self.apply(lambda rows: rows)
-
-    def apply(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Run a last per-group ``step`` on each part, so that the small groups need no further shuffle."""
-        if self.large is None:
-            return step(self.small)
-        return step(self.small).unionByName(step(self.large.drop(CHUNK, SEQUENCE)))
+        return self.small if self.large is None else self.small.unionByName(self.large.drop(CHUNK, SEQUENCE))
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
-        """Apply a ``step`` that keeps the keys and never needs a whole group in one task."""
-        return replace(self, small=step(self.small), large=None if self.large is None else step(self.large))
+    def transform(self, step: Step, for_large: Step | None = None) -> Self:
+        """Apply to each part a ``step`` that keeps the keys and never needs a whole group in one task."""
+        large = None if self.large is None else (for_large or step)(self.large)
+        return replace(self, small=step(self.small), large=large)
 
     def where(self, condition: Column) -> Self:
         return self.transform(lambda rows: rows.where(condition))
@@ -179,7 +180,7 @@ class Groups:
 
     def with_aggregates(self, **aggregates: Aggregate) -> Self:
         """Give every row the named aggregates of its group."""
-        whole = Window.partitionBy(*self.keys)
+        whole = self._whole_group()
         small = self.small.withColumns({name: _build(figure, whole) for name, figure in aggregates.items()})
         if self.large is None:
             return replace(self, small=small)
@@ -187,6 +188,9 @@ class Groups:
         figures = broadcast_if_small(settled._aggregate_large(aggregates))
         return replace(settled, small=small, large=join_null_safe(settled.large, figures, self.keys, "left"))
 
+    def _whole_group(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys)
+
     def _settled(self) -> Self:
         """The same groups, with the large ones cheap to read twice."""
         if not self.large_is_shuffled:

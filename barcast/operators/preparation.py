@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 
 from barcast.constants import FENCE_TOLERANCE
 from barcast.functions.scaling import SCALER, scale
-from barcast.functions.splits import in_split
+from barcast.functions.splits import in_split, split_name, split_start
 from barcast.operators.bars import landed_opens
 from barcast.operators.cleaning import drop_outliers, fill_forward, restricted
 from barcast.operators.series import Series
-from barcast.operators.splitting import split_in_order
 
 
-def clean(series: Series, only: Column | None = None, tolerance: float = 0.0) -> Series:
-    """Fill the prices forward, then drop the outliers among them."""
-    return drop_outliers(fill_forward(series, ["price"], only), ["price"], only, tolerance=tolerance)
+def clean(series: Series, tolerance: float = 0.0) -> Series:
+    """Fill the prices of whole series forward, then drop the outliers among them."""
+    return drop_outliers(fill_forward(series, ["price"]), ["price"], tolerance=tolerance)
 
 
 def with_scaler(series: Series, only: Column | None = None) -> Series:
@@ -30,19 +29,32 @@ def with_scaler(series: Series, only: Column | None = None) -> Series:
     return bounded.with_columns(scaled=scale(F.col("price")))
 
 
+def split_and_fill(series: Series) -> Series:
+    """Split by time and fill train's prices forward."""
+    # Train comes first, so filling the whole series fills it alike, and in one pass with the numbering.
+    numbered = series.numbered().with_last_known(_known=F.col("price"))
+    split = numbered.with_columns(split_name=split_name(F.col("pos"), F.col("size")))
+    filled = F.when(in_split("train"), F.col("_known")).otherwise(F.col("price"))
+    return split.with_columns(price=filled).drop("_known")
+
+
 def clean_splits(series: Series) -> Series:
-    """Split by time and clean train."""
-    return clean(split_in_order(series), only=in_split("train"))
+    """Split by time, fill train and drop its outliers."""
+    return drop_outliers(split_and_fill(series), ["price"], only=in_split("train"))
 
 
 def clean_train(series: Series) -> Series:
     """The cleaned train split alone."""
-    return clean(split_in_order(series).where(in_split("train")))
+    return drop_outliers(split_and_fill(series).where(in_split("train")), ["price"])
 
 
 def scale_splits(cleaned: Series) -> Series:
     """Scale all splits by train's range, and make each a series of its own, numbered without gaps."""
-    return with_scaler(cleaned, only=in_split("train")).by("split_name").numbered().drop("size")
+    # Only train has lost rows, and it comes first, so the series need not be sorted again by split.
+    placed = cleaned.with_columns(_place=F.col("pos") - split_start(F.col("split_name"), F.col("size")))
+    renumbered = with_scaler(placed, only=in_split("train")).numbered()
+    pos = F.when(in_split("train"), F.col("pos")).otherwise(F.col("_place"))
+    return renumbered.with_columns(pos=pos).drop("_place", "size").by("split_name")
 
 
 def prepare(series: Series) -> Series:

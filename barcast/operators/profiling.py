@@ -8,13 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from barcast.functions.statistics import QUARTILES, mean, sample_std
+from barcast.functions.statistics import SKETCH_SIZE, mean, sample_std, sketched_quartiles
 from barcast.operators.groups import Groups, Quartiles
 from barcast.operators.reshape import aggregate_columns, one_row_each
 
-# Sketch sizes. They keep ranks within about 0.2 percent and distinct counts within about 2.
-RANK_ACCURACY = 1000
-_QUANTILE_SKETCH_SIZE = 2000
+# A distinct count sketch of this size is within about 2 percent.
 _DISTINCT_SKETCH_BITS = 14
 
 
@@ -64,7 +62,7 @@ def describe_approximately(rows: DataFrame, keys: Sequence[str], columns: Sequen
             "min_value": F.min(value),
             "max_value": F.max(value),
             "distinct_count": F.hll_sketch_estimate(distinct),
-            **quartile_columns(F.percentile_approx(value, list(QUARTILES), RANK_ACCURACY)),
+            **quartile_columns(sketched_quartiles(value)),
         }
 
     return aggregate_columns(rows, keys, columns, figures)
@@ -102,7 +100,7 @@ def summarize_loads(rows: DataFrame, keys: Sequence[str], load: str, column: str
         (F.var_pop(value) * F.count(value)).alias("squared_deviations"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
-        F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        F.kll_sketch_agg_double(value, SKETCH_SIZE).alias("sketch"),
     )
 
 
@@ -121,7 +119,7 @@ def accumulate_loads(summaries: DataFrame, keys: Sequence[str], load: str) -> Da
         F.sum(F.col("squared_deviations") + count * shift * shift).over(so_far).alias("squares"),
         F.min("min_value").over(so_far).alias("min_value"),
         F.max("max_value").over(so_far).alias("max_value"),
-        F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).over(so_far).alias("sketch"),
+        F.kll_merge_agg_double("sketch", SKETCH_SIZE).over(so_far).alias("sketch"),
     )
     mean_shift = F.try_divide("shifts", count)
     variance = F.greatest(F.col("squares") - F.col("shifts") * mean_shift, F.lit(0.0)) / (count - 1)

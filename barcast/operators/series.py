@@ -56,30 +56,22 @@ class Series(Groups):
 
     def numbered(self) -> Self:
         """Set ``pos``, a row's place in its series from 0, and ``size``, the length of that series."""
-        window = self._window()
-        small = self.small.withColumns(
-            {
-                "pos": F.row_number().over(window).cast("long") - 1,
-                "size": F.count("*").over(window.rowsBetween(_START, _END)),
-            }
-        )
+        pos = F.row_number().over(self._window()).cast("long") - 1
+        small = self.small.withColumns({"pos": pos, "size": F.count("*").over(self._whole_group())})
         if self.large is None:
             return replace(self, small=small)
 
-        # Freshly cut chunks have no gaps in their sequence, so they need no window and no shuffle.
-        has_gaps = CHUNK in self.large.columns
         chunked = self._chunked()
-        offsets = broadcast_if_small(chunk_offsets(chunked, self.keys, F.lit(1)))
-        if has_gaps:
-            inner = F.row_number().over(within_chunk(self.keys)) - 1
+        placed = self._with_chunk_figures(chunked, chunk_offsets(chunked, self.keys, F.lit(1)))
+        # Freshly cut chunks have no gaps in their sequence, so they need no window and no shuffle.
+        may_have_gaps = CHUNK in self.large.columns
+        if may_have_gaps:
+            placed, inner = self._by_chunk(placed), F.row_number().over(within_chunk(self.keys)) - 1
         else:
             inner = F.col(SEQUENCE) - F.col("_first")
-        large = (
-            join_null_safe(chunked, offsets, [*self.keys, CHUNK])
-            .withColumns({"pos": F.col("_before") + inner, "size": F.col("_total")})
-            .drop("_held", "_first", "_before", "_total")
-        )
-        return replace(self, small=small, large=large, large_is_shuffled=has_gaps)
+        numbered = placed.withColumns({"pos": F.col("_before") + inner, "size": F.col("_total")})
+        large = numbered.drop("_held", "_first", "_before", "_total")
+        return replace(self, small=small, large=large, large_is_shuffled=may_have_gaps)
 
     def with_last_known(self, **values: Column) -> Self:
         """Set each named column to the last non-null of its value up to and including the row."""
@@ -98,6 +90,17 @@ class Series(Groups):
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
+    def _whole_group(self) -> WindowSpec:
+        # With the order of the running calculations, Spark can do both kinds in one pass.
+        return self._window().rowsBetween(_START, _END)
+
+    def _by_chunk(self, chunked: DataFrame) -> DataFrame:
+        """One task per chunk; hashing the chunk numbers would give some tasks several and others none."""
+        return chunked.repartitionById(self.large_keys.chunk_count, CHUNK)
+
+    def _with_chunk_figures(self, chunked: DataFrame, figures: DataFrame) -> DataFrame:
+        return join_null_safe(chunked, broadcast_if_small(figures), [*self.keys, CHUNK])
+
     def _chunked(self) -> DataFrame:
         if CHUNK in self.large.columns:
             return self._settled().large
@@ -133,7 +136,7 @@ class Series(Groups):
         )
         inner = folded(within_chunk(self.keys))
         large = (
-            join_null_safe(chunked, broadcast_if_small(carries), [*self.keys, CHUNK])
+            self._by_chunk(self._with_chunk_figures(chunked, carries))
             .withColumns({name: merge(inner[name], F.col(carried[name])) for name in values})
             .drop(*carried.values())
         )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from barcast.constants import WINDOW_LENGTH
 from barcast.functions.cells import is_csv, is_missing, parse
 from barcast.functions.labels import first_that_applies
-from barcast.functions.linear import linear_output
-from barcast.functions.scaling import SCALER, scale, unscale
+from barcast.functions.linear import output_at, scaled_forecast
+from barcast.functions.scaling import scale, unscale
 from barcast.operators.groups import lookup
 from barcast.operators.reshape import with_computed
 from barcast.session import shuffle_width
@@ -100,34 +100,31 @@ def refusals(checked: DataFrame) -> DataFrame:
 
 def forecast_list() -> Column:
     """For an accepted upload, the linear model's forecast of each value that has a whole window before it."""
-    forecasts = F.transform(_window_starts(), lambda start: unscale(linear_output(F.col("scaled"), start)))
+    forecasts = F.transform(_window_starts(), lambda start: unscale(output_at(F.col("scaled"), start)))
     return F.when(F.col("status") == "ok", forecasts)
 
 
-def forecast_rows(checked: DataFrame) -> DataFrame:
-    """:func:`forecast_list` as one row per upload and position in its series."""
-    return (
-        checked.select("*", F.posexplode(forecast_list()).alias("start", "forecast"))
-        .withColumn("pos", F.col("start").cast("long") + WINDOW_LENGTH)
-        .select("upload_id", "pos", "received_at", "model_id", "forecast")
-    )
-
-
-def upload_windows(checked: DataFrame) -> DataFrame:
-    """The scaled ``features`` before each position of the accepted uploads, for a model that is costly.
+def upload_windows(checked: DataFrame, balanced: bool = False) -> DataFrame:
+    """One row per ``pos`` of the accepted uploads that has a whole window of scaled ``features`` before it.
 
-    Uploads are first cut into pieces that are dealt out evenly, so that a long one does not hold up a task.
+    ``balanced`` deals pieces of the uploads out evenly, for a model that is costly to apply.
     """
     piece, start = F.col("piece"), F.col("start")
     pieces = (
         checked.where(F.col("status") == "ok")
         .withColumn("piece", F.explode(_window_starts(_PIECE_WINDOWS)))
         .withColumn("scaled", F.slice("scaled", piece + 1, _PIECE_WINDOWS + WINDOW_LENGTH))
-        .repartition(shuffle_width(checked.sparkSession), "upload_id", "piece")
     )
-    return pieces.withColumn("start", F.explode(_window_starts())).select(
-        "upload_id",
-        *SCALER,
-        (piece + start + WINDOW_LENGTH).cast("long").alias("pos"),
-        F.slice("scaled", start + 1, WINDOW_LENGTH).alias("features"),
+    if balanced:
+        pieces = pieces.repartition(shuffle_width(checked.sparkSession), "upload_id", "piece")
+    return with_computed(
+        pieces.withColumn("start", F.explode(_window_starts())),
+        pos=(piece + start + WINDOW_LENGTH).cast("long"),
+        features=F.slice("scaled", start + 1, WINDOW_LENGTH),
     )
+
+
+def forecast_rows(checked: DataFrame) -> DataFrame:
+    """The forecasts of :func:`forecast_list` as one row per upload and position in its series."""
+    forecast = unscale(scaled_forecast()).alias("forecast")
+    return upload_windows(checked).select("upload_id", "pos", "received_at", "model_id", forecast)

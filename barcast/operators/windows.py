@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.constants import WINDOW_LENGTH
+from barcast.operators.groups import Groups
 from barcast.session import shuffle_width
 
 BLOCK_ROWS = 2048
@@ -63,6 +65,15 @@ def with_features(
     return _without_borrowed(windowed, block_rows).where(F.col("pos") >= reach).drop("_run")
 
 
+def series_windows(
+    series: Groups, value: str, length: int = WINDOW_LENGTH, include_current: bool = False
+) -> Groups:
+    """:func:`with_features` for sized groups, of which only the large ones are shuffled again."""
+    cut = partial(with_features, keys=series.keys, value=value, length=length, include_current=include_current)
+    # Spark would size the tasks by the narrow rows that are shuffled, not by the windows that they become.
+    return series.transform(cut, for_large=partial(cut, partitions=shuffle_width(series.small.sparkSession)))
+
+
 def is_complete(label: str) -> Column:
     """Whether neither the ``label`` nor any of the ``features`` is null."""
     return F.col(label).isNotNull() & ~F.exists("features", lambda feature: feature.isNull())

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from barcast.constants import FENCE_FACTOR, VALUE_COLUMNS, WINDOW_LENGTH
 from barcast.functions.splits import in_split
-from barcast.functions.statistics import QUARTILES, fences, is_outlier
+from barcast.functions.statistics import SKETCH_SIZE, fences, is_outlier, sketched_quartiles
 from barcast.operators import cleaning
 from barcast.operators.bars import BAR_KEY, bar_series, price_series
 from barcast.operators.groups import Groups, Quartiles, lookup
-from barcast.operators.profiling import RANK_ACCURACY
 from barcast.operators.splitting import split_in_order
 from barcast.sinks.workspace import Workspace
 from barcast.sources.tables import read_table
@@ -47,18 +46,18 @@ def iqr_filter_joint(
 
 
 def approx_iqr_filter(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, accuracy: int = RANK_ACCURACY
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sketch_size: int = SKETCH_SIZE
 ) -> DataFrame:
-    """Remove outlier opens by sketched quartiles, whose rank is off by at most ``1 / accuracy``.
+    """Remove outlier opens by sketched quartiles, which need no sort and the same memory for any series.
 
-    A sketch depends on the order in which it is merged, so the quartiles are stored before they are used.
+    A sketch is not the same in every run, so the quartiles are stored before they are used.
     """
     workspace = Workspace(spark, out_dir)
     bars = read_table(spark, data_dir, "price_bars").select(*_BAR_COLUMNS)
     sketched = workspace.table("approx_quartiles").write(
         bars.groupBy("symbol").agg(
             F.count("*").alias("row_count"),
-            F.percentile_approx("open_price", list(QUARTILES), accuracy).alias("quartiles"),
+            sketched_quartiles(F.col("open_price"), sketch_size).alias("quartiles"),
         )
     )
     fenced = lookup(bars, sketched, ["symbol"], "inner")

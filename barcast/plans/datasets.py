@@ -9,13 +9,12 @@ from barcast.constants import FENCE_TOLERANCE, HISTORY_END, HISTORY_START, TRAIN
 from barcast.functions.scaling import SCALER
 from barcast.functions.splits import in_split, split_start
 from barcast.operators.bars import bar_series, in_range, price_series
-from barcast.operators.cleaning import fill_forward
 from barcast.operators.events import hourly_series
-from barcast.operators.preparation import clean, prepare, scalers_of, with_scaler
+from barcast.operators.preparation import clean, prepare, scalers_of, split_and_fill, with_scaler
 from barcast.operators.scaling import apply_scalers, fit_scalers
 from barcast.operators.series import Series
 from barcast.operators.splitting import split_in_order
-from barcast.operators.windows import with_features, with_next_step
+from barcast.operators.windows import series_windows, with_features, with_next_step
 from barcast.sinks.workspace import Run, Workspace
 from barcast.sources.tables import read_table
 
@@ -102,7 +101,8 @@ def minmax_scale(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def lag_windows(spark: SparkSession, data_dir: str, length: int = WINDOW_LENGTH) -> DataFrame:
     """Cut windows from each whole raw series, including the last one, which precedes the next unseen step."""
     numbered = price_series(read_table(spark, data_dir, "price_bars")).numbered()
-    windows = numbered.apply(lambda rows: with_features(with_next_step(rows, ["symbol"]), ["symbol"], "price", length))
+    extended = numbered.transform(lambda rows: with_next_step(rows, ["symbol"]))
+    windows = series_windows(extended, "price", length).rows
     return windows.select("symbol", "pos", "bar_time", "features", F.col("price").alias("label"), "is_next")
 
 
@@ -115,18 +115,17 @@ def event_series_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_series_windows(spark: SparkSession, data_dir: str, length: int = WINDOW_LENGTH) -> DataFrame:
     """Split, fill and window the prices of all shipped order lines as one series that has no key."""
-    order = ("l_shipdate", "l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "label")
+    order = ("l_shipdate", "l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "price")
     lines = (
         read_table(spark, data_dir, "lineitem")
         .where(F.col("l_shipdate").isNotNull())
-        .withColumnRenamed("l_extendedprice", "label")
+        .withColumnRenamed("l_extendedprice", "price")
         # Equal lines are interchangeable, but without an order among them they could not be spread out.
         .withColumn("copy_no", F.monotonically_increasing_id())
     )
-    series = split_in_order(Series.single(lines, [*map(F.asc_nulls_last, order), "copy_no"]))
-    filled = fill_forward(series, ["label"], only=in_split("train"))
+    filled = split_and_fill(Series.single(lines, [*map(F.asc_nulls_last, order), "copy_no"]))
     return (
-        with_features(filled.rows, [], "label", length)
+        with_features(filled.rows, [], "price", length)
         .where(F.col("pos") - split_start(F.col("split_name"), F.col("size")) >= length)
-        .select("pos", "split_name", "features", "label")
+        .select("pos", "split_name", "features", F.col("price").alias("label"))
     )

@@ -42,7 +42,7 @@ def anomaly_report(
     run = Workspace(spark, out_dir).run("anomaly_report", run_id)
     with run.attempt("anomalies"):
         findings = anomaly_findings(clean_splits(history_series(spark, data_dir, start, end)), run.run_id, split)
-        report = run.table("anomalies", "json").write(findings)
+        report = run.table("anomalies").write(findings, file_format="json")
     return report.where(F.col("symbol").isNotNull()).select("symbol", "kind", "pos", "observed", "expected")
 
 

@@ -6,18 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.constants import WINDOW_LENGTH
-from barcast.functions.linear import fed_back_outputs
-from barcast.functions.scaling import SCALER, unscale
+from barcast.functions.linear import fed_back_outputs, price_forecast
+from barcast.functions.scaling import SCALER, scale, unscale
 from barcast.functions.statistics import mean_absolute_error, mean_squared_error
 from barcast.models.registry import Registry
 from barcast.operators.bars import BAR_KEY, current_bars, merged_opens, price_series
-from barcast.operators.forecasting import (
-    last_filled_window,
-    last_window,
-    price_forecast,
-    windows_of_test_split,
-    with_scaled_window,
-)
+from barcast.operators.forecasting import last_filled_window, last_window, windows_of_test_split
 from barcast.operators.splitting import separate_splits
 from barcast.operators.windows import with_neighbours
 from barcast.sinks.scratch import materialize
@@ -30,7 +24,7 @@ def test_split_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     """Forecast each symbol's test split with its newly trained model, and archive the scalers used."""
     workspace = Workspace(spark, out_dir)
     windows = windows_of_test_split(price_series(read_table(spark, data_dir, "price_bars")))
-    modelled = with_scaled_window(windows.join(Registry(workspace, data_dir).latest("trained")).rows)
+    modelled = windows.join(Registry(workspace, data_dir).latest("trained")).rows
     forecasts = modelled.withColumns({"actual": F.col("price"), "forecast": price_forecast()})
     stored = workspace.table("test_forecasts").write(
         forecasts.select("bar_id", *BAR_KEY, "model_id", "actual", "forecast", *SCALER)
@@ -50,7 +44,7 @@ def next_step_forecast(
     workspace = Workspace(spark, out_dir)
     lines = landed_bars(read_landed(spark, data_dir, landing_dir))
     windows = last_filled_window(merged_opens(read_table(spark, data_dir, "price_bars"), lines))
-    modelled = with_scaled_window(windows.join(Registry(workspace, data_dir).latest("production"), "symbol"))
+    modelled = windows.join(Registry(workspace, data_dir).latest("production"), "symbol")
     last_open = F.element_at("features", -1).alias("last_open")
     forecasts = materialize(
         modelled.select("symbol", "model_id", "last_time", last_open, price_forecast().alias("forecast"))
@@ -67,9 +61,10 @@ def multi_step_forecast(
     opens = current_bars(read_table(spark, data_dir, "price_bars"), ["open_price"])
     windows = last_window(opens.withColumnRenamed("open_price", "price").where(F.col("price").isNotNull()))
     models = Registry(Workspace(spark, out_dir), data_dir).latest("production")
-    outputs = F.posexplode(fed_back_outputs(F.col("scaled"), steps)).alias("index", "output")
+    scaled = F.transform("features", lambda price: scale(price))
+    outputs = F.posexplode(fed_back_outputs(scaled, steps)).alias("index", "output")
     return (
-        with_scaled_window(windows.join(models, "symbol"))
+        windows.join(models, "symbol")
         .select("*", outputs)
         .select(
             "symbol",
@@ -86,8 +81,8 @@ def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     splits = separate_splits(price_series(read_table(spark, data_dir, "price_bars")))
     actual, forecast = F.col("price"), F.col("previous_price")
     return (
-        splits.apply(lambda rows: with_neighbours(rows, ["symbol", "split_name"], ["price"]))
-        .where((F.col("pos") >= WINDOW_LENGTH) & actual.isNotNull() & forecast.isNotNull())
+        splits.transform(lambda rows: with_neighbours(rows, ["symbol", "split_name"], ["price"]))
+        .rows.where((F.col("pos") >= WINDOW_LENGTH) & actual.isNotNull() & forecast.isNotNull())
         .groupBy("symbol", "split_name")
         .agg(
             F.count("*").alias("scored_count"),

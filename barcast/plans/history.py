@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.constants import HISTORY_END, VALUE_COLUMNS
@@ -15,11 +15,17 @@ from barcast.sinks.workspace import Workspace
 from barcast.sources.landing import landed_bars, read_landed
 from barcast.sources.tables import read_table
 
+_SYMBOL_BUCKETS = 32
+
+
+def _bucket_of(symbol: Column) -> Column:
+    return F.pmod(F.xxhash64(symbol), F.lit(_SYMBOL_BUCKETS))
+
 
 def latest_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collapse repeated and corrected deliveries to one current bar per symbol and time.
 
-    The table is stored sorted by symbol and time, so :func:`read_bar_range` skips all other rows.
+    The table is stored in buckets of symbols, each sorted, so :func:`read_bar_range` skips all other rows.
     """
     values = F.struct(*VALUE_COLUMNS)
     current = last_per_key(
@@ -29,13 +35,17 @@ def latest_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         deliveries=F.count("*"),
         corrected=F.min(values) != F.max(values),
     ).select(*BAR_KEY, "bar_id", *VALUE_COLUMNS, "deliveries", "corrected")
-    return Workspace(spark, out_dir).table("latest_bars").write(current.orderBy(*BAR_KEY))
+    bucketed = current.withColumn("bucket", _bucket_of(F.col("symbol"))).hint("rebalance", "bucket")
+    table = Workspace(spark, out_dir).table("latest_bars")
+    stored = table.write(bucketed.sortWithinPartitions("bucket", *BAR_KEY), partition_by=["bucket"])
+    return stored.drop("bucket")
 
 
 def read_bar_range(spark: SparkSession, out_dir: str, symbol: str, start: str, end: str) -> DataFrame:
     """One symbol's bars from ``start`` up to but excluding ``end``, as :func:`latest_bars` stored them."""
     stored = Workspace(spark, out_dir).table("latest_bars").read()
-    return bar_steps.in_range(stored.where(F.col("symbol") == symbol), start, end)
+    wanted = (F.col("bucket") == _bucket_of(F.lit(symbol))) & (F.col("symbol") == symbol)
+    return bar_steps.in_range(stored.where(wanted), start, end).drop("bucket")
 
 
 def bars_as_of(

@@ -64,7 +64,7 @@ def hyperparameter_search(
         return small_frame(spark, rows, _TRIAL_COLUMNS)
 
     trials = run.step("trials", search)
-    workspace.table("best_parameters", "json").write(trials.where("is_best"), label=f"run-{run.run_id}")
+    workspace.table("best_parameters").write(trials.where("is_best"), label=f"run-{run.run_id}")
     return trials
 
 
@@ -117,7 +117,7 @@ def pooled_forecaster(
     ``kind`` is ridge, network, linear, gbt or forest, any MLlib regressor, or a ``Forecaster`` of your own.
     """
     workspace = Workspace(spark, out_dir)
-    forecaster = forecaster_of(kind, workspace.table("best_parameters", "json"))
+    forecaster = forecaster_of(kind, workspace.table("best_parameters"))
     run = workspace.run("pooled_forecaster", run_id)
     run.fix_parameters(start_date=start, end_date=end, **forecaster.parameters())
     splits = store_splits(run, in_range(read_table(spark, data_dir, "price_bars"), start, end))

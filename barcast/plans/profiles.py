@@ -45,7 +45,7 @@ def training_profile_publish(
     run = Workspace(spark, out_dir).run("training_profile", run_id)
     with run.attempt("profile"):
         profile = training_profile(clean_train(history_series(spark, data_dir, start, end)), run.run_id)
-        return run.table("profile", "json").write(profile).select("symbol", "statistics.*")
+        return run.table("profile").write(profile, file_format="json").select("symbol", "statistics.*")
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:

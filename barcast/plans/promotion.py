@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.functions.linear import price_forecast
 from barcast.functions.statistics import mean_squared_error
 from barcast.models.registry import Registry, beats
 from barcast.operators.bars import BAR_KEY, price_series
-from barcast.operators.forecasting import price_forecast, windows_of_test_split, with_scaled_window
+from barcast.operators.forecasting import windows_of_test_split
 from barcast.operators.groups import Groups
 from barcast.operators.windows import is_complete
 from barcast.session import concurrently
@@ -32,8 +33,9 @@ def evaluate_and_promote(spark: SparkSession, data_dir: str, out_dir: str | None
     contests = challengers.join(champions.toDF("symbol", "champion_id", *_CHAMPION), "symbol", "left")
 
     windows = windows_of_test_split(price_series(read_table(spark, data_dir, "price_bars")))
+    contested = windows.where(is_complete("price")).join(contests).rows
     forecasts = materialize(
-        with_scaled_window(windows.where(is_complete("price")).join(contests).rows).select(
+        contested.select(
             "bar_id",
             *BAR_KEY,
             "challenger_id",

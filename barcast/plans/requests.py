@@ -13,7 +13,7 @@ from barcast.functions.splits import share_of
 from barcast.models.moments import series_moments
 from barcast.models.per_series import fit_each
 from barcast.models.registry import PARAMETERS
-from barcast.models.regressors import SEARCH_SPACE
+from barcast.models.regressors import SERIES_SEARCH_SPACE
 from barcast.operators.groups import lookup
 from barcast.operators.preparation import prepare
 from barcast.operators.ranges import RANGE_KEY, bars_of_ranges, range_totals
@@ -69,7 +69,7 @@ def history_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ranges = requests.groupBy(*RANGE_KEY).agg(F.count("*").alias("request_count"))
     datasets = materialize(ranges.join(range_totals(ranges, bars), list(RANGE_KEY)))
     folder = write_bar_datasets(
-        workspace.table("history_exports", "csv"),
+        workspace.table("history_exports"),
         bars_of_ranges(datasets, bars, VALUE_COLUMNS).withColumn("dataset", _folder_name()),
         datasets.where(F.col("bar_count") == 0).withColumn("dataset", _folder_name()),
     )
@@ -119,4 +119,4 @@ def _fit_ranges(ranges: DataFrame, bars: DataFrame) -> DataFrame:
     )
     series = Series.ordered(opens, RANGE_KEY, ["bar_no"], census=totals, row_cost=F.col("bar_count"))
     moments = series_moments(prepare(series), "scaled", carry=SCALER)
-    return fit_each(moments, [*RANGE_KEY, *SCALER], SEARCH_SPACE)
+    return fit_each(moments, [*RANGE_KEY, *SCALER], SERIES_SEARCH_SPACE)

@@ -42,7 +42,7 @@ def upload_responses(
         F.transform(uploads.forecast_list(), lambda forecast: F.array(forecast)).alias("predictions"),
         translated(F.col("status"), uploads.REFUSALS).alias("message"),
     )
-    stored = workspace.table("upload_responses", "json").write(responses)
+    stored = workspace.table("upload_responses").write(responses, file_format="json")
     return stored.select(
         "upload_id",
         "status",

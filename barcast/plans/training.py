@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.constants import HISTORY_END, HISTORY_START
-from barcast.functions.linear import linear_output
+from barcast.functions.linear import scaled_forecast
 from barcast.functions.scaling import SCALER, unscale
 from barcast.functions.splits import in_split
 from barcast.functions.statistics import mean_squared_error
 from barcast.models.moments import series_moments
 from barcast.models.per_series import fit_each
 from barcast.models.registry import Registry, beats
-from barcast.models.regressors import SEARCH_SPACE
+from barcast.models.regressors import SERIES_SEARCH_SPACE
 from barcast.operators.bars import BAR_KEY, in_range
 from barcast.operators.groups import Groups
-from barcast.operators.windows import complete_examples
+from barcast.operators.windows import is_complete, series_windows
 from barcast.plans.datasets import store_splits
 from barcast.plans.drift import anomaly_findings
 from barcast.plans.profiles import training_profile
@@ -45,7 +45,7 @@ def training_run(
     workspace = Workspace(spark, out_dir)
     registry = Registry(workspace, data_dir)
     run = workspace.run("training", run_id)
-    run.fix_parameters(start_date=start, end_date=end, symbols=symbols, trials=len(SEARCH_SPACE))
+    run.fix_parameters(start_date=start, end_date=end, symbols=symbols, trials=len(SERIES_SEARCH_SPACE))
 
     def selected_bars() -> DataFrame:
         bars = in_range(read_table(spark, data_dir, "price_bars"), start, end)
@@ -73,7 +73,7 @@ def _train_and_test(run: Run, splits: Groups, registry: Registry) -> DataFrame:
 
 def _tuned_models(splits: Groups) -> DataFrame:
     moments = series_moments(splits.where(in_split("train", "eval")).by("split_name"), "scaled", carry=SCALER)
-    fits = fit_each(moments, ["symbol", *SCALER], SEARCH_SPACE)
+    fits = fit_each(moments, ["symbol", *SCALER], SERIES_SEARCH_SPACE)
     return fits.where(F.col("train_windows") > 0).drop("test_windows", "test_mse", "rival_mse")
 
 
@@ -81,14 +81,13 @@ def _test_forecasts(splits: Groups, models: DataFrame, registry: Registry) -> Da
     """The test prices, and what the new and the production model forecast through this run's scaler."""
     champions = registry.latest("production", "intercept", "weights").toDF("symbol", *_PRODUCTION)
     contests = models.select("symbol", "intercept", "weights").join(champions, "symbol", "left")
-    test = splits.where(in_split("test"))
-    windows = test.transform(lambda rows: complete_examples(rows, ["symbol"], "scaled"))
+    windows = series_windows(splits.where(in_split("test")), "scaled").where(is_complete("scaled"))
     return windows.join(contests).rows.select(
         "bar_id",
         *BAR_KEY,
         F.col("price").alias("actual"),
-        unscale(linear_output(F.col("features"))).alias("forecast"),
-        unscale(linear_output(F.col("features"), 0, *_PRODUCTION)).alias("production_forecast"),
+        unscale(scaled_forecast()).alias("forecast"),
+        unscale(scaled_forecast(*_PRODUCTION)).alias("production_forecast"),
     )
 
 

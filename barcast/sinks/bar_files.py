@@ -24,7 +24,7 @@ def write_bar_datasets(target: Versions, bars: DataFrame, empty_datasets: DataFr
         .select("dataset", *(F.col(column).alias(name) for name, (column, _) in BAR_FILE_HEADER.items()))
     )
     headers = empty_datasets.select("dataset", *(F.lit(name).alias(name) for name in BAR_FILE_HEADER))
-    with target.new_version(lines.schema) as folder:
+    with target.new_version(lines.schema, "csv") as folder:
         lines.write.partitionBy("dataset").csv(folder, header=True)
         headers.write.partitionBy("dataset").csv(folder, mode="append")
     return folder

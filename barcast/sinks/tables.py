@@ -1,9 +1,9 @@
 """Output tables as folders of numbered versions.
 
-Each write goes to a new folder and ends by putting the schema beside the data. Readers only see folders that
-have it, so a job can stop anywhere without harming the table, and nothing is ever overwritten or deleted. A
-write may carry a label, such as a micro-batch id; a second write with that label is skipped. A table takes
-one writer at a time.
+Each write goes to a new folder and ends by putting a small file with its format and schema beside the data.
+Readers only see folders that have it, so a job can stop anywhere without harming the table, and nothing is
+ever overwritten or deleted. A write may carry a label, such as a micro-batch id; a second write with that
+label is skipped. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,80 +18,78 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barcast.functions.literals import distinct_texts
+from barcast.session import cached
 from barcast.sinks import files
 
-_SCHEMA_FILE = "_schema.json"
-
-
-def _number(folder: str) -> int:
-    return int(posixpath.basename(folder).partition("-")[0][1:])
+_MARKER = "_version.json"
+_VERSION = "v" + "[0-9]" * 8
 
 
 class Versions:
     """The version folders under one path: ``v00000001``, ``v00000002-label`` and so on."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.file_format = file_format
 
-    def folders(self) -> list[str]:
-        """The folders of all finished versions, oldest first."""
-        markers = files.glob(self.spark, f"{self.path}/v[0-9]*/{_SCHEMA_FILE}")
-        return [posixpath.dirname(marker) for marker in markers]
+    def folders(self, label: str | None = None) -> list[str]:
+        """The folders of all finished versions, oldest first, or only that with a ``label``."""
+        pattern = f"{_VERSION}-{label}" if label else f"{_VERSION}*"
+        return list(map(posixpath.dirname, files.glob(self.spark, f"{self.path}/{pattern}/{_MARKER}")))
 
     def exists(self) -> bool:
         return bool(self.folders())
 
-    def has(self, label: str) -> bool:
-        return self._labelled(label) is not None
-
     @contextmanager
-    def new_version(self, schema: StructType, label: str | None = None) -> Iterator[str]:
+    def new_version(self, schema: StructType, file_format: str, label: str | None = None) -> Iterator[str]:
         """Yield an unused folder to write into; it becomes a version if the block ends without an error."""
-        number = max(map(_number, files.glob(self.spark, f"{self.path}/v[0-9]*")), default=0) + 1
+        begun = files.glob(self.spark, f"{self.path}/{_VERSION}*")
+        number = int(posixpath.basename(begun[-1])[1:9]) + 1 if begun else 1
         folder = f"{self.path}/v{number:08d}" + (f"-{label}" if label else "")
         yield folder
-        files.write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", schema.json())
-
-    def _labelled(self, label: str) -> str | None:
-        markers = files.glob(self.spark, f"{self.path}/v{'[0-9]' * 8}-{label}/{_SCHEMA_FILE}")
-        return posixpath.dirname(markers[0]) if markers else None
+        description = {"format": file_format, "schema": schema.jsonValue()}
+        files.write_text(self.spark, f"{folder}/{_MARKER}", json.dumps(description))
+
+    def _write(
+        self, rows: DataFrame, label: str | None, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    ) -> str:
+        if label and (written := self.folders(label)):
+            return written[0]
+        with self.new_version(rows.schema, file_format, label) as folder:
+            rows.write.save(folder, format=file_format, partitionBy=list(partition_by))
+        return folder
 
     def _finished(self) -> list[str]:
-        folders = self.folders()
-        if not folders:
-            raise FileNotFoundError(f"no finished version in {self.path}")
-        return folders
-
-    def _write(self, rows: DataFrame, label: str | None, partition_by: Sequence[str]) -> DataFrame:
-        folder = self._labelled(label) if label else None
-        if folder is None:
-            with self.new_version(rows.schema, label) as folder:
-                rows.write.save(folder, format=self.file_format, partitionBy=list(partition_by))
-        return self._load([folder], rows.schema)
-
-    def _schema(self, folder: str) -> StructType:
-        return StructType.fromJson(json.loads(files.read_text(self.spark, f"{folder}/{_SCHEMA_FILE}")))
+        if folders := self.folders():
+            return folders
+        raise FileNotFoundError(f"no finished version in {self.path}")
 
-    def _load(self, paths: list[str], schema: StructType, **options: str) -> DataFrame:
-        return self.spark.read.load(paths, self.file_format, schema, **options).select(*schema.names)
+    def _load(self, version: str, paths: list[str] | None = None, **options: str) -> DataFrame:
+        """The rows of the folder ``version``, or those of other ``paths`` that have its format and schema."""
+        description = json.loads(files.read_text(self.spark, f"{version}/{_MARKER}"))
+        schema = StructType.fromJson(description["schema"])
+        return self.spark.read.load(paths or version, description["format"], schema, **options).select(schema.names)
 
 
 class Table(Versions):
     """A table that each write replaces. Earlier versions stay readable."""
 
-    def write(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
         """Store ``rows`` as the newest version and return them as read back."""
-        return self._write(rows, label, partition_by)
+        return self._load(self._write(rows, label, file_format, partition_by))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The newest version, or the given one; finished versions count from 1."""
         folders = self._finished()
         if version is not None and not 1 <= version <= len(folders):
             raise FileNotFoundError(f"no version {version} in {self.path}")
-        folder = folders[-1 if version is None else version - 1]
-        return self._load([folder], self._schema(folder))
+        return self._load(folders[-1 if version is None else version - 1])
 
 
 class Ledger(Versions):
@@ -99,22 +97,22 @@ class Ledger(Versions):
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` and return them as read back."""
-        return self._write(rows, label, ())
+        return self._load(self._write(rows, label))
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The ``rows`` whose ``key`` is not in the table yet."""
         if not self.exists():
             return rows
-        return rows.join(self.read().select(*key).distinct(), list(key), "left_anti").select(*rows.columns)
+        return rows.join(self.read().select(*key).distinct(), list(key), "left_anti").select(rows.columns)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add the ``rows`` whose ``key`` is new, so that a rerun adds nothing, and return the whole table."""
-        self.append(self.unseen(rows, key))
+        self._write(self.unseen(rows, key), label=None)
         return self.read()
 
     def read(self) -> DataFrame:
         folders = self._finished()
-        return self._load(folders, self._schema(folders[-1]))
+        return self._load(folders[-1], folders)
 
 
 class PartitionedTable(Versions):
@@ -129,43 +127,41 @@ class PartitionedTable(Versions):
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace every partition that occurs in ``rows``."""
-        if label and self.has(label):
-            return
-        with self.new_version(rows.schema, label) as folder:
-            rows.hint("rebalance", self.column).write.parquet(folder, partitionBy=self.column)
+        self._write(rows.hint("rebalance", self.column), label, partition_by=[self.column])
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None
     ) -> None:
         """Replace the partitions that ``changes`` touch by ``combine`` of their rows and the changes."""
-        stored = self._touched_by(changes)
-        self.replace(combine(changes if stored is None else stored.unionByName(changes)), label)
+        if not self.exists():
+            self.replace(combine(changes), label)
+            return
+        with cached(changes):
+            self.replace(combine(self._touched_by(changes).unionByName(changes)), label)
 
-    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
+    def upsert(self, changes: DataFrame, key: Sequence[str], label: str | None = None) -> None:
         """Add ``changes``, each in place of the stored row with its ``key``, which implies the partition."""
-        stored = self._touched_by(changes)
-        if stored is not None:
-            changes = changes.unionByName(stored.join(changes, list(key), "left_anti"))
-        self.replace(changes)
+        if not self.exists():
+            self.replace(changes, label)
+            return
+        with cached(changes):
+            unchanged = self._touched_by(changes).join(changes, list(key), "left_anti")
+            self.replace(changes.unionByName(unchanged), label)
 
     def partitions(self) -> dict[str, str]:
         """Each partition value, as text, with the folder of the newest version that holds it."""
         finished = set(self.folders())
-        found = map(posixpath.split, files.glob(self.spark, f"{self.path}/v[0-9]*/{self.column}=*"))
+        found = map(posixpath.split, files.glob(self.spark, f"{self.path}/{_VERSION}*/{self.column}=*"))
         return {name.partition("=")[2]: folder for folder, name in found if folder in finished}
 
-    def read(self, only: Iterable[object] | None = None) -> DataFrame:
+    def read(self, only: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or ``only`` the partitions with the given values."""
-        newest = self._finished()[-1]
-        schema = self._schema(newest)
         partitions = self.partitions()
         live: dict[str, list[str]] = {}
-        for value in partitions if only is None else sorted(partitions.keys() & map(str, only)):
+        for value in partitions if only is None else sorted(partitions.keys() & only):
             live.setdefault(partitions[value], []).append(f"{partitions[value]}/{self.column}={value}")
-        parts = [self._load(paths, schema, basePath=folder) for folder, paths in live.items()]
-        return reduce(DataFrame.unionByName, parts) if parts else self._load([newest], schema)
+        parts = [self._load(version, paths, basePath=version) for version, paths in live.items()]
+        return reduce(DataFrame.unionByName, parts) if parts else self._load(self._finished()[-1]).limit(0)
 
-    def _touched_by(self, changes: DataFrame) -> DataFrame | None:
-        if not self.exists():
-            return None
+    def _touched_by(self, changes: DataFrame) -> DataFrame:
         return self.read(distinct_texts(changes, self.column))

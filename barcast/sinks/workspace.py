@@ -40,8 +40,8 @@ class Workspace:
         """A subfolder as a workspace of its own."""
         return Workspace(self.spark, self.path(name))
 
-    def table(self, name: str, file_format: str = "parquet") -> Table:
-        return Table(self.spark, self.path(name), file_format)
+    def table(self, name: str) -> Table:
+        return Table(self.spark, self.path(name))
 
     def ledger(self, name: str) -> Ledger:
         return Ledger(self.spark, self.path(name))
@@ -104,11 +104,11 @@ class Run(Workspace):
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """The table ``name`` of this run; it is built and written unless an earlier attempt finished it."""
-        table = self.table(name, file_format)
+        table = self.table(name)
         if table.exists():
             return table.read()
         with self.attempt(name):
-            return table.write(build(), partition_by=partition_by)
+            return table.write(build(), file_format=file_format, partition_by=partition_by)
 
     def _log(self, step: str, kind: str, entries: dict[str, object]) -> None:
         shared = {

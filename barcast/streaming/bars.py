@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.constants import VALUE_COLUMNS, WINDOW_LENGTH
+from barcast.functions.linear import price_forecast
 from barcast.functions.times import later_by, moment, month_of
 from barcast.models.registry import Registry
 from barcast.operators.bars import BAR_KEY, DELIVERY_ORDER, current_bars
-from barcast.operators.forecasting import price_forecast, with_scaled_window
 from barcast.operators.groups import Groups
 from barcast.operators.reshape import first_per_key
 from barcast.operators.series import Series
-from barcast.operators.windows import with_features
+from barcast.operators.windows import series_windows
 from barcast.session import concurrently
 from barcast.sinks.workspace import Workspace
 from barcast.sources.tables import stream_table
@@ -91,7 +91,7 @@ def stream_lag_windows(
     workspace = Workspace(spark, out_dir).within("stream_lag_windows")
 
     def windows(accepted: Groups) -> DataFrame:
-        windowed = accepted.apply(lambda rows: with_features(rows, ["symbol"], "price")).where("is_new")
+        windowed = series_windows(accepted, "price").rows.where("is_new")
         return windowed.select("bar_id", *BAR_KEY, "pos", "features", F.col("price").alias("label"))
 
     bars = stream_table(spark, data_dir, "price_bars", files_per_batch)
@@ -111,10 +111,8 @@ def stream_bar_scoring(
     models = workspace.table("models").write(Registry(shared, data_dir).latest("production"), label="frozen")
 
     def forecasts(accepted: Groups) -> DataFrame:
-        windows = accepted.transform(
-            lambda rows: with_features(rows, ["symbol"], "price", include_current=True).where("is_new")
-        )
-        modelled = with_scaled_window(windows.join(models).rows)
+        windows = series_windows(accepted, "price", include_current=True).where(F.col("is_new"))
+        modelled = windows.join(models).rows
         return modelled.select("bar_id", *BAR_KEY, "model_id", price_forecast().alias("next_forecast"))
 
     bars = stream_table(spark, data_dir, "price_bars", files_per_batch).where(F.col("open_price").isNotNull())

@@ -61,12 +61,13 @@ def stream_forecast_accuracy(
     kept in a table, and the months that a batch touches are measured again from it.
     """
     workspace = Workspace(spark, out_dir).within("stream_forecast_accuracy")
-    arrivals, accuracy = workspace.ledger("arrivals"), workspace.partitioned("accuracy", "month_start")
+    arrivals, accuracy = workspace.ledger("arrivals"), workspace.partitioned("accuracy", "year")
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         new = arrivals.append(batch.sortWithinPartitions("month_start"), label)
         touched = is_among(new, "month_start", distinct_texts(new, "month_start"))
-        accuracy.replace(_monthly_errors(arrivals.read().where(touched)), label)
+        errors = _monthly_errors(arrivals.read().where(touched)).withColumn("year", F.year("month_start"))
+        accuracy.upsert(errors, ["model_id", "month_start"], label)
 
     forecasts = (
         stream_table(spark, data_dir, "forecast_log", files_per_batch)
@@ -82,7 +83,7 @@ def stream_forecast_accuracy(
     )
     both = forecasts.unionByName(actuals, allowMissingColumns=True)
     run_stream(both.withColumn("month_start", month_of("target_time")), workspace, apply_batch, continuous)
-    return accuracy.read()
+    return accuracy.read().drop("year")
 
 
 def _monthly_errors(arrivals: DataFrame) -> DataFrame:

@@ -42,8 +42,9 @@ def awkward_dir(spark, market, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+def empty_dir(spark, market, tmp_path_factory):
+    tables = {name: [] for name in SCHEMAS} | {"network_layers": market["network_layers"]}
+    return write_tables(tmp_path_factory.mktemp("empty"), **tables)
 
 
 @pytest.fixture(params=["sample", "awkward"])

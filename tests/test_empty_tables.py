@@ -1,0 +1,10 @@
+import pytest
+
+from barcast.catalog import all_jobs
+
+ARGUMENTS = {"retrain_run": {"wait_seconds": 0}}
+
+
+@pytest.mark.parametrize(("name", "job"), all_jobs().items())
+def test_a_job_on_empty_tables_returns_no_rows(spark, empty_dir, name, job):
+    assert job(spark, empty_dir, **ARGUMENTS.get(name, {})).collect() == []

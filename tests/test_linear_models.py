@@ -86,7 +86,7 @@ def test_hyperparameter_search(spark, data_dir, out_dir):
     assert {(row["train_windows"], row["eval_windows"]) for row in trials.values()} == {(len(train), len(held_out))}
     best = min(trials.values(), key=lambda row: (row["val_mse"], row["trial_no"]))
     assert [row for row in trials.values() if row["is_best"]] == [best]
-    assert records(Workspace(spark, out_dir).table("best_parameters", "json").read()) == [best]
+    assert records(Workspace(spark, out_dir).table("best_parameters").read()) == [best]
     assert best["val_mse"] == close_to(mse(held_out, brute_force.smoothing_ridge(train, **json.loads(best["params"]))))
     assert best["val_mse"] <= max(np.mean((held_out[:, -1] - held_out[:, -2]) ** 2), mse_of_window_mean(held_out))
 
