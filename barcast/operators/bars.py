@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.constants import VALUE_COLUMNS
@@ -148,7 +148,7 @@ def close_bars(open_bars: DataFrame, keys: Sequence[str]) -> DataFrame:
 def roll_up(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One coarser bar per key from bars with distinct times. Nulls are skipped column by column."""
 
-    def time_of(column: str):
+    def time_of(column: str) -> Column:
         return F.when(F.col(column).isNotNull(), F.col("bar_time"))
 
     return bars.groupBy(*keys).agg(
@@ -167,28 +167,26 @@ def on_calendar(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
 
     The bars are reduced to days first, so the windows here hold at most one row per day of the calendar.
     """
-    calendar = broadcast_if_small(
-        trading_days.select("trade_date", F.row_number().over(Window.orderBy("trade_date")).alias("day_no"))
-    )
+    calendar = broadcast_if_small(trading_days.select("trade_date"))
     has_open = F.col("open_price").isNotNull()
     days = (
         bars.withColumn("trade_date", day_of("bar_time"))
         .join(calendar, "trade_date")
-        .groupBy("symbol", "day_no", "trade_date")
+        .groupBy("symbol", F.col("trade_date").alias("bar_date"))
         .agg(F.min_by("open_price", F.when(has_open, F.col("bar_time"))).alias("open_price"))
     )
-    by_day = Window.partitionBy("symbol").orderBy("day_no")
+    by_day = Window.partitionBy("symbol").orderBy("bar_date")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
     spans = days.select(
         "symbol",
-        F.col("day_no").alias("first_day"),
-        F.coalesce(F.lead("day_no").over(by_day) - 1, "day_no").alias("last_day"),
+        "bar_date",
+        F.coalesce(F.date_sub(F.lead("bar_date").over(by_day), 1), "bar_date").alias("last_date"),
         F.last("open_price", ignorenulls=True).over(so_far).alias("open_price"),
-        F.last(F.when(has_open, F.col("trade_date")), ignorenulls=True).over(so_far).alias("source_date"),
+        F.last(F.when(has_open, F.col("bar_date")), ignorenulls=True).over(so_far).alias("source_date"),
     )
     return (
-        spans.withColumn("day_no", F.explode(F.sequence("first_day", "last_day")))
-        .join(calendar, "day_no")
-        .withColumn("has_bar", F.col("day_no") == F.col("first_day"))
+        spans.withColumn("trade_date", F.explode(F.sequence("bar_date", "last_date")))
+        .join(calendar, "trade_date")
+        .withColumn("has_bar", F.col("trade_date") == F.col("bar_date"))
         .select("symbol", "trade_date", "has_bar", "open_price", "source_date")
     )

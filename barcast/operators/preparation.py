@@ -62,13 +62,16 @@ def prepare(series: Series) -> Series:
     return scale_splits(clean_splits(series))
 
 
-def prepare_landed(lines: DataFrame) -> Series:
+def prepare_landed(lines: DataFrame, scalers: DataFrame | None = None) -> Series:
     """The preparation for retraining: each symbol's landed opens by date, cleaned and scaled, with no split.
 
-    With one row per day of the calendar, none of these series is too long for a task, so they are not sized.
+    New scalers are fitted unless stored ``scalers`` are given. With one row per day of the calendar, none of
+    these series is too long for a task, so they are not sized.
     """
-    daily = Series(("symbol",), landed_opens(lines), order=("bar_date",))
-    return with_scaler(clean(daily, tolerance=FENCE_TOLERANCE)).numbered()
+    daily = clean(Series(("symbol",), landed_opens(lines), order=("bar_date",)), tolerance=FENCE_TOLERANCE)
+    if scalers is None:
+        return with_scaler(daily).numbered()
+    return daily.numbered().join(scalers.select("symbol", *SCALER)).with_columns(scaled=scale(F.col("price")))
 
 
 def scalers_of(scaled: DataFrame) -> DataFrame:

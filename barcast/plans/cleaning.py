@@ -38,7 +38,7 @@ def iqr_filter_sequential(spark: SparkSession, data_dir: str, factor: float = FE
 def iqr_filter_joint(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, factor: float = FENCE_FACTOR
 ) -> DataFrame:
-    """Judge all value columns at once, store kept and removed bars apart, and say why each stays or goes."""
+    """Check all value columns at once, store kept and removed bars apart, and say why each stays or goes."""
     judged = cleaning.with_outlier_columns(_by_symbol(spark, data_dir), VALUE_COLUMNS, factor).rows
     table = Workspace(spark, out_dir).table("judged_bars")
     stored = table.write(judged.withColumn("kept", F.col("outlier_columns") == ""), partition_by=["kept"])

@@ -5,9 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.constants import FENCE_TOLERANCE, HISTORY_END, HISTORY_START, TRAIN_END, VALUE_COLUMNS, WINDOW_LENGTH
+from barcast.constants import (
+    EVAL_END,
+    FENCE_FACTOR,
+    FENCE_TOLERANCE,
+    HISTORY_END,
+    HISTORY_START,
+    TRAIN_END,
+    VALUE_COLUMNS,
+    WINDOW_LENGTH,
+)
 from barcast.functions.scaling import SCALER
-from barcast.functions.splits import in_split, split_start
+from barcast.functions.splits import SPLITS, in_split, split_start
 from barcast.operators.bars import bar_series, in_range, price_series
 from barcast.operators.events import hourly_series
 from barcast.operators.preparation import clean, prepare, scalers_of, split_and_fill, with_scaler
@@ -31,18 +40,18 @@ def store_splits(run: Run, bars: DataFrame, column: str = "open_price") -> DataF
         rows = prepare(price_series(bars, column)).rows
         return rows.select("bar_id", "symbol", "split_name", "pos", "bar_time", "price", "scaled", *SCALER)
 
-    return run.step("splits", prepared, partition_by=["split_name"])
+    return run.step(
+        "splits",
+        prepared,
+        partition_by=["split_name"],
+        parameters={"column": column, "train_end": TRAIN_END, "eval_end": EVAL_END, "fence_factor": FENCE_FACTOR},
+        metrics={f"{split}_rows": F.count_if(in_split(split)) for split in SPLITS},
+    )
 
 
 def store_scalers(run: Run, splits: DataFrame) -> DataFrame:
-    """Store the scalers of prepared ``splits`` as a table of their own, and log the splits' sizes."""
-
-    def scalers() -> DataFrame:
-        sizes = splits.groupBy("split_name").count().collect()
-        run.log("splits", **{f"{split}_rows": count for split, count in sizes})
-        return scalers_of(splits.where(in_split("train") & (F.col("pos") == 0)))
-
-    return run.step("scalers", scalers)
+    """Store the scalers of prepared ``splits`` as a table of their own."""
+    return run.step("scalers", lambda: scalers_of(splits.where(in_split("train") & (F.col("pos") == 0))))
 
 
 def data_preparation_run(

@@ -9,11 +9,11 @@ from barcast.constants import EVAL_END, TRAIN_END, VALUE_COLUMNS, WINDOW_LENGTH
 from barcast.functions.cells import parse
 from barcast.functions.labels import first_that_applies
 from barcast.functions.scaling import SCALER, span
-from barcast.functions.splits import share_of
+from barcast.functions.splits import in_split, share_of
 from barcast.models.moments import series_moments
 from barcast.models.per_series import fit_each
 from barcast.models.registry import PARAMETERS
-from barcast.models.regressors import SERIES_SEARCH_SPACE
+from barcast.models.regressors import SmoothingRidge
 from barcast.operators.groups import lookup
 from barcast.operators.preparation import prepare
 from barcast.operators.ranges import RANGE_KEY, bars_of_ranges, range_totals
@@ -89,7 +89,7 @@ def _folder_name() -> Column:
 
 
 def requested_training_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Prepare, tune, train and test a model for each request that has not been served yet.
+    """Prepare, train and test a model for each request that has not been served yet.
 
     Equal requests share one computation. The table ``served_requests`` keeps each answer under its run id,
     with the model and its scaler.
@@ -107,16 +107,16 @@ def requested_training_runs(spark: SparkSession, data_dir: str, out_dir: str | N
         "test_mse": F.col("test_mse") * span() * span(),
     }
     answers = lookup(waiting, fits, RANGE_KEY).withColumns(answer)
-    served.append(answers.select("run_id", *answer, *RANGE_KEY, "params", *PARAMETERS))
+    served.append(answers.select("run_id", *answer, *RANGE_KEY, *PARAMETERS))
     return served.read().select("run_id", *answer)
 
 
 def _fit_ranges(ranges: DataFrame, bars: DataFrame) -> DataFrame:
-    """A tuned and tested model for each distinct range that has windows."""
+    """A fitted and tested model for each distinct range that has windows."""
     totals = materialize(range_totals(ranges, bars).select(*RANGE_KEY, "first_pos", "bar_count"))
     opens = bars_of_ranges(totals, bars, ["open_price"]).select(
         *RANGE_KEY, F.col("pos").alias("bar_no"), F.col("open_price").alias("price")
     )
     series = Series.ordered(opens, RANGE_KEY, ["bar_no"], census=totals, row_cost=F.col("bar_count"))
-    moments = series_moments(prepare(series), "scaled", carry=SCALER)
-    return fit_each(moments, [*RANGE_KEY, *SCALER], SERIES_SEARCH_SPACE)
+    moments = series_moments(prepare(series).where(in_split("train", "test")), "scaled", carry=SCALER)
+    return fit_each(moments, [*RANGE_KEY, *SCALER], [SmoothingRidge()])

@@ -67,20 +67,23 @@ def retrain_run(
     landing_dir: str | None = None,
     wait_seconds: float | None = 30,
     batch_size: int = RETRAIN_BATCH_SIZE,
+    keep_scalers: bool = False,
 ) -> DataFrame:
     """Wait for landed files, prepare them, and continue each symbol's trained model for one pass over them.
 
     The results are stored with their new scalers under the stage ``retrained``. They never become base
-    models, so however often the job is started, no model has had the pass twice.
+    models, so however often the job is started, no model has had the pass twice. With ``keep_scalers`` a model
+    keeps the scaler it was trained with.
     """
     workspace = Workspace(spark, out_dir)
     registry = Registry(workspace, data_dir)
     run = workspace.run("retraining", run_id)
-    run.fix_parameters(landing_dir=landing_dir, batch_size=batch_size)
+    run.fix_parameters(landing_dir=landing_dir, batch_size=batch_size, keep_scalers=keep_scalers)
 
     def retrained() -> DataFrame:
         lines = load_files(wait_for_files(spark, data_dir, landing_dir, wait_seconds), workspace)
-        return retrain_each(prepare_landed(lines).rows, registry.latest("trained"), batch_size)
+        bases = registry.latest("trained")
+        return retrain_each(prepare_landed(lines, bases if keep_scalers else None).rows, bases, batch_size)
 
     models = run.step("models", retrained)
     registry.add(models, "retrained", origin=F.struct("base_model_id", *PARAMETERS))

@@ -13,7 +13,7 @@ from barcast.functions.statistics import mean_squared_error
 from barcast.models.moments import series_moments
 from barcast.models.per_series import fit_each
 from barcast.models.registry import Registry, beats
-from barcast.models.regressors import SERIES_SEARCH_SPACE
+from barcast.models.regressors import SERIES_SEARCH_SPACE, settings_of
 from barcast.operators.bars import BAR_KEY, in_range
 from barcast.operators.groups import Groups
 from barcast.operators.windows import is_complete, series_windows
@@ -45,30 +45,39 @@ def training_run(
     workspace = Workspace(spark, out_dir)
     registry = Registry(workspace, data_dir)
     run = workspace.run("training", run_id)
-    run.fix_parameters(start_date=start, end_date=end, symbols=symbols, trials=len(SERIES_SEARCH_SPACE))
+    run.fix_parameters(start_date=start, end_date=end, symbols=symbols)
 
     def selected_bars() -> DataFrame:
         bars = in_range(read_table(spark, data_dir, "price_bars"), start, end)
         return bars if symbols is None else bars.where(F.col("symbol").isin(symbols))
 
-    splits = Groups.of(store_splits(run, run.step("bars", selected_bars)), ["symbol"])
-    train = splits.where(in_split("train"))
+    bars = run.step("bars", selected_bars, parameters={"start_date": start, "end_date": end})
+    splits = Groups.of(store_splits(run, bars), ["symbol"])
     verdicts, *_ = concurrently(
         spark,
         lambda: _train_and_test(run, splits, registry),
-        lambda: run.step("profile", lambda: training_profile(train, run.run_id), "json"),
+        lambda: run.step("profile", lambda: training_profile(splits.where(in_split("train")), run.run_id), "json"),
         lambda: run.step("anomalies", lambda: anomaly_findings(splits, run.run_id), "json"),
     )
-    run.step("staged", lambda: _register(run, verdicts, registry))
+    run.step("staged", lambda: _register(verdicts, registry, run.run_id))
     return verdicts.select(
         "symbol", "train_windows", "eval_windows", "test_windows", "new_mse", "production_mse", "staged"
     )
 
 
 def _train_and_test(run: Run, splits: Groups, registry: Registry) -> DataFrame:
-    models = run.step("models", lambda: _tuned_models(splits))
+    models = run.step(
+        "models",
+        lambda: _tuned_models(splits),
+        parameters={f"trial_{number}": settings_of(each) for number, each in enumerate(SERIES_SEARCH_SPACE)},
+        metrics={"mean_train_mse": F.avg("train_mse"), "mean_eval_mse": F.avg("eval_mse")},
+    )
     forecasts = run.step("forecasts", lambda: _test_forecasts(splits, models, registry))
-    return run.step("verdicts", lambda: _verdicts(models, forecasts))
+    return run.step(
+        "verdicts",
+        lambda: _verdicts(models, forecasts),
+        metrics={"mean_new_mse": F.avg("new_mse"), "mean_production_mse": F.avg("production_mse")},
+    )
 
 
 def _tuned_models(splits: Groups) -> DataFrame:
@@ -97,17 +106,9 @@ def _verdicts(models: DataFrame, forecasts: DataFrame) -> DataFrame:
         mean_squared_error(F.col("actual"), F.col("forecast")).alias("new_mse"),
         mean_squared_error(F.col("actual"), F.col("production_forecast")).alias("production_mse"),
     )
-    staged = beats(F.col("new_mse"), F.col("production_mse"))
-    return models.join(errors, "symbol").withColumn("staged", staged)
+    return models.join(errors, "symbol").withColumn("staged", beats(F.col("new_mse"), F.col("production_mse")))
 
 
-def _register(run: Run, verdicts: DataFrame, registry: Registry) -> DataFrame:
-    registry.add_tested(verdicts, origin=f"training run {run.run_id}")
-    totals = verdicts.agg(
-        F.count("*").alias("tested_models"),
-        F.count_if("staged").alias("staged_models"),
-        F.avg("new_mse").alias("mean_new_mse"),
-        F.avg("production_mse").alias("mean_production_mse"),
-    )
-    run.log("staged", **totals.first().asDict())
+def _register(verdicts: DataFrame, registry: Registry, run_id: int) -> DataFrame:
+    registry.add_tested(verdicts, origin=f"training run {run_id}")
     return verdicts.where("staged").select("symbol")

@@ -8,15 +8,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, sorted."""
     file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
+    if not paths:
+        return []
+    # Joined in the JVM, any number of paths reach Python in one call.
+    return sorted(_java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -7,11 +7,12 @@ import posixpath
 import secrets
 import time
 import traceback
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from barcast.sinks import files
 from barcast.sinks.scratch import new_scratch_path
@@ -85,10 +86,10 @@ class Run(Workspace):
         self._log(step, "entries", entries)
 
     @contextmanager
-    def attempt(self, step: str) -> Iterator[None]:
-        """Log the start and the outcome of the enclosed work. Errors are logged and raised again."""
+    def attempt(self, step: str, **parameters: object) -> Iterator[None]:
+        """Log the start, the ``parameters`` and the outcome of the enclosed work. Errors are raised again."""
         self._attempts[step] = len(files.glob(self.spark, f"{self._log_folder}/{step}.start.*")) + 1
-        self._log(step, "start", {"status": "started"})
+        self._log(step, "start", {"status": "started", **parameters})
         try:
             yield
         except Exception as error:
@@ -102,13 +103,23 @@ class Run(Workspace):
         build: Callable[[], DataFrame],
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        parameters: Mapping[str, object] | None = None,
+        metrics: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """The table ``name`` of this run; it is built and written unless an earlier attempt finished it."""
+        """The table ``name`` of this run; it is built and written unless an earlier attempt finished it.
+
+        ``metrics`` are aggregates over the table. They are measured while it is written, and logged with its
+        row count.
+        """
         table = self.table(name)
         if table.exists():
             return table.read()
-        with self.attempt(name):
-            return table.write(build(), file_format=file_format, partition_by=partition_by)
+        with self.attempt(name, **(parameters or {})):
+            observation, figures = Observation(), {"rows": F.count(F.lit(1)), **(metrics or {})}
+            observed = build().observe(observation, *(figure.alias(key) for key, figure in figures.items()))
+            stored = table.write(observed, file_format=file_format, partition_by=partition_by)
+            self.log(name, **observation.get)
+        return stored
 
     def _log(self, step: str, kind: str, entries: dict[str, object]) -> None:
         shared = {

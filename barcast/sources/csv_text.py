@@ -17,7 +17,7 @@ FILE_COST = 50
 
 
 def lines_of(text: Column) -> Column:
-    return F.split(F.regexp_replace(text, r"\A﻿", ""), r"\r?\n")
+    return F.split(F.regexp_replace(text, r"\A\ufeff", ""), r"\r?\n")
 
 
 def spread(files: DataFrame, file_id: str) -> DataFrame:

@@ -25,6 +25,7 @@ def run_stream(
     trigger = {"processingTime": f"{POLL_SECONDS} seconds"} if continuous else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(lambda batch, number: apply_batch(batch, f"batch-{number}"))
+        .outputMode("update")
         .option("checkpointLocation", progress)
         .trigger(**trigger)
         .start()

@@ -16,6 +16,9 @@ from barcast.sinks.workspace import Workspace
 from barcast.sources.tables import read_table, stream_table
 from barcast.streaming.batches import run_stream, within_span_of
 
+# How long a trade is remembered, and so by how much the order of arrival may be off.
+_REPLAY_MEMORY = "10 minutes"
+
 
 def stream_tick_bars(
     spark: SparkSession,
@@ -37,7 +40,7 @@ def stream_tick_bars(
     in_time = F.col("received_at") <= later_by("traded_at", minutes=max_delay_minutes)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        with cached(batch.drop("arrival")) as ticks:
+        with cached(batch) as ticks:
             # Spark saves the state of a batch only if all of it is read, even when its writes are skipped.
             if not ticks.count() and hourly.exists():
                 return
@@ -47,16 +50,28 @@ def stream_tick_bars(
             )
             hourly.merge(ticks_as_bars(timed, key), lambda bars: combine_bars(bars, key), label)
 
-    distinct_ticks = (
-        stream_table(spark, data_dir, "trade_ticks", files_per_batch)
-        .withColumn("arrival", F.timestamp_micros(epoch_micros(F.col("received_at"))))
-        .withWatermark("arrival", f"{max_delay_minutes + 1} minutes")
-        .dropDuplicates(["tick_id", "arrival"])
-    )
-    run_stream(distinct_ticks, workspace, apply_batch, continuous)
+    trades = stream_table(spark, data_dir, "trade_ticks", files_per_batch)
+    run_stream(_without_replays(trades), workspace, apply_batch, continuous)
     return close_bars(hourly.read(), ["symbol", "hour_start"])
 
 
+def _without_replays(trades: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first comes.
+
+    Unlike ``dropDuplicates``, an aggregation merges the copies within each task before the shuffle. In a stream
+    the current time is that of the batch, so a row is new as long as it has been seen at only one time.
+    """
+    return (
+        trades.withColumn("arrival", F.timestamp_micros(epoch_micros(F.col("received_at"))))
+        .withColumn("seen_at", F.current_timestamp())
+        .withWatermark("arrival", _REPLAY_MEMORY)
+        .groupBy("arrival", *trades.columns)
+        .agg(is_constant(F.col("seen_at")).alias("is_new"))
+        .where("is_new")
+        .select(trades.columns)
+    )
+
+
 def stream_drift_monitor(
     spark: SparkSession,
     data_dir: str,

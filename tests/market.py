@@ -16,6 +16,7 @@ from barcast.constants import PRICE_COLUMNS
 NAN = float("nan")
 HEADER = "Date,Open,High,Low,Close,Adj Close,Volume"
 ORDINARY = ("ALFA", "BETA", "GAMA", "DELT", "EPSI")
+_UNPORTABLE = "\u00c4\u00d6 9/0"
 
 _DAYS = [datetime(2019, 6, 3) + timedelta(days=offset) for offset in range(1700)]
 WEEKDAYS = [day for day in _DAYS if day.weekday() < 5]
@@ -78,7 +79,7 @@ def _price_bars(rng: random.Random) -> list[dict]:
     bars += daily_bars("LEAD", [None] * 60 + walk(rng, 260))
     bars += daily_bars("LATE", [None] * 200 + walk(rng, 100))
     bars += [{**row, "adj_close": None} for row in daily_bars("THIN", [None, 3.0, None, 4.0])]
-    for symbol, length in {"ONE": 1, "": 2, "alfa": 3, "N49": 49, "N50": 50, "N51": 51, "ÄÖ 9/0": 90}.items():
+    for symbol, length in {"ONE": 1, "": 2, "alfa": 3, "N49": 49, "N50": 50, "N51": 51, _UNPORTABLE: 90}.items():
         bars += daily_bars(symbol, walk(rng, length))
     bars += [bar("COPY", WEEKDAYS[0], price) for price in walk(rng, 900)]
     return numbered(bars, "bar_id", rng)
@@ -102,7 +103,7 @@ def _landed_files(rng: random.Random) -> list[dict]:
         "2023-03-03,1e3,1,1,1,1,1",
         "2023-03-06,1,1,1, 1,1,x",
         "2023-03-07,1.,1,1,1,1,1",
-        "2023-03-08,١,1,1,1,1,1",
+        "2023-03-08,\u0661,1,1,1,1,1",
         "2023-03-09,1,1,1,1,1,1.5",
         f"2023-03-10,1,1,1,1,1,{'9' * 19}",
         f"2023-03-13,-0,NaN,null,,007.50,{'9' * 18}",
@@ -115,7 +116,7 @@ def _landed_files(rng: random.Random) -> list[dict]:
         *(("BUSY.csv", bar_file(walk(rng, 80), 5 * number)) for number in range(20)),
         ("BETA.csv", beta),
         ("BETA.csv", beta),
-        ("BETA.csv", "﻿\r\n\r\n" + beta.replace("\n", "\r\n")),
+        ("BETA.csv", "\ufeff\r\n\r\n" + beta.replace("\n", "\r\n")),
         ("BETA.csv", ""),
         ("BETA.csv", beta + "2023-01-02,1.0,1.0,1.0,1.0,1.0,1\n2023-01-02,50.10,50,50,50,50,1"),
         ("FLAT.csv", bar_file([12.25] * 70)),
@@ -132,7 +133,7 @@ def _landed_files(rng: random.Random) -> list[dict]:
         (".csv", bar_file([2.5])),
         ("LATE.csv", "\n\n"),
         ("ALFA.CSV", beta),
-        ("notes", "zwölf"),
+        ("notes", "zw\u00f6lf"),
     ]
     rows = [
         {"file_name": name, "landed_at": datetime(2023, 12, 1) + timedelta(hours=number // 2), "file_text": text}
@@ -153,7 +154,7 @@ def _score_uploads(rng: random.Random) -> list[dict]:
         *(("BETA", "short.csv", column(walk(rng, length))) for length in (0, 50, 51, 114, 115, 400)),
         *(("BETA", "odd.csv", text) for text in (None, "", "\n", usual + "1,2\n", usual + "n/a", usual + "1\r")),
         ("GAMA", "gaps.csv", column([*walk(rng, 55), "null", *walk(rng, 55), "NaN"])),
-        ("GAMA", "wide.csv", "﻿\r\n1,2,3\r\n" + "".join(f"{p},{p},-{p}\r\n\r\n" for p in walk(rng, 20))),
+        ("GAMA", "wide.csv", "\ufeff\r\n1,2,3\r\n" + "".join(f"{p},{p},-{p}\r\n\r\n" for p in walk(rng, 20))),
     ]
     rows = [
         {"received_at": datetime(2023, 5, 1, 0, number), "symbol": symbol, "file_name": name, "file_text": text}
@@ -211,7 +212,7 @@ def _trade_ticks(rng: random.Random) -> list[dict]:
                 "traded_at": traded,
                 "price": rng.choice([None, NAN, 5000.0]) if rng.random() < 0.1 else walk(rng, 1)[0],
                 "shares": rng.choice([None, 1, 100, 2**33]),
-                "venue": rng.choice(["MAIN", "main", "MAIN ", "", None, "café", "café", "\U0001f4c8"]),
+                "venue": rng.choice(["MAIN", "main", "MAIN ", "", None, "caf\u00e9", "cafe\u0301", "\U0001f4c8"]),
                 "trade_flags": None if traded.day == 12 else rng.choice(["A", "B"]),
                 "received_at": traded + delay,
             }
@@ -225,7 +226,7 @@ def _train_requests() -> list[dict]:
     whole = ("2002-01-01", "2022-12-31")
     odd_dates = (None, "", "2021-02-29", "2021-1-1", " 2021-01-01", "2021-01-01\n", "0000-01-01", "01/02/2021")
     asked = [
-        *((symbol, *whole) for symbol in (*ORDINARY, "ALFA", "BUSY", "FLAT", "VOID", "LATE", "COPY", "ÄÖ 9/0")),
+        *((symbol, *whole) for symbol in (*ORDINARY, "ALFA", "BUSY", "FLAT", "VOID", "LATE", "COPY", _UNPORTABLE)),
         *((symbol, *whole) for symbol in (None, "", " ALFA", "alfa", "UNKNOWN", "../x", "X" * 300)),
         *(("ALFA", start, "2022-01-01") for start in odd_dates),
         ("ALFA", "2021-01-01", None),

@@ -35,7 +35,8 @@ def assert_exact_figures(row, values):
 def test_approx_profile(spark, data_dir):
     key = ("bar_year", "column_name")
     results = by_key(profiles.approx_profile(spark, data_dir), *key)
-    statement = f"SELECT year(bar_time) AS bar_year, column_name, list(observed) AS cells FROM {as_rows(BARS)} GROUP BY ALL"
+    statement = f"""
+        SELECT year(bar_time) AS bar_year, column_name, list(observed) AS cells FROM {as_rows(BARS)} GROUP BY ALL"""
     expected = sorted_values(data_dir, statement, *key)
 
     assert results.keys() == expected.keys()

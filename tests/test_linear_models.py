@@ -14,8 +14,19 @@ from barcast.plans.requests_sql import IN_REQUESTED_RANGE, VALID_REQUESTS
 from barcast.plans.retraining_sql import RETRAIN_DATASET_BUILD
 from barcast.sinks.workspace import Workspace
 from barcast.streaming.landing import stream_retrain_trigger
-from tests import brute_force
-from tests.brute_force import NO_WINDOWS, examples, most, mse, mse_of_window_mean, prepared_examples
+from tests.brute_force import (
+    NO_WINDOWS,
+    examples,
+    most,
+    mse,
+    mse_of_window_mean,
+    prepared_examples,
+    price_mse,
+    ridge,
+    smoothing_ridge,
+    stored_models,
+    train_spans,
+)
 from tests.support import by_key, records, run_sql, write_tables
 
 
@@ -32,13 +43,13 @@ def assert_only_winners_are_staged(spark, data_dir, out_dir, results):
         assert row["staged"] == (row["production_mse"] is None or row["production_mse"] > row["new_mse"])
     assert saved_models(spark, out_dir, "staging").keys() == {name for name in results if results[name]["staged"]}
     serving = by_key(Registry(Workspace(spark, out_dir), data_dir).latest("production"), "model_id")
-    assert serving.keys() == {row["model_id"] for row in brute_force.stored_models(data_dir, "production").values()}
+    assert serving.keys() == {row["model_id"] for row in stored_models(data_dir, "production").values()}
 
 
 def test_training_run(spark, data_dir, out_dir):
     results = by_key(training.training_run(spark, data_dir, out_dir), "symbol")
-    windows, spans = prepared_examples(data_dir, "symbol", "split_name"), brute_force.train_spans(data_dir)
-    models, production = saved_models(spark, out_dir, "trained"), brute_force.stored_models(data_dir, "production")
+    windows, spans = prepared_examples(data_dir, "symbol", "split_name"), train_spans(data_dir)
+    models, production = saved_models(spark, out_dir, "trained"), stored_models(data_dir, "production")
 
     assert results.keys() == {name for name, split in windows if split == "test" and (name, "train") in windows}
     for name, row in results.items():
@@ -47,7 +58,8 @@ def test_training_run(spark, data_dir, out_dir):
         test, units = windows[name, "test"], spans[name] ** 2
         assert row["new_mse"] == close_to(mse(test, models[name]) * units)
         assert row["production_mse"] == close_to(mse(test, production[name]) * units if name in production else None)
-    assert most(mse(windows[name, "test"], models[name]) <= mse_of_window_mean(windows[name, "test"]) for name in results)
+    tests = {name: windows[name, "test"] for name in results}
+    assert most(mse(test, models[name]) <= mse_of_window_mean(test) for name, test in tests.items())
     assert_only_winners_are_staged(spark, data_dir, out_dir, results)
 
 
@@ -64,13 +76,13 @@ def test_test_prices_never_reach_a_model(spark, market, tmp_path):
 
 def test_per_symbol_ridge(spark, data_dir, out_dir):
     results = by_key(modelling.per_symbol_ridge(spark, data_dir, out_dir), "symbol")
-    windows, spans = prepared_examples(data_dir, "symbol", "split_name"), brute_force.train_spans(data_dir)
+    windows, spans = prepared_examples(data_dir, "symbol", "split_name"), train_spans(data_dir)
     saved = saved_models(spark, out_dir, "trained")
 
     assert results.keys() == saved.keys() == {name for name, split in windows if split == "train"}
     for name, row in results.items():
         train, test = windows[name, "train"], windows.get((name, "test"), NO_WINDOWS)
-        model = brute_force.ridge(train, 0.01)
+        model = ridge(train, 0.01)
         assert (row["train_windows"], row["test_windows"]) == (len(train), len(test))
         assert row["test_mse"] == close_to(mse(test, model) * spans[name] ** 2 if len(test) else None)
         np.testing.assert_allclose(saved[name]["weights"], model["weights"], atol=1e-8)
@@ -87,7 +99,7 @@ def test_hyperparameter_search(spark, data_dir, out_dir):
     best = min(trials.values(), key=lambda row: (row["val_mse"], row["trial_no"]))
     assert [row for row in trials.values() if row["is_best"]] == [best]
     assert records(Workspace(spark, out_dir).table("best_parameters").read()) == [best]
-    assert best["val_mse"] == close_to(mse(held_out, brute_force.smoothing_ridge(train, **json.loads(best["params"]))))
+    assert best["val_mse"] == close_to(mse(held_out, smoothing_ridge(train, **json.loads(best["params"]))))
     assert best["val_mse"] <= max(np.mean((held_out[:, -1] - held_out[:, -2]) ** 2), mse_of_window_mean(held_out))
 
 
@@ -112,7 +124,8 @@ def test_epoch_training(spark, data_dir, out_dir):
     assert len(curve) == epoch
     assert [number for number, row in curve.items() if row["is_best"]] == [best["epoch"]]
     workspace = Workspace(spark, out_dir)
-    np.testing.assert_allclose(workspace.run("epoch_training", 1).table("model").read().first().weights, best["weights"])
+    saved = workspace.run("epoch_training", 1).table("model").read().first()
+    np.testing.assert_allclose(saved.weights, best["weights"])
     assert workspace.read_log().where("entry_key LIKE '%mse%'").count() == 2 * epoch
 
 
@@ -139,7 +152,8 @@ def test_pooled_forecaster_with_an_mllib_regression(spark, awkward_dir):
 
 
 def test_pooled_forecaster_takes_any_estimator_and_logs_its_parameters(spark, awkward_dir, out_dir):
-    forecasts = records(modelling.pooled_forecaster(spark, awkward_dir, out_dir, kind=DecisionTreeRegressor(maxDepth=2)))
+    tree = DecisionTreeRegressor(maxDepth=2)
+    forecasts = records(modelling.pooled_forecaster(spark, awkward_dir, out_dir, kind=tree))
     assert 1 <= len({row["forecast"] for row in forecasts if row["symbol"] == "BUSY"}) <= 4
     logged = dict(Workspace(spark, out_dir).read_log().select("entry_key", "entry_value").collect())
     assert (logged["model"], logged["maxDepth"]) == ("DecisionTreeRegressor", "2")
@@ -166,7 +180,7 @@ def test_rolling_retrain_backtest(spark, data_dir):
     for key, row in results.items():
         train, test = np.vstack(earlier[key]), windows[key]
         assert (row["train_windows"], row["test_windows"]) == (len(train), len(test))
-        assert row["model_mse"] == close_to(mse(test, brute_force.smoothing_ridge(train, **vars(SmoothingRidge()))))
+        assert row["model_mse"] == close_to(mse(test, smoothing_ridge(train, **vars(SmoothingRidge()))))
         assert row["baseline_mse"] == close_to(mse_of_window_mean(test))
     assert most(row["model_mse"] <= row["baseline_mse"] for row in results.values())
 
@@ -197,7 +211,7 @@ def test_requested_training_runs(spark, data_dir, out_dir):
 def test_retrain_run(spark, data_dir, out_dir):
     results = by_key(retraining.retrain_run(spark, data_dir, out_dir), "symbol")
     windows = examples(data_dir, f"({RETRAIN_DATASET_BUILD})", "label", "symbol")
-    bases, saved = brute_force.stored_models(data_dir, "trained"), saved_models(spark, out_dir, "retrained")
+    bases, saved = stored_models(data_dir, "trained"), saved_models(spark, out_dir, "retrained")
 
     assert results.keys() == saved.keys() == {name for name in bases if (name,) in windows}
     for name, row in results.items():
@@ -209,6 +223,21 @@ def test_retrain_run(spark, data_dir, out_dir):
     assert most(row["mse_after"] < row["mse_before"] for row in results.values())
 
 
+def test_retraining_can_keep_the_stored_scalers(spark, awkward_dir, out_dir):
+    results = by_key(retraining.retrain_run(spark, awkward_dir, out_dir, keep_scalers=True), "symbol")
+    unscaled = f"""(
+        SELECT symbol, pos, [scaler_min + {sql.SPAN} * cell FOR cell IN features] AS features,
+            scaler_min + {sql.SPAN} * label AS price
+        FROM ({RETRAIN_DATASET_BUILD}))"""
+    prices, bases = examples(awkward_dir, unscaled, "price", "symbol"), stored_models(awkward_dir, "trained")
+    assert len(results) > 5
+    for name, saved in saved_models(spark, out_dir, "retrained").items():
+        assert (saved["scaler_min"], saved["scaler_max"]) == (bases[name]["scaler_min"], bases[name]["scaler_max"])
+        units = (saved["scaler_max"] - saved["scaler_min"] or 1) ** 2
+        assert results[name]["mse_before"] * units == close_to(price_mse(prices[name,], bases[name]))
+        assert results[name]["mse_after"] * units == close_to(price_mse(prices[name,], saved))
+
+
 def test_history_refit_and_compare(spark, data_dir, out_dir):
     results = by_key(retraining.history_refit_and_compare(spark, data_dir, out_dir), "symbol")
     merged = f"(FROM {sql.MERGED_BARS} WHERE symbol IN (SELECT symbol FROM {sql.GOOD_LINES}))"
@@ -217,14 +246,14 @@ def test_history_refit_and_compare(spark, data_dir, out_dir):
             row_number() OVER (PARTITION BY symbol, split_name = 'test' ORDER BY bar_time) - 1 AS pos
         FROM {sql.split(merged, order="bar_time")})"""
     windows = examples(data_dir, sql.windows(parts, "open_price", "symbol, is_test"), "open_price", "symbol", "is_test")
-    models, production = saved_models(spark, out_dir, "trained"), brute_force.stored_models(data_dir, "production")
+    models, production = saved_models(spark, out_dir, "trained"), stored_models(data_dir, "production")
 
     assert results.keys() == {name for name, is_test in windows if is_test and (name, False) in windows}
     for name, row in results.items():
         test = windows[name, True]
         assert row["test_windows"] == len(test)
-        assert row["new_mse"] == close_to(brute_force.price_mse(test, models[name]))
-        assert row["production_mse"] == close_to(brute_force.price_mse(test, production[name]) if name in production else None)
+        assert row["new_mse"] == close_to(price_mse(test, models[name]))
+        assert row["production_mse"] == close_to(price_mse(test, production[name]) if name in production else None)
     assert most(row["new_mse"] <= mse_of_window_mean(windows[name, True]) for name, row in results.items())
     assert_only_winners_are_staged(spark, data_dir, out_dir, results)
 
@@ -233,13 +262,13 @@ def test_stream_retrain_trigger(spark, data_dir, out_dir):
     results = by_key(stream_retrain_trigger(spark, data_dir, out_dir), "symbol")
     windows = examples(data_dir, f"({RETRAIN_DATASET_BUILD})", "label", "symbol")
     parts = {name: np.split(rows, [int(len(rows) * 0.8)]) for (name,), rows in windows.items() if len(rows) > 1}
-    production = brute_force.stored_models(data_dir, "production")
+    production = stored_models(data_dir, "production")
 
     assert results.keys() == parts.keys()
     for name, (fit, check) in parts.items():
         row = results[name]
         assert (row["fit_windows"], row["check_windows"]) == (len(fit), len(check))
-        assert row["new_mse"] == close_to(mse(check, brute_force.smoothing_ridge(fit, **vars(SmoothingRidge()))))
+        assert row["new_mse"] == close_to(mse(check, smoothing_ridge(fit, **vars(SmoothingRidge()))))
         assert row["production_mse"] == close_to(mse(check, production[name]) if name in production else None)
     assert most(results[name]["new_mse"] <= mse_of_window_mean(check) for name, (_, check) in parts.items())
     assert_only_winners_are_staged(spark, data_dir, out_dir, results)

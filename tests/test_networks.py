@@ -14,7 +14,7 @@ from barcast.plans.retraining_sql import RETRAIN_DATASET_BUILD
 from barcast.plans.serving_sql import UPLOAD_WINDOWS
 from barcast.plans.shared_sql import SPAN
 from barcast.sinks.workspace import Workspace
-from tests.brute_force import examples, mse_of_window_mean, network_outputs, prepared_examples
+from tests.brute_force import examples, mse_of_window_mean, network_outputs, prepared_examples, train_spans
 from tests.market import daily_bars, numbered
 from tests.support import by_key, records, run_sql, write_tables
 
@@ -50,8 +50,8 @@ def test_gradient_matches_finite_differences_under_dropout():
         return network.loss_and_gradient(network.shaped_like(layers, vector), windows, 0.3, np.random.default_rng(3))
 
     nudges = 1e-6 * np.eye(len(weights))
-    slopes = [(loss_and_gradient(weights + nudge)[0] - loss_and_gradient(weights - nudge)[0]) / 2e-6 for nudge in nudges]
-    np.testing.assert_allclose(loss_and_gradient(weights)[1], slopes, atol=1e-8)
+    rises = [loss_and_gradient(weights + nudge)[0] - loss_and_gradient(weights - nudge)[0] for nudge in nudges]
+    np.testing.assert_allclose(loss_and_gradient(weights)[1], np.divide(rises, 2e-6), atol=1e-8)
 
 
 def test_a_network_survives_the_trip_through_a_table(spark):
@@ -68,7 +68,9 @@ def test_network_upload_scoring(spark, data_dir):
     windows = by_key(run_sql(data_dir, statement), "upload_id", "pos")
     assert forecasts.keys() == windows.keys()
 
-    low, span, prices = (np.array([row[name] for row in windows.values()], float) for name in ("scaler_min", "span", "features"))
+    low, span, prices = (
+        np.array([row[name] for row in windows.values()], float) for name in ("scaler_min", "span", "features")
+    )
     layers = records(run_sql(data_dir, "FROM network_layers"))
     expected = low + span * network_outputs(layers, (prices - low[:, None]) / span[:, None])
     found = [forecasts[key]["forecast"] for key in windows]
@@ -91,6 +93,26 @@ def test_a_trained_network_learns_from_every_window_and_can_score_uploads(spark,
     assert 30 < np.median([row["forecast"] for row in forecasts if row["forecast"]]) < 70
 
 
+def test_a_network_is_staged_only_if_it_beats_the_serving_one(spark, waves_dir, tmp_path, out_dir):
+    results = by_key(networks.network_promotion(spark, waves_dir, out_dir, run_id=1), "symbol")
+    windows, spans = prepared_examples(waves_dir, "symbol", "split_name"), train_spans(waves_dir)
+    trained, serving = saved_layers(spark, out_dir, 1), records(run_sql(waves_dir, "FROM network_layers"))
+
+    assert results.keys() == spans.keys()
+    for name, row in results.items():
+        test = windows[name, "test"]
+        assert (row["test_windows"], row["staged"]) == (len(test), True)
+        assert row["new_mse"] == pytest.approx(network_mse(trained, test) * spans[name] ** 2)
+        assert row["production_mse"] == pytest.approx(network_mse(serving, test) * spans[name] ** 2)
+    assert records(Workspace(spark, out_dir).table("staged_network").read()) == trained
+
+    bars = records(run_sql(waves_dir, "FROM price_bars"))
+    released = write_tables(tmp_path / "released", price_bars=bars, network_layers=trained)
+    networks.network_training(spark, released, out_dir, run_id=2, settings=Settings(units=2, learning_rate=1e-6))
+    assert not any(row.staged for row in networks.network_promotion(spark, released, out_dir, run_id=2).collect())
+    assert len(Workspace(spark, out_dir).table("staged_network").folders()) == 1
+
+
 def test_tuning_stops_poor_trials_early_and_training_takes_the_winner(spark, waves_dir, out_dir):
     trials = records(networks.network_tuning(spark, waves_dir, out_dir, trials=3))
     for trial in trials:

@@ -140,8 +140,9 @@ def test_only_values_strictly_beyond_a_fence_are_outliers(spark, values, dropped
 def test_describe_takes_the_numeric_columns_by_default(spark):
     described = by_key(profiling.describe(series_of(spark, [100.0, 200.0, None])), "column_name")
     assert described.keys() == {"at", "v"}
-    figures = ("value_count", "mean_value", "std_value", "min_value", "q1", "q2", "q3", "max_value")
-    assert [described["v"][name] for name in figures] == pytest.approx([2, 150, math.sqrt(5000), 100, 125, 150, 175, 200])
+    figures = ("value_count", "mean_value", "min_value", "q1", "q2", "q3", "max_value")
+    assert [described["v"][name] for name in figures] == [2, 150, 100, 125, 150, 175, 200]
+    assert described["v"]["std_value"] == pytest.approx(math.sqrt(5000))
 
 
 def test_the_last_bin_is_closed(spark):
@@ -162,7 +163,10 @@ def test_the_inverse_of_scaling_restores_all_values(spark, awkward_dir):
 def test_the_schema_of_a_frame_is_compared_with_the_expected_one(spark):
     found = schema_of(frame_of(spark, [("S", 1.0)]))
     mismatches = compare_schemas(found, [], {"at": "bigint", "v": "string", "day": "date"})
-    assert sorted(mismatches.collect()) == [("day", "missing_column", "date", None), ("v", "type_mismatch", "string", "double")]
+    assert sorted(mismatches.collect()) == [
+        ("day", "missing_column", "date", None),
+        ("v", "type_mismatch", "string", "double"),
+    ]
 
 
 @pytest.mark.parametrize(

@@ -166,7 +166,8 @@ def test_exported_files_hold_each_dataset_in_time_order(spark, awkward_dir, work
         assert found == [
             (bar["bar_time"], *(bar[column] for column in VALUE_COLUMNS))
             for bar in bars
-            if bar["symbol"] == dataset["symbol"] and dataset["start_date"] <= bar["bar_time"].date() < dataset["end_date"]
+            if bar["symbol"] == dataset["symbol"]
+            and dataset["start_date"] <= bar["bar_time"].date() < dataset["end_date"]
         ]
     assert any(row["path"].endswith("=ALFA_stock_data_2002-01-01_2022-12-31.csv") for row in logged)
 
@@ -188,7 +189,11 @@ def test_one_symbol_and_range_of_the_latest_bars_can_be_read_alone(spark, awkwar
     chosen = history.read_bar_range(spark, out_dir, "ALFA", "2020-01-06", "2020-01-10")
     assert chosen.count() == 4
     assert_same_rows(chosen, latest.where("symbol = 'ALFA' AND bar_time BETWEEN '2020-01-06' AND '2020-01-09'"))
-    assert_same_rows(history.bars_as_of(spark, awkward_dir, as_of=None).drop("superseded_at"), latest.drop("deliveries", "corrected"))
+
+
+def test_without_a_moment_the_delivery_store_gives_the_latest_bars(spark, awkward_dir):
+    latest = run_sql(awkward_dir, history_sql.LATEST_BARS).drop_columns(["deliveries", "corrected"])
+    assert_same_rows(history.bars_as_of(spark, awkward_dir, as_of=None).drop("superseded_at"), latest)
 
 
 def test_every_version_of_a_file_stays_readable_after_it_is_replaced(spark, tmp_path, out_dir):
@@ -204,9 +209,9 @@ def test_every_version_of_a_file_stays_readable_after_it_is_replaced(spark, tmp_
 
 
 def test_log_entries_can_be_loaded_in_overlapping_parts(spark, market, awkward_dir, tmp_path, out_dir):
-    for name, entries in {"first": market["run_log"][:3050], "second": market["run_log"][2950:]}.items():
-        tracked = tracking.run_log_latest(spark, write_tables(tmp_path / name, run_log=entries[40:]), out_dir)
-    tracked = tracking.run_log_latest(spark, write_tables(tmp_path / "late", run_log=market["run_log"][:40]), out_dir)
+    log = market["run_log"]
+    for name, entries in {"first": log[40:2000], "overlapping": log[1900:], "late": log[:40]}.items():
+        tracked = tracking.run_log_latest(spark, write_tables(tmp_path / name, run_log=entries), out_dir)
     assert_same_rows(tracked, run_sql(awkward_dir, tracking_sql.RUN_LOG_LATEST))
 
 
@@ -217,7 +222,8 @@ def test_a_run_logs_its_fingerprints_once(spark, awkward_dir, workspace):
 
 
 def test_next_step_forecasts_are_upserted_by_symbol_and_last_bar(spark, market, tmp_path, workspace):
-    data_dir = write_tables(tmp_path / "in", landed_files=[], **{name: market[name] for name in ("price_bars", "model_store")})
+    tables = {name: market[name] for name in ("price_bars", "model_store")}
+    data_dir = write_tables(tmp_path / "in", landed_files=[], **tables)
     first = by_key(forecasts.next_step_forecast(spark, data_dir, workspace.folder), "symbol", "last_time")
     add_file(data_dir, "landed_files", market["landed_files"][:1])
     newer = {**market["model_store"][1], "model_id": 777, "stored_at": datetime(2023, 1, 1)}

@@ -4,6 +4,7 @@ import random
 import threading
 import time
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,7 +97,9 @@ def test_bar_scoring(market, with_a_stop, feed_dir):
 
 def test_tick_bars(spark, market, with_a_stop, feed_dir, out_dir):
     arrivals = in_order(market["trade_ticks"], "received_at")
-    arrivals[1].insert(0, arrivals[0][-1])
+    replayed = {**arrivals[0][-1], "tick_id": -1, "traded_at": arrivals[0][-1]["received_at"], "price": 1.0}
+    arrivals[0].append(replayed)
+    arrivals[1].insert(0, replayed)
     result = with_a_stop(ticks.stream_tick_bars, "hourly_bars", trade_ticks=arrivals)
     assert_same_rows(result, run_sql(feed_dir, ticks_sql.STREAM_TICK_BARS))
 
@@ -137,14 +140,16 @@ def test_forecast_accuracy(market, with_a_stop, feed_dir):
 
 def test_retrain_trigger(spark, market, with_a_stop, feed_dir, awkward_dir):
     add_file(feed_dir, "model_store", market["model_store"])
-    result = with_a_stop(landing.stream_retrain_trigger, "model_registry", landed_files=shuffled(market["landed_files"]))
+    arrivals = shuffled(market["landed_files"])
+    result = with_a_stop(landing.stream_retrain_trigger, "model_registry", landed_files=arrivals)
     assert_same_rows(result, landing.stream_retrain_trigger(spark, awkward_dir))
 
 
 def test_only_symbols_with_new_lines_are_refitted(spark, market, feed_dir, out_dir):
     prices, landed_at = walk(random.Random(3), 80), market["landed_files"][0]["landed_at"]
     texts = [("A.csv", prices), ("B.csv", prices), ("C.csv", prices), ("A.csv", prices[:70]), ("C.csv", [""] * 80)]
-    files = numbered([{"file_name": name, "landed_at": landed_at, "file_text": bar_file(cells)} for name, cells in texts], "file_id")
+    landings = [{"file_name": name, "landed_at": landed_at, "file_text": bar_file(cells)} for name, cells in texts]
+    files = numbered(landings, "file_id")
     write_tables(feed_dir, model_store=[], landed_files=files[:3])
     add_file(feed_dir, "landed_files", files[3:])
 
@@ -169,11 +174,11 @@ def test_a_batch_that_was_written_but_not_marked_as_done_is_not_applied_twice(sp
 def test_a_watched_folder_of_real_files_is_loaded_as_they_land(spark, tmp_path, out_dir):
     folder = tmp_path / "landing"
     folder.mkdir()
-    arguments = {"out_dir": out_dir, "landing_dir": str(folder)}
-    assert landing.stream_landing_ingest(spark, "unused", **arguments).count() == 0
+    ingest = partial(landing.stream_landing_ingest, spark, "unused", out_dir, landing_dir=str(folder))
+    assert ingest().count() == 0
 
     (folder / "ALFA.csv").write_text(bar_file([1.5, 2.5]))
-    watcher = threading.Thread(target=lambda: landing.stream_landing_ingest(spark, "unused", continuous=True, **arguments))
+    watcher = threading.Thread(target=lambda: ingest(continuous=True))
     watcher.start()
     try:
         deadline = time.monotonic() + 60
@@ -188,5 +193,5 @@ def test_a_watched_folder_of_real_files_is_loaded_as_they_land(spark, tmp_path,
         for query in spark.streams.active:
             query.stop()
         watcher.join()
-    loaded = landing.stream_landing_ingest(spark, "unused", **arguments)
+    loaded = ingest()
     assert sorted(loaded.select("symbol", "open_price").collect()) == [("ALFA", 1.5), ("ALFA", 2.5), ("ALFA", 3.5)]

@@ -77,6 +77,7 @@ def test_a_step_runs_until_it_has_succeeded_once_and_logs_each_attempt(spark, wo
         (1, "ZeroDivisionError"),
         (1, "failed"),
         (2, "started"),
+        (2, "2"),
         (2, "succeeded"),
     ]
 
