@@ -22,6 +22,9 @@ DRIFT_DEVIATIONS = 3.0
 
 HISTOGRAM_BINS = 30
 
+# Windows per update when a stored model is trained further.
+RETRAIN_BATCH_SIZE = 75
+
 # Seconds between two looks into a watched folder.
 POLL_SECONDS = 10
 

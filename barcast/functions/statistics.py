@@ -42,12 +42,12 @@ def interpolate(below: Column, above: Column, fraction: Column) -> Column:
 def quartiles_of_sorted(values: Column) -> Column:
     """The three linearly interpolated quartiles of a sorted array; null if it is empty."""
 
-    def quartile(share: float) -> Column:
+    def quartile(share: Column) -> Column:
         place = share * (F.size(values) - 1)
         below, above = (F.get(values, index.cast("int")) for index in (F.floor(place), F.ceil(place)))
         return interpolate(below, above, place - F.floor(place))
 
-    return F.when(F.size(values) > 0, F.array(*map(quartile, QUARTILES)))
+    return F.when(F.size(values) > 0, F.transform(F.lit(list(QUARTILES)), quartile))
 
 
 def sketched_quartiles(value: Column, sketch_size: int = SKETCH_SIZE) -> Column:

@@ -70,18 +70,24 @@ def add_up(partials: DataFrame) -> DataFrame:
 
 
 def for_each_key(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[list[dict]], Iterable[dict]], columns: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[list[dict]], Iterable[dict]],
+    columns: str,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Call ``compute`` with the records of each key, which must be few, and add the key to what it yields.
 
-    ``columns`` is the schema of the yielded records in DDL; a column that one leaves out is null.
+    ``columns`` is the schema of the yielded records in DDL; a column that one leaves out is null. ``carry`` names
+    columns that are constant for a key and are kept with it.
     """
-    schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(columns)]).toNullable()
+    kept = (*keys, *carry)
+    schema = StructType([*(rows.schema[name] for name in kept), *StructType.fromDDL(columns)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def of_group(group):
         records = group.to_pylist()
-        key = {name: records[0][name] for name in keys}
+        key = {name: records[0][name] for name in kept}
         return pa.Table.from_pylist([key | result for result in compute(records)], arrow_schema)
 
     dealt = rows.repartition(shuffle_width(rows.sparkSession), *keys)

@@ -18,15 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from barcast.constants import WINDOW_LENGTH
-from barcast.models.batches import (
-    KeyedVector,
-    add_up,
-    arrays_in,
-    complete_windows,
-    keys_in,
-    summed_batches,
-    total_of,
-)
+from barcast.models.batches import KeyedVector, add_up, arrays_in, complete_windows, keys_in, summed_batches, total_of
 from barcast.operators.groups import Groups
 from barcast.operators.windows import strips
 

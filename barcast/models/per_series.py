@@ -31,9 +31,9 @@ def fit_each(
 ) -> DataFrame:
     """For each key with windows: fit the ``candidates`` on train, keep the best on eval, and test it.
 
-    ``moments`` are by ``split_name``. Without eval windows the first candidate is kept, and without train
-    windows there are only the counts. ``rivals`` holds an ``intercept`` and ``weights`` per symbol, whose
-    error on the same test windows becomes ``rival_mse``. Errors are in the units of the windows.
+    ``moments`` are by ``split_name`` and carry the key's scaler. Without eval windows the first candidate is kept,
+    and without train windows there are only the counts. ``rivals`` holds an ``intercept`` and ``weights`` per
+    symbol, whose error on the same test windows becomes ``rival_mse``. Errors are in the units of the windows.
     """
     if rivals is not None:
         moments = moments.join(rivals.select("symbol", "intercept", "weights"), "symbol", "left")
@@ -50,7 +50,7 @@ def fit_each(
             result["rival_mse"] = test.mse(LinearModel.of(partials[0]))
         yield result
 
-    return for_each_key(moments, keys, fit, _FIT_COLUMNS)
+    return for_each_key(moments, keys, fit, _FIT_COLUMNS, carry=SCALER)
 
 
 def _tuned(
@@ -100,4 +100,4 @@ def retrain_each(daily: DataFrame, bases: DataFrame, batch_size: int) -> DataFra
 
     base_models = bases.select("symbol", F.col("model_id").alias("base_model_id"), "intercept", "weights")
     based = strips(daily, ["symbol", *SCALER], "scaled").join(base_models, "symbol")
-    return for_each_key(based, ["symbol", "base_model_id", *SCALER], retrain, _RETRAIN_COLUMNS)
+    return for_each_key(based, ["symbol"], retrain, _RETRAIN_COLUMNS, carry=("base_model_id", *SCALER))

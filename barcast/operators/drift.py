@@ -1,8 +1,9 @@
-"""Comparing eval and test with train. The rows of each group carry a ``split_name``."""
+"""Comparing eval and test with train, in groups that have been numbered and split."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,21 +61,22 @@ def find_anomalies(groups: Groups, column: str, split: str = "eval") -> DataFram
 
 def list_outliers(groups: Groups, columns: Sequence[str]) -> DataFrame:
     """One row per held-out row and ``column_name`` outside its own split's fences, train's, or both."""
-    quartiles = {
-        f"_{split}_{column}": Quartiles(restricted(column, in_split(split))) for split in SPLITS for column in columns
-    }
+    own = {f"_own_{column}": Quartiles(F.col(column)) for column in columns}
+    train = {f"_train_{column}": F.max(restricted(f"_own_{column}", in_split("train"))) for column in columns}
+    fenced = groups.by("split_name").with_aggregates(**own)
+    # Of train, only the first row is still needed, to hand its quartiles to the other splits.
+    compared = replace(fenced, keys=groups.keys).where(in_split(*_HELD_OUT) | (F.col("pos") == 0))
+    held_out = compared.with_aggregates(**train).where(in_split(*_HELD_OUT)).rows
 
     def verdicts(column: str) -> dict[str, Column]:
-        own = F.when(in_split("eval"), F.col(f"_eval_{column}")).otherwise(F.col(f"_test_{column}"))
         return {
             "observed": F.col(column).cast("double"),
-            "outside_own": is_outlier(F.col(column), own),
+            "outside_own": is_outlier(F.col(column), F.col(f"_own_{column}")),
             "outside_train": is_outlier(F.col(column), F.col(f"_train_{column}")),
         }
 
-    held_out = groups.with_aggregates(**quartiles).where(in_split(*_HELD_OUT)).rows
-    judged = held_out.select("*", one_row_each("column_name", {column: verdicts(column) for column in columns}))
-    return judged.where(F.col("outside_own") | F.col("outside_train")).drop(*quartiles, *columns)
+    cells = held_out.select("*", one_row_each("column_name", {column: verdicts(column) for column in columns}))
+    return cells.where(F.col("outside_own") | F.col("outside_train")).drop(*own, *train, *columns)
 
 
 def flag_drift(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.times import day_of, moment
+from barcast.operators.reshape import with_each_number
 from barcast.operators.series import Series
 from barcast.sinks.scratch import materialize
 
-_BLOCK_HOURS = 4096
-
 
 def hourly_series(events: DataFrame, leading_share: float = 1.0) -> Series:
     """One series per ``event_type`` over every hour that the events span, or the ``leading_share`` of them.
@@ -30,18 +29,11 @@ def hourly_series(events: DataFrame, leading_share: float = 1.0) -> Series:
     first, last = opens.agg(F.min("hour_no"), F.max("hour_no")).first()
     if first is None:
         first, last = 0, -1
-    end = first + int((last - first + 1) * leading_share)
+    length = int((last - first + 1) * leading_share)
 
-    # The hours are unfolded in two steps, so that no array grows with the whole span.
-    start = F.col("block_start")
-    hours = (
-        opens.select("event_type")
-        .distinct()
-        .withColumn("block_start", F.explode(F.sequence(F.lit(first), F.lit(end), F.lit(_BLOCK_HOURS))))
-        .withColumn("hour_no", F.explode(F.sequence(start, F.least(start + _BLOCK_HOURS - 1, F.lit(end)))))
-        .where(F.col("hour_no") < end)
-    )
+    types = opens.select("event_type").distinct()
+    hours = with_each_number(types, "hour_no", F.lit(first), F.lit(first + length))
     dense = hours.join(opens, ["event_type", "hour_no"], "left").select(
         "event_type", F.timestamp_add("HOUR", "hour_no", moment("1970-01-01")).alias("hour_start"), "price"
     )
-    return Series.ordered(dense, ["event_type"], ["hour_start"], census=hours)
+    return Series.ordered(dense, ["event_type"], ["hour_start"], census=types, row_cost=length)

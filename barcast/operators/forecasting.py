@@ -20,6 +20,14 @@ def windows_of_test_split(series: Series) -> Groups:
     return series_windows(separate_splits(series).where(in_split("test")), "price")
 
 
+def with_models(windows: Groups, models: DataFrame) -> DataFrame:
+    """The windows of the symbols that have a row in ``models``, each with that row.
+
+    Spark estimates windows at the size of the prices they were cut from, and left to itself might broadcast them.
+    """
+    return windows.join(models, in_place=True).rows
+
+
 def _newest(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Spark applies a limit on a row number inside every task before it shuffles, so no key is ever large.
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("bar_time")))

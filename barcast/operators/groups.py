@@ -161,10 +161,17 @@ class Groups:
         """Divide every group further by ``keys``."""
         return replace(self, keys=(*keys, *self.keys))
 
-    def join(self, table: DataFrame, how: str = "inner") -> Self:
-        """Join a ``table`` that has at most one row per group. Only the large groups' rows are broadcast."""
+    def together(self) -> Self:
+        """Shuffle the small groups by key now, while their rows are narrow, so that no later step has to."""
+        return replace(self, small=self.small.repartition(*self.keys))
+
+    def join(self, table: DataFrame, how: str = "inner", in_place: bool = False) -> Self:
+        """Join a ``table`` that has at most one row per group; its rows for the large groups are broadcast.
+
+        ``in_place`` is for small groups that are already together: the table is then always sent to them.
+        """
         keys = list(self.keys)
-        small = self.small.join(table, keys, how)
+        small = self.small.join(table.hint("merge") if in_place else table, keys, how)
         if self.large is None:
             return replace(self, small=small)
         partners = broadcast_if_small(table.where(self.large_keys.condition))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.times import day_of
 from barcast.operators.bars import bar_series
+from barcast.operators.reshape import with_each_number
 from barcast.session import shuffle_width
 
 RANGE_KEY = ("symbol", "start_date", "end_date")
@@ -79,20 +80,20 @@ def bars_of_ranges(totals: DataFrame, bars: DataFrame, columns: Sequence[str]) -
     ``totals`` comes from :func:`range_totals` over the same bars, which makes a range a run of positions. The
     join is on blocks of positions, so a busy symbol is spread over as many keys as it has blocks.
     """
-    blocks = F.expr(f"sequence(first_pos div {_BLOCK_ROWS}, (first_pos + size - 1) div {_BLOCK_ROWS})")
-    wanted = (
-        totals.where(F.col("bar_count") > 0)
-        .select(*RANGE_KEY, "first_pos", F.col("bar_count").alias("size"))
-        .withColumn("block_no", F.explode(blocks))
-    )
+    runs = totals.where(F.col("bar_count") > 0).select(*RANGE_KEY, "first_pos", F.col("bar_count").alias("size"))
+    wanted = with_each_number(runs, "block_no", _block_of("first_pos"), _block_of("first_pos + size - 1") + 1)
     return (
         bar_series(bars, columns)
         .numbered()
         .rows.drop("size")
-        .withColumn("block_no", F.expr(f"pos div {_BLOCK_ROWS}"))
+        .withColumn("block_no", _block_of("pos"))
         .repartition(shuffle_width(bars.sparkSession), "symbol", "block_no")
-        .join(wanted, ["symbol", "block_no"])
+        .join(wanted.hint("merge"), ["symbol", "block_no"])
         .withColumn("pos", F.col("pos") - F.col("first_pos"))
         .where(F.col("pos").between(0, F.col("size") - 1))
         .drop("block_no", "first_pos")
     )
+
+
+def _block_of(pos: str) -> Column:
+    return F.expr(f"({pos}) div {_BLOCK_ROWS}")

@@ -7,6 +7,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barcast.session import shuffle_width
+
+_PIECE_NUMBERS = 1024
+
 
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable, aggregates: Mapping[str, Column]
@@ -54,6 +58,21 @@ def aggregate_columns(
     return rows.groupBy(*keys).agg(F.array(*records).alias("_records")).select(*keys, F.inline_outer("_records"))
 
 
+def with_each_number(rows: DataFrame, name: str, start: Column, stop: Column) -> DataFrame:
+    """Repeat each row for every integer from ``start`` up to but excluding ``stop``, as the column ``name``.
+
+    The range is unfolded in two steps with a shuffle between them, so that a long one is the work of many tasks.
+    """
+    piece = F.col("_piece")
+    return (
+        rows.where(start < stop)
+        .withColumn("_piece", F.explode(F.sequence(start, F.greatest(stop - 1, start), F.lit(_PIECE_NUMBERS))))
+        .repartition(shuffle_width(rows.sparkSession), *rows.columns, piece)
+        .withColumn(name, F.explode(F.sequence(piece, F.least(piece + _PIECE_NUMBERS, stop) - 1)))
+        .drop("_piece")
+    )
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed exactly once per row.
 

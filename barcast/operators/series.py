@@ -10,14 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barcast.operators.broadcast import broadcast_if_small, join_null_safe
-from barcast.operators.chunks import (
-    CHUNK,
-    SEQUENCE,
-    chunk_offsets,
-    cut_into_chunks,
-    earlier_chunks,
-    within_chunk,
-)
+from barcast.operators.chunks import CHUNK, SEQUENCE, chunk_offsets, cut_into_chunks, earlier_chunks, within_chunk
 from barcast.operators.groups import Groups, LargeKeys
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing

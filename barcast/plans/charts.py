@@ -8,7 +8,7 @@ from barcast.constants import HISTOGRAM_BINS, HISTORY_END, HISTORY_START
 from barcast.operators.bars import bar_series
 from barcast.operators.charts import CHART_POINTS, box_plot, histogram, line_chart
 from barcast.operators.preparation import clean_train, with_scaler
-from barcast.plans.datasets import history_series
+from barcast.plans.steps import history_series
 from barcast.sources.tables import read_table
 
 

@@ -5,55 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.constants import (
-    EVAL_END,
-    FENCE_FACTOR,
-    FENCE_TOLERANCE,
-    HISTORY_END,
-    HISTORY_START,
-    TRAIN_END,
-    VALUE_COLUMNS,
-    WINDOW_LENGTH,
-)
+from barcast.constants import FENCE_TOLERANCE, HISTORY_END, HISTORY_START, TRAIN_END, VALUE_COLUMNS, WINDOW_LENGTH
 from barcast.functions.scaling import SCALER
-from barcast.functions.splits import SPLITS, in_split, split_start
-from barcast.operators.bars import bar_series, in_range, price_series
+from barcast.functions.splits import in_split, split_start
+from barcast.operators.bars import bar_series, price_series
 from barcast.operators.events import hourly_series
 from barcast.operators.preparation import clean, prepare, scalers_of, split_and_fill, with_scaler
 from barcast.operators.scaling import apply_scalers, fit_scalers
 from barcast.operators.series import Series
 from barcast.operators.splitting import split_in_order
 from barcast.operators.windows import series_windows, with_features, with_next_step
-from barcast.sinks.workspace import Run, Workspace
+from barcast.plans.steps import history_series, read_history, store_scalers, store_splits
+from barcast.sinks.workspace import Workspace
 from barcast.sources.tables import read_table
 
 
-def history_series(spark: SparkSession, data_dir: str, start: str, end: str) -> Series:
-    """The opens of every symbol from ``start`` up to but excluding ``end``."""
-    return price_series(in_range(read_table(spark, data_dir, "price_bars"), start, end))
-
-
-def store_splits(run: Run, bars: DataFrame, column: str = "open_price") -> DataFrame:
-    """Prepare ``bars`` as the step ``splits`` of a run. Every row carries its symbol's scaler."""
-
-    def prepared() -> DataFrame:
-        rows = prepare(price_series(bars, column)).rows
-        return rows.select("bar_id", "symbol", "split_name", "pos", "bar_time", "price", "scaled", *SCALER)
-
-    return run.step(
-        "splits",
-        prepared,
-        partition_by=["split_name"],
-        parameters={"column": column, "train_end": TRAIN_END, "eval_end": EVAL_END, "fence_factor": FENCE_FACTOR},
-        metrics={f"{split}_rows": F.count_if(in_split(split)) for split in SPLITS},
-    )
-
-
-def store_scalers(run: Run, splits: DataFrame) -> DataFrame:
-    """Store the scalers of prepared ``splits`` as a table of their own."""
-    return run.step("scalers", lambda: scalers_of(splits.where(in_split("train") & (F.col("pos") == 0))))
-
-
 def data_preparation_run(
     spark: SparkSession,
     data_dir: str,
@@ -66,7 +32,7 @@ def data_preparation_run(
     """Select the date range, split by time, fill and clean train, and scale all splits by train's range."""
     run = Workspace(spark, out_dir).run("data_preparation", run_id)
     run.fix_parameters(start_date=start, end_date=end, column=column)
-    splits = store_splits(run, in_range(read_table(spark, data_dir, "price_bars"), start, end), column)
+    splits = store_splits(run, read_history(spark, data_dir, start, end), column)
     store_scalers(run, splits)
     return splits.drop(*SCALER)
 

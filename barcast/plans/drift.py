@@ -6,26 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.constants import HISTORY_END, HISTORY_START, VALUE_COLUMNS
-from barcast.functions.splits import in_split
 from barcast.operators import drift
 from barcast.operators.bars import bar_series
-from barcast.operators.groups import Groups
 from barcast.operators.preparation import clean_splits
-from barcast.operators.schemas import compare_schemas, schema_of
 from barcast.operators.splitting import split_in_order
-from barcast.plans.datasets import history_series
-from barcast.plans.profiles import TRAINING_SCHEMA
+from barcast.plans.steps import anomaly_findings, history_series
 from barcast.sinks.workspace import Workspace
 from barcast.sources.tables import read_table
 
 
-def anomaly_findings(splits: Groups, run_id: int, split: str = "eval") -> DataFrame:
-    """A run's findings about one held-out split. Those about its schema concern all symbols and name none."""
-    mismatches = compare_schemas(schema_of(splits.rows.where(in_split(split))), [], TRAINING_SCHEMA)
-    findings = drift.find_anomalies(splits, "price", split).unionByName(mismatches, allowMissingColumns=True)
-    return findings.select(F.lit(run_id).cast("long").alias("run_id"), "*")
-
-
 def anomaly_report(
     spark: SparkSession,
     data_dir: str,

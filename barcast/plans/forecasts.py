@@ -11,7 +11,7 @@ from barcast.functions.scaling import SCALER, scale, unscale
 from barcast.functions.statistics import mean_absolute_error, mean_squared_error
 from barcast.models.registry import Registry
 from barcast.operators.bars import BAR_KEY, current_bars, merged_opens, price_series
-from barcast.operators.forecasting import last_filled_window, last_window, windows_of_test_split
+from barcast.operators.forecasting import last_filled_window, last_window, windows_of_test_split, with_models
 from barcast.operators.splitting import separate_splits
 from barcast.operators.windows import with_neighbours
 from barcast.sinks.scratch import materialize
@@ -24,7 +24,7 @@ def test_split_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     """Forecast each symbol's test split with its newly trained model, and archive the scalers used."""
     workspace = Workspace(spark, out_dir)
     windows = windows_of_test_split(price_series(read_table(spark, data_dir, "price_bars")))
-    modelled = windows.join(Registry(workspace, data_dir).latest("trained")).rows
+    modelled = with_models(windows, Registry(workspace, data_dir).latest("trained"))
     forecasts = modelled.withColumns({"actual": F.col("price"), "forecast": price_forecast()})
     stored = workspace.table("test_forecasts").write(
         forecasts.select("bar_id", *BAR_KEY, "model_id", "actual", "forecast", *SCALER)

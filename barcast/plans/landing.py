@@ -8,23 +8,9 @@ from pyspark.sql import functions as F
 from barcast.functions.cells import is_csv, symbol_of
 from barcast.functions.labels import first_that_applies
 from barcast.operators.versions import version_changes, version_history
-from barcast.session import cached
+from barcast.plans.steps import load_files, quarantine
 from barcast.sinks.workspace import Workspace
-from barcast.sources.landing import bad_lines, csv_files, good_lines, parse_bar_lines, read_landed
-
-_LINE_KEY = ("file_id", "line_no")
-
-
-def load_files(files: DataFrame, workspace: Workspace) -> DataFrame:
-    """Load the files that are not in the workspace's bar table yet, and return the whole table.
-
-    The bars are written last, so a file that is in that table has also had its bad lines quarantined.
-    """
-    bars = workspace.ledger("landed_bars")
-    with cached(parse_bar_lines(bars.unseen(csv_files(files), ["file_id"]))) as lines:
-        workspace.ledger("landed_quarantine").append_new(bad_lines(lines), _LINE_KEY)
-        bars.append(good_lines(lines))
-    return bars.read()
+from barcast.sources.landing import csv_files, parse_bar_lines, read_landed
 
 
 def landed_csv_ingest(
@@ -39,7 +25,7 @@ def landed_quarantine(
 ) -> DataFrame:
     """List every landed line that cannot be loaded, with the reason, so that its sender can repair it."""
     lines = parse_bar_lines(csv_files(read_landed(spark, data_dir, landing_dir)))
-    return Workspace(spark, out_dir).ledger("landed_quarantine").append_new(bad_lines(lines), _LINE_KEY)
+    return quarantine(lines, Workspace(spark, out_dir))
 
 
 def landed_file_manifest(

@@ -15,11 +15,11 @@ from barcast.models.moments import Moments, pooled_moments, series_moments
 from barcast.models.per_series import backtest_each, fit_each
 from barcast.models.registry import Registry
 from barcast.models.regressors import SEARCH_SPACE, Ridge, SmoothingRidge, gradient_descent, settings_of
-from barcast.operators.bars import BAR_KEY, in_range, price_series
+from barcast.operators.bars import BAR_KEY, price_series
 from barcast.operators.preparation import prepare
 from barcast.operators.series import Series
 from barcast.operators.windows import complete_examples
-from barcast.plans.datasets import history_series, store_scalers, store_splits
+from barcast.plans.steps import history_series, read_history, store_scalers, store_splits
 from barcast.session import small_frame
 from barcast.sinks.workspace import Workspace
 from barcast.sources.tables import read_table
@@ -120,7 +120,7 @@ def pooled_forecaster(
     forecaster = forecaster_of(kind, workspace.table("best_parameters"))
     run = workspace.run("pooled_forecaster", run_id)
     run.fix_parameters(start_date=start, end_date=end, **forecaster.parameters())
-    splits = store_splits(run, in_range(read_table(spark, data_dir, "price_bars"), start, end))
+    splits = store_splits(run, read_history(spark, data_dir, start, end))
     store_scalers(run, splits)
 
     model, train = run.table("model"), splits.where(in_split("train"))
@@ -163,7 +163,7 @@ def per_symbol_ridge(
 
     def fitted() -> DataFrame:
         splits = prepare(history_series(spark, data_dir, start, end)).where(in_split("train", "test"))
-        fits = fit_each(series_moments(splits, "scaled", carry=SCALER), ["symbol", *SCALER], [Ridge(penalty)])
+        fits = fit_each(series_moments(splits, "scaled", carry=SCALER), ["symbol"], [Ridge(penalty)])
         return fits.where(F.col("train_windows") > 0)
 
     models = run.step("models", fitted)

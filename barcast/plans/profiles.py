@@ -9,26 +9,12 @@ from barcast.constants import HISTORY_END, HISTORY_START, VALUE_COLUMNS
 from barcast.functions.times import day_of, moment
 from barcast.operators import profiling
 from barcast.operators.bars import bar_series
-from barcast.operators.groups import Groups
 from barcast.operators.preparation import clean_train
 from barcast.operators.splitting import split_in_order
-from barcast.plans.datasets import history_series
+from barcast.plans.steps import history_series, training_profile
 from barcast.sinks.workspace import Workspace
 from barcast.sources.tables import read_table
 
-# The columns that a model is trained on, and that held-out data must have too.
-TRAINING_SCHEMA = {"symbol": "string", "bar_time": "timestamp_ntz", "price": "double"}
-
-
-def training_profile(train: Groups, run_id: int) -> DataFrame:
-    """One document per symbol, with the run id, the schema of the training data and its statistics."""
-    schema = F.struct(*(F.lit(kind).alias(name) for name, kind in train.small.select(*TRAINING_SCHEMA).dtypes))
-    described = profiling.describe(train, ["price"]).drop("column_name")
-    statistics = F.struct(*described.drop("symbol").columns)
-    return described.select(
-        F.lit(run_id).cast("long").alias("run_id"), "symbol", schema.alias("schema"), statistics.alias("statistics")
-    )
-
 
 def training_profile_publish(
     spark: SparkSession,

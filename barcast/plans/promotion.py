@@ -9,7 +9,7 @@ from barcast.functions.linear import price_forecast
 from barcast.functions.statistics import mean_squared_error
 from barcast.models.registry import Registry, beats
 from barcast.operators.bars import BAR_KEY, price_series
-from barcast.operators.forecasting import windows_of_test_split
+from barcast.operators.forecasting import windows_of_test_split, with_models
 from barcast.operators.groups import Groups
 from barcast.operators.windows import is_complete
 from barcast.session import concurrently
@@ -33,7 +33,7 @@ def evaluate_and_promote(spark: SparkSession, data_dir: str, out_dir: str | None
     contests = challengers.join(champions.toDF("symbol", "champion_id", *_CHAMPION), "symbol", "left")
 
     windows = windows_of_test_split(price_series(read_table(spark, data_dir, "price_bars")))
-    contested = windows.where(is_complete("price")).join(contests).rows
+    contested = with_models(windows.where(is_complete("price")), contests)
     forecasts = materialize(
         contested.select(
             "bar_id",

@@ -119,4 +119,4 @@ def _fit_ranges(ranges: DataFrame, bars: DataFrame) -> DataFrame:
     )
     series = Series.ordered(opens, RANGE_KEY, ["bar_no"], census=totals, row_cost=F.col("bar_count"))
     moments = series_moments(prepare(series).where(in_split("train", "test")), "scaled", carry=SCALER)
-    return fit_each(moments, [*RANGE_KEY, *SCALER], [SmoothingRidge()])
+    return materialize(fit_each(moments, RANGE_KEY, [SmoothingRidge()]))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.constants import EVAL_END, POLL_SECONDS
+from barcast import filesystem
+from barcast.constants import EVAL_END, POLL_SECONDS, RETRAIN_BATCH_SIZE
 from barcast.functions.linear import price_intercept
 from barcast.functions.scaling import SCALER
 from barcast.functions.splits import in_split
@@ -22,13 +24,11 @@ from barcast.operators.preparation import prepare_landed, scalers_of, with_scale
 from barcast.operators.series import Series
 from barcast.operators.splitting import separate_splits
 from barcast.operators.windows import with_features
-from barcast.plans.landing import load_files
+from barcast.plans.steps import load_files
 from barcast.sinks.workspace import Workspace
 from barcast.sources.landing import csv_files, read_landed
 from barcast.sources.tables import read_table
 
-RETRAIN_BATCH_SIZE = 75
-
 _logger = logging.getLogger(__name__)
 
 
@@ -36,13 +36,17 @@ def wait_for_files(
     spark: SparkSession, data_dir: str, landing_dir: str | None, wait_seconds: float | None
 ) -> DataFrame:
     """The landed files, once a CSV file is among them or ``wait_seconds`` are over; None never gives up."""
-    deadline = time.monotonic() + (float("inf") if wait_seconds is None else wait_seconds)
-    while True:
-        files = read_landed(spark, data_dir, landing_dir)
-        if not csv_files(files).isEmpty() or (remaining := deadline - time.monotonic()) <= 0:
-            return files
+
+    def has_landed() -> bool:
+        if landing_dir and not filesystem.glob(spark, landing_dir):
+            return False
+        return not csv_files(read_landed(spark, data_dir, landing_dir)).isEmpty()
+
+    deadline = time.monotonic() + (math.inf if wait_seconds is None else wait_seconds)
+    while not has_landed() and (remaining := deadline - time.monotonic()) > 0:
         _logger.info("No CSV file has landed yet")
         time.sleep(min(POLL_SECONDS, remaining))
+    return read_landed(spark, data_dir, landing_dir)
 
 
 def retrain_dataset_build(
@@ -113,7 +117,7 @@ def history_refit_and_compare(
         # The regressor is the same on any scale, so it is fitted on prices, as production is tested on them.
         rivals = registry.latest("production").withColumn("intercept", price_intercept())
         moments = series_moments(splits.by("split_name"), "price", carry=SCALER)
-        return contest_results(fit_each(moments, ["symbol", *SCALER], [SmoothingRidge()], rivals))
+        return contest_results(fit_each(moments, ["symbol"], [SmoothingRidge()], rivals))
 
     verdicts = run.step("models", refitted)
     registry.add_tested(verdicts, origin=f"refit run {run.run_id}")

@@ -14,15 +14,13 @@ from barcast.models.moments import series_moments
 from barcast.models.per_series import fit_each
 from barcast.models.registry import Registry, beats
 from barcast.models.regressors import SERIES_SEARCH_SPACE, settings_of
-from barcast.operators.bars import BAR_KEY, in_range
+from barcast.operators.bars import BAR_KEY
+from barcast.operators.forecasting import with_models
 from barcast.operators.groups import Groups
 from barcast.operators.windows import is_complete, series_windows
-from barcast.plans.datasets import store_splits
-from barcast.plans.drift import anomaly_findings
-from barcast.plans.profiles import training_profile
+from barcast.plans.steps import anomaly_findings, read_history, store_splits, training_profile
 from barcast.session import concurrently
 from barcast.sinks.workspace import Run, Workspace
-from barcast.sources.tables import read_table
 
 _PRODUCTION = ("production_intercept", "production_weights")
 
@@ -48,7 +46,7 @@ def training_run(
     run.fix_parameters(start_date=start, end_date=end, symbols=symbols)
 
     def selected_bars() -> DataFrame:
-        bars = in_range(read_table(spark, data_dir, "price_bars"), start, end)
+        bars = read_history(spark, data_dir, start, end)
         return bars if symbols is None else bars.where(F.col("symbol").isin(symbols))
 
     bars = run.step("bars", selected_bars, parameters={"start_date": start, "end_date": end})
@@ -82,7 +80,7 @@ def _train_and_test(run: Run, splits: Groups, registry: Registry) -> DataFrame:
 
 def _tuned_models(splits: Groups) -> DataFrame:
     moments = series_moments(splits.where(in_split("train", "eval")).by("split_name"), "scaled", carry=SCALER)
-    fits = fit_each(moments, ["symbol", *SCALER], SERIES_SEARCH_SPACE)
+    fits = fit_each(moments, ["symbol"], SERIES_SEARCH_SPACE)
     return fits.where(F.col("train_windows") > 0).drop("test_windows", "test_mse", "rival_mse")
 
 
@@ -90,8 +88,8 @@ def _test_forecasts(splits: Groups, models: DataFrame, registry: Registry) -> Da
     """The test prices, and what the new and the production model forecast through this run's scaler."""
     champions = registry.latest("production", "intercept", "weights").toDF("symbol", *_PRODUCTION)
     contests = models.select("symbol", "intercept", "weights").join(champions, "symbol", "left")
-    windows = series_windows(splits.where(in_split("test")), "scaled").where(is_complete("scaled"))
-    return windows.join(contests).rows.select(
+    windows = series_windows(splits.where(in_split("test")).together(), "scaled").where(is_complete("scaled"))
+    return with_models(windows, contests).select(
         "bar_id",
         *BAR_KEY,
         F.col("price").alias("actual"),

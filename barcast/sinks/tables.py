@@ -17,9 +17,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from barcast import filesystem
 from barcast.functions.literals import distinct_texts
 from barcast.session import cached
-from barcast.sinks import files
 
 _MARKER = "_version.json"
 _VERSION = "v" + "[0-9]" * 8
@@ -35,7 +35,7 @@ class Versions:
     def folders(self, label: str | None = None) -> list[str]:
         """The folders of all finished versions, oldest first, or only that with a ``label``."""
         pattern = f"{_VERSION}-{label}" if label else f"{_VERSION}*"
-        return list(map(posixpath.dirname, files.glob(self.spark, f"{self.path}/{pattern}/{_MARKER}")))
+        return list(map(posixpath.dirname, filesystem.glob(self.spark, f"{self.path}/{pattern}/{_MARKER}")))
 
     def exists(self) -> bool:
         return bool(self.folders())
@@ -43,12 +43,12 @@ class Versions:
     @contextmanager
     def new_version(self, schema: StructType, file_format: str, label: str | None = None) -> Iterator[str]:
         """Yield an unused folder to write into; it becomes a version if the block ends without an error."""
-        begun = files.glob(self.spark, f"{self.path}/{_VERSION}*")
+        begun = filesystem.glob(self.spark, f"{self.path}/{_VERSION}*")
         number = int(posixpath.basename(begun[-1])[1:9]) + 1 if begun else 1
         folder = f"{self.path}/v{number:08d}" + (f"-{label}" if label else "")
         yield folder
         description = {"format": file_format, "schema": schema.jsonValue()}
-        files.write_text(self.spark, f"{folder}/{_MARKER}", json.dumps(description))
+        filesystem.write_text(self.spark, f"{folder}/{_MARKER}", json.dumps(description))
 
     def _write(
         self, rows: DataFrame, label: str | None, file_format: str = "parquet", partition_by: Sequence[str] = ()
@@ -66,7 +66,7 @@ class Versions:
 
     def _load(self, version: str, paths: list[str] | None = None, **options: str) -> DataFrame:
         """The rows of the folder ``version``, or those of other ``paths`` that have its format and schema."""
-        description = json.loads(files.read_text(self.spark, f"{version}/{_MARKER}"))
+        description = json.loads(filesystem.read_text(self.spark, f"{version}/{_MARKER}"))
         schema = StructType.fromJson(description["schema"])
         return self.spark.read.load(paths or version, description["format"], schema, **options).select(schema.names)
 
@@ -151,7 +151,7 @@ class PartitionedTable(Versions):
     def partitions(self) -> dict[str, str]:
         """Each partition value, as text, with the folder of the newest version that holds it."""
         finished = set(self.folders())
-        found = map(posixpath.split, files.glob(self.spark, f"{self.path}/{_VERSION}*/{self.column}=*"))
+        found = map(posixpath.split, filesystem.glob(self.spark, f"{self.path}/{_VERSION}*/{self.column}=*"))
         return {name.partition("=")[2]: folder for folder, name in found if folder in finished}
 
     def read(self, only: Iterable[str] | None = None) -> DataFrame:

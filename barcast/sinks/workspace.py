@@ -11,10 +11,10 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.sinks import files
+from barcast import filesystem
 from barcast.sinks.scratch import new_scratch_path
 from barcast.sinks.tables import Ledger, PartitionedTable, Table
 from barcast.sources.schemas import SCHEMAS
@@ -55,7 +55,7 @@ class Workspace:
         return Run(self, job, new_run_id() if run_id is None else run_id)
 
     def has_log(self) -> bool:
-        return bool(files.glob(self.spark, self.path(_LOG_FOLDER)))
+        return bool(filesystem.glob(self.spark, self.path(_LOG_FOLDER)))
 
     def read_log(self) -> DataFrame:
         """What all runs in this folder logged, with the columns of the ``run_log`` input table."""
@@ -75,10 +75,10 @@ class Run(Workspace):
     def fix_parameters(self, **parameters: object) -> None:
         """Log the run's parameters, and refuse to resume it with others, which would mix two results."""
         path, text = self.path("parameters.json"), json.dumps(parameters, sort_keys=True, default=str)
-        if not files.is_file(self.spark, path):
+        if not filesystem.is_file(self.spark, path):
             self.log("parameters", **parameters)
-            files.write_text(self.spark, path, text)
-        elif (earlier := files.read_text(self.spark, path)) != text:
+            filesystem.write_text(self.spark, path, text)
+        elif (earlier := filesystem.read_text(self.spark, path)) != text:
             raise ValueError(f"run {self.run_id} was started with other parameters: {earlier}")
 
     def log(self, step: str, **entries: object) -> None:
@@ -88,7 +88,7 @@ class Run(Workspace):
     @contextmanager
     def attempt(self, step: str, **parameters: object) -> Iterator[None]:
         """Log the start, the ``parameters`` and the outcome of the enclosed work. Errors are raised again."""
-        self._attempts[step] = len(files.glob(self.spark, f"{self._log_folder}/{step}.start.*")) + 1
+        self._attempts[step] = len(filesystem.glob(self.spark, f"{self._log_folder}/{step}.start.*")) + 1
         self._log(step, "start", {"status": "started", **parameters})
         try:
             yield
@@ -108,17 +108,15 @@ class Run(Workspace):
     ) -> DataFrame:
         """The table ``name`` of this run; it is built and written unless an earlier attempt finished it.
 
-        ``metrics`` are aggregates over the table. They are measured while it is written, and logged with its
-        row count.
+        ``metrics`` are aggregates over the table. They are logged with its row count.
         """
         table = self.table(name)
         if table.exists():
             return table.read()
         with self.attempt(name, **(parameters or {})):
-            observation, figures = Observation(), {"rows": F.count(F.lit(1)), **(metrics or {})}
-            observed = build().observe(observation, *(figure.alias(key) for key, figure in figures.items()))
-            stored = table.write(observed, file_format=file_format, partition_by=partition_by)
-            self.log(name, **observation.get)
+            stored = table.write(build(), file_format=file_format, partition_by=partition_by)
+            figures = {"rows": F.count("*"), **(metrics or {})}
+            self.log(name, **dict(zip(figures, stored.agg(*figures.values()).collect()[0], strict=True)))
         return stored
 
     def _log(self, step: str, kind: str, entries: dict[str, object]) -> None:
@@ -138,4 +136,4 @@ class Run(Workspace):
             for key, value in entries.items()
         ]
         path = f"{self._log_folder}/{step}.{kind}.{secrets.token_hex(8)}.json"
-        files.write_text(self.spark, path, "\n".join(map(json.dumps, lines)))
+        filesystem.write_text(self.spark, path, "\n".join(map(json.dumps, lines)))

@@ -39,7 +39,8 @@ def csv_files(files: DataFrame) -> DataFrame:
 def parse_bar_lines(files: DataFrame) -> DataFrame:
     """Every line of the files, with its cells as typed bar columns, found by their header names.
 
-    A data line either ``is_good`` or has the ``reason`` why it cannot be loaded. Absent columns are null.
+    A data line either ``is_good`` or keeps its ``raw_line`` with the ``reason`` why it cannot be loaded. Absent
+    columns are null.
     """
     types = dict(BAR_FILE_HEADER.values())
     places = {
@@ -64,6 +65,7 @@ def parse_bar_lines(files: DataFrame) -> DataFrame:
     return (
         typed.withColumn("reason", F.when(F.col("is_data"), first_that_applies(faults)))
         .withColumn("is_good", F.col("is_data") & F.col("reason").isNull())
+        .withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("raw_line")))
         .drop("header", "cells", "is_header", "fits_header", *places)
     )
 

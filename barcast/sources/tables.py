@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.sinks import files
+from barcast import filesystem
 from barcast.sources.schemas import SCHEMAS
 
 
@@ -32,7 +32,7 @@ def stream_table(
 ) -> DataFrame:
     """Read a table as a stream of its files, oldest first. By default a batch takes all files that wait."""
     path = posixpath.join(data_dir, f"{name}.parquet")
-    if files.is_file(spark, path):
+    if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the name of one file.
         path = posixpath.join(data_dir, f"{{{name}.parquet}}")
     reader = spark.readStream.schema(SCHEMAS[name])

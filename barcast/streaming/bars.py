@@ -12,6 +12,7 @@ from barcast.functions.linear import price_forecast
 from barcast.functions.times import later_by, moment, month_of
 from barcast.models.registry import Registry
 from barcast.operators.bars import BAR_KEY, DELIVERY_ORDER, current_bars
+from barcast.operators.forecasting import with_models
 from barcast.operators.groups import Groups
 from barcast.operators.reshape import first_per_key
 from barcast.operators.series import Series
@@ -112,7 +113,7 @@ def stream_bar_scoring(
 
     def forecasts(accepted: Groups) -> DataFrame:
         windows = series_windows(accepted, "price", include_current=True).where(F.col("is_new"))
-        modelled = windows.join(models).rows
+        modelled = with_models(windows, models)
         return modelled.select("bar_id", *BAR_KEY, "model_id", price_forecast().alias("next_forecast"))
 
     bars = stream_table(spark, data_dir, "price_bars", files_per_batch).where(F.col("open_price").isNotNull())

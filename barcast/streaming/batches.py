@@ -7,9 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast import filesystem
 from barcast.constants import POLL_SECONDS
 from barcast.functions.literals import literal_for
-from barcast.sinks import files
 from barcast.sinks.workspace import Workspace
 
 
@@ -34,7 +34,7 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    if not files.glob(workspace.spark, f"{progress}/offsets/[0-9]*"):
+    if not filesystem.glob(workspace.spark, f"{progress}/offsets/[0-9]*"):
         # Nothing has ever arrived. An empty batch still creates the job's tables.
         apply_batch(workspace.spark.createDataFrame([], stream.schema), "empty")
 

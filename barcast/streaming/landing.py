@@ -87,4 +87,4 @@ def _refit(lines: DataFrame, production: DataFrame) -> DataFrame:
     window_no, window_count = F.col("pos") - WINDOW_LENGTH, F.col("size") - WINDOW_LENGTH
     tagged = daily.with_columns(split_name=split_name(window_no, window_count, EVAL_END, EVAL_END))
     moments = series_moments(tagged, "scaled", carry=SCALER, tag="split_name")
-    return contest_results(fit_each(moments, ["symbol", *SCALER], [SmoothingRidge()], production))
+    return contest_results(fit_each(moments, ["symbol"], [SmoothingRidge()], production))

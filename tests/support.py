@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from barcast import filesystem
 from barcast.operators.groups import MAX_GROUP_ROWS_SETTING
-from barcast.sinks import files
 from barcast.sources.schemas import SCHEMAS
 
 _STARTED = time.time()
@@ -111,7 +111,7 @@ class Stopped(Exception):
 @contextmanager
 def dying_in(table: str, finished: bool = False) -> Iterator[None]:
     """Make the enclosed job die with the data of ``table`` written, and that version ``finished`` or not."""
-    write_text = files.write_text
+    write_text = filesystem.write_text
 
     def dying(spark: SparkSession, path: str, text: str) -> None:
         is_fatal = f"/{table}/v" in path
@@ -120,7 +120,7 @@ def dying_in(table: str, finished: bool = False) -> Iterator[None]:
         if is_fatal:
             raise Stopped(f"stopped in {table}")
 
-    with mock.patch.object(files, "write_text", dying), pytest.raises(Exception, match=f"stopped in {table}"):
+    with mock.patch.object(filesystem, "write_text", dying), pytest.raises(Exception, match=f"stopped in {table}"):
         yield
 
 

@@ -31,6 +31,7 @@ from barcast.plans import (
     validation,
 )
 from barcast.plans.shared_sql import BARS, PREPARED
+from barcast.plans.steps import TRAINING_SCHEMA
 from barcast.sinks.workspace import Workspace
 from tests.market import HEADER, bar_file
 from tests.support import add_file, assert_same_rows, by_key, dying_in, records, run_sql, write_tables
@@ -137,11 +138,11 @@ def test_a_profile_published_again_replaces_only_that_of_its_own_run(spark, awkw
     assert_same_rows(stored(1), whole)
     assert_same_rows(stored(2), shorter)
     document = json_lines(workspace.run("training_profile", 1).folder)[0]
-    assert (document["run_id"], document["schema"]) == (1, profiles.TRAINING_SCHEMA)
+    assert (document["run_id"], document["schema"]) == (1, TRAINING_SCHEMA)
 
 
 def test_anomalies_are_stored_as_json_with_any_mismatch_of_the_schema(spark, awkward_dir, workspace, monkeypatch):
-    monkeypatch.setitem(profiles.TRAINING_SCHEMA, "price", "bigint")
+    monkeypatch.setitem(TRAINING_SCHEMA, "price", "bigint")
     findings = drift.anomaly_report(spark, awkward_dir, workspace.folder, run_id=4, split="test")
     stored = json_lines(workspace.run("anomaly_report", 4).folder)
     assert {document["run_id"] for document in stored} == {4} and len(stored) == findings.count() + 1

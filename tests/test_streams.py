@@ -14,15 +14,7 @@ from barcast.plans.serving_sql import UPLOAD_RESPONSES
 from barcast.sinks.workspace import Workspace
 from barcast.streaming import bars, bars_sql, landing, landing_sql, serving, serving_sql, ticks, ticks_sql
 from tests.market import bar_file, numbered, walk
-from tests.support import (
-    add_file,
-    assert_same_rows,
-    by_key,
-    groups_limited_to,
-    run_sql,
-    dying_in,
-    write_tables,
-)
+from tests.support import add_file, assert_same_rows, by_key, dying_in, groups_limited_to, run_sql, write_tables
 
 
 def thirds(rows):
