@@ -6,7 +6,7 @@ import pytest
 from barcast.session import build_session
 from barcast.sources.schemas import SCHEMAS
 from tests.market import awkward_market
-from tests.support import groups_limited_to, write_tables
+from tests.support import AWKWARD_GROUP_ROWS, groups_limited_to, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,11 +49,11 @@ def empty_dir(spark, market, tmp_path_factory):
 
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request, spark):
-    """The sample tables, and the awkward ones with a group limit that their longer series exceed."""
+    """The sample tables, and the awkward ones with some groups too large for a task."""
     if request.param == "sample":
         yield request.getfixturevalue("sample_dir")
     else:
-        with groups_limited_to(spark, 800):
+        with groups_limited_to(spark, AWKWARD_GROUP_ROWS):
             yield request.getfixturevalue("awkward_dir")
 
 

@@ -23,6 +23,9 @@ from barcast import filesystem
 from barcast.operators.groups import MAX_GROUP_ROWS_SETTING
 from barcast.sources.schemas import SCHEMAS
 
+# A group limit that the longer series of the awkward tables exceed, and the shorter ones do not.
+AWKWARD_GROUP_ROWS = 800
+
 _STARTED = time.time()
 
 
