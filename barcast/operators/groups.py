@@ -119,10 +119,8 @@ class Groups:
     # Whether ``large`` ends in a shuffle, which every further pass over it would repeat.
     large_is_shuffled: bool = False
 
-    @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], census: DataFrame | None = None, row_cost: int | Column = 1
-    ) -> Groups:
+    @staticmethod
+    def of(rows: DataFrame, keys: Sequence[str], census: DataFrame | None = None, row_cost: int | Column = 1) -> Groups:
         """Group ``rows``, after counting their keys.
 
         ``census`` is counted in their place if given: a frame that is cheaper to read and has at least as
@@ -182,6 +180,7 @@ class Groups:
         small = _aggregated(self.small, self.keys, aggregates)
         if self.large is None:
             return small
+        # The count gives a row also to a group that has no value to take quartiles of.
         large = self._settled()._aggregate_large({"_size": F.count("*"), **aggregates})
         return small.unionByName(large.drop("_size"))
 
@@ -215,8 +214,6 @@ class Groups:
         return reduce(lambda left, right: join_null_safe(left, right, self.keys, "left"), parts)
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", row_cost: int = 1
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", row_cost: int = 1) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, however many of them share a key."""
     return Groups.of(rows, keys, row_cost=row_cost).join(table, how).rows

@@ -77,10 +77,11 @@ def range_totals(ranges: DataFrame, bars: DataFrame) -> DataFrame:
 def bars_of_ranges(totals: DataFrame, bars: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each range's own copy of its bars, with ``pos`` and ``size`` counted within the range.
 
-    ``totals`` comes from :func:`range_totals` over the same bars, which makes a range a run of positions. The
-    join is on blocks of positions, so a busy symbol is spread over as many keys as it has blocks.
+    ``totals`` has the ``symbol``, ``first_pos`` and ``bar_count`` from :func:`range_totals` over the same bars,
+    which make a range a run of positions; its other columns are passed on. The join is on blocks of positions,
+    so a busy symbol is spread over as many keys as it has blocks.
     """
-    runs = totals.where(F.col("bar_count") > 0).select(*RANGE_KEY, "first_pos", F.col("bar_count").alias("size"))
+    runs = totals.where(F.col("bar_count") > 0).withColumnRenamed("bar_count", "size")
     wanted = with_each_number(runs, "block_no", _block_of("first_pos"), _block_of("first_pos + size - 1") + 1)
     return (
         bar_series(bars, columns)

@@ -67,25 +67,22 @@ def history_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     bars = read_table(spark, data_dir, "price_bars")
     requests = _well_formed(_read_requests(spark, data_dir))
     ranges = requests.groupBy(*RANGE_KEY).agg(F.count("*").alias("request_count"))
-    datasets = materialize(ranges.join(range_totals(ranges, bars), list(RANGE_KEY)))
+    datasets = materialize(ranges.join(range_totals(ranges, bars), list(RANGE_KEY)).select(*_names(), "*"))
     folder = write_bar_datasets(
         workspace.table("history_exports"),
-        bars_of_ranges(datasets, bars, VALUE_COLUMNS).withColumn("dataset", _folder_name()),
-        datasets.where(F.col("bar_count") == 0).withColumn("dataset", _folder_name()),
+        bars_of_ranges(datasets.select("dataset", "symbol", "first_pos", "bar_count"), bars, VALUE_COLUMNS),
+        datasets.where(F.col("bar_count") == 0),
     )
-    path = F.concat(F.lit(f"{folder}/dataset="), _folder_name())
-    listing = datasets.select(_dataset_name().alias("dataset_name"), "*", path.alias("path"))
-    return workspace.ledger("history_export_log").append(listing).drop("first_pos", "symbol_bars", "path")
+    listing = datasets.withColumn("path", F.concat(F.lit(f"{folder}/dataset="), "dataset"))
+    logged = workspace.ledger("history_export_log").append(listing.drop("dataset", "first_pos", "symbol_bars"))
+    return logged.drop("path")
 
 
-def _dataset_name() -> Column:
-    return F.format_string("%s_stock_data_%s_%s.csv", *(F.col(part).cast("string") for part in RANGE_KEY))
-
-
-def _folder_name() -> Column:
-    """The dataset's name, or its digest where a requested symbol would not make a portable file name."""
-    name = _dataset_name()
-    return F.when(F.col("symbol").rlike(r"\A[\w .-]{1,100}\z"), name).otherwise(F.sha2(name, 256))
+def _names() -> tuple[Column, Column]:
+    """A range's ``dataset_name``, and its folder's, which is a digest where the symbol makes no portable name."""
+    name = F.format_string("%s_stock_data_%s_%s.csv", *(F.col(part).cast("string") for part in RANGE_KEY))
+    is_portable = F.col("symbol").rlike(r"\A[\w .-]{1,100}\z")
+    return name.alias("dataset_name"), F.when(is_portable, name).otherwise(F.sha2(name, 256)).alias("dataset")
 
 
 def requested_training_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

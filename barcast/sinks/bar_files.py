@@ -18,8 +18,10 @@ def write_bar_datasets(target: Versions, bars: DataFrame, empty_datasets: DataFr
     """
     day, time = day_of("bar_time"), F.col("bar_time")
     date_cell = F.when(time == day.cast("timestamp_ntz"), day.cast("string")).otherwise(time.cast("string"))
+    # Ranging over a hash of the name mixes large and small datasets, so every task creates a share of the files.
     lines = (
-        bars.orderBy("dataset", "pos")
+        bars.repartitionByRange(F.xxhash64("dataset"), "pos")
+        .sortWithinPartitions("dataset", "pos")
         .withColumn("bar_date", date_cell)
         .select("dataset", *(F.col(column).alias(name) for name, (column, _) in BAR_FILE_HEADER.items()))
     )

@@ -6,6 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barcast import filesystem
 from barcast.sources.schemas import SCHEMAS
@@ -20,11 +21,13 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table against its declared schema. A missing column is an error, not a column of nulls."""
     path = posixpath.join(data_dir, f"{name}.parquet")
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    stored = spark.read.parquet(path).columns
-    if missing := [column for column in rows.columns if column not in stored]:
+    declared, stored = StructType.fromDDL(SCHEMAS[name]), spark.read.parquet(path)
+    if missing := [column for column in declared.names if column not in stored.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return nan_to_null(rows)
+    rows = stored.select(declared.names)
+    # Reading again lists the files again, so it is done only where a type has to be converted.
+    is_as_declared = rows.schema.simpleString() == declared.simpleString()
+    return nan_to_null(rows if is_as_declared else spark.read.schema(declared).parquet(path))
 
 
 def stream_table(

@@ -93,6 +93,7 @@ def bar_file(prices: list, first_day: int = 0, header: str = HEADER) -> str:
 
 def _landed_files(rng: random.Random) -> list[dict]:
     beta = bar_file(walk(rng, 70))
+    # Lines that are damaged on purpose, made up for the tests.
     damaged = [
         HEADER,
         "2023-02-30,1,1,1,1,1,1",

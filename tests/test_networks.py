@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from barcast.models import network
-from barcast.models.network_fitting import Settings
+from barcast.models.network_fitting import Settings, draw_settings
 from barcast.models.network_tables import network_from_table, network_to_table
 from barcast.plans import networks
 from barcast.plans.modelling import pooled_forecaster
@@ -62,6 +62,13 @@ def test_a_network_survives_the_trip_through_a_table(spark):
     np.testing.assert_allclose(network.predict(layers, features), network_outputs(records(table), features))
 
 
+def test_drawn_settings_cover_each_range_evenly_and_repeatably():
+    drawn = draw_settings(97, seed=3)
+    assert sorted(settings.units for settings in drawn) == list(range(32, 129))
+    assert {settings.num_layers for settings in draw_settings(3, seed=3)} == {1, 2, 3}
+    assert drawn == draw_settings(97, seed=3) != draw_settings(97, seed=4)
+
+
 def test_network_upload_scoring(spark, data_dir):
     forecasts = by_key(networks.network_upload_scoring(spark, data_dir), "upload_id", "pos")
     statement = f"SELECT upload_id, pos, features, scaler_min, {SPAN} AS span FROM {UPLOAD_WINDOWS}"
