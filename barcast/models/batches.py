@@ -90,7 +90,7 @@ def for_each_key(
         key = {name: records[0][name] for name in kept}
         return pa.Table.from_pylist([key | result for result in compute(records)], arrow_schema)
 
-    dealt = rows.repartition(shuffle_width(rows.sparkSession), *keys)
+    dealt = rows.repartition(shuffle_width(rows), *keys)
     return dealt.groupBy(*keys).applyInArrow(of_group, schema)
 
 

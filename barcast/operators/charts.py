@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barcast.constants import HISTOGRAM_BINS
 from barcast.functions.scaling import bin_number, scale
 from barcast.functions.statistics import is_outlier
+from barcast.operators.bars import bar_series
 from barcast.operators.groups import Groups, Quartiles
 from barcast.operators.profiling import quartile_columns
 from barcast.operators.series import Series
@@ -35,6 +36,12 @@ def line_chart(series: Series, time: str, lines: Mapping[str, str], points: int
     )
 
 
+def history_chart(bars: DataFrame, points: int = CHART_POINTS) -> DataFrame:
+    """The :func:`line_chart` of each symbol's open, close and volume."""
+    lines = {"open": "open_price", "close": "close_price", "volume": "volume"}
+    return line_chart(bar_series(bars, list(lines.values())), "bar_time", lines, points)
+
+
 def histogram(groups: Groups, column: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """``bins`` equal-width bins over each group's range, empty ones too, with edges on a scale of 0 to 1."""
     value = F.col(column)

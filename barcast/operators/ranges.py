@@ -88,7 +88,7 @@ def bars_of_ranges(totals: DataFrame, bars: DataFrame, columns: Sequence[str]) -
         .numbered()
         .rows.drop("size")
         .withColumn("block_no", _block_of("pos"))
-        .repartition(shuffle_width(bars.sparkSession), "symbol", "block_no")
+        .repartition(shuffle_width(bars), "symbol", "block_no")
         .join(wanted.hint("merge"), ["symbol", "block_no"])
         .withColumn("pos", F.col("pos") - F.col("first_pos"))
         .where(F.col("pos").between(0, F.col("size") - 1))

@@ -67,7 +67,7 @@ def with_each_number(rows: DataFrame, name: str, start: Column, stop: Column) ->
     return (
         rows.where(start < stop)
         .withColumn("_piece", F.explode(F.sequence(start, F.greatest(stop - 1, start), F.lit(_PIECE_NUMBERS))))
-        .repartition(shuffle_width(rows.sparkSession), *rows.columns, piece)
+        .repartition(shuffle_width(rows), *rows.columns, piece)
         .withColumn(name, F.explode(F.sequence(piece, F.least(piece + _PIECE_NUMBERS, stop) - 1)))
         .drop("_piece")
     )

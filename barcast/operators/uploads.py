@@ -116,7 +116,7 @@ def upload_windows(checked: DataFrame, balanced: bool = False) -> DataFrame:
         .withColumn("scaled", F.slice("scaled", piece + 1, _PIECE_WINDOWS + WINDOW_LENGTH))
     )
     if balanced:
-        pieces = pieces.repartition(shuffle_width(checked.sparkSession), "upload_id", "piece")
+        pieces = pieces.repartition(shuffle_width(checked), "upload_id", "piece")
     return with_computed(
         pieces.withColumn("start", F.explode(_window_starts())),
         pos=(piece + start + WINDOW_LENGTH).cast("long"),

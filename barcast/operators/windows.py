@@ -71,7 +71,7 @@ def series_windows(
     """:func:`with_features` for sized groups, of which only the large ones are shuffled again."""
     cut = partial(with_features, keys=series.keys, value=value, length=length, include_current=include_current)
     # Spark would size the tasks by the narrow rows that are shuffled, not by the windows that they become.
-    return series.transform(cut, for_large=partial(cut, partitions=shuffle_width(series.small.sparkSession)))
+    return series.transform(cut, for_large=lambda rows: cut(rows, partitions=shuffle_width(rows)))
 
 
 def is_complete(label: str) -> Column:
@@ -84,8 +84,8 @@ def complete_examples(rows: DataFrame, keys: Sequence[str], value: str, balanced
 
     ``balanced`` spreads them evenly over all task slots, for a model that is costly to apply.
     """
-    spread = {"block_rows": _SHORT_BLOCK_ROWS, "partitions": shuffle_width(rows.sparkSession)}
-    return with_features(rows, keys, value, **(spread if balanced else {})).where(is_complete(value))
+    spread = {"block_rows": _SHORT_BLOCK_ROWS, "partitions": shuffle_width(rows)} if balanced else {}
+    return with_features(rows, keys, value, **spread).where(is_complete(value))
 
 
 def with_neighbours(

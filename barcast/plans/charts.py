@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.constants import HISTOGRAM_BINS, HISTORY_END, HISTORY_START
-from barcast.operators.bars import bar_series
-from barcast.operators.charts import CHART_POINTS, box_plot, histogram, line_chart
+from barcast.operators.charts import CHART_POINTS, box_plot, histogram, history_chart, line_chart
 from barcast.operators.preparation import clean_train, with_scaler
 from barcast.plans.steps import history_series
 from barcast.sources.tables import read_table
@@ -14,9 +13,7 @@ from barcast.sources.tables import read_table
 
 def chart_downsample(spark: SparkSession, data_dir: str, points: int = CHART_POINTS) -> DataFrame:
     """Reduce each symbol's raw open, close and volume history to ``points`` points without hiding spikes."""
-    lines = {"open": "open_price", "close": "close_price", "volume": "volume"}
-    series = bar_series(read_table(spark, data_dir, "price_bars"), list(lines.values()))
-    return line_chart(series, "bar_time", lines, points)
+    return history_chart(read_table(spark, data_dir, "price_bars"), points)
 
 
 def refined_line_chart(

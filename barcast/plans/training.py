@@ -15,8 +15,10 @@ from barcast.models.per_series import fit_each
 from barcast.models.registry import Registry, beats
 from barcast.models.regressors import SERIES_SEARCH_SPACE, settings_of
 from barcast.operators.bars import BAR_KEY
+from barcast.operators.charts import box_plot, histogram, history_chart, line_chart
 from barcast.operators.forecasting import with_models
 from barcast.operators.groups import Groups
+from barcast.operators.series import Series
 from barcast.operators.windows import is_complete, series_windows
 from barcast.plans.steps import anomaly_findings, read_history, store_splits, training_profile
 from barcast.session import concurrently
@@ -33,12 +35,14 @@ def training_run(
     start: str = HISTORY_START,
     end: str = HISTORY_END,
     symbols: list[str] | None = None,
+    charts: bool = False,
 ) -> DataFrame:
     """Prepare the history, tune and train a forecaster per symbol, and stage those that beat production.
 
     Every step is a table of the run: ``bars``, ``splits``, ``profile``, ``anomalies``, ``models``,
     ``forecasts``, ``verdicts`` and ``staged``. Called again with its ``run_id``, a run does only the steps
-    that are missing. ``symbols`` limits it to some symbols.
+    that are missing. ``symbols`` limits it to some symbols. ``charts`` adds the tables ``raw_chart``,
+    ``train_chart``, ``train_histogram`` and ``train_boxplot``.
     """
     workspace = Workspace(spark, out_dir)
     registry = Registry(workspace, data_dir)
@@ -57,12 +61,22 @@ def training_run(
         lambda: run.step("profile", lambda: training_profile(splits.where(in_split("train")), run.run_id), "json"),
         lambda: run.step("anomalies", lambda: anomaly_findings(splits, run.run_id), "json"),
     )
+    if charts:
+        _store_charts(run, bars, splits.where(in_split("train")))
     run.step("staged", lambda: _register(verdicts, registry, run.run_id))
     return verdicts.select(
         "symbol", "train_windows", "eval_windows", "test_windows", "new_mse", "production_mse", "staged"
     )
 
 
+def _store_charts(run: Run, bars: DataFrame, train: Groups) -> None:
+    scaled = Series.divided(train.rows, train.keys, train.large_keys).in_order("pos")
+    run.step("raw_chart", lambda: history_chart(bars))
+    run.step("train_chart", lambda: line_chart(scaled, "bar_time", {"scaled": "scaled"}))
+    run.step("train_histogram", lambda: histogram(train, "price"))
+    run.step("train_boxplot", lambda: box_plot(train, "price"))
+
+
 def _train_and_test(run: Run, splits: Groups, registry: Registry) -> DataFrame:
     models = run.step(
         "models",

@@ -38,9 +38,18 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """Partitions for a shuffle whose rows are small but costly, and so must not be coalesced by size."""
-    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+def input_file_count(rows: DataFrame) -> int:
+    """How many files ``rows`` are read from. ``DataFrame.inputFiles`` would fetch their names one by one."""
+    return len(rows._jdf.inputFiles())
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """Partitions for a shuffle of ``rows`` that are small but costly, and so must not be coalesced by size.
+
+    There is one for every task slot, and more, up to the session's setting, if the input has more files.
+    """
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(task_slots(rows.sparkSession), min(configured, input_file_count(rows)))
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

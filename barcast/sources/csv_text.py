@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.operators.reshape import with_computed
-from barcast.session import shuffle_width, task_slots
+from barcast.session import input_file_count, shuffle_width, task_slots
 
 # How many plain rows a row that holds a whole file counts as when groups are sized.
 FILE_COST = 50
@@ -22,10 +22,9 @@ def lines_of(text: Column) -> Column:
 
 def spread(files: DataFrame, file_id: str) -> DataFrame:
     """Deal files out to all task slots if they are stored in too few pieces to keep them busy parsing."""
-    spark = files.sparkSession
-    if len(files.inputFiles()) >= task_slots(spark):
+    if input_file_count(files) >= task_slots(files.sparkSession):
         return files
-    return files.repartition(shuffle_width(spark), file_id)
+    return files.repartition(shuffle_width(files), file_id)
 
 
 def split_lines(files: DataFrame, **per_file: Column) -> DataFrame:

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from barcast.constants import VALUE_COLUMNS
 from barcast.models.registry import Registry
 from barcast.plans import (
+    charts_sql,
     datasets,
     drift,
+    drift_sql,
     forecasts,
     history,
     history_sql,
     landing,
     profiles,
+    profiles_sql,
     promotion,
     requests,
     retraining,
@@ -115,6 +118,23 @@ def test_a_stopped_training_run_raises_an_alert_resumes_and_ends_in_served_forec
     assert (served["model_id"], served["forecast"]) == (stored["EPSI", "staging"]["model_id"], pytest.approx(40))
 
 
+def test_a_training_run_stores_the_same_reports_as_the_single_jobs(spark, awkward_dir, workspace):
+    training.training_run(spark, awkward_dir, workspace.folder, run_id=1, charts=True)
+
+    def stored(step):
+        return workspace.run("training", 1).table(step).read()
+
+    for result, statement in [
+        (stored("profile").select("symbol", "statistics.*"), profiles_sql.TRAINING_PROFILE_PUBLISH),
+        (stored("anomalies").select("symbol", "kind", "pos", "observed", "expected"), drift_sql.ANOMALY_REPORT),
+        (stored("train_chart"), charts_sql.REFINED_LINE_CHART),
+        (stored("train_histogram"), charts_sql.REFINED_HISTOGRAM),
+        (stored("train_boxplot"), charts_sql.REFINED_BOXPLOT),
+    ]:
+        assert_same_rows(result, run_sql(awkward_dir, statement))
+    assert stored("raw_chart").agg(F.sum("bar_count")).first()[0] == stored("bars").count()
+
+
 def test_a_release_is_all_or_nothing_and_a_second_changes_nothing(spark, awkward_dir, workspace):
     registry = Registry(workspace, awkward_dir)
     before = registry.models()
