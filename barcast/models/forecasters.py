@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.linear import scaled_forecast
 from barcast.models.moments import LinearModel, pooled_moments
-from barcast.models.network_fitting import Learner, Settings, WindowStore, train_on_lots
+from barcast.models.network_fitting import Learner, Settings, WindowStore, train_on
 from barcast.models.network_tables import network_from_table, network_output, network_to_table
 from barcast.models.regressors import Regressor, SmoothingRidge
 from barcast.operators.windows import complete_examples
@@ -65,7 +65,7 @@ class NetworkForecaster:
         return {"model": "LSTM", **vars(self.settings)}
 
     def fit(self, train: DataFrame, store: Table) -> None:
-        learner = train_on_lots(Learner.start(self.settings), WindowStore.by_split(train)["train"])
+        learner = train_on(Learner.start(self.settings), WindowStore.by_split(train)["train"])
         store.write(network_to_table(store.spark, learner.network))
 
     def forecast(self, windows: DataFrame, store: Table) -> DataFrame:

@@ -1,7 +1,7 @@
 """Sliding windows over numbered series.
 
 The rows need ``pos``, their place in the series without gaps. A series is cut into blocks of positions, and
-each block borrows the few rows it needs from its neighbours, so no task ever holds more than one block.
+each block borrows the few rows it needs from its neighbours, so no group is ever larger than a block.
 """
 
 from __future__ import annotations

@@ -56,7 +56,7 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     """A DataFrame of a few result rows. Handed over through Arrow, it needs no Python worker to be read."""
     columns = StructType.fromDDL(schema)
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records) if rows else [], columns).coalesce(1)
+    return spark.createDataFrame(pa.Table.from_pylist(records) if rows else [], columns)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.times import utc_clock
+from barcast.sources.tables import file_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -26,7 +27,5 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """:func:`read_folder` as a stream. It reads each path once, so deliver a name again in a new subfolder."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
     return _as_landed_files(reader.load(folder, "binaryFile", _FILE_SCHEMA))

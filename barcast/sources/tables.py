@@ -6,6 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from barcast import filesystem
@@ -30,15 +31,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return nan_to_null(rows if is_as_declared else spark.read.schema(declared).parquet(path))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a table as a stream of its files, oldest first. By default a batch takes all files that wait."""
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of new files, oldest first. Without ``files_per_batch`` a batch takes all files that wait."""
+    # By default Spark skips a new file whose time is a week older than the newest's, as a copy's may well be.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read a table as a stream of its files."""
     path = posixpath.join(data_dir, f"{name}.parquet")
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the name of one file.
         path = posixpath.join(data_dir, f"{{{name}.parquet}}")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return nan_to_null(reader.parquet(path))
+    return nan_to_null(file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path))

@@ -5,15 +5,18 @@ import math
 import numpy as np
 import pytest
 
-from barcast.models import network
-from barcast.models.network_fitting import Settings, draw_settings
+from barcast.models import network, network_fitting
+from barcast.models.network_fitting import Learner, Settings, WindowStore, draw_settings, train_on
 from barcast.models.network_tables import network_from_table, network_to_table
+from barcast.operators.bars import price_series
+from barcast.operators.preparation import prepare
 from barcast.plans import networks
 from barcast.plans.modelling import pooled_forecaster
 from barcast.plans.retraining_sql import RETRAIN_DATASET_BUILD
 from barcast.plans.serving_sql import UPLOAD_WINDOWS
 from barcast.plans.shared_sql import SPAN
 from barcast.sinks.workspace import Workspace
+from barcast.sources.tables import read_table
 from tests.brute_force import examples, mse_of_window_mean, network_outputs, prepared_examples, train_spans
 from tests.market import daily_bars, numbered
 from tests.support import by_key, records, run_sql, write_tables
@@ -100,6 +103,19 @@ def test_a_trained_network_learns_from_every_window_and_can_score_uploads(spark,
     assert 30 < np.median([row["forecast"] for row in forecasts if row["forecast"]]) < 70
 
 
+def test_many_replicas_in_many_legs_see_every_window_once(spark, waves_dir, monkeypatch):
+    monkeypatch.setattr(network_fitting, "_MIN_REPLICA_STRIPS", 1)
+    monkeypatch.setattr(network_fitting, "_MAX_REPLICA_STRIPS", 3)
+    train = WindowStore.by_split(prepare(price_series(read_table(spark, waves_dir, "price_bars"))).rows)["train"]
+    assert len(list(train.legs(0, 1))) > 4
+    collected = train_on(Learner.start(SMALL), train)
+    assert collected.windows_seen == len(prepared_examples(waves_dir, "split_name")["train",])
+
+    monkeypatch.setattr(network_fitting, "FAN_IN", 1)
+    summed_first = train_on(Learner.start(SMALL), train)
+    np.testing.assert_allclose(network.flatten(summed_first.network), network.flatten(collected.network), atol=1e-5)
+
+
 def test_a_network_is_staged_only_if_it_beats_the_serving_one(spark, waves_dir, tmp_path, out_dir):
     results = by_key(networks.network_promotion(spark, waves_dir, out_dir, run_id=1), "symbol")
     windows, spans = prepared_examples(waves_dir, "symbol", "split_name"), train_spans(waves_dir)
@@ -111,7 +127,8 @@ def test_a_network_is_staged_only_if_it_beats_the_serving_one(spark, waves_dir,
         assert (row["test_windows"], row["staged"]) == (len(test), True)
         assert row["new_mse"] == pytest.approx(network_mse(trained, test) * spans[name] ** 2)
         assert row["production_mse"] == pytest.approx(network_mse(serving, test) * spans[name] ** 2)
-    assert records(Workspace(spark, out_dir).table("staged_network").read()) == trained
+    staged = by_key(Workspace(spark, out_dir).table("staged_network").read(), "layer_no")
+    assert staged == {layer["layer_no"]: layer for layer in trained}
 
     bars = records(run_sql(waves_dir, "FROM price_bars"))
     released = write_tables(tmp_path / "released", price_bars=bars, network_layers=trained)

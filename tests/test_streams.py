@@ -1,5 +1,6 @@
 """Streams fed in several batches, stopped in the middle of one, and started again."""
 
+import os
 import random
 import threading
 import time
@@ -163,7 +164,7 @@ def test_a_batch_that_was_written_but_not_marked_as_done_is_not_applied_twice(sp
         assert_same_rows(job(spark, awkward_dir, out_dir), run_sql(awkward_dir, statement))
 
 
-def test_a_watched_folder_of_real_files_is_loaded_as_they_land(spark, tmp_path, out_dir):
+def test_a_watched_folder_of_real_files_is_loaded_as_they_land_however_old_they_are(spark, tmp_path, out_dir):
     folder = tmp_path / "landing"
     folder.mkdir()
     ingest = partial(landing.stream_landing_ingest, spark, "unused", out_dir, landing_dir=str(folder))
@@ -178,6 +179,8 @@ def test_a_watched_folder_of_real_files_is_loaded_as_they_land(spark, tmp_path,
             time.sleep(0.2)
         (tmp_path / "second").mkdir()
         (tmp_path / "second" / "ALFA.csv").write_text(bar_file([3.5]))
+        last_year = time.time() - 365 * 86_400
+        os.utime(tmp_path / "second" / "ALFA.csv", (last_year, last_year))
         (tmp_path / "second").rename(folder / "second")
         (query,) = spark.streams.active
         query.processAllAvailable()
