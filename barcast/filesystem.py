@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java(spark: SparkSession, class_name: str):
@@ -17,14 +18,34 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _texts(spark: SparkSession, array) -> list[str]:
+    # Joined in the JVM, any number of elements reach Python in one call.
+    return _java(spark, "scala.Predef").genericWrapArray(array).mkString("\0").split("\0") if array else []
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, sorted."""
     file_system, location = _locate(spark, pattern)
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
-    if not paths:
-        return []
-    # Joined in the JVM, any number of paths reach Python in one call.
-    return sorted(_java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
+    return sorted(_texts(spark, paths))
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The URIs of the files that Spark has listed for ``rows``."""
+    return _texts(rows.sparkSession, rows._jdf.inputFiles())
+
+
+def status(spark: SparkSession, path: str) -> tuple[str, int]:
+    """A file's path as Spark writes it, and its modification time in milliseconds."""
+    file_system, location = _locate(spark, path)
+    found = file_system.getFileStatus(location)
+    return found.getPath().toString(), found.getModificationTime()
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in and below ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -42,7 +63,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a new small file, which readers see either whole or not at all."""
+    """Create a small file, which readers see either whole or not at all. If it exists, raise FileExistsError."""
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}"))
     stream = file_system.create(draft, False)
@@ -50,5 +71,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not file_system.rename(draft, location):
-        raise OSError(f"could not create {path}")
+    if file_system.getUri().getScheme() == "file":
+        # On a mounted disk a rename would replace an existing file. A hard link refuses to.
+        try:
+            os.link(*(file_system.makeQualified(each).toUri().getPath() for each in (draft, location)))
+        finally:
+            file_system.delete(draft, False)
+    elif not file_system.rename(draft, location):
+        raise (FileExistsError if file_system.exists(location) else OSError)(f"could not create {path}")

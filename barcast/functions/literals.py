@@ -5,15 +5,21 @@ They travel as text, because Python's dates and times would pass through the mac
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_texts(rows: DataFrame, column: str) -> list[str]:
-    """The values of a column that has few of them, such as months."""
-    return [row[0] for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
+def span_of(rows: DataFrame, column: str) -> list[str] | None:
+    """The least and the greatest value of a column, if it has any."""
+    least, greatest = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return None if least is None else [least, greatest]
+
+
+def is_within(rows: DataFrame, column: str, span: Sequence[str] | None) -> Column:
+    """Whether ``column`` lies in a span. Parquet skips the pages that cannot."""
+    return F.col(column).between(*(literal_for(rows, column, bound) for bound in span or (None, None)))
 
 
 def literal_for(rows: DataFrame, column: str, text: str | None) -> Column:

@@ -9,6 +9,7 @@ from barcast.functions.scaling import SCALER
 from barcast.functions.times import utc_clock
 from barcast.operators.groups import Groups
 from barcast.operators.reshape import last_per_key
+from barcast.sinks.scratch import materialize
 from barcast.sinks.workspace import Workspace
 from barcast.sources.tables import read_table
 
@@ -34,6 +35,7 @@ class Registry:
     """The ``model_store`` input table, overlaid with the models and stage changes made in a workspace.
 
     The input is never written to. The workspace keeps a log of model rows, in which a model's last counts.
+    Several jobs may add and release models at the same time.
     """
 
     def __init__(self, workspace: Workspace, data_dir: str) -> None:
@@ -43,11 +45,8 @@ class Registry:
 
     def models(self) -> DataFrame:
         """Every model in its present stage, with the columns of ``model_store``."""
-        given = read_table(self._spark, self._data_dir, "model_store")
-        if not self._log.exists():
-            return given
-        revisions = self._log.read().drop("old_stage").unionByName(given.withColumn("revision", F.lit(0)))
-        return last_per_key(revisions, _KEY, ["revision"]).select(*given.columns)
+        revisions = self._revisions()
+        return (last_per_key(revisions, _KEY, ["revision"]) if self._log.exists() else revisions).drop("revision")
 
     def latest(self, stage: str, *columns: str) -> DataFrame:
         """Each symbol's last stored model of a stage, with ``columns`` or else its id and all parameters."""
@@ -60,33 +59,41 @@ class Registry:
         """Store rows with a ``symbol`` and ``PARAMETERS`` as new models; nothing stored is changed.
 
         ``origin`` says where they come from, such as a run. Ids derive from it, so adding twice adds nothing.
+        They become the newest models, even if the clock that dated an earlier one was ahead.
         """
+        after_newest = F.timestamp_add("MICROSECOND", F.lit(1), F.max("stored_at"))
+        stored_at = F.greatest(utc_clock(F.current_timestamp()), self._revisions().select(after_newest).scalar())
         rows = models.withColumn("stage", F.lit(stage)).select(
             F.shiftrightunsigned(F.xxhash64("symbol", "stage", F.lit(origin)), 1).alias("model_id"),
             "symbol",
             "stage",
-            utc_clock(F.current_timestamp()).alias("stored_at"),
+            stored_at.alias("stored_at"),
             *PARAMETERS,
-            F.lit(None).cast("string").alias("old_stage"),
         )
         self._append(self._log.unseen(rows, _KEY))
 
-    def add_tested(self, models: DataFrame, origin: str) -> None:
-        """Store ``models`` as trained, and a copy in staging of those whose column ``staged`` is true."""
-        stages = F.when(F.col("staged"), F.lit(["trained", "staging"])).otherwise(F.lit(["trained"]))
+    def add_tested(self, models: DataFrame, origin: str | Column, stage: str = "trained") -> None:
+        """Store ``models`` under ``stage``, and a copy in staging of those whose column ``staged`` is true."""
+        stages = F.when(F.col("staged"), F.lit([stage, "staging"])).otherwise(F.lit([stage]))
         self.add(models, F.explode(stages), origin)
 
     def release(self) -> DataFrame:
         """Put each symbol's newest staging or production model in production, and archive the others.
 
-        Returns all models with their ``old_stage``. They are written as one version, so a stop leaves either
-        the old or the new production models, never neither.
+        Returns all models with their ``old_stage``. The changes are written as one version, so a stop leaves
+        either the old or the new production models, never neither.
         """
         serving, age = F.col("stage").isin("staging", "production"), F.struct(*_AGE)
         ranked = Groups.of(self.models(), ["symbol"]).with_aggregates(newest=F.max(F.when(serving, age))).rows
         released = F.when(age == F.col("newest"), "production").otherwise("archived")
         change = {"stage": F.when(serving, released).otherwise(F.col("stage")), "old_stage": F.col("stage")}
-        return self._append(ranked.withColumns(change).drop("newest"))
+        models = materialize(ranked.withColumns(change).drop("newest"))
+        self._append(models.where(F.col("stage") != F.col("old_stage")).drop("old_stage"))
+        return models
 
-    def _append(self, models: DataFrame) -> DataFrame:
-        return self._log.append(models.withColumn("revision", F.lit(len(self._log.folders()) + 1)))
+    def _revisions(self) -> DataFrame:
+        given = read_table(self._spark, self._data_dir, "model_store").withColumn("revision", F.lit(0))
+        return given.unionByName(self._log.read()) if self._log.exists() else given
+
+    def _append(self, models: DataFrame) -> None:
+        self._log.append(models.withColumn("revision", F.lit(self._log.new_revision()).cast("long")))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast.session import cached
 from barcast.sinks.scratch import materialize
 
 MAX_BROADCAST_ROWS = 200_000
@@ -16,13 +17,22 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute ``table`` now, for use as the right side of a join.
 
-    Within the limits it is broadcast. Beyond them it is written to scratch and joined by shuffle, where
-    adaptive execution splits skewed partitions. Either way its lineage ends here.
+    It is measured on the executors. Within the limits it is broadcast. Beyond them it is written to scratch and
+    joined by shuffle, where adaptive execution splits skewed partitions. Either way its lineage ends here.
     """
-    head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return materialize(table)
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+    with cached(table):
+        # The row limit bounds the fixed-width values, and the length as JSON the texts and arrays.
+        size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+        row_count, byte_count = table.agg(F.count("*"), size).first()
+        if row_count > MAX_BROADCAST_ROWS or (byte_count or 0) > MAX_BROADCAST_BYTES:
+            return materialize(table)
+        return F.broadcast(table.sparkSession.createDataFrame(table.toArrow(), table.schema))
+
+
+def concerning(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows whose ``key`` occurs in the batch. For a small batch they are picked without a shuffle."""
+    keys = broadcast_if_small(batch.select(*key).distinct())
+    return stored.join(keys, list(key), "left_semi").select(stored.columns)
 
 
 def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

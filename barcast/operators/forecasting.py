@@ -28,7 +28,8 @@ def with_models(windows: Groups, models: DataFrame) -> DataFrame:
     return windows.join(models, in_place=True).rows
 
 
-def _newest(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
+def newest_window_rows(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The latest rows of each key, as many as make a window."""
     # Spark applies a limit on a row number inside every task before it shuffles, so no key is ever large.
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("bar_time")))
     return prices.withColumn("_rank", rank).where(F.col("_rank") <= WINDOW_LENGTH).drop("_rank")
@@ -37,7 +38,7 @@ def _newest(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
 def last_window(prices: DataFrame) -> DataFrame:
     """Each symbol's newest prices as ``features``, with their ``last_time``, if they make a whole window."""
     return (
-        _newest(prices, ["symbol"])
+        newest_window_rows(prices, ["symbol"])
         .groupBy("symbol")
         .agg(
             F.max("bar_time").alias("last_time"),
@@ -55,6 +56,6 @@ def last_filled_window(prices: DataFrame) -> DataFrame:
     The newest window of present prices and that of missing ones hold, between them, the last rows and the
     price that fills the first of these.
     """
-    recent = _newest(prices.withColumn("_missing", F.col("price").isNull()), ["symbol", "_missing"])
+    recent = newest_window_rows(prices.withColumn("_missing", F.col("price").isNull()), ["symbol", "_missing"])
     so_far = Window.partitionBy("symbol").orderBy("bar_time").rowsBetween(Window.unboundedPreceding, 0)
     return last_window(recent.withColumn("price", F.last("price", ignorenulls=True).over(so_far)))

@@ -8,7 +8,8 @@ their figures come from partial aggregates and are joined back. Both ways give t
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
@@ -21,7 +22,7 @@ from barcast.functions.literals import is_among
 from barcast.functions.statistics import QUARTILES, quartiles_of_sorted
 from barcast.operators.broadcast import broadcast_if_small, join_null_safe
 from barcast.operators.chunks import CHUNK, SEQUENCE, chunked_quartiles
-from barcast.session import task_slots
+from barcast.session import cached, task_slots
 from barcast.sinks.scratch import materialize
 
 # A group is large when it has more rows than one task's even share of the input, kept within these bounds:
@@ -116,8 +117,8 @@ class Groups:
     small: DataFrame
     large: DataFrame | None = None
     large_keys: LargeKeys | None = None
-    # Whether ``large`` ends in a shuffle, which every further pass over it would repeat.
-    large_is_shuffled: bool = False
+    # Whether every further pass over ``large`` would repeat a shuffle, or a scan of all the other rows.
+    large_is_costly: bool = False
 
     @staticmethod
     def of(rows: DataFrame, keys: Sequence[str], census: DataFrame | None = None, row_cost: int | Column = 1) -> Groups:
@@ -134,7 +135,7 @@ class Groups:
         if large_keys is None:
             return cls(tuple(keys), rows)
         is_large = large_keys.condition
-        return cls(tuple(keys), rows.where(~is_large), rows.where(is_large), large_keys)
+        return cls(tuple(keys), rows.where(~is_large), rows.where(is_large), large_keys, large_is_costly=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -159,6 +160,16 @@ class Groups:
         """Divide every group further by ``keys``."""
         return replace(self, keys=(*keys, *self.keys))
 
+    def regrouped(self, keys: Sequence[str]) -> Self:
+        """Undo :meth:`by`: group by the ``keys`` that the groups were sized by."""
+        return replace(self, keys=tuple(keys))
+
+    @contextmanager
+    def cached(self) -> Iterator[Self]:
+        """Keep the rows, as they are partitioned, while several outputs are written from them."""
+        with cached(self.small), nullcontext() if self.large is None else cached(self.large):
+            yield self
+
     def together(self) -> Self:
         """Shuffle the small groups by key now, while their rows are narrow, so that no later step has to."""
         return replace(self, small=self.small.repartition(*self.keys))
@@ -199,9 +210,9 @@ class Groups:
 
     def _settled(self) -> Self:
         """The same groups, with the large ones cheap to read twice."""
-        if not self.large_is_shuffled:
+        if not self.large_is_costly:
             return self
-        return replace(self, large=materialize(self.large), large_is_shuffled=False)
+        return replace(self, large=materialize(self.large), large_is_costly=False)
 
     def _aggregate_large(self, aggregates: dict[str, Aggregate]) -> DataFrame:
         measures = {name: figure.value for name, figure in aggregates.items() if isinstance(figure, Quartiles)}

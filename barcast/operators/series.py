@@ -64,7 +64,7 @@ class Series(Groups):
             inner = F.col(SEQUENCE) - F.col("_first")
         numbered = placed.withColumns({"pos": F.col("_before") + inner, "size": F.col("_total")})
         large = numbered.drop("_held", "_first", "_before", "_total")
-        return replace(self, small=small, large=large, large_is_shuffled=may_have_gaps)
+        return replace(self, small=small, large=large, large_is_costly=may_have_gaps)
 
     def with_last_known(self, **values: Column) -> Self:
         """Set each named column to the last non-null of its value up to and including the row."""
@@ -95,9 +95,10 @@ class Series(Groups):
         return join_null_safe(chunked, broadcast_if_small(figures), [*self.keys, CHUNK])
 
     def _chunked(self) -> DataFrame:
-        if CHUNK in self.large.columns:
-            return self._settled().large
-        return cut_into_chunks(self.large, [*self.keys, *self.order], self.large_keys.chunk_count)
+        large = self._settled().large
+        if CHUNK in large.columns:
+            return large
+        return cut_into_chunks(large, [*self.keys, *self.order], self.large_keys.chunk_count)
 
     def _running(
         self,
@@ -133,4 +134,4 @@ class Series(Groups):
             .withColumns({name: merge(inner[name], F.col(carried[name])) for name in values})
             .drop(*carried.values())
         )
-        return replace(self, small=small, large=large, large_is_shuffled=True)
+        return replace(self, small=small, large=large, large_is_costly=True)

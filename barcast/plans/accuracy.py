@@ -28,7 +28,7 @@ def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up every logged forecast with the open that came true. A repeated log row counts once."""
     logged = read_table(spark, data_dir, "forecast_log").drop("made_at")
     return (
-        lookup(logged, _actuals(spark, data_dir), TARGET_KEY)
+        logged.join(_actuals(spark, data_dir), list(TARGET_KEY), "left")
         .distinct()
         .select(
             *logged.columns,

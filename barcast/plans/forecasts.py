@@ -14,7 +14,6 @@ from barcast.operators.bars import BAR_KEY, current_bars, merged_opens, price_se
 from barcast.operators.forecasting import last_filled_window, last_window, windows_of_test_split, with_models
 from barcast.operators.splitting import separate_splits
 from barcast.operators.windows import with_neighbours
-from barcast.sinks.scratch import materialize
 from barcast.sinks.workspace import Workspace
 from barcast.sources.landing import landed_bars, read_landed
 from barcast.sources.tables import read_table
@@ -46,12 +45,8 @@ def next_step_forecast(
     windows = last_filled_window(merged_opens(read_table(spark, data_dir, "price_bars"), lines))
     modelled = windows.join(Registry(workspace, data_dir).latest("production"), "symbol")
     last_open = F.element_at("features", -1).alias("last_open")
-    forecasts = materialize(
-        modelled.select("symbol", "model_id", "last_time", last_open, price_forecast().alias("forecast"))
-    )
-    table = workspace.partitioned("next_step_forecasts", "last_year")
-    table.upsert(forecasts.withColumn("last_year", F.year("last_time")), ["symbol", "last_time"])
-    return forecasts
+    forecasts = modelled.select("symbol", "model_id", "last_time", last_open, price_forecast().alias("forecast"))
+    return workspace.keyed("next_step_forecasts", ["symbol", "last_time"]).upsert(forecasts)
 
 
 def multi_step_forecast(

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from barcast.constants import HISTORY_END, VALUE_COLUMNS
 from barcast.functions.labels import first_that_applies
-from barcast.functions.times import day_of, month_of, week_of
+from barcast.functions.times import day_of, week_of
 from barcast.operators import bars as bar_steps
 from barcast.operators.bars import BAR_KEY, DELIVERY_ORDER, current_bars
 from barcast.operators.reshape import last_per_key
+from barcast.session import cached
+from barcast.sinks.tables import Ledger
 from barcast.sinks.workspace import Workspace
 from barcast.sources.landing import landed_bars, read_landed
 from barcast.sources.tables import read_table
@@ -53,10 +55,21 @@ def bars_as_of(
 ) -> DataFrame:
     """Read the history as it was known just before ``as_of``, to reproduce an earlier run.
 
-    New deliveries are first added to a store that keeps all of them. ``as_of=None`` reads the latest state.
+    New deliveries are first added to a store that keeps all of them; :func:`read_bars_as_of` only reads that store.
+    ``as_of=None`` reads the latest state.
     """
-    store = Workspace(spark, out_dir).ledger("bar_deliveries")
-    return bar_steps.known_at(store.append_new(read_table(spark, data_dir, "price_bars"), ["bar_id"]), as_of)
+    workspace = Workspace(spark, out_dir)
+    _deliveries(workspace).append_new(read_table(spark, data_dir, "price_bars"), ["bar_id"])
+    return read_bars_as_of(spark, workspace.folder, as_of)
+
+
+def read_bars_as_of(spark: SparkSession, out_dir: str, as_of: str | None) -> DataFrame:
+    """The history just before ``as_of``, from the deliveries that :func:`bars_as_of` has stored so far."""
+    return bar_steps.known_at(_deliveries(Workspace(spark, out_dir)).read(), as_of)
+
+
+def _deliveries(workspace: Workspace) -> Ledger:
+    return workspace.ledger("bar_deliveries", time="received_at")
 
 
 def bar_store_upsert(
@@ -64,14 +77,14 @@ def bar_store_upsert(
 ) -> DataFrame:
     """Merge landed bars into the stored history, so that each symbol and time has one bar.
 
-    The first call fills the store with the current bars. A merge rewrites only the months it touches.
+    Each call appends the deliveries and lines that the store does not hold yet, and rewrites no stored bar.
     """
-    store = Workspace(spark, out_dir).partitioned("bar_store", "bar_month")
-    if not store.exists():
-        history = bar_steps.delivered_entries(read_table(spark, data_dir, "price_bars"))
-        store.replace(bar_steps.merge_entries(history).withColumn("bar_month", month_of("bar_time")))
-    changes = bar_steps.landed_entries(landed_bars(read_landed(spark, data_dir, landing_dir)))
-    store.merge(changes.withColumn("bar_month", month_of("bar_time")), bar_steps.merge_entries)
+    store = Workspace(spark, out_dir).merged("bar_store", bar_steps.merge_entries, time="bar_time")
+    delivered = bar_steps.delivered_entries(read_table(spark, data_dir, "price_bars"))
+    landed = bar_steps.landed_entries(landed_bars(read_landed(spark, data_dir, landing_dir)))
+    with cached(landed):
+        for entries in (delivered, landed):
+            store.append(store.unseen(bar_steps.merge_entries(entries), ["is_landed", "source_id", "line_no"]))
 
     origins = {"kept": ~F.col("is_landed"), "updated": F.col("in_history")}
     return store.read().select(

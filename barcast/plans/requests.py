@@ -18,7 +18,7 @@ from barcast.operators.groups import lookup
 from barcast.operators.preparation import prepare
 from barcast.operators.ranges import RANGE_KEY, bars_of_ranges, range_totals
 from barcast.operators.series import Series
-from barcast.sinks.bar_files import write_bar_datasets
+from barcast.sinks.bar_files import dataset_path, storable_name, write_bar_datasets
 from barcast.sinks.scratch import materialize
 from barcast.sinks.workspace import Workspace
 from barcast.sources.tables import read_table
@@ -73,16 +73,15 @@ def history_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         bars_of_ranges(datasets.select("dataset", "symbol", "first_pos", "bar_count"), bars, VALUE_COLUMNS),
         datasets.where(F.col("bar_count") == 0),
     )
-    listing = datasets.withColumn("path", F.concat(F.lit(f"{folder}/dataset="), "dataset"))
+    listing = datasets.withColumn("path", dataset_path(folder, F.col("dataset")))
     logged = workspace.ledger("history_export_log").append(listing.drop("dataset", "first_pos", "symbol_bars"))
     return logged.drop("path")
 
 
 def _names() -> tuple[Column, Column]:
-    """A range's ``dataset_name``, and its folder's, which is a digest where the symbol makes no portable name."""
+    """A range's ``dataset_name``, and the ``dataset`` under which it is stored."""
     name = F.format_string("%s_stock_data_%s_%s.csv", *(F.col(part).cast("string") for part in RANGE_KEY))
-    is_portable = F.col("symbol").rlike(r"\A[\w .-]{1,100}\z")
-    return name.alias("dataset_name"), F.when(is_portable, name).otherwise(F.sha2(name, 256)).alias("dataset")
+    return name.alias("dataset_name"), storable_name(name).alias("dataset")
 
 
 def requested_training_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

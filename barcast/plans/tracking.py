@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.times import epoch_micros
-from barcast.operators.groups import Groups, Quartiles, lookup
+from barcast.operators.broadcast import concerning
+from barcast.operators.groups import Groups, Quartiles
 from barcast.operators.reshape import last_per_key
+from barcast.session import cached
 from barcast.sinks.workspace import Workspace
 from barcast.sources.tables import read_table
 
 _TRACKED_KEY = ("run_id", "step_name", "entry_key")
 _ENTRY_ORDER = ("attempt", "logged_at", "entry_id")
-_TRACKING_BUCKETS = 16
 
 
 def _entries(workspace: Workspace, data_dir: str) -> DataFrame:
@@ -34,18 +35,16 @@ def _last_entry(condition: Column, value: Column) -> Column:
 def run_log_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fold the run log into a stored tracking table with the current value of each run, step and key.
 
-    Distinct entries are kept, and the runs that a load mentions are folded again from them. So entries may
-    come late, out of order or twice.
+    Distinct entries are kept, and only the keys that get new ones are folded again and written. So entries may come
+    late, out of order or twice.
     """
     workspace = Workspace(spark, out_dir)
-    load = _entries(workspace, data_dir)
-    tracking = workspace.partitioned("run_tracking", "run_bucket")
-    entries = workspace.ledger("run_entries").append_new(load.distinct(), ["entry_id"])
-    if tracking.exists():
-        entries = lookup(entries, load.select("run_id").distinct(), ["run_id"], "left_semi")
-    current = last_per_key(entries, _TRACKED_KEY, _ENTRY_ORDER, entry_count=F.count("*"))
-    bucket = F.pmod(F.xxhash64("run_id"), F.lit(_TRACKING_BUCKETS))
-    tracking.upsert(current.withColumn("run_bucket", bucket), _TRACKED_KEY)
+    kept, tracking = workspace.ledger("run_entries", time="logged_at"), workspace.keyed("run_tracking", _TRACKED_KEY)
+    with cached(kept.unseen(_entries(workspace, data_dir), ["entry_id"]).distinct()) as new:
+        entries = new.unionByName(concerning(kept.read(), new, _TRACKED_KEY)) if kept.exists() else new
+        tracking.upsert(last_per_key(entries, _TRACKED_KEY, _ENTRY_ORDER, entry_count=F.count("*")))
+        # The entries are stored last, so after a stop they are still new and are folded again.
+        kept.append(new)
     return tracking.read().select(*_TRACKED_KEY, "entry_value", "attempt", "logged_at", "entry_count")
 
 

@@ -2,13 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.constants import BAR_FILE_HEADER
 from barcast.functions.times import day_of
 from barcast.sinks.tables import Versions
 
+# The characters that Spark percent-encodes in the name of a partition's folder.
+_ESCAPED_BY_SPARK = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+
+# File systems take names of up to 255 bytes, of which "dataset=" needs 8.
+_MAX_NAME_LENGTH = 247
+
+
+def _percent_encoded(text: Column, characters: str) -> Column:
+    def encoded(character: Column) -> Column:
+        return F.when(character.rlike(characters), F.regexp_replace(F.hex(character), "..", "%$0")).otherwise(character)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit("(?s)."), 0), encoded), "")
+
+
+def storable_name(name: Column) -> Column:
+    """A dataset's name as any file system can hold it.
+
+    Characters beyond ASCII are percent-encoded. A name that no folder could have is cut and ends in its digest.
+    """
+    portable = _percent_encoded(name, r"[^\x01-\x7f]|%")
+    fits = F.length(_percent_encoded(portable, _ESCAPED_BY_SPARK)) <= _MAX_NAME_LENGTH
+    return F.when(fits, portable).otherwise(F.concat_ws("~", F.substring(portable, 1, 60), F.sha2(name, 256)))
+
+
+def dataset_path(folder: str, dataset: Column) -> Column:
+    """Where :func:`write_bar_datasets` has put a dataset."""
+    return F.concat(F.lit(f"{folder}/dataset="), _percent_encoded(dataset, _ESCAPED_BY_SPARK))
+
 
 def write_bar_datasets(target: Versions, bars: DataFrame, empty_datasets: DataFrame) -> str:
     """Write a new version with one folder ``dataset=<name>`` per ``dataset``, and return its path.

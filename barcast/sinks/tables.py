@@ -1,74 +1,164 @@
-"""Output tables as folders of numbered versions.
+"""Output tables as a log of numbered versions.
 
-Each write goes to a new folder and ends by putting a small file with its format and schema beside the data.
-Readers only see folders that have it, so a job can stop anywhere without harming the table, and nothing is
-ever overwritten or deleted. A write may carry a label, such as a micro-batch id; a second write with that
-label is skipped. A table takes one writer at a time.
+Each write goes to a folder of its own and ends by creating the next manifest, a small file that lists the folders
+which now make up the table. Readers go by the newest manifest, so a job can stop anywhere without harming the table,
+and nothing is ever overwritten or deleted. Of two writers that reach for the same number, one takes the next. A
+write may carry a label, such as a micro-batch id; a second write with that label is skipped.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import posixpath
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+import secrets
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barcast import filesystem
-from barcast.functions.literals import distinct_texts
-from barcast.session import cached
+from barcast.functions.literals import is_within, span_of
+from barcast.functions.times import moment
+from barcast.operators.reshape import last_per_key
 
-_MARKER = "_version.json"
-_VERSION = "v" + "[0-9]" * 8
+# An append-only table merges its smaller folders once there are this many of them.
+COMPACTION_PARTS = 8
+
+_FILE_BYTES = 128 << 20
+_RANDOM_REVISION_BITS = 24
+
+
+class Part(NamedTuple):
+    """A folder of data within a table, its bytes, and the least and greatest of its times, if they are tracked."""
+
+    name: str
+    size: int = 0
+    span: Sequence[str] | None = None
+
+
+class Manifest(NamedTuple):
+    """A version: the ``parts`` that the table consists of, and the folder that its write has ``added``."""
+
+    label: str | None
+    file_format: str
+    schema: dict
+    added: str
+    parts: list[Part]
 
 
 class Versions:
-    """The version folders under one path: ``v00000001``, ``v00000002-label`` and so on."""
+    """The versions under one path. They count from 1, and the newest is found without listing them."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-
-    def folders(self, label: str | None = None) -> list[str]:
-        """The folders of all finished versions, oldest first, or only that with a ``label``."""
-        pattern = f"{_VERSION}-{label}" if label else f"{_VERSION}*"
-        return list(map(posixpath.dirname, filesystem.glob(self.spark, f"{self.path}/{pattern}/{_MARKER}")))
+        self._known = 0
+
+    @property
+    def version(self) -> int:
+        """The number of the newest version, or 0."""
+        newest, step = self._known, 1
+        while filesystem.is_file(self.spark, self._manifest_path(newest + step)):
+            newest, step = newest + step, 2 * step
+        while step := step // 2:
+            if filesystem.is_file(self.spark, self._manifest_path(newest + step)):
+                newest += step
+        self._known = newest
+        return newest
 
     def exists(self) -> bool:
-        return bool(self.folders())
+        return self.version > 0
+
+    def has(self, label: str) -> bool:
+        return self._labelled(label) is not None
+
+    def folders(self) -> list[str]:
+        """The folders that make up the newest version. All others are needed only to read older ones."""
+        return [self._folder(part.name) for part in self._parts()]
+
+    def new_revision(self) -> int:
+        """A number that is greater than those given out before any finished write, and differs between writers."""
+        return (self.version + 1) << _RANDOM_REVISION_BITS | secrets.randbits(_RANDOM_REVISION_BITS)
 
     @contextmanager
     def new_version(self, schema: StructType, file_format: str, label: str | None = None) -> Iterator[str]:
         """Yield an unused folder to write into; it becomes a version if the block ends without an error."""
-        begun = filesystem.glob(self.spark, f"{self.path}/{_VERSION}*")
-        number = int(posixpath.basename(begun[-1])[1:9]) + 1 if begun else 1
-        folder = f"{self.path}/v{number:08d}" + (f"-{label}" if label else "")
-        yield folder
-        description = {"format": file_format, "schema": schema.jsonValue()}
-        filesystem.write_text(self.spark, f"{folder}/{_MARKER}", json.dumps(description))
+        draft = self._draft(schema, file_format, label)
+        yield self._folder(draft.added)
+        added = self._describe(draft)
+        self._commit(draft, lambda parts: self._remaining(parts, added) + added)
+
+    def _describe(self, draft: Manifest) -> list[Part]:
+        """The parts that a write has added."""
+        return [Part(draft.added)]
+
+    def _remaining(self, parts: list[Part], added: list[Part]) -> list[Part]:
+        """Those of the present ``parts`` that a write leaves in the table."""
+        return []
+
+    def _draft(self, schema: StructType, file_format: str, label: str | None) -> Manifest:
+        return Manifest(label, file_format, schema.jsonValue(), f"data/{self.version + 1:08d}-{uuid.uuid4().hex}", [])
+
+    def _commit(self, draft: Manifest, change: Callable[[list[Part]], list[Part]]) -> None:
+        while True:
+            newest = self.version
+            if draft.label:
+                if self.has(draft.label):
+                    return
+                claim = f"{self._label_folder(draft.label)}/{newest + 1}.{uuid.uuid4().hex}"
+                filesystem.write_text(self.spark, claim, "")
+            manifest = draft._replace(parts=change(self._manifest(newest).parts if newest else []))
+            with suppress(FileExistsError):
+                filesystem.write_text(self.spark, self._manifest_path(newest + 1), json.dumps(manifest._asdict()))
+                return
 
     def _write(
         self, rows: DataFrame, label: str | None, file_format: str = "parquet", partition_by: Sequence[str] = ()
-    ) -> str:
-        if label and (written := self.folders(label)):
-            return written[0]
+    ) -> DataFrame:
+        """Add a version unless its label is taken, and return the rows of that write as read back."""
+        if label and (earlier := self._labelled(label)):
+            return self._load(earlier, [earlier.added])
         with self.new_version(rows.schema, file_format, label) as folder:
             rows.write.save(folder, format=file_format, partitionBy=list(partition_by))
-        return folder
+        return self.spark.read.load(folder, file_format, rows.schema).select(rows.columns)
 
-    def _finished(self) -> list[str]:
-        if folders := self.folders():
-            return folders
-        raise FileNotFoundError(f"no finished version in {self.path}")
+    def _load(self, manifest: Manifest, names: Sequence[str], **options: str) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema)
+        paths = [self._folder(name) for name in names]
+        return self.spark.read.load(paths, manifest.file_format, schema, **options).select(schema.names)
 
-    def _load(self, version: str, paths: list[str] | None = None, **options: str) -> DataFrame:
-        """The rows of the folder ``version``, or those of other ``paths`` that have its format and schema."""
-        description = json.loads(filesystem.read_text(self.spark, f"{version}/{_MARKER}"))
-        schema = StructType.fromJson(description["schema"])
-        return self.spark.read.load(paths or version, description["format"], schema, **options).select(schema.names)
+    def _manifest(self, version: int | None = None) -> Manifest:
+        number = self.version if version is None else version
+        if not filesystem.is_file(self.spark, self._manifest_path(number)):
+            raise FileNotFoundError(f"no version {number or 'at all'} in {self.path}")
+        stored = Manifest(**json.loads(filesystem.read_text(self.spark, self._manifest_path(number))))
+        return stored._replace(parts=[Part(*part) for part in stored.parts])
+
+    def _parts(self) -> list[Part]:
+        return self._manifest(newest).parts if (newest := self.version) else []
+
+    def _labelled(self, label: str) -> Manifest | None:
+        """The version with a label. Each attempt to write it has left a note of the number that it reached for."""
+        claims = filesystem.glob(self.spark, f"{self._label_folder(label)}/[0-9]*")
+        numbers = {int(posixpath.basename(claim).partition(".")[0]) for claim in claims}
+        manifests = (self._manifest(number) for number in numbers if number <= self.version)
+        return next((manifest for manifest in manifests if manifest.label == label), None)
+
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def _label_folder(self, label: str) -> str:
+        return f"{self.path}/labels/{label}"
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/versions/{version:08d}.json"
 
 
 class Table(Versions):
@@ -82,43 +172,136 @@ class Table(Versions):
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Store ``rows`` as the newest version and return them as read back."""
-        return self._load(self._write(rows, label, file_format, partition_by))
+        return self._write(rows, label, file_format, partition_by)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The newest version, or the given one; finished versions count from 1."""
-        folders = self._finished()
-        if version is not None and not 1 <= version <= len(folders):
-            raise FileNotFoundError(f"no version {version} in {self.path}")
-        return self._load(folders[-1 if version is None else version - 1])
+        """The newest version, or the given one."""
+        manifest = self._manifest(version)
+        return self._load(manifest, [manifest.added])
 
 
 class Ledger(Versions):
-    """An append-only table: the rows of all its versions."""
+    """An append-only table.
+
+    Small folders are merged as they accumulate, so their number grows only with the logarithm of the table's size,
+    as does the number of times that a row is rewritten. With a ``time`` column, each folder's span of it is noted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, time: str | None = None) -> None:
+        super().__init__(spark, path)
+        self._time = time
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` and return them as read back."""
-        return self._load(self._write(rows, label))
+        appended = self._write(self._for_storage(rows), label)
+        self._compact()
+        return appended
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The ``rows`` whose ``key`` is not in the table yet."""
+        """The ``rows`` whose ``key``, which must imply any ``time``, is not in the table yet."""
         if not self.exists():
             return rows
-        return rows.join(self.read().select(*key).distinct(), list(key), "left_anti").select(rows.columns)
+        stored = self.appended_around(rows) if self._time else self.appended()
+        return rows.join(stored.select(*key).distinct(), list(key), "left_anti").select(rows.columns)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add the ``rows`` whose ``key`` is new, so that a rerun adds nothing, and return the whole table."""
-        self._write(self.unseen(rows, key), label=None)
+        self.append(self.unseen(rows, key))
         return self.read()
 
     def read(self) -> DataFrame:
-        folders = self._finished()
-        return self._load(folders[-1], folders)
+        return self.appended()
+
+    def appended(self) -> DataFrame:
+        """The rows of all folders, as they are stored."""
+        manifest = self._manifest()
+        return self._load(manifest, [part.name for part in manifest.parts])
+
+    def appended_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows within the span of time of ``rows``. Folders that lie outside it are not opened."""
+        manifest, span = self._manifest(), span_of(rows, self._time)
+        begun = [part for part in manifest.parts if span and part.span and part.span[0] <= span[1]]
+        stored = self._load(manifest, [part.name for part in begun if part.span[1] >= span[0]])
+        return stored.where(is_within(stored, self._time, span))
+
+    def latest_time(self) -> Column | None:
+        """The greatest stored ``time`` as a literal, found without reading any rows; None if there is none."""
+        times = [part.span[1] for part in self._parts() if part.span]
+        return moment(max(times)) if times else None
+
+    def _for_storage(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self._time) if self._time else rows
+
+    def _describe(self, draft: Manifest) -> list[Part]:
+        span = span_of(self._load(draft, [draft.added]), self._time) if self._time else None
+        return [Part(draft.added, filesystem.size_of(self.spark, self._folder(draft.added)), span)]
+
+    def _remaining(self, parts: list[Part], added: list[Part]) -> list[Part]:
+        return parts
+
+    def _compact(self) -> None:
+        """Merge the smallest folders, up to the last that is no larger than all smaller ones together."""
+        manifest = self._manifest()
+        parts = sorted(manifest.parts, key=lambda part: part.size)
+        totals = accumulate(part.size for part in parts)
+        counts = [count for count, total in enumerate(totals, 1) if 2 * parts[count - 1].size <= total]
+        merged = parts[: max(counts, default=0)]
+        if len(merged) < COMPACTION_PARTS:
+            return
+        files = math.ceil((sum(part.size for part in merged) + 1) / _FILE_BYTES)
+        rows = self._for_storage(self._load(manifest, [part.name for part in merged]).coalesce(files))
+        draft = self._draft(rows.schema, manifest.file_format, label=None)
+        rows.write.save(self._folder(draft.added), draft.file_format)
+        added = self._describe(draft)
+
+        def exchange(present: list[Part]) -> list[Part]:
+            others = [part for part in present if part not in merged]
+            # If another writer has merged some of the same folders meanwhile, its result stands.
+            return others + added if len(others) + len(merged) == len(present) else present
+
+        self._commit(draft, exchange)
+
+
+class MergedTable(Ledger):
+    """A table that is the ``combine`` of all rows ever appended, so that a change costs only its own rows.
+
+    ``combine`` keeps the columns, and must give the same result whether it is applied once or in several steps.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], time: str | None = None
+    ) -> None:
+        super().__init__(spark, path, time)
+        self.combine = combine
+
+    def read(self) -> DataFrame:
+        manifest = self._manifest()
+        rows = self._load(manifest, [part.name for part in manifest.parts])
+        return self.combine(rows) if len(manifest.parts) > 1 else rows
+
+    def _for_storage(self, rows: DataFrame) -> DataFrame:
+        return super()._for_storage(self.combine(rows))
+
+
+class KeyedTable(MergedTable):
+    """A table with one row per ``key``: that of the last write which had the key."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
+        super().__init__(spark, path, lambda rows: last_per_key(rows, key, ["_revision"]))
+
+    def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Add ``rows``, each in place of any stored row with its key, and return them as read back."""
+        revised = rows.withColumn("_revision", F.lit(self.new_revision()).cast("long"))
+        return self.append(revised, label).drop("_revision")
+
+    def read(self) -> DataFrame:
+        return super().read().drop("_revision")
 
 
 class PartitionedTable(Versions):
-    """A table in which a write replaces only the partitions it holds, so an upsert costs what it touches.
+    """A table in which a write replaces the partitions that it holds.
 
-    The partition column holds few dates or integers and no nulls, such as months or hash buckets.
+    The partition column holds few dates or integers and no nulls, such as years.
     """
 
     def __init__(self, spark: SparkSession, path: str, column: str) -> None:
@@ -129,39 +312,21 @@ class PartitionedTable(Versions):
         """Replace every partition that occurs in ``rows``."""
         self._write(rows.hint("rebalance", self.column), label, partition_by=[self.column])
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None
-    ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine`` of their rows and the changes."""
-        if not self.exists():
-            self.replace(combine(changes), label)
-            return
-        with cached(changes):
-            self.replace(combine(self._touched_by(changes).unionByName(changes)), label)
+    def partitions(self) -> list[str]:
+        """The partition values, as text."""
+        return [part.name.rpartition("=")[2] for part in self._parts()]
 
-    def upsert(self, changes: DataFrame, key: Sequence[str], label: str | None = None) -> None:
-        """Add ``changes``, each in place of the stored row with its ``key``, which implies the partition."""
-        if not self.exists():
-            self.replace(changes, label)
-            return
-        with cached(changes):
-            unchanged = self._touched_by(changes).join(changes, list(key), "left_anti")
-            self.replace(changes.unionByName(unchanged), label)
-
-    def partitions(self) -> dict[str, str]:
-        """Each partition value, as text, with the folder of the newest version that holds it."""
-        finished = set(self.folders())
-        found = map(posixpath.split, filesystem.glob(self.spark, f"{self.path}/{_VERSION}*/{self.column}=*"))
-        return {name.partition("=")[2]: folder for folder, name in found if folder in finished}
-
-    def read(self, only: Iterable[str] | None = None) -> DataFrame:
-        """The whole table, or ``only`` the partitions with the given values."""
-        partitions = self.partitions()
-        live: dict[str, list[str]] = {}
-        for value in partitions if only is None else sorted(partitions.keys() & only):
-            live.setdefault(partitions[value], []).append(f"{partitions[value]}/{self.column}={value}")
-        parts = [self._load(version, paths, basePath=version) for version, paths in live.items()]
-        return reduce(DataFrame.unionByName, parts) if parts else self._load(self._finished()[-1]).limit(0)
-
-    def _touched_by(self, changes: DataFrame) -> DataFrame:
-        return self.read(distinct_texts(changes, self.column))
+    def read(self) -> DataFrame:
+        manifest, by_write = self._manifest(), {}
+        for part in manifest.parts:
+            by_write.setdefault(posixpath.dirname(part.name), []).append(part.name)
+        loaded = [self._load(manifest, names, basePath=self._folder(write)) for write, names in by_write.items()]
+        return reduce(DataFrame.unionByName, loaded) if loaded else self._load(manifest, [])
+
+    def _describe(self, draft: Manifest) -> list[Part]:
+        found = filesystem.glob(self.spark, f"{self._folder(draft.added)}/{self.column}=*")
+        return [Part(f"{draft.added}/{posixpath.basename(folder)}") for folder in found]
+
+    def _remaining(self, parts: list[Part], added: list[Part]) -> list[Part]:
+        replaced = {posixpath.basename(part.name) for part in added}
+        return [part for part in parts if posixpath.basename(part.name) not in replaced]

@@ -11,12 +11,12 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barcast import filesystem
 from barcast.sinks.scratch import new_scratch_path
-from barcast.sinks.tables import Ledger, PartitionedTable, Table
+from barcast.sinks.tables import KeyedTable, Ledger, MergedTable, PartitionedTable, Table
 from barcast.sources.schemas import SCHEMAS
 
 _LOG_FOLDER = "logs"
@@ -44,8 +44,14 @@ class Workspace:
     def table(self, name: str) -> Table:
         return Table(self.spark, self.path(name))
 
-    def ledger(self, name: str) -> Ledger:
-        return Ledger(self.spark, self.path(name))
+    def ledger(self, name: str, time: str | None = None) -> Ledger:
+        return Ledger(self.spark, self.path(name), time)
+
+    def merged(self, name: str, combine: Callable[[DataFrame], DataFrame], time: str | None = None) -> MergedTable:
+        return MergedTable(self.spark, self.path(name), combine, time)
+
+    def keyed(self, name: str, key: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), key)
 
     def partitioned(self, name: str, column: str) -> PartitionedTable:
         return PartitionedTable(self.spark, self.path(name), column)
@@ -108,15 +114,16 @@ class Run(Workspace):
     ) -> DataFrame:
         """The table ``name`` of this run; it is built and written unless an earlier attempt finished it.
 
-        ``metrics`` are aggregates over the table. They are logged with its row count.
+        ``metrics`` are aggregates over the table. They are taken while it is written, and logged with its row count.
         """
         table = self.table(name)
         if table.exists():
             return table.read()
         with self.attempt(name, **(parameters or {})):
-            stored = table.write(build(), file_format=file_format, partition_by=partition_by)
-            figures = {"rows": F.count("*"), **(metrics or {})}
-            self.log(name, **dict(zip(figures, stored.agg(*figures.values()).collect()[0], strict=True)))
+            figures, observation = {"rows": F.count("*"), **(metrics or {})}, Observation()
+            observed = build().observe(observation, *(figure.alias(key) for key, figure in figures.items()))
+            stored = table.write(observed, file_format=file_format, partition_by=partition_by)
+            self.log(name, **observation.get)
         return stored
 
     def _log(self, step: str, kind: str, entries: dict[str, object]) -> None:

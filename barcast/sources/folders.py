@@ -2,30 +2,63 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast import filesystem
 from barcast.functions.times import utc_clock
-from barcast.sources.tables import file_stream
+from barcast.session import small_frame
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file in and below ``folder``, empty ones too. A file that is written again gets a new id."""
+    return _as_landed_files(_raw_files(spark, [folder]))
+
+
+def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """:func:`read_folder` for some of the paths that :func:`list_folder` gives."""
+    return _as_landed_files(_raw_files(spark, [_PATTERN_CHARACTER.sub(r"\\\g<0>", path) for path in paths]))
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_id``, ``landed_at`` and ``path`` of each file of :func:`read_folder`. No file is opened."""
+    return _raw_files(spark, [folder]).select("file_id", "landed_at", "path")
+
+
+def _raw_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    filled = spark.read.load(paths, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+    identity = {
+        "file_id": F.xxhash64("path", "modificationTime", "length"),
+        "landed_at": utc_clock(F.col("modificationTime")),
+    }
+    return filled.unionByName(_empty_files(filled)).withColumns(identity)
+
+
+def _empty_files(filled: DataFrame) -> DataFrame:
+    """Spark lists a file without bytes but plans no task for it. So these are the listed files that give no row."""
+    spark = filled.sparkSession
+    listed = small_frame(spark, [(uri,) for uri in filesystem.input_files(filled)], "uri string")
+    unread = listed.join(filled.select(F.input_file_name().alias("uri")), "uri", "left_anti").collect()
+    statuses = [filesystem.status(spark, unquote(row.uri)) for row in unread]
+    return small_frame(spark, statuses, "path string, millis long").select(
+        "path",
+        F.timestamp_millis("millis").alias("modificationTime"),
+        F.lit(0).cast("long").alias("length"),
+        F.lit(b"").alias("content"),
+    )
 
 
 def _as_landed_files(raw: DataFrame) -> DataFrame:
     return raw.select(
-        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
+        "file_id",
         F.substring_index("path", "/", -1).alias("file_name"),
-        utc_clock(F.col("modificationTime")).alias("landed_at"),
+        "landed_at",
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
     )
-
-
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file in and below ``folder``. A file that is written again gets a new id."""
-    return _as_landed_files(spark.read.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True))
-
-
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """:func:`read_folder` as a stream. It reads each path once, so deliver a name again in a new subfolder."""
-    reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
-    return _as_landed_files(reader.load(folder, "binaryFile", _FILE_SCHEMA))

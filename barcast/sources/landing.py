@@ -13,8 +13,8 @@ from barcast.functions.cells import is_csv, is_missing, parse, symbol_of
 from barcast.functions.labels import first_that_applies
 from barcast.operators.reshape import with_computed
 from barcast.sources.csv_text import split_lines, spread
-from barcast.sources.folders import read_folder, stream_folder
-from barcast.sources.tables import read_table, stream_table
+from barcast.sources.folders import read_folder
+from barcast.sources.tables import read_table
 
 
 def read_landed(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
@@ -22,15 +22,6 @@ def read_landed(spark: SparkSession, data_dir: str, landing_dir: str | None = No
     return read_folder(spark, landing_dir) if landing_dir else read_table(spark, data_dir, "landed_files")
 
 
-def stream_landed(
-    spark: SparkSession, data_dir: str, landing_dir: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """:func:`read_landed` as a stream."""
-    if landing_dir:
-        return stream_folder(spark, landing_dir, files_per_batch)
-    return stream_table(spark, data_dir, "landed_files", files_per_batch)
-
-
 def csv_files(files: DataFrame) -> DataFrame:
     """The files that are read, each with the ``symbol`` from its name."""
     return files.where(is_csv(F.col("file_name"))).withColumn("symbol", symbol_of(F.col("file_name")))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.cells import symbol_of
-from barcast.sources.folders import read_folder, stream_folder
-from barcast.sources.tables import read_table, stream_table
+from barcast.sources.folders import read_folder
+from barcast.sources.tables import read_table
 
 
-def _as_uploads(files: DataFrame) -> DataFrame:
+def as_uploads(files: DataFrame) -> DataFrame:
+    """The files of a folder as requests, each for the symbol in its name."""
     return files.select(
         F.col("file_id").alias("upload_id"),
         F.col("landed_at").alias("received_at"),
@@ -21,16 +22,7 @@ def _as_uploads(files: DataFrame) -> DataFrame:
 
 
 def read_uploads(spark: SparkSession, data_dir: str, upload_dir: str | None = None) -> DataFrame:
-    """The ``score_uploads`` table, or the files in ``upload_dir``, each for the symbol in its name."""
+    """The ``score_uploads`` table, or the files in ``upload_dir``."""
     if upload_dir:
-        return _as_uploads(read_folder(spark, upload_dir))
+        return as_uploads(read_folder(spark, upload_dir))
     return read_table(spark, data_dir, "score_uploads")
-
-
-def stream_uploads(
-    spark: SparkSession, data_dir: str, upload_dir: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """:func:`read_uploads` as a stream."""
-    if upload_dir:
-        return _as_uploads(stream_folder(spark, upload_dir, files_per_batch))
-    return stream_table(spark, data_dir, "score_uploads", files_per_batch)

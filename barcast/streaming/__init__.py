@@ -5,6 +5,6 @@ waiting, stops, and returns its table; with ``continuous=True`` it looks for new
 it is stopped. ``files_per_batch`` limits the size of a micro-batch. Started again with the same ``out_dir``,
 a job carries on where it ended.
 
-What a job must remember between batches is mostly kept in tables and not in keyed operator state, which would
-send all rows of the busiest symbol through one task.
+What a job must remember between batches is kept in tables and not in keyed operator state, which would send all
+rows of the busiest symbol through one task. A batch appends only what it changes, and the tables compact themselves.
 """

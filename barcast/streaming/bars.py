@@ -4,23 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.constants import VALUE_COLUMNS, WINDOW_LENGTH
 from barcast.functions.linear import price_forecast
-from barcast.functions.times import later_by, moment, month_of
+from barcast.functions.literals import is_within, span_of
+from barcast.functions.times import later_by
 from barcast.models.registry import Registry
 from barcast.operators.bars import BAR_KEY, DELIVERY_ORDER, current_bars
-from barcast.operators.forecasting import with_models
+from barcast.operators.broadcast import concerning
+from barcast.operators.forecasting import newest_window_rows, with_models
 from barcast.operators.groups import Groups
 from barcast.operators.reshape import first_per_key
 from barcast.operators.series import Series
 from barcast.operators.windows import series_windows
 from barcast.session import concurrently
+from barcast.sinks.tables import MergedTable
 from barcast.sinks.workspace import Workspace
 from barcast.sources.tables import stream_table
-from barcast.streaming.batches import run_stream
+from barcast.streaming.batches import run_in_arrival_order, run_stream
 
 _DELIVERY_COLUMNS = (*BAR_KEY, "bar_id", "received_at", *VALUE_COLUMNS)
 
@@ -35,32 +38,46 @@ def stream_bar_dedup(
 ) -> DataFrame:
     """Pass on only the first delivery of each bar, and set those that come too late aside.
 
-    Files must arrive in the order of ``received_at``. A bar is remembered only until a further delivery of it
-    would be too late anyway.
+    A bar is remembered only until a further delivery of it would be too late anyway. A delivery that turns up after
+    later ones have been passed on may be one that was forgotten; unless it passes, it goes to ``out_of_order_bars``.
     """
     workspace = Workspace(spark, out_dir).within("stream_bar_dedup")
     passed, too_late = workspace.ledger("passed_bars"), workspace.ledger("late_bars")
-    memory = workspace.table("repeatable_bars")
     deadline = later_by("bar_time", days=max_delay_days)
     in_time = F.col("received_at") <= deadline
 
+    def still_repeatable(remembered: DataFrame) -> DataFrame:
+        return remembered.where(deadline >= remembered.select(F.max("received_at")).scalar())
+
     def apply_batch(batch: DataFrame, label: str) -> None:
-        firsts = first_per_key(batch.where(in_time), BAR_KEY, DELIVERY_ORDER)
-        seen = memory.read() if memory.exists() else batch.select(*BAR_KEY).where(F.lit(False))
-        new, _, clock = concurrently(
-            spark,
-            lambda: passed.append(firsts.join(seen, list(BAR_KEY), "left_anti"), label),
-            lambda: too_late.append(batch.where(~in_time), label),
-            lambda: batch.agg(F.max("received_at").cast("string")).first()[0],
+        if memory.has(label):
+            return
+        timely, clock = batch.where(in_time), memory.latest_time()
+        firsts = first_per_key(timely, BAR_KEY, DELIVERY_ORDER)
+        if clock is not None:
+            seen = memory.appended().where(is_within(timely, "bar_time", span_of(timely, "bar_time")))
+            firsts = firsts.where(deadline >= clock).join(seen, list(BAR_KEY), "left_anti")
+        new, _ = concurrently(
+            spark, lambda: passed.append(firsts, label), lambda: too_late.append(batch.where(~in_time), label)
         )
-        remembered = seen.unionByName(new.select(*BAR_KEY))
-        memory.write(remembered.where(deadline >= moment(clock)) if clock else remembered, label)
+        _note_out_of_order(timely, new, clock, workspace, label)
+        memory.append(new.select(*BAR_KEY, "received_at"), label)
 
-    bars = stream_table(spark, data_dir, "price_bars", files_per_batch).select(*_DELIVERY_COLUMNS)
-    run_stream(bars, workspace, apply_batch, continuous)
+    memory = workspace.merged("repeatable_bars", still_repeatable, time="received_at")
+    bars = stream_table(spark, data_dir, "price_bars").select(*_DELIVERY_COLUMNS)
+    run_in_arrival_order(bars, workspace, apply_batch, continuous, files_per_batch)
     return passed.read()
 
 
+def _note_out_of_order(
+    arrivals: DataFrame, taken: DataFrame, clock: Column | None, workspace: Workspace, label: str
+) -> None:
+    """Set aside the arrivals that were not taken, but might have been had they come before ``clock``, as was due."""
+    if clock is not None:
+        missed = arrivals.where(F.col("received_at") < clock).join(taken, "bar_id", "left_anti")
+        workspace.ledger("out_of_order_bars").append(missed, label)
+
+
 def stream_bar_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -70,14 +87,8 @@ def stream_bar_upsert(
 ) -> DataFrame:
     """Keep a table of current bars up to date from new, late and corrected deliveries in any order."""
     workspace = Workspace(spark, out_dir).within("stream_bar_upsert")
-    table = workspace.partitioned("current_bars", "bar_month")
-
-    def apply_batch(batch: DataFrame, label: str) -> None:
-        changes = batch.withColumn("bar_month", month_of("bar_time"))
-        table.merge(changes, lambda rows: current_bars(rows, [*VALUE_COLUMNS, "bar_month"]), label)
-
-    bars = stream_table(spark, data_dir, "price_bars", files_per_batch)
-    run_stream(bars, workspace, apply_batch, continuous)
+    table = workspace.merged("current_bars", current_bars)
+    run_stream(stream_table(spark, data_dir, "price_bars", files_per_batch), workspace, table.append, continuous)
     return table.read().select(*_DELIVERY_COLUMNS)
 
 
@@ -95,8 +106,8 @@ def stream_lag_windows(
         windowed = series_windows(accepted, "price").rows.where("is_new")
         return windowed.select("bar_id", *BAR_KEY, "pos", "features", F.col("price").alias("label"))
 
-    bars = stream_table(spark, data_dir, "price_bars", files_per_batch)
-    return _follow_opens(bars, workspace, "windows", windows, continuous)
+    bars = stream_table(spark, data_dir, "price_bars")
+    return _follow_opens(bars, workspace, "windows", windows, continuous, files_per_batch)
 
 
 def stream_bar_scoring(
@@ -116,29 +127,45 @@ def stream_bar_scoring(
         modelled = with_models(windows, models)
         return modelled.select("bar_id", *BAR_KEY, "model_id", price_forecast().alias("next_forecast"))
 
-    bars = stream_table(spark, data_dir, "price_bars", files_per_batch).where(F.col("open_price").isNotNull())
-    return _follow_opens(bars, workspace, "forecasts", forecasts, continuous)
+    bars = stream_table(spark, data_dir, "price_bars").where(F.col("open_price").isNotNull())
+    return _follow_opens(bars, workspace, "forecasts", forecasts, continuous, files_per_batch)
 
 
 def _follow_opens(
-    bars: DataFrame, workspace: Workspace, name: str, emit: Callable[[Groups], DataFrame], continuous: bool
+    bars: DataFrame,
+    workspace: Workspace,
+    name: str,
+    emit: Callable[[Groups], DataFrame],
+    continuous: bool,
+    files_per_batch: int | None,
 ) -> DataFrame:
     """Append to the table ``name`` what ``emit`` makes of each batch's accepted opens and their tails.
 
-    A symbol's tail is its last window of accepted opens, and is all that is remembered of it.
+    A symbol's tail is its last window of accepted opens, and is all that is remembered of it. A batch works on the
+    tails of its own symbols only. Rows that turn up after later ones and are dropped go to ``out_of_order_bars``.
     """
-    output, tails = workspace.ledger(name), workspace.table("tails")
+    output, tails = workspace.ledger(name), tails_of(workspace)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        accepted = _accept(batch, tails.read() if tails.exists() else None)
-        output.append(emit(accepted), label)
-        tails.write(accepted.where(F.col("in_tail")).rows.select(*batch.columns, "pos"), label)
+        if tails.has(label):
+            return
+        known = tails.combine(concerning(tails.appended(), batch, ["symbol"])) if tails.exists() else None
+        with _accept(batch, known).cached() as accepted:
+            output.append(emit(accepted), label)
+            new = accepted.rows.where("is_new")
+            _note_out_of_order(batch, new, tails.latest_time(), workspace, label)
+            tails.append(new.where("in_tail").select(*batch.columns, "pos"), label)
 
     opens = bars.select("bar_id", *BAR_KEY, "received_at", F.col("open_price").alias("price"))
-    run_stream(opens, workspace, apply_batch, continuous)
+    run_in_arrival_order(opens, workspace, apply_batch, continuous, files_per_batch)
     return output.read()
 
 
+def tails_of(workspace: Workspace) -> MergedTable:
+    """The table in which a stream keeps each symbol's last window of opens."""
+    return workspace.merged("tails", lambda opens: newest_window_rows(opens, ["symbol"]), time="received_at")
+
+
 def _accept(batch: DataFrame, tails: DataFrame | None) -> Series:
     """The tails, then the arrivals that are later than all before them, numbered on from the tails."""
     arrivals = batch.withColumn("known_pos", F.lit(None).cast("long"))
@@ -146,7 +173,7 @@ def _accept(batch: DataFrame, tails: DataFrame | None) -> Series:
         arrivals = arrivals.unionByName(tails.withColumnRenamed("pos", "known_pos"))
     order = [F.asc_nulls_last("known_pos"), "received_at", "bar_time", "bar_id"]
     return (
-        Series.ordered(arrivals, ["symbol"], order)
+        Series.ordered(arrivals, ["symbol"], order, census=batch)
         .with_earlier_max(newest_time=F.col("bar_time"))
         .where(F.col("newest_time").isNull() | (F.col("bar_time") > F.col("newest_time")))
         .with_aggregates(first_pos=F.min("known_pos"))

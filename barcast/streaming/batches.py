@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,16 @@ from pyspark.sql import functions as F
 
 from barcast import filesystem
 from barcast.constants import POLL_SECONDS
-from barcast.functions.literals import literal_for
 from barcast.sinks.workspace import Workspace
+from barcast.sources.folders import list_folder, read_files
 
+# The paths of a batch pass through the driver, so a longer backlog of files takes several batches.
+_MAX_FILES_PER_BATCH = 100_000
 
-def run_stream(
-    stream: DataFrame, workspace: Workspace, apply_batch: Callable[[DataFrame, str], None], continuous: bool
-) -> None:
+ApplyBatch = Callable[[DataFrame, str], object]
+
+
+def run_stream(stream: DataFrame, workspace: Workspace, apply_batch: ApplyBatch, continuous: bool) -> None:
     """Call ``apply_batch`` with each micro-batch and its label, saving the progress in ``workspace``.
 
     After a stop, Spark presents the unfinished batch again with the same rows and label. So a batch takes
@@ -25,7 +29,6 @@ def run_stream(
     trigger = {"processingTime": f"{POLL_SECONDS} seconds"} if continuous else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(lambda batch, number: apply_batch(batch, f"batch-{number}"))
-        .outputMode("update")
         .option("checkpointLocation", progress)
         .trigger(**trigger)
         .start()
@@ -39,7 +42,69 @@ def run_stream(
         apply_batch(workspace.spark.createDataFrame([], stream.schema), "empty")
 
 
-def within_span_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The ``stored`` rows between the batch's least and greatest ``column``; Parquet skips all others."""
-    bounds = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return stored.where(F.col(column).between(*(literal_for(batch, column, bound) for bound in bounds)))
+def run_in_arrival_order(
+    stream: DataFrame, workspace: Workspace, apply_batch: ApplyBatch, continuous: bool, files_per_batch: int | None
+) -> None:
+    """:func:`run_stream` for a job that needs its batches in the order of ``received_at``.
+
+    Files may hold their rows in any order. All that are waiting are taken at once, and are then cut by time into
+    batches of about the size of ``files_per_batch`` files.
+    """
+    spark = workspace.spark
+
+    def batch_count(waiting: DataFrame, label: str) -> int:
+        # The count is saved, so that a restart with another batch size repeats the same batches.
+        path = workspace.path("batch_counts", label)
+        if not filesystem.is_file(spark, path):
+            count = math.ceil(waiting.select("_file").distinct().count() / files_per_batch) if files_per_batch else 1
+            filesystem.write_text(spark, path, str(count))
+        return int(filesystem.read_text(spark, path))
+
+    def apply_backlog(waiting: DataFrame, label: str) -> None:
+        rows, count = waiting.drop("_file"), batch_count(waiting, label)
+        if count <= 1:
+            apply_batch(rows, label)
+            return
+        cut = rows.repartitionByRange(count, "received_at").withColumn("batch_no", F.spark_partition_id())
+        stored = workspace.table("backlog").write(cut, label, partition_by=["batch_no"])
+        for number in range(count):
+            apply_batch(stored.where(F.col("batch_no") == number).drop("batch_no"), f"{label}-{number}")
+
+    run_stream(stream.withColumn("_file", F.input_file_name()), workspace, apply_backlog, continuous)
+
+
+def watch_folder(
+    folder: str, workspace: Workspace, apply_batch: ApplyBatch, continuous: bool, files_per_batch: int | None
+) -> None:
+    """:func:`run_stream` for the files that land in ``folder``, oldest first, as rows of ``landed_files``.
+
+    Spark's file source reads each path once. Here a file is new if its path, time or length is, so a name that is
+    written again is loaded again. A batch's files are copied to the table ``inbox`` first, which lets a restart see
+    the same content.
+    """
+    spark, inbox, loaded = workspace.spark, workspace.table("inbox"), workspace.ledger("loaded_files")
+    batch_size = files_per_batch or _MAX_FILES_PER_BATCH
+
+    def load_next_batch() -> bool:
+        """Return whether more files may be waiting."""
+        label, may_have_more = f"files-{loaded.version}", True
+        if not inbox.has(label):
+            waiting = loaded.unseen(list_folder(spark, folder), ["file_id"]).orderBy("landed_at", "path")
+            paths = [row.path for row in waiting.take(batch_size)]
+            if not paths and loaded.exists():
+                return False
+            inbox.write(read_files(spark, paths), label)
+            may_have_more = len(paths) == batch_size
+        files = inbox.read()
+        apply_batch(files, label)
+        loaded.append(files.select("file_id"))
+        return may_have_more
+
+    def drain(*_: object) -> None:
+        while load_next_batch():
+            pass
+
+    drain()
+    if continuous:
+        # The stream only keeps the time, so that the job is watched and stopped like any other.
+        run_stream(spark.readStream.load(format="rate", numPartitions=1), workspace.within("clock"), drain, continuous)

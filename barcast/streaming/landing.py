@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,16 +14,32 @@ from barcast.models.moments import series_moments
 from barcast.models.per_series import fit_each
 from barcast.models.registry import Registry, contest_results
 from barcast.models.regressors import SmoothingRidge
-from barcast.operators.groups import lookup
+from barcast.operators.broadcast import concerning
 from barcast.operators.preparation import prepare_landed
-from barcast.operators.reshape import last_per_key
 from barcast.session import cached
 from barcast.sinks.workspace import Workspace
-from barcast.sources.landing import bad_lines, csv_files, good_lines, parse_bar_lines, stream_landed
-from barcast.streaming.batches import run_stream
+from barcast.sources.landing import bad_lines, csv_files, good_lines, parse_bar_lines
+from barcast.sources.tables import stream_table
+from barcast.streaming.batches import ApplyBatch, run_stream, watch_folder
+
+
+def _follow_landings(
+    data_dir: str,
+    landing_dir: str | None,
+    workspace: Workspace,
+    apply_batch: ApplyBatch,
+    continuous: bool,
+    files_per_batch: int | None,
+) -> None:
+    """Apply the files that land in ``landing_dir`` if one is given, else those recorded in ``landed_files``."""
+    if landing_dir:
+        watch_folder(landing_dir, workspace, apply_batch, continuous, files_per_batch)
+    else:
+        files = stream_table(workspace.spark, data_dir, "landed_files", files_per_batch)
+        run_stream(files, workspace, apply_batch, continuous)
 
 
-def _load_batch(files: DataFrame, workspace: Workspace, label: str) -> DataFrame:
+def _load_batch(workspace: Workspace, files: DataFrame, label: str) -> DataFrame:
     """Append a batch's good lines to ``bars`` and its bad ones to ``quarantine``; return the good ones."""
     with cached(parse_bar_lines(csv_files(files))) as lines:
         workspace.ledger("quarantine").append(bad_lines(lines), label)
@@ -36,10 +54,12 @@ def stream_landing_ingest(
     files_per_batch: int | None = None,
     landing_dir: str | None = None,
 ) -> DataFrame:
-    """Load each CSV file that lands exactly once into the bar table, and quarantine its bad lines."""
+    """Load each CSV file that lands exactly once into the bar table, and quarantine its bad lines.
+
+    A name that is written again is a new file.
+    """
     workspace = Workspace(spark, out_dir).within("stream_landing_ingest")
-    files = stream_landed(spark, data_dir, landing_dir, files_per_batch)
-    run_stream(files, workspace, lambda batch, label: _load_batch(batch, workspace, label), continuous)
+    _follow_landings(data_dir, landing_dir, workspace, partial(_load_batch, workspace), continuous, files_per_batch)
     return workspace.ledger("bars").read()
 
 
@@ -57,20 +77,18 @@ def stream_retrain_trigger(
     """
     shared = Workspace(spark, out_dir)
     registry, workspace = Registry(shared, data_dir), shared.within("stream_retrain_trigger")
-    refits = workspace.ledger("refits")
+    refits = workspace.keyed("refits", ["symbol"])
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        symbols = _load_batch(batch, workspace, label).select("symbol").distinct()
-        lines = lookup(workspace.ledger("bars").read(), symbols, ["symbol"], "left_semi")
+        symbols = _load_batch(workspace, batch, label).select("symbol").distinct()
+        lines = concerning(workspace.ledger("bars").read(), symbols, ["symbol"])
         # A symbol that new lines leave without enough windows gets a row of nulls, which ends its last refit.
         outcomes = symbols.join(_refit(lines, registry.latest("production")), "symbol", "left")
-        stored = refits.append(outcomes.withColumn("refit_no", F.lit(len(refits.folders()) + 1)), label)
+        stored = refits.upsert(outcomes, label)
         registry.add_tested(stored.where(F.col("staged").isNotNull()), origin=f"landing stream {label}")
 
-    files = stream_landed(spark, data_dir, landing_dir, files_per_batch)
-    run_stream(files, workspace, apply_batch, continuous)
-    latest = last_per_key(refits.read().drop("weights"), ["symbol"], ["refit_no"])
-    return latest.where(F.col("staged").isNotNull()).select(
+    _follow_landings(data_dir, landing_dir, workspace, apply_batch, continuous, files_per_batch)
+    return refits.read().where(F.col("staged").isNotNull()).select(
         "symbol",
         F.col("train_windows").alias("fit_windows"),
         F.col("test_windows").alias("check_windows"),

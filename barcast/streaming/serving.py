@@ -5,22 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.functions.literals import distinct_texts, is_among
-from barcast.functions.statistics import mean_absolute_error, mean_squared_error
 from barcast.functions.times import later_by, month_of
 from barcast.models.registry import Registry
 from barcast.operators.bars import DELIVERY_ORDER, TARGET_KEY
-from barcast.operators.groups import lookup
+from barcast.operators.broadcast import concerning
 from barcast.operators.reshape import first_per_key
 from barcast.operators.uploads import check_uploads, forecast_rows, refusals
 from barcast.session import cached
 from barcast.sinks.workspace import Workspace
 from barcast.sources.tables import stream_table
-from barcast.sources.uploads import stream_uploads
-from barcast.streaming.batches import run_stream
+from barcast.sources.uploads import as_uploads
+from barcast.streaming.batches import run_stream, watch_folder
 
 _FORECAST_COLUMNS = (*TARGET_KEY, "forecast_id", "model_id", "forecast")
 _ACTUAL_COLUMNS = (*TARGET_KEY, *DELIVERY_ORDER, "actual")
+_MONTH_KEY = ("model_id", "month_start")
 
 
 def stream_upload_scoring(
@@ -42,8 +41,13 @@ def stream_upload_scoring(
             workspace.ledger("refusals").append(refusals(checked), label)
             forecasts.append(forecast_rows(checked), label)
 
-    uploads = stream_uploads(spark, data_dir, upload_dir, files_per_batch)
-    run_stream(uploads, workspace, apply_batch, continuous)
+    def apply_files(files: DataFrame, label: str) -> None:
+        apply_batch(as_uploads(files), label)
+
+    if upload_dir:
+        watch_folder(upload_dir, workspace, apply_files, continuous, files_per_batch)
+    else:
+        run_stream(stream_table(spark, data_dir, "score_uploads", files_per_batch), workspace, apply_batch, continuous)
     return forecasts.read()
 
 
@@ -58,16 +62,21 @@ def stream_forecast_accuracy(
     """Match forecasts made ahead of time with the first timely open of their target, and keep monthly errors.
 
     Either side may come first, and by any margin, which a join with watermarks would not allow. So both are
-    kept in a table, and the months that a batch touches are measured again from it.
+    kept in a table. A batch looks up its own targets there, and appends what it changes in the monthly sums.
     """
     workspace = Workspace(spark, out_dir).within("stream_forecast_accuracy")
-    arrivals, accuracy = workspace.ledger("arrivals"), workspace.partitioned("accuracy", "year")
+    arrivals, sums = workspace.ledger("arrivals", time="target_time"), workspace.merged("accuracy", _add_up_errors)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        new = arrivals.append(batch.sortWithinPartitions("month_start"), label)
-        touched = is_among(new, "month_start", distinct_texts(new, "month_start"))
-        errors = _monthly_errors(arrivals.read().where(touched)).withColumn("year", F.year("month_start"))
-        accuracy.upsert(errors, ["model_id", "month_start"], label)
+        if arrivals.exists():
+            with cached(concerning(arrivals.appended_around(batch), batch, TARGET_KEY)) as earlier:
+                # A pair that an earlier delivery has replaced is taken back with the weight -1.
+                weighted = _pairs(earlier.unionByName(batch), 1).union(_pairs(earlier, -1))
+                changes = weighted.groupBy(*weighted.drop("weight").columns).agg(F.sum("weight").alias("weight"))
+                sums.append(_as_error_sums(changes.where(F.col("weight") != 0)), label)
+        else:
+            sums.append(_as_error_sums(_pairs(batch, 1)), label)
+        arrivals.append(batch, label)
 
     forecasts = (
         stream_table(spark, data_dir, "forecast_log", files_per_batch)
@@ -81,23 +90,32 @@ def stream_forecast_accuracy(
         .withColumnsRenamed({"bar_time": "target_time", "open_price": "actual"})
         .select(*_ACTUAL_COLUMNS)
     )
-    both = forecasts.unionByName(actuals, allowMissingColumns=True)
-    run_stream(both.withColumn("month_start", month_of("target_time")), workspace, apply_batch, continuous)
-    return accuracy.read().drop("year")
+    run_stream(forecasts.unionByName(actuals, allowMissingColumns=True), workspace, apply_batch, continuous)
+    means = {"mse": "squared_errors", "mae": "absolute_errors"}
+    return sums.read().select(
+        *_MONTH_KEY, "pair_count", *((F.col(total) / F.col("pair_count")).alias(name) for name, total in means.items())
+    )
 
 
-def _monthly_errors(arrivals: DataFrame) -> DataFrame:
+def _pairs(arrivals: DataFrame, weight: int) -> DataFrame:
+    """The error of each distinct forecast whose target has an actual."""
     actual, forecast = F.col("actual"), F.col("forecast")
     deliveries = arrivals.where(actual.isNotNull()).select(*_ACTUAL_COLUMNS)
-    actuals = first_per_key(deliveries, TARGET_KEY, DELIVERY_ORDER).drop(*DELIVERY_ORDER)
-    forecasts = arrivals.where(forecast.isNotNull()).select(*_FORECAST_COLUMNS, "month_start")
-    return (
-        lookup(forecasts, actuals, TARGET_KEY, "inner")
-        .distinct()
-        .groupBy("model_id", "month_start")
-        .agg(
-            F.count("*").alias("pair_count"),
-            mean_squared_error(actual, forecast).alias("mse"),
-            mean_absolute_error(actual, forecast).alias("mae"),
-        )
+    actuals = first_per_key(deliveries, TARGET_KEY, DELIVERY_ORDER)
+    matched = arrivals.where(forecast.isNotNull()).select(*_FORECAST_COLUMNS).join(actuals, list(TARGET_KEY))
+    month, error = month_of("target_time").alias("month_start"), (actual - forecast).alias("error")
+    return matched.select("forecast_id", "model_id", month, error).distinct().withColumn("weight", F.lit(weight))
+
+
+def _as_error_sums(pairs: DataFrame) -> DataFrame:
+    weight, error = F.col("weight"), F.col("error")
+    return pairs.select(
+        *_MONTH_KEY,
+        weight.alias("pair_count"),
+        (weight * error * error).alias("squared_errors"),
+        (weight * F.abs(error)).alias("absolute_errors"),
     )
+
+
+def _add_up_errors(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*_MONTH_KEY).agg(*(F.sum(name).alias(name) for name in sums.drop(*_MONTH_KEY).columns))

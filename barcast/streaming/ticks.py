@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 
 from barcast.functions.splits import in_split
 from barcast.functions.statistics import has_drifted, is_constant, mean, sample_std
-from barcast.functions.times import day_of, epoch_micros, hour_of, later_by
+from barcast.functions.times import day_of, hour_of, later_by
 from barcast.operators.bars import close_bars, combine_bars, price_series, ticks_as_bars
 from barcast.operators.groups import lookup
 from barcast.operators.splitting import split_in_order
 from barcast.session import cached
 from barcast.sinks.workspace import Workspace
 from barcast.sources.tables import read_table, stream_table
-from barcast.streaming.batches import run_stream, within_span_of
-
-# How long a trade is remembered, and so by how much the order of arrival may be off.
-_REPLAY_MEMORY = "10 minutes"
+from barcast.streaming.batches import ApplyBatch, run_stream
 
 
 def stream_tick_bars(
@@ -30,46 +27,36 @@ def stream_tick_bars(
 ) -> DataFrame:
     """Build hourly bars from the trades, dropping replays and setting trades that come too late aside.
 
-    Files must arrive in the order of ``received_at``. A replay repeats that time too, so a watermark on it
-    lets Spark forget trades that can no longer recur. No hour is held in memory: each batch is merged into
-    the stored bars of the days it touches.
+    Trades may be read in any order. No hour is held in memory: a batch appends its own partial bars, which are
+    combined when the table is read or compacted.
     """
     workspace = Workspace(spark, out_dir).within("stream_tick_bars")
-    hourly, too_late = workspace.partitioned("hourly_bars", "trade_date"), workspace.ledger("late_ticks")
-    key = ("symbol", "hour_start", "trade_date")
+    key = ("symbol", "hour_start")
+    hourly = workspace.merged("hourly_bars", lambda bars: combine_bars(bars, key))
     in_time = F.col("received_at") <= later_by("traded_at", minutes=max_delay_minutes)
 
-    def apply_batch(batch: DataFrame, label: str) -> None:
-        with cached(batch) as ticks:
-            # Spark saves the state of a batch only if all of it is read, even when its writes are skipped.
-            if not ticks.count() and hourly.exists():
-                return
-            too_late.append(ticks.where(~in_time), label)
-            timed = ticks.where(in_time).withColumns(
-                {"hour_start": hour_of("traded_at"), "trade_date": day_of("traded_at")}
-            )
-            hourly.merge(ticks_as_bars(timed, key), lambda bars: combine_bars(bars, key), label)
+    def apply_batch(ticks: DataFrame, label: str) -> None:
+        workspace.ledger("late_ticks").append(ticks.where(~in_time), label)
+        hourly.append(ticks_as_bars(ticks.where(in_time).withColumn("hour_start", hour_of("traded_at")), key), label)
 
     trades = stream_table(spark, data_dir, "trade_ticks", files_per_batch)
-    run_stream(_without_replays(trades), workspace, apply_batch, continuous)
-    return close_bars(hourly.read(), ["symbol", "hour_start"])
+    run_stream(trades, workspace, _without_replays(workspace, apply_batch), continuous)
+    return close_bars(hourly.read(), key)
 
 
-def _without_replays(trades: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first comes.
+def _without_replays(workspace: Workspace, apply_batch: ApplyBatch) -> ApplyBatch:
+    """Pass each trade on once, however long after it a replay is read.
 
-    Unlike ``dropDuplicates``, an aggregation merges the copies within each task before the shuffle. In a stream
-    the current time is that of the batch, so a row is new as long as it has been seen at only one time.
+    A replay repeats ``received_at`` too, so of the ids seen so far a batch reads only those in its own span of time.
     """
-    return (
-        trades.withColumn("arrival", F.timestamp_micros(epoch_micros(F.col("received_at"))))
-        .withColumn("seen_at", F.current_timestamp())
-        .withWatermark("arrival", _REPLAY_MEMORY)
-        .groupBy("arrival", *trades.columns)
-        .agg(is_constant(F.col("seen_at")).alias("is_new"))
-        .where("is_new")
-        .select(trades.columns)
-    )
+    seen = workspace.ledger("seen_ticks", time="received_at")
+
+    def apply_to_new(batch: DataFrame, label: str) -> None:
+        with cached(seen.unseen(batch, ["tick_id"]).distinct()) as ticks:
+            apply_batch(ticks, label)
+            seen.append(ticks.select("tick_id", "received_at"), label)
+
+    return apply_to_new
 
 
 def stream_drift_monitor(
@@ -81,23 +68,19 @@ def stream_drift_monitor(
 ) -> DataFrame:
     """Check the trades of each symbol and day against the symbol's training opens, frozen at the first start.
 
-    A trade counts once however late it comes, so the trades seen are kept in a table, of which a batch reads
-    only the times it spans.
+    A trade counts once, however late it comes.
     """
     workspace = Workspace(spark, out_dir).within("stream_drift_monitor")
     frozen = workspace.table("baselines")
     baselines = frozen.read() if frozen.exists() else frozen.write(_training_baselines(spark, data_dir))
-    seen, days = workspace.ledger("seen_ticks"), workspace.partitioned("daily_drift", "trade_date")
+    days = workspace.merged("daily_drift", _combine_days)
 
-    def apply_batch(batch: DataFrame, label: str) -> None:
-        ticks = batch.distinct()
-        if seen.exists():
-            ticks = ticks.join(within_span_of(seen.read(), batch, "traded_at"), "tick_id", "left_anti")
-        judged = lookup(seen.append(ticks, label), baselines, ["symbol"])
-        days.merge(_ticks_as_days(judged), _combine_days, label)
+    def apply_batch(ticks: DataFrame, label: str) -> None:
+        days.append(_ticks_as_days(lookup(ticks, baselines, ["symbol"])), label)
 
     trades = stream_table(spark, data_dir, "trade_ticks", files_per_batch)
-    run_stream(trades.select("tick_id", "symbol", "traded_at", "price"), workspace, apply_batch, continuous)
+    trades = trades.select("tick_id", "symbol", "traded_at", "price", "received_at")
+    run_stream(trades, workspace, _without_replays(workspace, apply_batch), continuous)
     return days.read().drop("base_mean", "base_std")
 
 
