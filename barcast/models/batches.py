@@ -50,9 +50,14 @@ def summed_batches(vectors: Iterable[KeyedVector], fields: Sequence[pa.Field]) -
         yield pa.record_batch([list(column) for column in zip(*rows, strict=True)], schema=schema)
 
 
-def add_up(partials: DataFrame) -> DataFrame:
-    """Sum the ``vector`` of rows that agree in all other columns, down to ``FAN_IN`` rows each."""
-    keys = partials.drop("vector").columns
+def add_up(partials: DataFrame, source: str | None = None, sums: int = FAN_IN) -> DataFrame:
+    """Sum the ``vector`` of rows that agree in all other columns, down to ``sums`` rows each.
+
+    ``source`` names a column that numbers the rows of a key. They are then always added in the same order, so not
+    even the rounding depends on how they are partitioned.
+    """
+    keys = [name for name in partials.columns if name not in ("vector", source)]
+    runs = [*keys, "_salt"]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
@@ -61,12 +66,14 @@ def add_up(partials: DataFrame) -> DataFrame:
         vectors = (
             (key, np.frombuffer(vector.as_py()))
             for batch in chain([first], batches)
-            for key, vector in zip(keys_in(batch, keys), batch["vector"], strict=True)
+            for key, vector in zip(keys_in(batch, runs), batch["vector"], strict=True)
         )
-        yield from summed_batches(vectors, [first.schema.field(key) for key in keys])
+        yield from summed_batches(vectors, [first.schema.field(key) for key in runs])
 
-    salted = partials.withColumn("salt", F.spark_partition_id() % FAN_IN).repartition(*keys, "salt")
-    return salted.sortWithinPartitions(*keys, "salt").mapInArrow(add, partials.schema)
+    numbered = partials.withColumn("_source", F.col(source) if source else F.spark_partition_id())
+    salted = numbered.withColumn("_salt", F.col("_source") % sums).repartition(*runs)
+    ordered = salted.sortWithinPartitions(*runs, "_source")
+    return ordered.mapInArrow(add, ordered.select(*runs, "vector").schema).drop("_salt")
 
 
 def for_each_key(
@@ -95,5 +102,5 @@ def for_each_key(
 
 
 def total_of(encoded: Iterable[bytes]) -> np.ndarray:
-    """The sum of some ``vector`` cells."""
-    return np.sum([np.frombuffer(vector) for vector in encoded], axis=0)
+    """The sum of some ``vector`` cells, the same in whatever order they come."""
+    return np.sum([np.frombuffer(vector) for vector in sorted(encoded)], axis=0)

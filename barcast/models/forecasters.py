@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from barcast.functions.linear import scaled_forecast
 from barcast.models.moments import LinearModel, pooled_moments
-from barcast.models.network_fitting import Learner, Settings, WindowStore, train_on
+from barcast.models.network_fitting import Learner, Schedule, Settings, WindowStore, train_by_epoch
 from barcast.models.network_tables import network_from_table, network_output, network_to_table
 from barcast.models.regressors import Regressor, SmoothingRidge
+from barcast.operators.groups import Groups
 from barcast.operators.windows import complete_examples
 from barcast.session import small_frame
 from barcast.sinks.tables import Table
@@ -48,7 +49,8 @@ class MomentForecaster:
         return {"model": type(self.regressor).__name__, **vars(self.regressor)}
 
     def fit(self, train: DataFrame, store: Table) -> None:
-        store.write(linear_model_row(store.spark, self.regressor.fit(pooled_moments(train)["train"])))
+        moments = pooled_moments(Groups(("split_name", "symbol"), train))
+        store.write(linear_model_row(store.spark, self.regressor.fit(moments["train"])))
 
     def forecast(self, windows: DataFrame, store: Table) -> DataFrame:
         model = {name: F.lit(value) for name, value in store.read().first().asDict().items()}
@@ -60,12 +62,14 @@ class NetworkForecaster:
     """The recurrent network, trained for one epoch."""
 
     settings: Settings = Settings()
+    schedule: Schedule = Schedule()
 
     def parameters(self) -> dict[str, object]:
-        return {"model": "LSTM", **vars(self.settings)}
+        return {"model": "LSTM", **vars(self.settings), **vars(self.schedule)}
 
     def fit(self, train: DataFrame, store: Table) -> None:
-        learner = train_on(Learner.start(self.settings), WindowStore.by_split(train)["train"])
+        windows = WindowStore.by_split(train, self.schedule)["train"]
+        learner = next(train_by_epoch(Learner.start(self.settings), windows))
         store.write(network_to_table(store.spark, learner.network))
 
     def forecast(self, windows: DataFrame, store: Table) -> DataFrame:

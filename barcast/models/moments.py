@@ -133,9 +133,9 @@ def series_moments(
     return small.unionByName(add_up(_partial_moments(strips(series.large, keys, value, tag), keys, tag)))
 
 
-def pooled_moments(splits: DataFrame) -> dict[str, Moments]:
+def pooled_moments(splits: Groups) -> dict[str, Moments]:
     """The moments of each prepared split over all symbols together; a split without windows is absent."""
-    packed = strips(splits, ["split_name", "symbol"], "scaled")
+    packed = splits.transform(lambda rows: strips(rows, splits.keys, "scaled")).rows
     partials = add_up(_partial_moments(packed, ["split_name"], None)).collect()
     return moments_by(partials, "split_name")
 

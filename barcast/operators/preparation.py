@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.constants import FENCE_TOLERANCE
+from barcast.constants import FENCE_TOLERANCE, WINDOW_LENGTH
 from barcast.functions.scaling import SCALER, scale
 from barcast.functions.splits import in_split, split_name, split_start
 from barcast.operators.bars import landed_opens
@@ -77,3 +77,9 @@ def prepare_landed(lines: DataFrame, scalers: DataFrame | None = None) -> Series
 def scalers_of(scaled: DataFrame) -> DataFrame:
     """The scaler of each symbol that has one, from rows that carry it."""
     return scaled.select("symbol", *SCALER).where(F.col("scaler_min").isNotNull()).distinct()
+
+
+def scalers_with_windows(cleaned: DataFrame) -> DataFrame:
+    """The scalers of the symbols that have a complete window. After a fill all nulls lead, so a count tells."""
+    sizes = cleaned.groupBy("symbol", *SCALER).agg(F.count("scaled").alias("values"))
+    return sizes.where(F.col("values") > WINDOW_LENGTH).drop("values")

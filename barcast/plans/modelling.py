@@ -31,7 +31,7 @@ _EPOCH_COLUMNS = "epoch int, train_mse double, eval_mse double, is_best boolean"
 
 
 def _pooled_train_and_eval(history: Series) -> tuple[Moments | None, Moments | None]:
-    moments = pooled_moments(prepare(history).where(in_split("train", "eval")).rows)
+    moments = pooled_moments(prepare(history).where(in_split("train", "eval")))
     return moments.get("train"), moments.get("eval")
 
 
