@@ -70,9 +70,9 @@ def is_outlier(
     return F.coalesce((value < lower - tolerance) | (value > upper + tolerance), F.lit(False))
 
 
-def has_drifted(observed: Column, expected: Column, deviation: Column) -> Column:
+def has_drifted(observed: Column, expected: Column, deviation: Column, tolerance: float = 0.0) -> Column:
     """Whether two figures are more than three deviations apart; null if any of the three is."""
-    return F.abs(observed - expected) > DRIFT_DEVIATIONS * deviation
+    return F.abs(observed - expected) > DRIFT_DEVIATIONS * deviation + tolerance
 
 
 def mean_squared_error(actual: Column, forecast: Column) -> Column:

@@ -24,6 +24,10 @@ _BACKTEST_COLUMNS = "train_windows bigint, test_windows bigint, model_mse double
 _RETRAIN_COLUMNS = (
     "window_count bigint, mse_before double, mse_after double, intercept double, weights array<double>"
 )
+_CHECK_COLUMNS = (
+    "fit_windows bigint, check_windows bigint, intercept double, weights array<double>, test_mse double, "
+    "rival_mse double"
+)
 
 
 def fit_each(
@@ -90,14 +94,47 @@ def retrain_each(daily: DataFrame, bases: DataFrame, batch_size: int) -> DataFra
     """
 
     def retrain(packed: list[dict]) -> Iterator[dict]:
-        in_order = sorted(packed, key=itemgetter("block_no"))
-        windows = np.vstack([complete_windows(np.array(strip["values"], float)) for strip in in_order])
+        windows = _windows_in_order(packed)
         if len(windows):
             base, moments = LinearModel.of(packed[0]), Moments.of(windows)
-            model = continue_training(base, np.split(windows, range(batch_size, len(windows), batch_size)))
+            model = _continued(base, windows, batch_size)
             errors = {"mse_before": moments.mse(base), "mse_after": moments.mse(model)}
             yield {"window_count": len(windows), **errors, **model._asdict()}
 
+    return for_each_key(_based(daily, bases), ["symbol"], retrain, _RETRAIN_COLUMNS, carry=("base_model_id", *SCALER))
+
+
+def retrain_and_check_each(
+    daily: DataFrame, bases: DataFrame, rivals: DataFrame, batch_size: int, fit_share: float
+) -> DataFrame:
+    """:func:`retrain_each` on the first ``fit_share`` of each symbol's windows, with the rest as a test.
+
+    A symbol needs windows of both kinds. For ``rivals`` see :func:`fit_each`.
+    """
+
+    def retrain(packed: list[dict]) -> Iterator[dict]:
+        windows = _windows_in_order(packed)
+        fit, check = np.split(windows, [int(len(windows) * fit_share)])
+        if len(fit) and len(check):
+            model, moments = _continued(LinearModel.of(packed[0]), fit, batch_size), Moments.of(check)
+            rival = packed[0]["rival"]
+            errors = {"test_mse": moments.mse(model), "rival_mse": rival and moments.mse(LinearModel.of(rival))}
+            yield {"fit_windows": len(fit), "check_windows": len(check), **model._asdict(), **errors}
+
+    challenged = rivals.select("symbol", F.struct("intercept", "weights").alias("rival"))
+    contests = _based(daily, bases).join(challenged, "symbol", "left")
+    return for_each_key(contests, ["symbol"], retrain, _CHECK_COLUMNS, carry=("base_model_id", *SCALER))
+
+
+def _based(daily: DataFrame, bases: DataFrame) -> DataFrame:
     base_models = bases.select("symbol", F.col("model_id").alias("base_model_id"), "intercept", "weights")
-    based = strips(daily, ["symbol", *SCALER], "scaled").join(base_models, "symbol")
-    return for_each_key(based, ["symbol"], retrain, _RETRAIN_COLUMNS, carry=("base_model_id", *SCALER))
+    return strips(daily, ["symbol", *SCALER], "scaled").join(base_models, "symbol")
+
+
+def _windows_in_order(packed: list[dict]) -> np.ndarray:
+    in_order = sorted(packed, key=itemgetter("block_no"))
+    return np.vstack([complete_windows(np.array(strip["values"], float)) for strip in in_order])
+
+
+def _continued(base: LinearModel, windows: np.ndarray, batch_size: int) -> LinearModel:
+    return continue_training(base, np.split(windows, range(batch_size, len(windows), batch_size)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,12 +59,12 @@ def histogram(groups: Groups, column: str, bins: int = HISTOGRAM_BINS) -> DataFr
     )
 
 
-def box_plot(groups: Groups, column: str) -> DataFrame:
+def box_plot(groups: Groups, column: str, tolerance: float = 0.0) -> DataFrame:
     """Each group's quartiles, whiskers and number of fliers, with its range scaled to 0 to 1."""
     value = F.col(column)
     fenced = groups.where(value.isNotNull()).with_aggregates(quartiles=Quartiles(value))
     quartiles = quartile_columns(F.col("quartiles"))
-    is_flier = is_outlier(value, F.col("quartiles"))
+    is_flier = is_outlier(value, F.col("quartiles"), tolerance=tolerance)
     boxes = fenced.rows.groupBy(*groups.keys).agg(
         F.count("*").alias("value_count"),
         F.min(value).alias("scaler_min"),
@@ -76,3 +76,9 @@ def box_plot(groups: Groups, column: str) -> DataFrame:
     )
     scaled = (scale(F.col(name)).alias(name) for name in ("whisker_low", *quartiles, "whisker_high"))
     return boxes.select(*groups.keys, "value_count", *scaled, "flier_count")
+
+
+def as_lists(points: DataFrame, keys: Sequence[str], number: str, lists: Mapping[str, str]) -> DataFrame:
+    """Gather the few points of each chart into one row. ``lists`` maps a list's name to its column."""
+    ordered = F.sort_array(F.collect_list(F.struct(number, *lists.values())))
+    return points.groupBy(*keys).agg(*(ordered[column].alias(name) for name, column in lists.items()))

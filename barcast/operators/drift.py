@@ -20,19 +20,25 @@ from barcast.operators.reshape import aggregate_columns, one_row_each
 _HELD_OUT = ("eval", "test")
 
 
-def find_anomalies(groups: Groups, column: str, split: str = "eval") -> DataFrame:
+def find_anomalies(groups: Groups, column: str, split: str = "eval", baselines: DataFrame | None = None) -> DataFrame:
     """Findings in one held-out split: missing values, outliers by its own fences, and drift from train.
 
     The rows need ``pos`` without gaps inside the split. An outlier is reported with its place in the split,
-    and a finding about the whole split with -1.
+    and a finding about the whole split with -1. Given ``baselines``, a table with each group's ``mean_value`` and
+    ``std_value``, drift is measured from these and train is not used.
     """
     train, checked = restricted(column, in_split("train")), restricted(column, in_split(split))
-    measured = groups.where(in_split("train", split)).with_aggregates(
+    if baselines is None:
+        relevant = groups.where(in_split("train", split))
+        of_train = {"train_mean": partial(mean, train), "train_std": partial(sample_std, train)}
+    else:
+        figures = (F.col(f"{figure}_value").alias(f"train_{figure}") for figure in ("mean", "std"))
+        relevant, of_train = groups.where(in_split(split)).join(baselines.select(*groups.keys, *figures), "left"), {}
+    measured = relevant.with_aggregates(
         first_pos=F.min(restricted("pos", in_split(split))),
         missing=F.count_if(in_split(split) & F.col(column).isNull()),
         quartiles=Quartiles(checked),
-        train_mean=partial(mean, train),
-        train_std=partial(sample_std, train),
+        **of_train,
         split_mean=partial(mean, checked),
         split_std=partial(sample_std, checked),
     )

@@ -1,13 +1,18 @@
-"""The data for charts of the raw history and of the cleaned training data."""
+"""The data for charts of the raw history, of the cleaned training and retraining data, and of staged models."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barcast.constants import HISTOGRAM_BINS, HISTORY_END, HISTORY_START
-from barcast.operators.charts import CHART_POINTS, box_plot, histogram, history_chart, line_chart
-from barcast.operators.preparation import clean_train, with_scaler
+from barcast.constants import FENCE_TOLERANCE, HISTOGRAM_BINS, HISTORY_END, HISTORY_START
+from barcast.operators.charts import CHART_POINTS, as_lists, box_plot, histogram, history_chart, line_chart
+from barcast.operators.preparation import clean_train, prepare_landed, with_scaler
+from barcast.operators.series import Series
+from barcast.plans.promotion import evaluate_and_promote
 from barcast.plans.steps import history_series
+from barcast.sinks.workspace import Workspace
+from barcast.sources.landing import landed_bars, read_landed
 from barcast.sources.tables import read_table
 
 
@@ -44,3 +49,36 @@ def refined_boxplot(
 ) -> DataFrame:
     """Compute the box plot of each symbol's cleaned, scaled training opens."""
     return box_plot(clean_train(history_series(spark, data_dir, start, end)), "price")
+
+
+def retrain_data_charts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """Store the line, histogram and box plot of each symbol's cleaned, scaled landed opens, as one row."""
+    keys, lines = ["symbol"], landed_bars(read_landed(spark, data_dir, landing_dir))
+    with prepare_landed(lines).cached() as daily:
+        figures = {name: name for name in ("bar_count", "line_min", "line_max", "line_mean")}
+        line = as_lists(line_chart(daily, "bar_date", {"line": "scaled"}), keys, "bucket_no", figures)
+        bins = as_lists(histogram(daily, "price"), keys, "bin_no", {"bin_counts": "value_count"})
+        charts = line.join(bins, keys).join(box_plot(daily, "price", FENCE_TOLERANCE), keys)
+        row_count = F.aggregate("bar_count", F.lit(0).cast("long"), lambda total, count: total + count)
+        others = charts.drop("symbol", "bar_count", "value_count").columns
+        rows = charts.select("symbol", row_count.alias("row_count"), "value_count", *others)
+        return Workspace(spark, out_dir).table("retrain_charts").write(rows)
+
+
+def staged_forecast_chart(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, points: int = CHART_POINTS
+) -> DataFrame:
+    """Stage the trained models that beat production, and chart their test forecasts against the actual prices.
+
+    Each symbol gets at most ``points`` points, stored with the id of the tested model.
+    """
+    workspace = Workspace(spark, out_dir)
+    evaluate_and_promote(spark, data_dir, workspace.folder)
+    forecasts = workspace.table("staged_forecasts").read().withColumnRenamed("challenger_id", "model_id")
+    series = Series.ordered(forecasts, ["symbol", "model_id"], ["bar_time", "bar_id"])
+    chart = line_chart(series, "bar_time", {"actual": "actual", "forecast": "forecast"}, points)
+    leading = ("symbol", "bucket_no", "model_id")
+    rows = chart.select(*leading, *chart.drop(*leading).columns).withColumnRenamed("bar_count", "window_count")
+    return workspace.table("staged_forecast_chart").write(rows)

@@ -10,12 +10,14 @@ from barcast.functions.scaling import SCALER
 from barcast.functions.splits import in_split, split_start
 from barcast.operators.bars import bar_series, price_series
 from barcast.operators.events import hourly_series
+from barcast.operators.groups import Groups
 from barcast.operators.preparation import clean, prepare, scalers_of, split_and_fill, with_scaler
 from barcast.operators.scaling import apply_scalers, fit_scalers
 from barcast.operators.series import Series
 from barcast.operators.splitting import split_in_order
 from barcast.operators.windows import series_windows, with_features, with_next_step
 from barcast.plans.steps import history_series, read_history, store_scalers, store_splits
+from barcast.sinks.scratch import materialize
 from barcast.sinks.workspace import Workspace
 from barcast.sources.tables import read_table
 
@@ -52,7 +54,7 @@ def supervised_dataset_build(
 
     def windows() -> DataFrame:
         prepared = prepare(history_series(spark, data_dir, start, end))
-        return with_features(prepared.rows, prepared.keys, "scaled", length).select(
+        return series_windows(prepared, "scaled", length).rows.select(
             "bar_id", "symbol", "split_name", "pos", "features", F.col("scaled").alias("label"), *SCALER
         )
 
@@ -66,8 +68,10 @@ def minmax_scale(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     :func:`barcast.operators.scaling.invert_scalers` restores the original values from the same table.
     """
-    split = split_in_order(bar_series(read_table(spark, data_dir, "price_bars")))
-    fitted = fit_scalers(split.rows.where(in_split("train")), ["symbol"], VALUE_COLUMNS)
+    series = split_in_order(bar_series(read_table(spark, data_dir, "price_bars")))
+    rows = materialize(series.rows.select("bar_id", "symbol", "split_name", *VALUE_COLUMNS))
+    fitted = fit_scalers(rows.where(in_split("train")), ["symbol"], VALUE_COLUMNS)
+    split = Groups.divided(rows, ["symbol"], series.large_keys)
     scalers = Workspace(spark, out_dir).table("column_scalers").write(fitted)
     scaled = (F.col(column).alias(f"{column.removesuffix('_price')}_scaled") for column in VALUE_COLUMNS)
     return apply_scalers(split, scalers, VALUE_COLUMNS).rows.select("bar_id", "symbol", "split_name", *scaled)

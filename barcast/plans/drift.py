@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from barcast.constants import HISTORY_END, HISTORY_START, VALUE_COLUMNS
 from barcast.operators import drift
-from barcast.operators.bars import bar_series
+from barcast.operators.bars import bar_series, in_range, price_series
 from barcast.operators.preparation import clean_splits
 from barcast.operators.splitting import split_in_order
-from barcast.plans.steps import anomaly_findings, history_series
+from barcast.plans.steps import TRAINING_SCHEMA, anomaly_findings, history_series, published_profile, schema_findings
 from barcast.sinks.workspace import Workspace
-from barcast.sources.tables import read_table
+from barcast.sources.tables import read_leniently, read_table
 
 
 def anomaly_report(
@@ -23,14 +23,23 @@ def anomaly_report(
     start: str = HISTORY_START,
     end: str = HISTORY_END,
     split: str = "eval",
+    profile_run_id: int | None = None,
 ) -> DataFrame:
     """Check a held-out split against the cleaned training data for missing values, outliers and drift.
 
-    The report is stored as JSON under the run id, together with any mismatch with the training schema.
+    With ``profile_run_id``, the column types and statistics that this run published in ``out_dir`` stand for the
+    training data. The report is stored as JSON under the run id, together with any column that the stored history
+    lacks or has with another type.
     """
-    run = Workspace(spark, out_dir).run("anomaly_report", run_id)
-    with run.attempt("anomalies"):
-        findings = anomaly_findings(clean_splits(history_series(spark, data_dir, start, end)), run.run_id, split)
+    workspace = Workspace(spark, out_dir)
+    run = workspace.run("anomaly_report", run_id)
+    with run.attempt("anomalies", profile_run_id=profile_run_id):
+        series = price_series(in_range(read_leniently(spark, data_dir, "price_bars"), start, end))
+        if profile_run_id is None:
+            splits, types, baselines = clean_splits(series), TRAINING_SCHEMA, None
+        else:
+            splits, (types, baselines) = split_in_order(series), published_profile(workspace, profile_run_id)
+        findings = anomaly_findings(splits, schema_findings(spark, data_dir, types), run.run_id, split, baselines)
         report = run.table("anomalies").write(findings, file_format="json")
     return report.where(F.col("symbol").isNotNull()).select("symbol", "kind", "pos", "observed", "expected")
 

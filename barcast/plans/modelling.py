@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.constants import HISTORY_END, HISTORY_START, WINDOW_LENGTH
+from barcast.constants import HISTORY_END, HISTORY_START
 from barcast.functions.scaling import SCALER, span, unscale
 from barcast.functions.splits import in_split
 from barcast.models.early_stopping import PATIENCE, train_until_stale
@@ -15,18 +17,16 @@ from barcast.models.moments import Moments, pooled_moments, series_moments
 from barcast.models.per_series import backtest_each, fit_each
 from barcast.models.registry import Registry
 from barcast.models.regressors import SEARCH_SPACE, Ridge, SmoothingRidge, gradient_descent, settings_of
+from barcast.models.searches import POOLED_TRIAL_COLUMNS, PooledSearch, Setting
 from barcast.operators.bars import BAR_KEY, price_series
-from barcast.operators.preparation import prepare
+from barcast.operators.preparation import prepare, scalers_with_windows
 from barcast.operators.series import Series
 from barcast.operators.windows import complete_examples
-from barcast.plans.steps import history_series, read_history, store_scalers, store_splits
+from barcast.plans.steps import history_series, read_history, store_scalers, store_sized_splits, store_splits
 from barcast.session import small_frame
 from barcast.sinks.workspace import Workspace
 from barcast.sources.tables import read_table
 
-_TRIAL_COLUMNS = (
-    "trial_no int, params string, train_windows bigint, eval_windows bigint, val_mse double, is_best boolean"
-)
 _EPOCH_COLUMNS = "epoch int, train_mse double, eval_mse double, is_best boolean"
 
 
@@ -42,26 +42,39 @@ def hyperparameter_search(
     run_id: int | None = None,
     start: str = HISTORY_START,
     end: str = HISTORY_END,
+    estimator: Estimator | None = None,
+    settings: Sequence[Setting] | None = None,
 ) -> DataFrame:
     """Fit 30 settings of a pooled forecaster on train and mark the one with the least error on eval.
 
     All trials share one pass over the data. ``pooled_forecaster`` in the same ``out_dir`` uses the winner.
+
+    Given an MLlib ``estimator``, its ``settings`` are tried instead, each of which names some of its parameters. The
+    run then keeps every trial's model, and the winner goes to the table ``best_estimator_parameters``.
     """
     workspace = Workspace(spark, out_dir)
     run = workspace.run("hyperparameter_search", run_id)
+    if estimator is not None:
+        own = PooledSearch(estimator, settings or [{}])
+        run.fix_parameters(start_date=start, end_date=end, model=type(estimator).__name__, trials=own.trials())
+        splits = store_sized_splits(run, read_history(spark, data_dir, start, end))
+        trials = run.step("trials", lambda: own.try_all(run, splits).where(F.col("eval_windows") > 0))
+        workspace.table("best_estimator_parameters").write(trials.where("is_best"), label=f"run-{run.run_id}")
+        return trials
+
     run.fix_parameters(start_date=start, end_date=end, trials=len(SEARCH_SPACE))
 
     def search() -> DataFrame:
         train, held_out = _pooled_train_and_eval(history_series(spark, data_dir, start, end))
         if not (train and held_out):
-            return small_frame(spark, [], _TRIAL_COLUMNS)
+            return small_frame(spark, [], POOLED_TRIAL_COLUMNS)
         losses = [held_out.mse(regressor.fit(train)) for regressor in SEARCH_SPACE]
         best = losses.index(min(losses))
         rows = [
             (number, settings_of(regressor), train.count, held_out.count, losses[number], number == best)
             for number, regressor in enumerate(SEARCH_SPACE)
         ]
-        return small_frame(spark, rows, _TRIAL_COLUMNS)
+        return small_frame(spark, rows, POOLED_TRIAL_COLUMNS)
 
     trials = run.step("trials", search)
     workspace.table("best_parameters").write(trials.where("is_best"), label=f"run-{run.run_id}")
@@ -124,7 +137,7 @@ def pooled_forecaster(
     store_scalers(run, splits)
 
     model, train = run.table("model"), splits.where(in_split("train"))
-    if not model.exists() and _has_window(train):
+    if not model.exists() and not scalers_with_windows(train).isEmpty():
         with run.attempt("model"):
             forecaster.fit(train, model)
 
@@ -141,12 +154,6 @@ def pooled_forecaster(
     return run.step("forecasts", forecasts)
 
 
-def _has_window(train: DataFrame) -> bool:
-    """Whether any cleaned train split has a window. Its nulls all lead, so counting its values is enough."""
-    sizes = train.groupBy("symbol").agg(F.count("scaled").alias("values"))
-    return not sizes.where(F.col("values") > WINDOW_LENGTH).isEmpty()
-
-
 def per_symbol_ridge(
     spark: SparkSession,
     data_dir: str,

@@ -6,47 +6,46 @@ import logging
 import math
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast import filesystem
 from barcast.constants import EVAL_END, POLL_SECONDS, RETRAIN_BATCH_SIZE
-from barcast.functions.linear import price_intercept
+from barcast.functions.linear import price_forecast, price_intercept
 from barcast.functions.scaling import SCALER
 from barcast.functions.splits import in_split
 from barcast.models.moments import series_moments
-from barcast.models.per_series import fit_each, retrain_each
+from barcast.models.per_series import fit_each, retrain_and_check_each, retrain_each
 from barcast.models.registry import PARAMETERS, Registry, contest_results
 from barcast.models.regressors import SmoothingRidge
 from barcast.operators.bars import merged_opens
+from barcast.operators.forecasting import last_window
 from barcast.operators.groups import Groups, LargeKeys
 from barcast.operators.preparation import prepare_landed, scalers_of, with_scaler
 from barcast.operators.series import Series
-from barcast.operators.splitting import separate_splits
+from barcast.operators.splitting import content_digest, separate_splits
 from barcast.operators.windows import with_features
 from barcast.plans.steps import load_files
 from barcast.sinks.workspace import Workspace
+from barcast.sources.folders import read_folder
 from barcast.sources.landing import csv_files, read_landed
 from barcast.sources.tables import read_table
 
 _logger = logging.getLogger(__name__)
 
 
-def wait_for_files(
-    spark: SparkSession, data_dir: str, landing_dir: str | None, wait_seconds: float | None
-) -> DataFrame:
-    """The landed files, once a CSV file is among them or ``wait_seconds`` are over; None never gives up."""
+def wait_for_files(spark: SparkSession, landing_dir: str, wait_seconds: float | None = None) -> None:
+    """Return once a CSV file lies in ``landing_dir``, or raise TimeoutError if ``wait_seconds`` pass first."""
 
     def has_landed() -> bool:
-        if landing_dir and not filesystem.glob(spark, landing_dir):
-            return False
-        return not csv_files(read_landed(spark, data_dir, landing_dir)).isEmpty()
+        return bool(filesystem.glob(spark, landing_dir)) and not csv_files(read_folder(spark, landing_dir)).isEmpty()
 
     deadline = time.monotonic() + (math.inf if wait_seconds is None else wait_seconds)
-    while not has_landed() and (remaining := deadline - time.monotonic()) > 0:
+    while not has_landed():
+        if (remaining := deadline - time.monotonic()) <= 0:
+            raise TimeoutError(f"no CSV file has landed in {landing_dir} within {wait_seconds} seconds")
         _logger.info("No CSV file has landed yet")
         time.sleep(min(POLL_SECONDS, remaining))
-    return read_landed(spark, data_dir, landing_dir)
 
 
 def retrain_dataset_build(
@@ -69,7 +68,7 @@ def retrain_run(
     out_dir: str | None = None,
     run_id: int | None = None,
     landing_dir: str | None = None,
-    wait_seconds: float | None = 30,
+    wait_seconds: float | None = None,
     batch_size: int = RETRAIN_BATCH_SIZE,
     keep_scalers: bool = False,
 ) -> DataFrame:
@@ -77,7 +76,10 @@ def retrain_run(
 
     The results are stored with their new scalers under the stage ``retrained``. They never become base
     models, so however often the job is started, no model has had the pass twice. With ``keep_scalers`` a model
-    keeps the scaler it was trained with.
+    keeps the scaler it was trained with. :func:`retrain_and_release` also tests and releases them.
+
+    It waits for a CSV file in ``landing_dir`` without limit, or raises TimeoutError after ``wait_seconds``. A table
+    without one gives no rows at once. In both cases the run stays unfinished, and retrains when it is resumed.
     """
     workspace = Workspace(spark, out_dir)
     registry = Registry(workspace, data_dir)
@@ -85,15 +87,69 @@ def retrain_run(
     run.fix_parameters(landing_dir=landing_dir, batch_size=batch_size, keep_scalers=keep_scalers)
 
     def retrained() -> DataFrame:
-        lines = load_files(wait_for_files(spark, data_dir, landing_dir, wait_seconds), workspace)
+        if landing_dir:
+            wait_for_files(spark, landing_dir, wait_seconds)
+        lines = load_files(read_landed(spark, data_dir, landing_dir), workspace)
         bases = registry.latest("trained")
         return retrain_each(prepare_landed(lines, bases if keep_scalers else None).rows, bases, batch_size)
 
+    if not landing_dir and csv_files(read_landed(spark, data_dir)).isEmpty():
+        return retrained().limit(0).drop(*SCALER)
     models = run.step("models", retrained)
-    registry.add(models, "retrained", origin=F.struct("base_model_id", *PARAMETERS))
+    registry.add(models, "retrained", origin=_lineage())
     return models.drop(*SCALER)
 
 
+def _lineage() -> Column:
+    """What identifies a retrained model, so that retraining on the same data again stores nothing new."""
+    return F.struct("base_model_id", *PARAMETERS)
+
+
+def retrain_and_release(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_id: int | None = None,
+    landing_dir: str | None = None,
+    batch_size: int = RETRAIN_BATCH_SIZE,
+) -> DataFrame:
+    """Retrain each symbol's model on landed data, release it if it beats production, and forecast the next open.
+
+    The first 80 percent of a symbol's windows are for retraining, and the rest for the comparison. By default the run
+    is named after the landed files and the base models, so starting the job again repeats no step until they change.
+    """
+    workspace = Workspace(spark, out_dir)
+    registry = Registry(workspace, data_dir)
+    lines, bases = load_files(read_landed(spark, data_dir, landing_dir), workspace), registry.latest("trained")
+    run = workspace.run("retrain_and_release", _fingerprint(lines, bases, batch_size) if run_id is None else run_id)
+    run.fix_parameters(batch_size=batch_size)
+
+    def checked() -> DataFrame:
+        rivals = registry.latest("production")
+        return contest_results(retrain_and_check_each(daily, bases, rivals, batch_size, fit_share=EVAL_END))
+
+    def staged() -> DataFrame:
+        registry.add_tested(verdicts, origin=_lineage(), stage="retrained")
+        return verdicts.where("staged").select("symbol")
+
+    daily = run.step("landed", lambda: prepare_landed(lines).rows)
+    verdicts = run.step("models", checked)
+    run.step("staged", staged)
+    run.step("released", lambda: registry.release().where(F.col("stage") != F.col("old_stage")))
+
+    windows = last_window(daily.select("symbol", F.col("bar_date").alias("bar_time"), "price"))
+    served = windows.join(registry.latest("production"), "symbol")
+    forecasts = served.select("symbol", price_forecast().alias("next_forecast"))
+    return verdicts.drop("base_model_id", *SCALER).join(forecasts, "symbol", "left")
+
+
+def _fingerprint(lines: DataFrame, bases: DataFrame, batch_size: int) -> int:
+    """A run id that stands for these files, base models and batch size."""
+    files = lines.select(F.lit("file").alias("kind"), F.col("file_id").alias("id")).distinct()
+    inputs = files.union(bases.select(F.lit("model"), "model_id")).withColumn("batch_size", F.lit(batch_size))
+    return int(inputs.agg(content_digest(*inputs.columns)).first()[0][:15], 16)
+
+
 def history_refit_and_compare(
     spark: SparkSession,
     data_dir: str,

@@ -4,7 +4,7 @@ from barcast.plans.shared_sql import LAST_LINES, SPAN, fenced, filled, windows
 
 _FILLED = filled(f"(SELECT symbol, bar_date, open_price AS price FROM {LAST_LINES})", order="bar_date")
 
-_SCALED = f"""(
+SCALED_LANDED = f"""(
     SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY bar_date) - 1 AS pos,
         min(price) OVER (PARTITION BY symbol) AS scaler_min,
         max(price) OVER (PARTITION BY symbol) AS scaler_max,
@@ -12,5 +12,5 @@ _SCALED = f"""(
     FROM {fenced(_FILLED, tolerance=1e-9)})"""
 
 RETRAIN_DATASET_BUILD = f"""
-SELECT symbol, bar_date, pos, scaler_min, scaler_max, features, label FROM {windows(_SCALED, "label")}
+SELECT symbol, bar_date, pos, scaler_min, scaler_max, features, label FROM {windows(SCALED_LANDED, "label")}
 """

@@ -140,9 +140,12 @@ CURRENT_BARS = f"""(
 
 SPLIT_BARS = split(BARS)
 
-_HISTORY = split(f"""(
-    SELECT bar_id, symbol, bar_time, open_price AS price FROM {BARS}
-    WHERE bar_time >= '2002-01-01' AND bar_time < '2022-12-31')""")
+
+def history(price: str = "open_price") -> str:
+    """The split bars of the training years, with the expression ``price`` under that name."""
+    return split(f"""(
+        SELECT bar_id, symbol, bar_time, {price} AS price FROM {BARS}
+        WHERE bar_time >= '2002-01-01' AND bar_time < '2022-12-31')""")
 
 
 def prepared(splits: str) -> str:
@@ -160,7 +163,7 @@ def prepared(splits: str) -> str:
             FROM kept WHERE split_name = 'train' GROUP BY symbol) USING (symbol))"""
 
 
-PREPARED = prepared(_HISTORY)
+PREPARED = prepared(history())
 
 PREPARED_WINDOWS = windows(PREPARED, "scaled", "symbol, split_name")
 

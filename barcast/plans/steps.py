@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,10 @@ from barcast.operators.profiling import describe
 from barcast.operators.schemas import compare_schemas, schema_of
 from barcast.operators.series import Series
 from barcast.session import cached
+from barcast.sinks.tables import Table
 from barcast.sinks.workspace import Run, Workspace
 from barcast.sources.landing import bad_lines, csv_files, good_lines, parse_bar_lines
-from barcast.sources.tables import read_table
+from barcast.sources.tables import read_table, stored_table
 
 # The columns that a model is trained on, and that held-out data must have too.
 TRAINING_SCHEMA = {"symbol": "string", "bar_time": "timestamp_ntz", "price": "double"}
@@ -36,9 +39,18 @@ def history_series(spark: SparkSession, data_dir: str, start: str, end: str) ->
 
 def store_splits(run: Run, bars: DataFrame, column: str = "open_price") -> DataFrame:
     """Prepare ``bars`` as the step ``splits`` of a run. Every row carries its symbol's scaler."""
+    return _store_prepared(run, lambda: price_series(bars, column), column)
+
+
+def store_sized_splits(run: Run, bars: DataFrame) -> Groups:
+    """:func:`store_splits` as groups by symbol, which are counted once for this and all later steps."""
+    series = price_series(bars)
+    return Groups.divided(_store_prepared(run, lambda: series, "open_price"), series.keys, series.large_keys)
+
 
+def _store_prepared(run: Run, series: Callable[[], Series], column: str) -> DataFrame:
     def prepared() -> DataFrame:
-        rows = prepare(price_series(bars, column)).rows
+        rows = prepare(series()).rows
         return rows.select("bar_id", "symbol", "split_name", "pos", "bar_time", "price", "scaled", *SCALER)
 
     return run.step(
@@ -67,10 +79,25 @@ def training_profile(train: Groups, run_id: int) -> DataFrame:
     )
 
 
-def anomaly_findings(splits: Groups, run_id: int, split: str = "eval") -> DataFrame:
-    """A run's findings about one held-out split. Those about its schema concern all symbols and name none."""
-    mismatches = compare_schemas(schema_of(splits.rows.where(in_split(split))), [], TRAINING_SCHEMA)
-    findings = find_anomalies(splits, "price", split).unionByName(mismatches, allowMissingColumns=True)
+def published_profile(workspace: Workspace, run_id: int) -> tuple[dict[str, str], DataFrame]:
+    """The column types, and the statistics by symbol, that a profile run or a training run has published."""
+    tables = [workspace.run(job, run_id).table("profile") for job in ("training_profile", "training")]
+    profile = next(filter(Table.exists, tables), tables[0]).read()
+    document = profile.select("schema.*").first()
+    return document.asDict() if document else TRAINING_SCHEMA, profile.select("symbol", "statistics.*")
+
+
+def schema_findings(spark: SparkSession, data_dir: str, expected: Mapping[str, str]) -> DataFrame:
+    """The ``expected`` columns that the stored price history lacks or has with another type, before any conversion."""
+    stored = stored_table(spark, data_dir, "price_bars").drop("price").withColumnRenamed("open_price", "price")
+    return compare_schemas(schema_of(stored), [], expected)
+
+
+def anomaly_findings(
+    splits: Groups, mismatches: DataFrame, run_id: int, split: str = "eval", baselines: DataFrame | None = None
+) -> DataFrame:
+    """A run's findings about one held-out split. The ``mismatches`` of its schema concern all symbols and name none."""
+    findings = find_anomalies(splits, "price", split, baselines).unionByName(mismatches, allowMissingColumns=True)
     return findings.select(F.lit(run_id).cast("long").alias("run_id"), "*")
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,17 +13,15 @@ from barcast.functions.linear import scaled_forecast
 from barcast.functions.scaling import SCALER, unscale
 from barcast.functions.splits import in_split
 from barcast.functions.statistics import mean_squared_error
-from barcast.models.moments import series_moments
-from barcast.models.per_series import fit_each
 from barcast.models.registry import Registry, beats
-from barcast.models.regressors import SERIES_SEARCH_SPACE, settings_of
+from barcast.models.searches import Search, SeriesModel, Setting, search_of
 from barcast.operators.bars import BAR_KEY
 from barcast.operators.charts import box_plot, histogram, history_chart, line_chart
 from barcast.operators.forecasting import with_models
 from barcast.operators.groups import Groups
 from barcast.operators.series import Series
 from barcast.operators.windows import is_complete, series_windows
-from barcast.plans.steps import anomaly_findings, read_history, store_splits, training_profile
+from barcast.plans import steps
 from barcast.session import concurrently
 from barcast.sinks.workspace import Run, Workspace
 
@@ -36,6 +37,9 @@ def training_run(
     end: str = HISTORY_END,
     symbols: list[str] | None = None,
     charts: bool = False,
+    step: Callable[[DataFrame], DataFrame] | None = None,
+    model: SeriesModel | Estimator | None = None,
+    settings: Sequence[Setting] | None = None,
 ) -> DataFrame:
     """Prepare the history, tune and train a forecaster per symbol, and stage those that beat production.
 
@@ -43,27 +47,37 @@ def training_run(
     ``forecasts``, ``verdicts`` and ``staged``. Called again with its ``run_id``, a run does only the steps
     that are missing. ``symbols`` limits it to some symbols. ``charts`` adds the tables ``raw_chart``,
     ``train_chart``, ``train_histogram`` and ``train_boxplot``.
+
+    Your own ``step`` changes the bars before they are split. Your own ``model`` is a ``SeriesModel``, fitted for each
+    symbol, or an MLlib regressor, fitted on all symbols together. Each of its ``settings`` becomes a row of the table
+    ``trials``. Winners that are linear are staged in the model registry, and all others in ``staged_models``.
     """
-    workspace = Workspace(spark, out_dir)
-    registry = Registry(workspace, data_dir)
-    run = workspace.run("training", run_id)
-    run.fix_parameters(start_date=start, end_date=end, symbols=symbols)
+    workspace, search = Workspace(spark, out_dir), search_of(model, settings)
+    registry, run = Registry(workspace, data_dir), workspace.run("training", run_id)
+    plugged_in = {"preparation": _name_of(step), "model": _name_of(model), "trials": search.trials()}
+    run.fix_parameters(start_date=start, end_date=end, symbols=symbols, **plugged_in)
 
     def selected_bars() -> DataFrame:
-        bars = read_history(spark, data_dir, start, end)
-        return bars if symbols is None else bars.where(F.col("symbol").isin(symbols))
+        history = steps.read_history(spark, data_dir, start, end)
+        return history if symbols is None else history.where(F.col("symbol").isin(symbols))
+
+    def profile() -> DataFrame:
+        return steps.training_profile(splits.where(in_split("train")), run.run_id)
+
+    def anomalies() -> DataFrame:
+        return steps.anomaly_findings(splits, steps.schema_findings(spark, data_dir, steps.TRAINING_SCHEMA), run.run_id)
 
     bars = run.step("bars", selected_bars, parameters={"start_date": start, "end_date": end})
-    splits = Groups.of(store_splits(run, bars), ["symbol"])
+    splits = steps.store_sized_splits(run, step(bars) if step else bars)
     verdicts, *_ = concurrently(
         spark,
-        lambda: _train_and_test(run, splits, registry),
-        lambda: run.step("profile", lambda: training_profile(splits.where(in_split("train")), run.run_id), "json"),
-        lambda: run.step("anomalies", lambda: anomaly_findings(splits, run.run_id), "json"),
+        lambda: _train_and_test(run, splits, search, registry),
+        lambda: run.step("profile", profile, "json"),
+        lambda: run.step("anomalies", anomalies, "json"),
     )
     if charts:
         _store_charts(run, bars, splits.where(in_split("train")))
-    run.step("staged", lambda: _register(verdicts, registry, run.run_id))
+    run.step("staged", lambda: _stage(verdicts, workspace, registry, run.run_id))
     return verdicts.select(
         "symbol", "train_windows", "eval_windows", "test_windows", "new_mse", "production_mse", "staged"
     )
@@ -77,14 +91,13 @@ def _store_charts(run: Run, bars: DataFrame, train: Groups) -> None:
     run.step("train_boxplot", lambda: box_plot(train, "price"))
 
 
-def _train_and_test(run: Run, splits: Groups, registry: Registry) -> DataFrame:
-    models = run.step(
-        "models",
-        lambda: _tuned_models(splits),
-        parameters={f"trial_{number}": settings_of(each) for number, each in enumerate(SERIES_SEARCH_SPACE)},
-        metrics={"mean_train_mse": F.avg("train_mse"), "mean_eval_mse": F.avg("eval_mse")},
-    )
-    forecasts = run.step("forecasts", lambda: _test_forecasts(splits, models, registry))
+def _name_of(plug_in: object) -> str | None:
+    return None if plug_in is None else getattr(plug_in, "__name__", type(plug_in).__name__)
+
+
+def _train_and_test(run: Run, splits: Groups, search: Search, registry: Registry) -> DataFrame:
+    models = run.step("models", lambda: search.fit(run, splits), metrics={"mean_eval_mse": F.avg("eval_mse")})
+    forecasts = run.step("forecasts", lambda: _test_forecasts(run, splits, search, models, registry))
     return run.step(
         "verdicts",
         lambda: _verdicts(models, forecasts),
@@ -92,24 +105,14 @@ def _train_and_test(run: Run, splits: Groups, registry: Registry) -> DataFrame:
     )
 
 
-def _tuned_models(splits: Groups) -> DataFrame:
-    moments = series_moments(splits.where(in_split("train", "eval")).by("split_name"), "scaled", carry=SCALER)
-    fits = fit_each(moments, ["symbol"], SERIES_SEARCH_SPACE)
-    return fits.where(F.col("train_windows") > 0).drop("test_windows", "test_mse", "rival_mse")
-
-
-def _test_forecasts(splits: Groups, models: DataFrame, registry: Registry) -> DataFrame:
+def _test_forecasts(run: Run, splits: Groups, search: Search, models: DataFrame, registry: Registry) -> DataFrame:
     """The test prices, and what the new and the production model forecast through this run's scaler."""
     champions = registry.latest("production", "intercept", "weights").toDF("symbol", *_PRODUCTION)
-    contests = models.select("symbol", "intercept", "weights").join(champions, "symbol", "left")
+    contests = models.drop(*SCALER).join(champions, "symbol", "left")
     windows = series_windows(splits.where(in_split("test")).together(), "scaled").where(is_complete("scaled"))
-    return with_models(windows, contests).select(
-        "bar_id",
-        *BAR_KEY,
-        F.col("price").alias("actual"),
-        unscale(scaled_forecast()).alias("forecast"),
-        unscale(scaled_forecast(*_PRODUCTION)).alias("production_forecast"),
-    )
+    contested = with_models(windows, contests).withColumn("production_forecast", unscale(scaled_forecast(*_PRODUCTION)))
+    actual, forecast = F.col("price").alias("actual"), unscale(F.col("output")).alias("forecast")
+    return search.forecast(run, contested).select("bar_id", *BAR_KEY, actual, forecast, "production_forecast")
 
 
 def _verdicts(models: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -121,6 +124,12 @@ def _verdicts(models: DataFrame, forecasts: DataFrame) -> DataFrame:
     return models.join(errors, "symbol").withColumn("staged", beats(F.col("new_mse"), F.col("production_mse")))
 
 
-def _register(verdicts: DataFrame, registry: Registry, run_id: int) -> DataFrame:
-    registry.add_tested(verdicts, origin=f"training run {run_id}")
-    return verdicts.where("staged").select("symbol")
+def _stage(verdicts: DataFrame, workspace: Workspace, registry: Registry, run_id: int) -> DataFrame:
+    winners = verdicts.where("staged")
+    if "weights" in verdicts.columns:
+        registry.add_tested(verdicts, origin=f"training run {run_id}")
+    else:
+        origin = F.lit(run_id).cast("long").alias("run_id"), F.lit("staging").alias("stage")
+        copies = winners.select("symbol", *origin, *SCALER, "params", F.to_json(F.struct("state")).alias("model"))
+        workspace.ledger("staged_models").append(copies, label=f"run-{run_id}")
+    return winners.select("symbol")

@@ -1,20 +1,22 @@
-"""Checking landed files against the training schema, the price history and the scalers in production."""
+"""Checking landed files against the training schema and profile, the price history and the scalers in production."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.constants import BAR_FILE_HEADER, VALUE_COLUMNS
 from barcast.functions.labels import first_that_applies, translated
 from barcast.functions.scaling import SCALER, scale
-from barcast.functions.statistics import has_drifted, mean, sample_std
+from barcast.functions.statistics import has_drifted, is_outlier, mean, sample_std
 from barcast.models.registry import Registry
 from barcast.operators.bars import landed_opens
 from barcast.operators.expectations import check_expectations, learn_expectations
-from barcast.operators.groups import Groups
+from barcast.operators.groups import Groups, lookup
 from barcast.operators.schemas import compare_schemas, infer_schemas
-from barcast.sinks.workspace import Workspace
+from barcast.plans.profiles import training_profile_publish
+from barcast.plans.steps import published_profile
+from barcast.sinks.workspace import Workspace, new_run_id
 from barcast.sources.csv_text import FILE_COST, spread
 from barcast.sources.landing import csv_files, landed_bars, parse_bar_lines, read_landed
 from barcast.sources.tables import read_table
@@ -28,6 +30,9 @@ SEVERITIES = {
     "missing_values": "low",
 }
 
+# Published figures have passed through text, so a limit counts as passed only by more than this.
+_PUBLISHED_TOLERANCE = 1e-6
+
 
 def _landed_schemas(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
     return infer_schemas(spread(csv_files(read_landed(spark, data_dir, landing_dir)), "file_id"), "file_id")
@@ -111,3 +116,62 @@ def scaler_range_check(
             F.max(scale(price)).alias("scaled_max"),
         )
     )
+
+
+def published_baseline_check(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_id: int | None = None,
+    landing_dir: str | None = None,
+    profile_run_id: int | None = None,
+) -> DataFrame:
+    """Validate the opens of each landed file against a published profile: their type, outliers and drift.
+
+    The profile is that of the run ``profile_run_id`` in ``out_dir``, and the price history is then not read. Without
+    one, a profile is published first. The findings are stored as JSON with the ids of both runs.
+    """
+    workspace = Workspace(spark, out_dir)
+    run = workspace.run("baseline_check", run_id)
+    if profile_run_id is None:
+        profile_run_id = new_run_id()
+        training_profile_publish(spark, data_dir, workspace.folder, profile_run_id)
+    ids = {"run_id": F.lit(run.run_id).cast("long"), "profile_run_id": F.lit(profile_run_id).cast("long")}
+
+    with run.attempt("findings", profile_run_id=profile_run_id):
+        types, statistics = published_profile(workspace, profile_run_id)
+        schemas = _landed_schemas(spark, data_dir, landing_dir)
+        mismatches = compare_schemas(schemas, ["file_id"], {"Open": types["price"]})
+        measured = _measure_against(csv_files(read_landed(spark, data_dir, landing_dir)), statistics)
+        status = F.coalesce("kind", F.lit("ok")).alias("schema_status")
+        figures = measured.drop("file_id", "symbol").columns
+        findings = measured.join(mismatches, "file_id", "left").select("file_id", "symbol", status, *figures)
+        return run.table("findings").write(findings.withColumns(ids), file_format="json").drop(*ids)
+
+
+def _measure_against(files: DataFrame, statistics: DataFrame) -> DataFrame:
+    """One row per file, which compares its good lines' opens with its symbol's published ``statistics``."""
+    base_mean, base_std = F.col("base_mean"), F.col("base_std")
+    baselines = statistics.select("symbol", "mean_value", "std_value", F.array("q1", "q2", "q3"))
+    baselines = baselines.toDF("symbol", "base_mean", "base_std", "quartiles")
+    price = F.when(F.col("is_good"), F.col("open_price"))
+    outliers = F.count_if(is_outlier(price, F.col("quartiles"), tolerance=_PUBLISHED_TOLERANCE))
+
+    def drifted(observed: Column, expected: Column) -> Column:
+        return F.coalesce(has_drifted(observed, expected, base_std, _PUBLISHED_TOLERANCE), F.lit(False))
+
+    lines = parse_bar_lines(lookup(files, baselines, ["symbol"], row_cost=FILE_COST))
+    own = {
+        "value_count": F.count(price),
+        "missing_count": F.count_if(F.col("is_good") & price.isNull()),
+        "file_mean": mean(price),
+        "file_std": sample_std(price),
+    }
+    compared = {
+        "outlier_count": F.when(base_mean.isNotNull(), outliers),
+        "mean_drift": drifted(mean(price), base_mean),
+        "std_drift": drifted(sample_std(price), base_std),
+    }
+    measured = lines.groupBy("file_id", "symbol", base_mean, base_std)
+    measured = measured.agg(*(figure.alias(name) for name, figure in (own | compared).items()))
+    return measured.select("file_id", "symbol", *own, base_mean, base_std, *compared)

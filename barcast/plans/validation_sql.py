@@ -1,6 +1,7 @@
 """What the jobs in ``validation`` return, in DuckDB SQL."""
 
 from barcast.plans import shared_sql as sql
+from barcast.plans.profiles_sql import TRAINING_PROFILE_PUBLISH
 
 SCHEMA_INFERENCE = f"""
 WITH lines AS {sql.text_lines("landed_files", "file_id")},
@@ -71,3 +72,26 @@ SELECT symbol, model_id, count(*) AS value_count,
 FROM {sql.LAST_LINES} JOIN {sql.latest_models("production")} USING (symbol)
 WHERE open_price IS NOT NULL GROUP BY ALL
 """
+
+PUBLISHED_BASELINE_CHECK = f"""
+WITH types AS (
+    SELECT file_id, first(data_type ORDER BY column_no) AS data_type
+    FROM ({SCHEMA_INFERENCE}) WHERE column_name = 'Open' GROUP BY file_id),
+measured AS (
+    SELECT file_id, symbol, count(open_price) AS value_count, count(line_no) - count(open_price) AS missing_count,
+        avg(open_price) AS file_mean, {sql.std("open_price")} AS file_std,
+        mean_value AS base_mean, std_value AS base_std,
+        CASE WHEN q1 NOTNULL THEN count(*) FILTER (
+            open_price NOT BETWEEN q1 - 1.5 * (q3 - q1) - 1e-6 AND q3 + 1.5 * (q3 - q1) + 1e-6) END AS outlier_count
+    FROM (SELECT file_id, {sql.FILE_SYMBOL} AS symbol FROM landed_files WHERE ends_with(file_name, '.csv'))
+    LEFT JOIN (SELECT file_id, line_no, open_price FROM {sql.GOOD_LINES}) USING (file_id)
+    LEFT JOIN ({TRAINING_PROFILE_PUBLISH}) USING (symbol)
+    GROUP BY file_id, symbol, mean_value, std_value, q1, q3)
+SELECT file_id, symbol,
+    CASE WHEN data_type IS NULL THEN 'missing_column'
+         WHEN data_type IN ('double', 'empty') THEN 'ok' ELSE 'type_mismatch' END AS schema_status,
+    measured.* EXCLUDE (file_id, symbol),
+    coalesce(abs(file_mean - base_mean) > 3 * base_std + 1e-6, false) AS mean_drift,
+    coalesce(abs(file_std - base_std) > 3 * base_std + 1e-6, false) AS std_drift
+FROM measured LEFT JOIN types USING (file_id)
+"""

@@ -19,10 +19,15 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.nanvl(name, F.lit(None).cast(kind)) for name, kind in floating})
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with the columns and types that its files have."""
+    return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table against its declared schema. A missing column is an error, not a column of nulls."""
     path = posixpath.join(data_dir, f"{name}.parquet")
-    declared, stored = StructType.fromDDL(SCHEMAS[name]), spark.read.parquet(path)
+    declared, stored = StructType.fromDDL(SCHEMAS[name]), stored_table(spark, data_dir, name)
     if missing := [column for column in declared.names if column not in stored.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     rows = stored.select(declared.names)
@@ -31,7 +36,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return nan_to_null(rows if is_as_declared else spark.read.schema(declared).parquet(path))
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+def read_leniently(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read_table` for a job that reports on damaged data: what is missing or cannot be converted is null."""
+    stored = stored_table(spark, data_dir, name)
+    converted = (
+        (F.col(field.name) if field.name in stored.columns else F.lit(None)).try_cast(field.dataType).alias(field.name)
+        for field in StructType.fromDDL(SCHEMAS[name])
+    )
+    return nan_to_null(stored.select(*converted))
+
+
+def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader of new files, oldest first. Without ``files_per_batch`` a batch takes all files that wait."""
     # By default Spark skips a new file whose time is a week older than the newest's, as a copy's may well be.
     reader = spark.readStream.option("maxFileAge", "36500d")
@@ -44,4 +59,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the name of one file.
         path = posixpath.join(data_dir, f"{{{name}.parquet}}")
-    return nan_to_null(file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path))
+    return nan_to_null(_file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path))
