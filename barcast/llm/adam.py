@@ -6,21 +6,22 @@ from collections.abc import Sequence
 
 import numpy as np
 
-_MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
-
 
 class Adam:
-    """Changes ``parameters`` in place."""
+    """Changes ``parameters`` in place. ``decays`` say how long the gradients and their squares are remembered."""
 
-    def __init__(self, parameters: Sequence[np.ndarray], learning_rate: float):
-        self._parameters, self._learning_rate, self._steps = parameters, learning_rate, 0
+    def __init__(
+        self, parameters: Sequence[np.ndarray], learning_rate: float, decays: tuple[float, float] = (0.9, 0.999)
+    ):
+        self._parameters, self._learning_rate, self._decays, self._steps = parameters, learning_rate, decays, 0
         self._means = [np.zeros_like(values) for values in parameters]
         self._squares = [np.zeros_like(values) for values in parameters]
 
     def step(self, gradients: Sequence[np.ndarray]) -> None:
         self._steps += 1
-        rate = self._learning_rate * (1 - _SQUARE_DECAY**self._steps) ** 0.5 / (1 - _MEAN_DECAY**self._steps)
+        mean_decay, square_decay = self._decays
+        rate = self._learning_rate * (1 - square_decay**self._steps) ** 0.5 / (1 - mean_decay**self._steps)
         for values, gradient, mean, square in zip(self._parameters, gradients, self._means, self._squares, strict=True):
-            mean += (1 - _MEAN_DECAY) * (gradient - mean)
-            square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
+            mean += (1 - mean_decay) * (gradient - mean)
+            square += (1 - square_decay) * (gradient**2 - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)

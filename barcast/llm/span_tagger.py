@@ -20,9 +20,12 @@ _CONTEXT = (-3, -2, -1, 0, 1, 2)
 _LENGTH_STEPS = np.array([2, 3, 4, 5, 6, 8, 10, 12, 16, 20, 32])
 _ASCII = 128
 
-_ITERATIONS, _LEARNING_RATE, _PENALTY = 50, 0.3, 0.1
+_ITERATIONS, _LEARNING_RATE, _PENALTY = 80, 0.1, 0.1
 _IMPOSSIBLE = -1e4
 
+# The first gradients, which learn that most words are outside, dwarf all later ones and must soon be forgotten.
+_DECAYS = (0.7, 0.8)
+
 
 class Span(NamedTuple):
     """Code points ``[start, end)`` of a text."""
@@ -132,7 +135,8 @@ def fit_span_tagger(texts: Sequence[str], spans: Sequence[Sequence[Span]], cue_g
 
     weights = np.zeros((len(_CONTEXT), sum(_Lines.feature_counts(cues)) + 1, n_tags), np.float32)
     transitions = np.where(is_possible, 0, _IMPOSSIBLE).astype(np.float32)
-    tagger, optimizer = SpanTagger(kinds, cues, weights, transitions), Adam([weights, transitions], _LEARNING_RATE)
+    tagger = SpanTagger(kinds, cues, weights, transitions)
+    optimizer = Adam([weights, transitions], _LEARNING_RATE, _DECAYS)
     for _ in range(_ITERATIONS):
         errors, pairs = expectations(tagger.emissions(lines).astype(float), transitions.astype(float), lines.order)
         errors[np.arange(len(tags)), tags] -= 1
