@@ -117,7 +117,7 @@ def dying_in(table: str, finished: bool = False) -> Iterator[None]:
     write_text = filesystem.write_text
 
     def dying(spark: SparkSession, path: str, text: str) -> None:
-        is_fatal = f"/{table}/v" in path
+        is_fatal = f"/{table}/versions/" in path
         if finished or not is_fatal:
             write_text(spark, path, text)
         if is_fatal:

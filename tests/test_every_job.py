@@ -11,7 +11,6 @@ from barcast.operators.groups import MAX_GROUP_ROWS_SETTING
 from tests.support import AWKWARD_GROUP_ROWS, assert_same_rows, run_sql
 
 JOBS = all_jobs()
-ARGUMENTS = {"retrain_run": {"wait_seconds": 0}}
 
 
 def statement_of(name):
@@ -32,7 +31,7 @@ def results(request, spark, folders):
 
     def run(name, tables):
         session = limited if tables == "awkward" else spark
-        return JOBS[name](session, folders[tables], **ARGUMENTS.get(name, {})).toArrow()
+        return JOBS[name](session, folders[tables]).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     batches, streams = ThreadPoolExecutor(3), ThreadPoolExecutor(1)

@@ -4,9 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from barcast.models import network, network_fitting
-from barcast.models.network_fitting import Learner, Settings, WindowStore, draw_settings, train_on
+from barcast.models import network
+from barcast.models.network_fitting import Learner, Schedule, Settings, WindowStore, draw_settings, train_by_epoch
+from barcast.models.network_registry import NetworkRegistry
 from barcast.models.network_tables import network_from_table, network_to_table
 from barcast.operators.bars import price_series
 from barcast.operators.preparation import prepare
@@ -17,11 +19,19 @@ from barcast.plans.serving_sql import UPLOAD_WINDOWS
 from barcast.plans.shared_sql import SPAN
 from barcast.sinks.workspace import Workspace
 from barcast.sources.tables import read_table
-from tests.brute_force import examples, mse_of_window_mean, network_outputs, prepared_examples, train_spans
-from tests.market import daily_bars, numbered
-from tests.support import by_key, records, run_sql, write_tables
+from tests.brute_force import (
+    examples,
+    mse_of_window_mean,
+    network_outputs,
+    prepared_examples,
+    stored_models,
+    train_spans,
+)
+from tests.market import bar_file, daily_bars, numbered
+from tests.support import assert_same_rows, by_key, dying_in, records, run_sql, setting, write_tables
 
 SMALL = Settings(units=8, dropout_rate=0.1, learning_rate=0.01, batch_size=32)
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def network_mse(layers, windows):
@@ -32,6 +42,10 @@ def saved_layers(spark, out_dir, run_id):
     return records(Workspace(spark, out_dir).run("network", run_id).table("network").read())
 
 
+def stages_in(spark, out_dir):
+    return dict(NetworkRegistry(Workspace(spark, out_dir), "unused").stages().select("network_id", "stage").collect())
+
+
 @pytest.fixture(scope="module")
 def waves_dir(spark, market, tmp_path_factory):
     """Prices that follow sine waves, which a network can learn and a window's mean cannot follow."""
@@ -40,7 +54,7 @@ def waves_dir(spark, market, tmp_path_factory):
         for period, symbol in enumerate(["ALFA", "BETA", "GAMA", "DELT"], 4)
         for bar in daily_bars(symbol, [50 + 10 * math.sin(day / period) for day in range(800)])
     ]
-    tables = {name: market[name] for name in ("score_uploads", "network_layers")}
+    tables = {name: market[name] for name in ("score_uploads", "network_layers")} | {"model_store": []}
     return write_tables(tmp_path_factory.mktemp("waves"), price_bars=numbered(bars, "bar_id"), **tables)
 
 
@@ -103,20 +117,21 @@ def test_a_trained_network_learns_from_every_window_and_can_score_uploads(spark,
     assert 30 < np.median([row["forecast"] for row in forecasts if row["forecast"]]) < 70
 
 
-def test_many_replicas_in_many_legs_see_every_window_once(spark, waves_dir, monkeypatch):
-    monkeypatch.setattr(network_fitting, "_MIN_REPLICA_STRIPS", 1)
-    monkeypatch.setattr(network_fitting, "_MAX_REPLICA_STRIPS", 3)
-    train = WindowStore.by_split(prepare(price_series(read_table(spark, waves_dir, "price_bars"))).rows)["train"]
-    assert len(list(train.legs(0, 1))) > 4
-    collected = train_on(Learner.start(SMALL), train)
-    assert collected.windows_seen == len(prepared_examples(waves_dir, "split_name")["train",])
+def test_any_number_of_tasks_trains_the_same_weights_on_every_window_once(spark, waves_dir):
+    def train_with(slots):
+        with setting(spark, "spark.sql.files.maxPartitionNum", slots), setting(spark, SHUFFLE_PARTITIONS, slots):
+            splits = prepare(price_series(read_table(spark, waves_dir, "price_bars"))).rows
+            train = WindowStore.by_split(splits, Schedule(replicas=4, leg_windows=300, min_legs=1))["train"]
+            tasks = train.shares.where("leg = 0").select(F.spark_partition_id()).distinct().count()
+            return (train.legs, train.replicas, tasks), next(train_by_epoch(Learner.start(SMALL), train))
 
-    monkeypatch.setattr(network_fitting, "FAN_IN", 1)
-    summed_first = train_on(Learner.start(SMALL), train)
-    np.testing.assert_allclose(network.flatten(summed_first.network), network.flatten(collected.network), atol=1e-5)
+    (narrow_layout, narrow), (wide_layout, wide) = train_with(1), train_with(32)
+    assert (narrow_layout, wide_layout) == ((2, 4, 1), (2, 4, 4))
+    assert narrow.windows_seen == len(prepared_examples(waves_dir, "split_name")["train",])
+    np.testing.assert_array_equal(network.flatten(wide.network), network.flatten(narrow.network))
 
 
-def test_a_network_is_staged_only_if_it_beats_the_serving_one(spark, waves_dir, tmp_path, out_dir):
+def test_a_network_is_staged_only_if_it_beats_the_serving_one(spark, waves_dir, out_dir):
     results = by_key(networks.network_promotion(spark, waves_dir, out_dir, run_id=1), "symbol")
     windows, spans = prepared_examples(waves_dir, "symbol", "split_name"), train_spans(waves_dir)
     trained, serving = saved_layers(spark, out_dir, 1), records(run_sql(waves_dir, "FROM network_layers"))
@@ -127,24 +142,63 @@ def test_a_network_is_staged_only_if_it_beats_the_serving_one(spark, waves_dir,
         assert (row["test_windows"], row["staged"]) == (len(test), True)
         assert row["new_mse"] == pytest.approx(network_mse(trained, test) * spans[name] ** 2)
         assert row["production_mse"] == pytest.approx(network_mse(serving, test) * spans[name] ** 2)
-    staged = by_key(Workspace(spark, out_dir).table("staged_network").read(), "layer_no")
-    assert staged == {layer["layer_no"]: layer for layer in trained}
-
-    bars = records(run_sql(waves_dir, "FROM price_bars"))
-    released = write_tables(tmp_path / "released", price_bars=bars, network_layers=trained)
-    networks.network_training(spark, released, out_dir, run_id=2, settings=Settings(units=2, learning_rate=1e-6))
-    assert not any(row.staged for row in networks.network_promotion(spark, released, out_dir, run_id=2).collect())
-    assert len(Workspace(spark, out_dir).table("staged_network").folders()) == 1
-
-
-def test_tuning_stops_poor_trials_early_and_training_takes_the_winner(spark, waves_dir, out_dir):
+    assert stages_in(spark, out_dir) == {0: "production", 1: "staging"}
+
+    served = networks.network_release_run(spark, waves_dir, out_dir).select("upload_id", "pos", "forecast")
+    assert_same_rows(served, networks.network_upload_scoring(spark, waves_dir, out_dir, network_run_id=1))
+    networks.network_training(spark, waves_dir, out_dir, run_id=2, settings=Settings(units=2, learning_rate=1e-6))
+    assert not any(row.staged for row in networks.network_promotion(spark, waves_dir, out_dir, run_id=2).collect())
+    assert stages_in(spark, out_dir) == {0: "archived", 1: "production"}
+
+
+def test_a_trained_network_is_retrained_promoted_released_and_then_serves(spark, waves_dir, tmp_path, out_dir):
+    landing_dir = tmp_path / "landing"
+    landing_dir.mkdir()
+    (landing_dir / "ALFA.csv").write_text(bar_file([round(80 + 20 * math.sin(day / 5), 3) for day in range(250)]))
+    networks.network_training(spark, waves_dir, out_dir, run_id=1, max_epochs=2, settings=SMALL)
+    retraining = {"landing_dir": str(landing_dir), "base_run_id": 1}
+    networks.network_retraining(spark, waves_dir, out_dir, run_id=2, **retraining)
+    assert {layer["units"] for layer in saved_layers(spark, out_dir, 2)} == {SMALL.units, 1}
+
+    assert networks.network_promotion(spark, waves_dir, out_dir, run_id=2).first().staged
+    served = networks.network_release_run(spark, waves_dir, out_dir)
+    assert {(row.symbol, round(row.scaler_max)) for row in served.collect()} == {("ALFA", 100)}
+    forecasts = networks.network_upload_scoring(spark, waves_dir, out_dir)
+    assert_same_rows(forecasts, served.select(forecasts.columns))
+    assert Workspace(spark, out_dir).table("network_forecasts").read().first().network_id == 2
+
+
+def test_a_release_is_all_or_nothing_and_serves_with_new_and_inherited_scalers(spark, awkward_dir, out_dir):
+    with dying_in("network_registry", finished=True):
+        networks.network_release_run(spark, awkward_dir, out_dir, run_id=5)
+    with dying_in("network_registry"):
+        networks.network_release_run(spark, awkward_dir, out_dir)
+    assert stages_in(spark, out_dir) == {0: "production", 5: "staging"}
+    served = by_key(networks.network_release_run(spark, awkward_dir, out_dir), "upload_id", "pos")
+    assert by_key(networks.network_release_run(spark, awkward_dir, out_dir), "upload_id", "pos").keys() == served.keys()
+    assert stages_in(spark, out_dir) == {0: "archived", 5: "production"}
+
+    retrained = f"SELECT DISTINCT symbol, scaler_min FROM ({RETRAIN_DATASET_BUILD}) WHERE list_count(features) = 50"
+    scalers = stored_models(awkward_dir, "production") | by_key(run_sql(awkward_dir, retrained), "symbol")
+    assert all(row["scaler_min"] == scalers[row["symbol"]]["scaler_min"] for row in served.values())
+    complete = f"SELECT upload_id, pos, features FROM {UPLOAD_WINDOWS} WHERE list_count(features) = 50"
+    rows = [served[key] | row for key, row in by_key(run_sql(awkward_dir, complete), "upload_id", "pos").items()]
+    low, high, prices = (np.array([row[name] for row in rows]) for name in ("scaler_min", "scaler_max", "features"))
+    span = np.where(high == low, 1, high - low)
+    expected = low + span * network_outputs(saved_layers(spark, out_dir, 5), (prices - low[:, None]) / span[:, None])
+    np.testing.assert_allclose([row["forecast"] for row in rows], expected, rtol=1e-10)
+
+
+def test_tuning_trains_every_trial_on_all_windows_and_training_takes_the_winner(spark, waves_dir, out_dir):
     trials = records(networks.network_tuning(spark, waves_dir, out_dir, trials=3))
     for trial in trials:
         assert 32 <= trial["units"] <= 128 and 1 <= trial["num_layers"] <= 3 and 32 <= trial["batch_size"] <= 128
         assert 0.1 <= trial["dropout_rate"] <= 0.5 and 0.0001 <= trial["learning_rate"] <= 0.01
-    worst, middle, best = sorted(trials, key=lambda trial: trial["train_windows"])
-    assert (worst["is_best"], middle["is_best"], best["is_best"]) == (False, False, True)
-    assert middle["train_windows"] < best["train_windows"] == len(prepared_examples(waves_dir, "split_name")["train",])
+    windows = prepared_examples(waves_dir, "split_name")
+    counts = {(trial["train_windows"], trial["eval_windows"]) for trial in trials}
+    assert counts == {(len(windows["train",]), len(windows["eval",]))}
+    assert sorted(trial["lstm_layers"] for trial in trials) == [2, 3, 4]
+    (best,) = (trial for trial in trials if trial["is_best"])
     assert best["val_loss"] == min(trial["val_loss"] for trial in trials)
 
     networks.network_training(spark, waves_dir, out_dir, run_id=2)

@@ -5,6 +5,7 @@ import json
 import threading
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barcast.constants import VALUE_COLUMNS
 from barcast.models.registry import Registry
+from barcast.operators.bars import merge_entries
 from barcast.plans import (
     charts_sql,
     datasets,
@@ -32,11 +34,12 @@ from barcast.plans import (
     tracking_sql,
     training,
     validation,
+    validation_sql,
 )
 from barcast.plans.shared_sql import BARS, PREPARED
 from barcast.plans.steps import TRAINING_SCHEMA
 from barcast.sinks.workspace import Workspace
-from tests.market import HEADER, bar_file
+from tests.market import HEADER, bar_file, daily_bars, numbered
 from tests.support import add_file, assert_same_rows, by_key, dying_in, records, run_sql, write_tables
 
 
@@ -161,12 +164,47 @@ def test_a_profile_published_again_replaces_only_that_of_its_own_run(spark, awkw
     assert (document["run_id"], document["schema"]) == (1, TRAINING_SCHEMA)
 
 
-def test_anomalies_are_stored_as_json_with_any_mismatch_of_the_schema(spark, awkward_dir, workspace, monkeypatch):
-    monkeypatch.setitem(TRAINING_SCHEMA, "price", "bigint")
-    findings = drift.anomaly_report(spark, awkward_dir, workspace.folder, run_id=4, split="test")
+@pytest.mark.parametrize("profile_run_id", [None, 1])
+def test_a_changed_column_type_is_stored_with_the_anomalies(spark, awkward_dir, tmp_path, workspace, profile_run_id):
+    profiles.training_profile_publish(spark, awkward_dir, workspace.folder, run_id=1)
+    as_text = run_sql(awkward_dir, "SELECT * REPLACE (open_price::VARCHAR AS open_price) FROM price_bars")
+    pq.write_table(as_text, tmp_path / "price_bars.parquet")
+    findings = drift.anomaly_report(spark, str(tmp_path), workspace.folder, run_id=4, profile_run_id=profile_run_id)
+    assert_same_rows(findings, run_sql(awkward_dir, drift_sql.ANOMALY_REPORT))
+
     stored = json_lines(workspace.run("anomaly_report", 4).folder)
     assert {document["run_id"] for document in stored} == {4} and len(stored) == findings.count() + 1
-    assert [document["column_name"] for document in stored if document["kind"] == "type_mismatch"] == ["price"]
+    (mismatch,) = (document for document in stored if document["kind"] == "type_mismatch")
+    assert (mismatch["column_name"], mismatch["expected_type"], mismatch["found_type"]) == ("price", "double", "string")
+
+
+def test_files_are_checked_against_a_profile_without_the_history(spark, awkward_dir, tmp_path, workspace):
+    profiles.training_profile_publish(spark, awkward_dir, workspace.folder, run_id=1)
+    data_dir = write_tables(tmp_path / "in", landed_files=records(run_sql(awkward_dir, "FROM landed_files")))
+    findings = validation.published_baseline_check(spark, data_dir, workspace.folder, run_id=2, profile_run_id=1)
+    assert_same_rows(findings, run_sql(awkward_dir, validation_sql.PUBLISHED_BASELINE_CHECK))
+    stored = json_lines(workspace.run("baseline_check", 2).folder)
+    assert {(document["run_id"], document["profile_run_id"]) for document in stored} == {(2, 1)}
+
+
+def test_a_file_without_bytes_gets_its_manifest_row_its_alert_and_its_response(spark, awkward_dir, tmp_path):
+    (tmp_path / "ALFA_100% empty.csv").touch()
+    (listed,) = landing.landed_file_manifest(spark, awkward_dir, landing_dir=str(tmp_path)).collect()
+    (alert,) = validation.landed_drift_alerts(spark, awkward_dir, landing_dir=str(tmp_path)).collect()
+    (response,) = serving.upload_responses(spark, awkward_dir, upload_dir=str(tmp_path)).collect()
+    assert (listed.symbol, listed.status, alert.reason, response.status) == ("ALFA", "empty", "no_data", "too_short")
+
+
+def test_datasets_of_unusual_symbols_are_exported_under_their_names(spark, tmp_path, workspace):
+    symbols, dates = ["^GSPC", "EURUSD=X", "a/b", "W" * 150], {"start_date": "2019-01-01", "end_date": "2020-01-01"}
+    wanted = numbered([{"symbol": symbol, **dates} for symbol in [*symbols, "W" * 300]], "run_id")
+    bars = numbered([bar for symbol in symbols for bar in daily_bars(symbol, [1.0])], "bar_id")
+    data_dir = write_tables(tmp_path / "in", price_bars=bars, train_requests=wanted)
+    requests.history_export(spark, data_dir, workspace.folder)
+    logged = by_key(workspace.ledger("history_export_log").read(), "symbol")
+    assert len(logged) == 5 and all(any(Path(row["path"]).glob("*.csv")) for row in logged.values())
+    for symbol in symbols:
+        assert unquote(Path(logged[symbol]["path"]).name) == f"dataset={symbol}_stock_data_2019-01-01_2020-01-01.csv"
 
 
 def test_exported_files_hold_each_dataset_in_time_order(spark, awkward_dir, workspace):
@@ -193,14 +231,14 @@ def test_exported_files_hold_each_dataset_in_time_order(spark, awkward_dir, work
     assert any(row["path"].endswith("=ALFA_stock_data_2002-01-01_2022-12-31.csv") for row in logged)
 
 
-def test_files_can_be_merged_into_the_bar_store_in_any_order_and_across_a_stop(spark, market, tmp_path, workspace):
-    recent = [row for row in market["price_bars"] if row["bar_time"].year >= 2022]
-    data_dir = write_tables(tmp_path / "in", price_bars=recent, landed_files=market["landed_files"][15:])
+def test_files_and_deliveries_can_be_merged_in_any_order_and_across_a_stop(spark, market, tmp_path, workspace):
+    deliveries, files = market["price_bars"], market["landed_files"]
+    data_dir = write_tables(tmp_path / "in", price_bars=deliveries[::2], landed_files=files[15:])
     before = history.bar_store_upsert(spark, data_dir, workspace.folder).count()
-    add_file(data_dir, "landed_files", market["landed_files"][:15])
+    write_tables(data_dir, price_bars=deliveries[1::2], landed_files=files[:15])
     with dying_in("bar_store"):
         history.bar_store_upsert(spark, data_dir, workspace.folder)
-    assert workspace.partitioned("bar_store", "bar_month").read().count() == before
+    assert workspace.merged("bar_store", merge_entries).read().count() == before
     merged = history.bar_store_upsert(spark, data_dir, workspace.folder)
     assert_same_rows(merged, run_sql(data_dir, history_sql.BAR_STORE_UPSERT))
 
@@ -212,9 +250,10 @@ def test_one_symbol_and_range_of_the_latest_bars_can_be_read_alone(spark, awkwar
     assert_same_rows(chosen, latest.where("symbol = 'ALFA' AND bar_time BETWEEN '2020-01-06' AND '2020-01-09'"))
 
 
-def test_without_a_moment_the_delivery_store_gives_the_latest_bars(spark, awkward_dir):
+def test_without_a_moment_the_delivery_store_gives_the_latest_bars(spark, awkward_dir, out_dir):
+    history.bars_as_of(spark, awkward_dir, out_dir)
     latest = run_sql(awkward_dir, history_sql.LATEST_BARS).drop_columns(["deliveries", "corrected"])
-    assert_same_rows(history.bars_as_of(spark, awkward_dir, as_of=None).drop("superseded_at"), latest)
+    assert_same_rows(history.read_bars_as_of(spark, out_dir, as_of=None).drop("superseded_at"), latest)
 
 
 def test_every_version_of_a_file_stays_readable_after_it_is_replaced(spark, tmp_path, out_dir):
@@ -251,7 +290,7 @@ def test_next_step_forecasts_are_upserted_by_symbol_and_last_bar(spark, market,
     add_file(data_dir, "model_store", [newer])
     second = by_key(forecasts.next_step_forecast(spark, data_dir, workspace.folder), "symbol", "last_time")
 
-    stored = workspace.partitioned("next_step_forecasts", "last_year").read().drop("last_year")
+    stored = workspace.keyed("next_step_forecasts", ["symbol", "last_time"]).read()
     assert by_key(stored, "symbol", "last_time") == first | second
     assert stored.count() == len(first) + 1 and stored.where(F.col("model_id") == 777).count() == 1
 
@@ -266,14 +305,23 @@ def test_a_response_is_a_list_of_one_element_lists_or_a_message(spark, awkward_d
         assert ("message" in response) == (expected is None)
 
 
-def test_retraining_waits_for_a_csv_file(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_retraining_run_that_found_no_file_retrains_when_it_is_resumed(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(retraining, "POLL_SECONDS", 0.1)
     folder = tmp_path / "landing"
     folder.mkdir()
     draft = folder / "ALFA.part"
     draft.write_text(bar_file([50 + day % 7 for day in range(60)]))
-    assert retraining.retrain_run(spark, awkward_dir, landing_dir=str(folder), wait_seconds=0.3).isEmpty()
+    arguments = (spark, awkward_dir, str(tmp_path / "out"), 1, str(folder))
+    with pytest.raises(TimeoutError):
+        retraining.retrain_run(*arguments, wait_seconds=0.3)
 
     threading.Timer(1.5, lambda: (folder / "ALFA.csv").hardlink_to(draft)).start()
-    (retrained,) = retraining.retrain_run(spark, awkward_dir, landing_dir=str(folder), wait_seconds=None).collect()
+    (retrained,) = retraining.retrain_run(*arguments).collect()
     assert (retrained.symbol, retrained.window_count) == ("ALFA", 10)
+
+
+def test_a_table_without_a_csv_file_leaves_the_retraining_run_unfinished(spark, market, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "in", model_store=market["model_store"], landed_files=[])
+    assert retraining.retrain_run(spark, data_dir, out_dir, run_id=1).isEmpty()
+    add_file(data_dir, "landed_files", market["landed_files"])
+    assert not retraining.retrain_run(spark, data_dir, out_dir, run_id=1).isEmpty()

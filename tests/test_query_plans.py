@@ -1,17 +1,21 @@
 """Properties of the physical plans on which the jobs' cost at scale depends."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from barcast.operators import chunks, groups
 from barcast.operators.bars import price_series
 from barcast.operators.preparation import prepare
 from barcast.operators.windows import series_windows
-from barcast.plans import cleaning, datasets, forecasts, history
+from barcast.plans import accuracy, cleaning, datasets, forecasts, history
+from barcast.sinks.scratch import materialize
+from barcast.sinks.tables import Table
 from barcast.sources.landing import landed_bars
 from barcast.sources.tables import read_table
-from tests.support import groups_limited_to
+from tests.support import AWKWARD_GROUP_ROWS, groups_limited_to
 
 
 @pytest.fixture
@@ -40,6 +44,33 @@ def test_six_outlier_filters_in_a_row_share_one_shuffle(spark, awkward_dir, plan
     assert count_of("Exchange", plan_of(cleaning.iqr_filter_sequential(spark, awkward_dir))) == 1
 
 
+def test_the_rows_of_hot_symbols_are_read_from_the_source_once(spark, awkward_dir, monkeypatch):
+    written = mock.Mock(wraps=materialize)
+    for module in (chunks, groups):
+        monkeypatch.setattr(module, "materialize", written)
+    with groups_limited_to(spark, AWKWARD_GROUP_ROWS):
+        cleaning.iqr_filter_sequential(spark, awkward_dir)
+    reads_source = [any("price_bars" in path for path in call.args[0].inputFiles()) for call in written.call_args_list]
+    assert reads_source == [True] + 6 * [False]
+
+
+def test_short_series_are_shuffled_once_also_beside_a_hot_symbol(spark, awkward_dir, plan_of):
+    with groups_limited_to(spark, AWKWARD_GROUP_ROWS), mock.patch.object(Table, "write", autospec=True) as write:
+        write.side_effect = InterruptedError
+        with pytest.raises(InterruptedError):
+            datasets.supervised_dataset_build(spark, awkward_dir)
+    plan = plan_of(write.call_args.args[1])
+    tree = plan.split("\n\n")[0]
+    above, short_series = tree.split("Union")[0], tree.split("Union")[1].split("Scan parquet")[0]
+    assert (above.count("Exchange"), short_series.count("Exchange")) == (0, 1)
+
+
+def test_forecasts_meet_their_actuals_without_a_count_of_their_keys(spark, awkward_dir):
+    with mock.patch.object(groups.LargeKeys, "find") as count_keys:
+        accuracy.actual_vs_forecast(spark, awkward_dir)
+    count_keys.assert_not_called()
+
+
 def test_the_newest_prices_are_picked_before_they_are_shuffled(spark, awkward_dir, plan_of):
     assert re.search(r"row_number\(\), 50, Partial", plan_of(forecasts.multi_step_forecast(spark, awkward_dir)))
 

@@ -6,7 +6,9 @@ import threading
 import time
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from barcast.plans.landing_sql import LANDED_QUARANTINE
 from barcast.plans.serving_sql import UPLOAD_RESPONSES
 from barcast.sinks.workspace import Workspace
 from barcast.streaming import bars, bars_sql, landing, landing_sql, serving, serving_sql, ticks, ticks_sql
-from tests.market import bar_file, numbered, walk
+from tests.market import WEEKDAYS, bar, bar_file, numbered, walk
 from tests.support import add_file, assert_same_rows, by_key, dying_in, groups_limited_to, run_sql, write_tables
 
 
@@ -77,7 +79,7 @@ def test_lag_windows(spark, market, with_a_stop, feed_dir, out_dir):
     with groups_limited_to(spark, 350):
         result = with_a_stop(bars.stream_lag_windows, "tails", price_bars=arrivals)
     assert_same_rows(result, run_sql(feed_dir, bars_sql.STREAM_LAG_WINDOWS))
-    tails = Workspace(spark, out_dir).within("stream_lag_windows").table("tails").read()
+    tails = bars.tails_of(Workspace(spark, out_dir).within("stream_lag_windows")).read()
     assert tails.groupBy("symbol").count().agg(F.max("count")).first()[0] == 50
 
 
@@ -164,29 +166,99 @@ def test_a_batch_that_was_written_but_not_marked_as_done_is_not_applied_twice(sp
         assert_same_rows(job(spark, awkward_dir, out_dir), run_sql(awkward_dir, statement))
 
 
-def test_a_watched_folder_of_real_files_is_loaded_as_they_land_however_old_they_are(spark, tmp_path, out_dir):
-    folder = tmp_path / "landing"
-    folder.mkdir()
-    ingest = partial(landing.stream_landing_ingest, spark, "unused", out_dir, landing_dir=str(folder))
-    assert ingest().count() == 0
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (bars.stream_bar_dedup, bars_sql.STREAM_BAR_DEDUP),
+        (bars.stream_lag_windows, bars_sql.STREAM_LAG_WINDOWS),
+        (bars.stream_bar_scoring, bars_sql.STREAM_BAR_SCORING),
+    ],
+    ids=["dedup", "windows", "scoring"],
+)
+def test_unordered_files_in_small_batches_give_the_rows_of_one_batch(spark, market, feed_dir, out_dir, job, statement):
+    add_file(feed_dir, "model_store", market["model_store"])
+    for part in shuffled(market["price_bars"]):
+        add_file(feed_dir, "price_bars", part)
+    assert_same_rows(job(spark, feed_dir, out_dir, files_per_batch=1), run_sql(feed_dir, statement))
+    backlog = Workspace(spark, out_dir).within(job.__name__).table("backlog").read()
+    assert backlog.select("batch_no").distinct().count() == 3
+
+
+def test_every_priced_tick_is_counted_or_set_aside_in_whatever_order_it_is_read(spark, market, feed_dir, out_dir):
+    for part in shuffled(market["trade_ticks"]):
+        add_file(feed_dir, "trade_ticks", part)
+    result = ticks.stream_tick_bars(spark, feed_dir, out_dir, files_per_batch=1)
+    assert_same_rows(result, run_sql(feed_dir, ticks_sql.STREAM_TICK_BARS))
+
+    set_aside = Workspace(spark, out_dir).within("stream_tick_bars").ledger("late_ticks").read()
+    priced = run_sql(feed_dir, "SELECT DISTINCT tick_id FROM trade_ticks WHERE NOT isnan(price)").num_rows
+    assert result.agg(F.sum("tick_count")).first()[0] + set_aside.where("price IS NOT NULL").count() == priced
+
+
+def test_a_delivery_that_turns_up_after_its_bar_is_forgotten_is_set_aside(spark, feed_dir, out_dir):
+    old, recent, again = numbered([bar("A", WEEKDAYS[day], 1.0) for day in (0, 100, 0)], "bar_id")
+    bars.stream_bar_dedup(spark, write_tables(feed_dir, price_bars=[old, recent]), out_dir)
+    passed = bars.stream_bar_dedup(spark, write_tables(feed_dir, price_bars=[again]), out_dir)
+    set_aside = Workspace(spark, out_dir).within("stream_bar_dedup").ledger("out_of_order_bars").read()
+    assert (by_key(passed, "bar_id").keys(), by_key(set_aside, "bar_id").keys()) == ({1, 2}, {3})
+
 
+@pytest.mark.parametrize(
+    "job", [bars.stream_bar_dedup, bars.stream_bar_upsert, bars.stream_lag_windows, serving.stream_forecast_accuracy]
+)
+def test_a_batch_of_one_bar_writes_no_other_rows(spark, market, feed_dir, out_dir, job):
+    job(spark, write_tables(feed_dir, price_bars=market["price_bars"], forecast_log=market["forecast_log"]), out_dir)
+    before = set(Path(out_dir).rglob("*.parquet"))
+    newest = max(row["received_at"] for row in market["price_bars"])
+    job(spark, write_tables(feed_dir, price_bars=[{"bar_id": -1, **bar("BETA", newest, 1.0)}]), out_dir)
+    added = set(Path(out_dir).rglob("*.parquet")) - before
+    written = [row for path in added for row in pq.read_table(path).to_pylist()]
+    assert 1 <= len(written) <= 2 and {row["symbol"] for row in written} == {"BETA"}
+
+
+@pytest.fixture
+def folder(tmp_path):
+    (tmp_path / "landing").mkdir()
+    return tmp_path / "landing"
+
+
+@pytest.fixture
+def ingest(spark, folder, out_dir):
+    return partial(landing.stream_landing_ingest, spark, "unused", out_dir, landing_dir=str(folder))
+
+
+def test_a_file_that_is_rewritten_in_place_is_loaded_once_more(folder, ingest):
+    (folder / "A [1].csv").write_text(bar_file([1.5]))
+    (folder / "B.csv").write_text(bar_file([9.5]))
+    with dying_in("bars"):
+        ingest()
+    (folder / "A [1].csv").write_text(bar_file([2.5, 3.5]))
+    for files_per_batch in (1, None):
+        loaded = ingest(files_per_batch=files_per_batch)
+        assert sorted(row.open_price for row in loaded.collect()) == [1.5, 2.5, 3.5, 9.5]
+
+
+def test_a_watched_folder_of_real_files_is_loaded_as_they_land_however_old_they_are(spark, folder, ingest, out_dir):
+    def wait_until(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    assert ingest().count() == 0
+    loaded = Workspace(spark, out_dir).within("stream_landing_ingest").ledger("loaded_files")
     (folder / "ALFA.csv").write_text(bar_file([1.5, 2.5]))
     watcher = threading.Thread(target=lambda: ingest(continuous=True))
     watcher.start()
     try:
-        deadline = time.monotonic() + 60
-        while not any(query.recentProgress for query in spark.streams.active) and time.monotonic() < deadline:
-            time.sleep(0.2)
-        (tmp_path / "second").mkdir()
-        (tmp_path / "second" / "ALFA.csv").write_text(bar_file([3.5]))
-        last_year = time.time() - 365 * 86_400
-        os.utime(tmp_path / "second" / "ALFA.csv", (last_year, last_year))
-        (tmp_path / "second").rename(folder / "second")
-        (query,) = spark.streams.active
-        query.processAllAvailable()
+        wait_until(lambda: any(query.recentProgress for query in spark.streams.active))
+        draft, last_year = folder.parent / "ALFA.csv", time.time() - 365 * 86_400
+        draft.write_text(bar_file([3.5]))
+        os.utime(draft, (last_year, last_year))
+        (folder / "ALFA_again.csv").hardlink_to(draft)
+        wait_until(lambda: loaded.version == 3)
     finally:
         for query in spark.streams.active:
             query.stop()
         watcher.join()
-    loaded = ingest()
-    assert sorted(loaded.select("symbol", "open_price").collect()) == [("ALFA", 1.5), ("ALFA", 2.5), ("ALFA", 3.5)]
+    assert sorted(ingest().select("symbol", "open_price").collect()) == [("ALFA", 1.5), ("ALFA", 2.5), ("ALFA", 3.5)]

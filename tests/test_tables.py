@@ -2,13 +2,17 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from barcast import filesystem
+from barcast.functions.times import moment
 from barcast.sinks import scratch
+from barcast.sinks.tables import COMPACTION_PARTS
 from barcast.sinks.workspace import Workspace
-from tests.support import dying_in
+from tests.support import assert_same_rows, dying_in
 
 
 @pytest.fixture
@@ -44,7 +48,7 @@ def test_a_label_is_written_once_and_matched_whole(spark, workspace):
     ledger = workspace.ledger("numbers")
     ledger.append(spark.range(1), label="batch-11")
     assert ids(ledger.append(spark.range(9), label="batch-11")) == [0]
-    assert not any(map(ledger.folders, ["batch-1", "11"]))
+    assert not any(map(ledger.has, ["batch-1", "11"]))
 
 
 def test_an_empty_partitioned_version_keeps_its_columns(spark, workspace):
@@ -53,16 +57,61 @@ def test_an_empty_partitioned_version_keeps_its_columns(spark, workspace):
     assert workspace.table("numbers").read().dtypes == rows.dtypes
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, workspace):
-    def rows(start, stop, note):
-        return spark.range(start, stop).select("id", F.lit(note).alias("note"), F.expr("id div 10").alias("tens"))
+def noted(spark, start, stop, note):
+    return spark.range(start, stop).select("id", F.lit(note).alias("note"), F.expr("id div 10").alias("tens"))
 
+
+def test_a_write_replaces_only_the_partitions_it_holds(spark, workspace):
     table = workspace.partitioned("numbers", "tens")
-    table.upsert(rows(0, 25, "old"), ["id"])
-    table.upsert(rows(23, 32, "new"), ["id"])
-    table.upsert(rows(0, 0, "none"), ["id"])
-    assert sorted(table.read().collect()) == sorted(rows(0, 23, "old").union(rows(23, 32, "new")).collect())
-    assert {value: folder[-1] for value, folder in table.partitions().items()} == dict(zip("0123", "1122"))
+    for rows in (noted(spark, 0, 25, "old"), noted(spark, 23, 32, "new"), noted(spark, 0, 0, "none")):
+        table.replace(rows)
+    assert_same_rows(table.read(), noted(spark, 0, 20, "old").union(noted(spark, 23, 32, "new")))
+    assert table.partitions() == list("0123")
+
+
+def test_an_upsert_writes_only_its_own_rows(spark, workspace):
+    table = workspace.keyed("numbers", ["id"])
+    for rows in (noted(spark, 0, 25, "old"), noted(spark, 23, 32, "new"), noted(spark, 0, 0, "none")):
+        table.upsert(rows)
+    assert_same_rows(table.read(), noted(spark, 0, 23, "old").union(noted(spark, 23, 32, "new")))
+    assert [spark.read.parquet(folder).count() for folder in table.folders()] == [25, 9, 0]
+
+
+def test_many_small_writes_leave_few_folders_and_do_not_rewrite_a_large_one(spark, workspace):
+    table = workspace.keyed("numbers", ["id"])
+    table.upsert(noted(spark, 0, 50_000, "old"))
+    (large,) = table.folders()
+    for batch in [*range(20), 3]:
+        table.upsert(noted(spark, batch % 2, batch % 2 + 1, f"batch {batch}"), label=f"batch-{batch}")
+        assert len(table.folders()) <= COMPACTION_PARTS and large in table.folders()
+    assert dict(table.read().groupBy("note").count().collect()) == {"old": 49_998, "batch 18": 1, "batch 19": 1}
+
+
+def test_a_look_around_a_time_opens_only_the_folders_of_that_time(spark, workspace):
+    def on_day(day):
+        return spark.range(day, day + 1).withColumn("at", moment(f"2023-01-0{day} 12:00:00"))
+
+    ledger = workspace.ledger("numbers", time="at")
+    for day in (1, 2, 3):
+        ledger.append(on_day(day))
+    around = ledger.appended_around(on_day(2))
+    assert ids(around) == [2] and all(ledger.folders()[1] in path for path in around.inputFiles())
+    assert ids(ledger.unseen(on_day(4), ["id"])) == [4]
+
+
+def test_writers_that_reach_for_the_same_version_both_keep_their_rows(spark, workspace):
+    ledger, rows = workspace.ledger("numbers"), spark.range(1)
+    write_text, rivals = filesystem.write_text, [spark.range(1, 2)]
+
+    def overtaken(session, path, text):
+        if "/versions/" in path and rivals:
+            workspace.ledger("numbers").append(rivals.pop())
+        write_text(session, path, text)
+
+    with mock.patch.object(filesystem, "write_text", overtaken):
+        ledger.append(rows, label="slow")
+    assert ids(ledger.read()) == [0, 1] and ledger.version == 2 and ledger.has("slow")
+    assert ledger.new_revision() != ledger.new_revision()
 
 
 def test_a_step_runs_until_it_has_succeeded_once_and_logs_each_attempt(spark, workspace):
