@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.frames import Stored, store
+from barcast.llm.frames import Stored, store, uses
 
 LINK_SCHEMA = "one long, other long"
 
@@ -31,15 +31,16 @@ def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS,
 
     leaders = store(_leaders(edges.rows, seed))
     contracted = edges.rows
-    for end in ("one", "other"):
-        contracted = contracted.join(leaders.lookup(F.col("id").alias(end), "leader"), end)
-        contracted = contracted.withColumn(end, F.col("leader")).drop("leader")
+    for end, far_end in (("one", "other"), ("other", "one")):
+        named = leaders.select(F.col("id").alias(end), F.col("leader").alias(f"{end}_leader"), "uses")
+        contracted = named.attach_to(contracted, end, spread_by=[far_end]).drop("uses")
+    contracted = contracted.select("one_leader", "other_leader").toDF("one", "other")
     upper = connected_components(contracted, max_task_links, seed + 1)
 
-    joined = leaders.rows.join(upper.lookup(F.col("id").alias("leader"), "component"), "leader", "left")
+    joined = upper.select(F.col("id").alias("leader"), "component").attach_to(leaders.rows, "leader", "left")
     labelled = store(joined.select("id", F.coalesce("component", "leader").alias("label"))).rows
-    smallest = store(labelled.groupBy("label").agg(F.min("id").alias("component")))
-    return store(labelled.join(smallest.lookup(), "label").select("id", "component"))
+    smallest = store(labelled.groupBy("label").agg(F.min("id").alias("component"), uses()))
+    return store(smallest.attach_to(labelled, "label").select("id", "component"))
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -48,7 +49,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     both_ways = edges.union(edges.select("other", "one"))
     first = F.min(F.least(ranked("one"), ranked("other")))
-    return both_ways.groupBy(F.col("one").alias("id")).agg(first["node"].alias("leader"))
+    return both_ways.groupBy(F.col("one").alias("id")).agg(first["node"].alias("leader"), uses())
 
 
 def smallest_reachable(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm.batches import matrix_rows, slice_bounds
 from barcast.llm.components import connected_components, smallest_reachable
-from barcast.llm.frames import Stored, map_tiles, store, tile_sides, tiles
+from barcast.llm.frames import Stored, map_tiles, store, tile_sides, tiles, uses
 from barcast.session import shuffle_width
 
 SORTED_ROWS_PER_TASK = 250_000
@@ -185,15 +185,15 @@ def _link_counts(usable: DataFrame, components: Stored, threshold: float) -> Sto
     """
     members = usable.join(components.lookup("id", F.col("component").alias("group")), "id")
     centre = vector_to_array(Summarizer.sum(array_to_vector("vector")))
-    centres = store(members.groupBy("group").agg(centre.alias("centre")), row_size=F.ceil(F.size("centre") / 4))
+    centres = store(members.groupBy("group").agg(centre.alias("centre"), uses()), row_size=F.ceil(F.size("centre") / 4))
     cosine = F.try_divide(_dot("vector", "centre"), F.sqrt(_dot("vector", "vector") * _dot("centre", "centre")))
     is_central = cosine.between(math.sqrt((1 + threshold) / 2) + _ROUNDING, 1 + _ROUNDING)
-    members = members.join(centres.lookup(), "group").withColumn("settled", F.coalesce(is_central, F.lit(False)))
+    members = centres.attach_to(members, "group").withColumn("settled", F.coalesce(is_central, F.lit(False)))
     members = store(members.select("group", "id", "settled", "vector")).rows
 
     central = members.where("settled")
-    peers = store(central.groupBy("group").agg((F.count("*") - 1).alias("n_links")))
-    implied = central.join(peers.lookup(), "group").select("group", "id", "n_links")
+    peers = store(central.groupBy("group").agg(uses()))
+    implied = peers.attach_to(central, "group").select("group", "id", (F.col("uses") - 1).alias("n_links"))
     in_tiles = tiles(members, F.lit(1 / BLOCK_VECTORS))
     counted = map_tiles(in_tiles, partial(_count_tile, threshold), "group long, id long, n_links long")
     totals = implied.union(counted).groupBy("id", F.col("group").alias("component"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -18,6 +18,9 @@ from barcast.sinks.scratch import materialize
 # Rows of a few numbers each, so a broadcast stays below about 50 MB.
 MAX_BROADCAST_ROWS = 500_000
 
+# In a shuffled join, the rows of one key are split into parts of about this many.
+ROWS_PER_SALT = 100_000
+
 TILE = ("group", "low_block", "high_block")
 
 
@@ -29,14 +32,43 @@ class Stored:
     size: int
 
     def lookup(self, *columns: str | Column) -> DataFrame:
-        """A few fixed-width columns, by default all, as the side of a join that has one row per key.
+        """Some columns, by default all, as the side of a join that has one row per key.
 
-        They are broadcast if the table is small. Otherwise both sides are shuffled afresh, which is what lets
-        adaptive execution split the partition of a hot key.
+        They are broadcast if the table is small, and otherwise shuffled. Use :meth:`attach_to` if a key may be hot.
         """
         rows = self.rows.select(*columns or "*")
         return F.broadcast(rows) if self.size <= MAX_BROADCAST_ROWS else rows.hint("shuffle_hash")
 
+    def select(self, *columns: str | Column) -> Stored:
+        return Stored(self.rows.select(*columns), self.size)
+
+    def where(self, condition: Column) -> Stored:
+        return Stored(self.rows.where(condition), self.size)
+
+    def attach_to(self, rows: DataFrame, key: str, how: str = "inner", spread_by: Sequence[str] = ("id",)) -> DataFrame:
+        """Join ``rows``, any share of which may have the same ``key``, to this table, which has one row per key.
+
+        The table's column ``uses`` says about how many rows have each key; without it they are counted. If the table
+        is too large to broadcast, the rows of a hot key are salted by ``spread_by``, and its one row is repeated.
+        """
+        if self.size <= MAX_BROADCAST_ROWS:
+            return rows.join(self.lookup(), key, how)
+        counts = self.rows if "uses" in self.rows.columns else rows.groupBy(key).agg(uses())
+        salts = counts.select(key, F.ceil(F.col("uses") / ROWS_PER_SALT).alias("salts"))
+        hot = store(salts.where("salts > 1"))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            return side.join(hot.lookup(), key, "left").fillna({"salts": 1}).withColumn("salt", salt).drop("salts")
+
+        spread = salted(rows, F.pmod(F.xxhash64(*spread_by), "salts"))
+        repeated = salted(self.rows, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+        return spread.join(repeated.hint("shuffle_hash"), [key, "salt"], how).drop("salt")
+
+
+def uses() -> Column:
+    """An aggregate: the number of rows with a key, under the name that ``Stored.attach_to`` looks for."""
+    return F.count("*").alias("uses")
+
 
 def store(rows: DataFrame, row_size: Column | None = None) -> Stored:
     """Write ``rows`` to the shared folder, where they outlive any executor. A row counts as 1 or as ``row_size``."""
@@ -73,11 +105,11 @@ def tiles(members: DataFrame, share: Column) -> DataFrame:
     def blocks_of(condition: Column) -> Column:
         return F.ceil(F.sum(F.when(condition, F.least(share, F.lit(1.0))).otherwise(0)))
 
-    counts = members.groupBy("group").agg(blocks_of(~settled).alias("open"), blocks_of(settled).alias("closed"))
+    counts = members.groupBy("group").agg(blocks_of(~settled).alias("open"), blocks_of(settled).alias("closed"), uses())
     open_blocks, closed_blocks, draw = F.col("open"), F.col("closed"), F.xxhash64("id")
     block = F.when(settled, open_blocks + F.pmod(draw, closed_blocks)).otherwise(F.pmod(draw, open_blocks))
     met_blocks = F.when(settled, open_blocks).otherwise(open_blocks + closed_blocks)
-    placed = members.join(store(counts.where(open_blocks > 0)).lookup(), "group").select(
+    placed = store(counts.where(open_blocks > 0)).attach_to(members, "group").select(
         *members.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), met_blocks - 1)).alias("other")
     )
     return placed.select(

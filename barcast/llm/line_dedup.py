@@ -7,9 +7,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.frames import Stored, join_privately, private_name, store
+from barcast.llm.frames import Stored, join_privately, private_name, store, uses
 
 _PADDING = " \t\r\f\v"
+_OCCURRENCE = ("id", "text_hash", "line_no")
 
 # An estimate is trusted when it lies this many standard errors from the threshold.
 _STANDARD_ERRORS = 6
@@ -49,7 +50,7 @@ def remove_boilerplate_lines(
     content = F.btrim("line", F.lit(_PADDING))
     lines = store(lines.where(content != "").select(*keys, "site", "line_no", F.xxhash64(content).alias("line"))).rows
 
-    unwanted = lines.join(_widespread_lines(lines, min_sites, precision).lookup(), "line")
+    unwanted = _widespread_lines(lines, min_sites, precision).attach_to(lines, "line", spread_by=_OCCURRENCE)
     if keep_first:
         unwanted = unwanted.where(~F.col("id").eqNullSafe(F.col("first_id")))
     removals = store(unwanted.groupBy(*keys).agg(F.collect_set("line_no").alias("line_nos")), F.size("line_nos"))
@@ -69,13 +70,14 @@ def _widespread_lines(lines: DataFrame, min_sites: int, precision: int) -> Store
     """The hash of each line that is on enough sites, with the smallest id of a document that has it."""
     margin = 1 + min_sites * _STANDARD_ERRORS * 1.04 / math.sqrt(2**precision)
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", precision))
-    spread = lines.groupBy("line").agg(estimate.alias("estimate"), F.min("id").alias("first_id"))
+    spread = lines.groupBy("line").agg(estimate.alias("estimate"), F.min("id").alias("first_id"), uses())
     possible = store(spread.where(F.col("estimate") >= min_sites - margin))
 
     is_certain = F.col("estimate") > min_sites + margin
-    doubtful = lines.join(possible.lookup().where(~is_certain), "line").groupBy("line", "first_id")
-    confirmed = doubtful.agg(F.count_distinct("site").alias("sites")).where(F.col("sites") >= min_sites)
-    return store(possible.rows.where(is_certain).drop("estimate").unionByName(confirmed.drop("sites")))
+    doubtful = possible.where(~is_certain).attach_to(lines, "line", spread_by=_OCCURRENCE)
+    counted = doubtful.groupBy("line", "first_id", "uses").agg(F.count_distinct("site").alias("sites"))
+    confirmed = counted.where(F.col("sites") >= min_sites).drop("sites")
+    return store(possible.rows.where(is_certain).drop("estimate").unionByName(confirmed))
 
 
 def _without_lines(text: Column, line_nos: Column) -> Column:

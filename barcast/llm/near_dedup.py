@@ -18,7 +18,7 @@ from xxhash import xxh3_128_digest
 
 from barcast.llm.batches import as_text, document_slices, matrix_rows
 from barcast.llm.components import LINK_SCHEMA, connected_components
-from barcast.llm.frames import TILE, Stored, join_privately, map_tiles, private_name, store, tile_sides, tiles
+from barcast.llm.frames import TILE, Stored, join_privately, map_tiles, private_name, store, tile_sides, tiles, uses
 from barcast.llm.minhash import SKETCH_WORDS, MinHasher, sketch_distances
 
 # A block of a tile is full with this many documents, or with this many shingles.
@@ -60,11 +60,10 @@ def near_duplicate_groups(
         return map_tiles(candidates.join(needed, "id"), partial(_confirm, hasher), LINK_SCHEMA)
 
     components = connected_components(confirmed(_pivot_candidates(colliding.rows, hasher)))
-    remaining = store(_remaining_candidates(colliding.rows, components, hasher))
-    if remaining.size:
-        components = connected_components(confirmed(remaining.rows).union(components.rows))
+    if (remaining := _remaining_candidates(colliding.rows, components, hasher)) is not None:
+        components = connected_components(confirmed(remaining).union(components.rows))
 
-    labelled = sketches.join(components.lookup(F.col("id").alias("original"), "component"), "original", "left")
+    labelled = components.select(F.col("id").alias("original"), "component").attach_to(sketches, "original", "left")
     component = F.coalesce("component", "original")
     kept = F.col("id") == component
     return labelled.select(
@@ -109,18 +108,18 @@ def _sketch(texts: DataFrame, hasher: MinHasher) -> DataFrame:
 def _with_originals(sketches: DataFrame) -> DataFrame:
     """Add ``original``, the smallest id with the same set of shingles. Empty sets are their own originals."""
     sets = sketches.where(F.col("n_shingles") > 0).groupBy("fingerprint")
-    repeated = store(sets.agg(F.min("id").alias("original"), F.count("*").alias("copies")).where("copies > 1"))
-    joined = sketches.join(repeated.lookup("fingerprint", "original"), "fingerprint", "left")
-    return joined.withColumn("original", F.coalesce("original", "id"))
+    repeated = store(sets.agg(F.min("id").alias("original"), uses()).where("uses > 1"))
+    joined = repeated.attach_to(sketches, "fingerprint", "left")
+    return joined.withColumn("original", F.coalesce("original", "id")).drop("fingerprint", "uses")
 
 
 def _colliding(sketches: DataFrame) -> Stored:
     """The sketches that share a band with another, with those ``buckets`` and the total of their sizes."""
     members = sketches.select("id", F.explode("bands").alias("bucket"))
-    shared = store(members.groupBy("bucket").count().where("count > 1"))
-    collisions = members.join(shared.lookup(), "bucket").groupBy("id")
-    collisions = collisions.agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("collisions"))
-    return store(collisions.join(sketches.drop("fingerprint", "original"), "id"))
+    shared = store(members.groupBy("bucket").agg(uses()).where("uses > 1"))
+    collisions = shared.attach_to(members, "bucket").groupBy("id")
+    collisions = collisions.agg(F.collect_list("bucket").alias("buckets"), F.sum("uses").alias("collisions"))
+    return store(collisions.join(sketches.drop("original"), "id"))
 
 
 def _block_share(n_shingles: Column) -> Column:
@@ -134,11 +133,11 @@ def _pivot_candidates(colliding: DataFrame, hasher: MinHasher) -> DataFrame:
     """
     members = colliding.select("id", "collisions", "n_shingles", "sketch", F.explode("buckets").alias("bucket"))
     central = F.max_by(F.struct("id", "collisions", "n_shingles", "sketch"), F.struct("collisions", "id"))
-    pivots = store(members.groupBy("bucket").agg(central.alias("pivot")), row_size=F.lit(3))
+    pivots = store(members.groupBy("bucket").agg(central.alias("pivot"), uses()), row_size=F.lit(3))
 
     pivot = F.col("pivot")
     distance = sum(F.bit_count(F.col("sketch")[word].bitwiseXOR(pivot["sketch"][word])) for word in range(SKETCH_WORDS))
-    close = members.join(pivots.lookup(), "bucket").where(distance <= hasher.max_distance)
+    close = pivots.attach_to(members, "bucket").where(distance <= hasher.max_distance)
     block = F.pmod(F.xxhash64("id"), F.ceil(pivot["collisions"] * _block_share(pivot["n_shingles"])))
     spokes = close.select(pivot["id"].alias("group"), block.alias("low_block"), block.alias("high_block"), "id")
     stars = spokes.where("id != group").groupBy(*TILE).agg(F.collect_set("id").alias("partners"))
@@ -147,23 +146,25 @@ def _pivot_candidates(colliding: DataFrame, hasher: MinHasher) -> DataFrame:
     return rows.select(*TILE, "id", F.col("id").alias("component"), partners.alias("partners"))
 
 
-def _remaining_candidates(colliding: DataFrame, components: Stored, hasher: MinHasher) -> DataFrame:
-    """Tiles with every pair that shares a bucket, is not connected yet, and has close odd sketches."""
+def _remaining_candidates(colliding: DataFrame, components: Stored, hasher: MinHasher) -> DataFrame | None:
+    """Tiles with every pair that shares a bucket, is not connected yet and has close odd sketches, if there is one."""
     members = colliding.join(components.lookup(), "id", "left").withColumn("component", F.coalesce("component", "id"))
     members = members.withColumn("group", F.explode("buckets"))
     parts = members.groupBy("group", "component").count().groupBy("group")
     buckets = parts.agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
         F.count("*").alias("components"),
-        F.sum("count").alias("members"),
+        F.sum("count").alias("uses"),
     )
     # The only pair of a bucket of two includes its pivot, and has been examined.
-    mixed = store(buckets.where("components > 1 AND members > 2").select("group", "largest"))
+    mixed = store(buckets.where("components > 1 AND uses > 2").drop("components"))
     if not mixed.size:
-        return colliding.sparkSession.createDataFrame([], _CANDIDATE_SCHEMA).limit(0)
-    unresolved = members.join(mixed.lookup(), "group").withColumn("settled", F.col("component") == F.col("largest"))
+        return None
+    unresolved = mixed.attach_to(members, "group").withColumn("settled", F.col("component") == F.col("largest"))
     unresolved = unresolved.select("group", "id", "settled", "component", "n_shingles", "bands", "sketch")
-    return map_tiles(tiles(unresolved, _block_share(F.col("n_shingles"))), partial(_screen, hasher), _CANDIDATE_SCHEMA)
+    in_tiles = tiles(unresolved, _block_share(F.col("n_shingles")))
+    candidates = store(map_tiles(in_tiles, partial(_screen, hasher), _CANDIDATE_SCHEMA))
+    return candidates.rows if candidates.size else None
 
 
 def _screen(hasher: MinHasher, members: list[dict]) -> Iterator[tuple]:

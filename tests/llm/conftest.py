@@ -4,6 +4,7 @@ from functools import cache
 import pytest
 from tokenizers import Tokenizer
 
+from barcast.llm import frames
 from barcast.llm.vocabulary import load_vocabulary, tokenizer_path
 
 
@@ -18,3 +19,10 @@ def tokenizer_named():
         return load_vocabulary(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
 
     return load
+
+
+@pytest.fixture
+def without_broadcasts(monkeypatch):
+    """Join as on a large corpus: no table is broadcast, and common keys are salted."""
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(frames, "ROWS_PER_SALT", 10)

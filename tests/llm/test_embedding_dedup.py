@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from barcast.llm import embedding_dedup, frames
+from barcast.llm import embedding_dedup
 from barcast.llm.embedding_dedup import embedding_duplicate_groups, passes_needed
 from barcast.session import small_frame
 from tests.llm.corpus import smallest_connected, with_clashes
@@ -31,9 +31,8 @@ def planted_vectors():
     return (rng.permutation(vectors) * rng.uniform(0.1, 9, (len(vectors), 1))).astype(np.float32)
 
 
-def test_links_and_components_are_those_of_all_pairs_with_windows_far_smaller_than_the_groups(spark, monkeypatch):
+def test_windows_far_smaller_than_the_groups_still_give_the_links_of_all_pairs(spark, monkeypatch, without_broadcasts):
     monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 64)
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     vectors = planted_vectors()
     labels = (np.arange(len(vectors)) % 7 == 0).astype(int)
     units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)

@@ -11,11 +11,11 @@ from barcast.llm import frames
 from barcast.llm.components import LINK_SCHEMA, connected_components
 from barcast.session import small_frame
 from tests.llm.corpus import smallest_connected
-from tests.support import records
+from tests.support import assert_same_rows, records, setting
 
 
 @pytest.mark.parametrize("max_task_links", [40, 10_000])
-def test_components_of_a_chain_a_star_and_a_clique(spark, max_task_links):
+def test_components_of_a_chain_a_star_and_a_clique(spark, without_broadcasts, max_task_links):
     ids = random.Random(1).sample(range(-500, 500), 260)
     links = [*zip(ids[:90], ids[1:91]), *((ids[100], leaf) for leaf in ids[101:240]), *combinations(ids[240:], 2)]
     links += [(other, one) for one, other in links[:9]] + [(ids[0], ids[0])]
@@ -41,3 +41,14 @@ def test_only_a_table_within_the_bound_is_broadcast(spark, monkeypatch, capsys):
     for size, join in {5: "BroadcastHashJoin", 6: "ShuffledHashJoin"}.items():
         spark.range(10).join(frames.store(spark.range(size)).lookup(), "id").explain()
         assert join in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_key_is_joined_in_many_tasks(spark, without_broadcasts, how):
+    rows = spark.range(600).withColumn("key", F.when(F.col("id") < 500, 0).when(F.col("id") < 590, F.col("id")))
+    table = frames.store(spark.range(0, 600, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value")))
+    joined = table.attach_to(rows, "key", how)
+    assert_same_rows(joined, rows.join(table.rows, "key", how))
+    with setting(spark, "spark.sql.adaptive.enabled", False):
+        per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) < 300

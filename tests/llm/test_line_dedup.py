@@ -2,14 +2,12 @@
 
 from pyspark.sql import functions as F
 
-from barcast.llm import frames
 from barcast.llm.line_dedup import remove_boilerplate_lines
 from tests.llm.corpus import documents, with_clashes
 from tests.support import assert_same_rows, by_key
 
 
-def test_only_lines_on_enough_sites_go_whatever_the_rows(spark, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+def test_only_lines_on_enough_sites_go_whatever_the_rows(spark, without_broadcasts):
     long = [f"line {number}" for number in range(20_000)]
     cases = [
         (1, "a", "menu\nfirst\n\nlocal\n menu\r", "first\n\nlocal", 5, 2),

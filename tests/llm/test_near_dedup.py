@@ -8,9 +8,17 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from barcast.llm import frames, near_dedup
+from barcast.llm import near_dedup
 from barcast.llm.minhash import MinHasher, sketch_distances
-from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, smallest_connected, with_clashes, with_words_replaced, words
+from tests.llm.corpus import (
+    AWKWARD_TEXTS,
+    documents,
+    prose,
+    smallest_connected,
+    with_clashes,
+    with_words_replaced,
+    words,
+)
 from tests.support import assert_same_rows, by_key
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -49,10 +57,10 @@ def tangled_texts():
 
 
 @pytest.mark.parametrize(("percent", "is_cramped"), [(85, True), (80, False)])
-def test_groups_are_those_of_all_pairs(spark, monkeypatch, percent, is_cramped):
+def test_groups_are_those_of_all_pairs(spark, monkeypatch, request, percent, is_cramped):
     if is_cramped:
         monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 8)
-        monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+        request.getfixturevalue("without_broadcasts")
     texts = tangled_texts()
     groups = near_dedup.near_duplicate_groups(with_clashes(documents(spark, texts)), percent / 100)
     assert by_key(groups, "doc_id") == expected_groups(texts, percent)
