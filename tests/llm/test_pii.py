@@ -44,7 +44,7 @@ def test_viterbi_and_expectations_agree_with_a_list_of_all_paths():
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from(["a", "_", "@", ".", "-", " ", "+1", "(", "7", "1.2", "x@y.z"]), max_size=25).map("".join))
+@given(st.lists(st.sampled_from([*"a_@.- (7", "+1", "1.2", "x@y.z"]), max_size=25).map("".join))
 def test_the_linear_patterns_match_what_the_plain_ones_match(text):
     for kind, (pattern, _) in PATTERNS.items():
         plain = re.finditer(PLAIN_PATTERNS[kind], text)
@@ -74,8 +74,9 @@ def test_long_runs_take_linear_time():
 def examples(count, seed):
     rng, rows = random.Random(seed), []
     for _ in range(count):
-        name, number = prose(rng, 2).title(), f"{rng.randrange(1000):03}-{rng.randrange(100):02}-{rng.randrange(10**4):04}"
-        kind, cue, value = rng.choice([("name", "Dr. ", name), ("id", "", number), (None, "", name), (None, "", "2024")])
+        name, number = prose(rng, 2).title(), "-".join(f"{rng.randrange(10**size):0{size}}" for size in (3, 2, 4))
+        forms = [("name", "Dr. ", name), ("id", "", number), (None, "", name), (None, "", "2024")]
+        kind, cue, value = rng.choice(forms)
         before = f"{prose(rng, rng.randint(0, 6))} {cue}"
         spans = [{"kind": kind, "start": len(before), "end": len(before + value)}] if kind else []
         rows.append((f"{before}{value}{rng.choice('., ')} {prose(rng, rng.randint(0, 6))}", spans))
@@ -84,7 +85,8 @@ def examples(count, seed):
 
 @pytest.fixture(scope="module")
 def tagger(spark):
-    damaged = [(None, None), ("short", [None, {"kind": None, "start": 0, "end": 1}, {"kind": "x", "start": 2, "end": 99}])]
+    unusable = [None, {"kind": None, "start": 0, "end": 1}, {"kind": "x", "start": 2, "end": 99}]
+    damaged = [(None, None), ("short", unusable)]
     return fit_pii_tagger(small_frame(spark, [*examples(400, seed=1), *damaged], LABELLED_SCHEMA))
 
 
@@ -103,7 +105,8 @@ def test_odd_rows_are_kept_and_tagged_spans_never_displace_matched_ones(spark, t
 
 
 def test_without_examples_the_report_has_the_patterns_alone(spark):
-    docs, labelled = documents(spark, ["Dr. Kim Sample, kim@mail.example 192.0.2.1"]), small_frame(spark, [], LABELLED_SCHEMA)
+    docs = documents(spark, ["Dr. Kim Sample, kim@mail.example 192.0.2.1"])
+    labelled = small_frame(spark, [], LABELLED_SCHEMA)
     report = pii_report(docs, labelled)
     (row,) = records(report.selectExpr("*", "base_sha256 = sha2(spans, 256) AS is_all_base").drop("base_sha256"))
     assert list(row.values()) == [0, 1, 1, 0, 0, "email:16:32,ip:33:42", True]

@@ -28,8 +28,8 @@ def test_held_out_documents_are_classified_well_and_with_honest_probabilities(sp
 
 
 def test_words_with_like_neighbours_get_like_vectors_however_the_corpus_is_partitioned(spark):
-    pets, vehicles = [f"my {pet} eats food" for pet in ("cat", "dog")], [f"a {car} needs fuel" for car in ("bus", "van")]
-    docs = documents(spark, [*pets, *vehicles, prose(random.Random(1), 300), None])
+    sentences = ["my cat eats food", "my dog eats food", "a bus needs fuel", "a van needs fuel"]
+    docs = documents(spark, [*sentences, prose(random.Random(1), 300), None])
     vectors = fit_word_vectors(docs)
     cat, dog, bus = vectors.pool(WordSplitter()(pa.array(["cat", "dog", "bus"])))[:, : vectors.table.shape[1]]
     assert cat @ dog > 0.99 and cat @ bus < 0.5

@@ -54,7 +54,7 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, report):
 def test_documents_that_quote_a_whole_item_are_contaminated_and_hardly_any_others(spark, sample_dir):
     quoting = "SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(lower(d.text), lower(b.text))"
     expected = {row["doc_id"] for row in records(run_sql(sample_dir, quoting))}
-    found = {row["doc_id"] for row in records(queries.benchmark_contamination(spark, sample_dir)) if row["contaminated"]}
+    found = {row["doc_id"] for row in records(queries.benchmark_contamination(spark, sample_dir).where("contaminated"))}
     assert expected and expected <= found and len(found) < 1.2 * len(expected)
 
 
