@@ -23,7 +23,8 @@ PENALTIES = [{"regParam": 10.0}, {"regParam": 0.0}]
 def cycles_dir(spark, tmp_path_factory):
     """Two noisy cycles that are long enough for windows in every split, and no model in production."""
     rng, days = np.random.default_rng(0), np.arange(700)
-    prices = {symbol: 50 + 9 * np.sin(days / period) + rng.normal(size=700) for symbol, period in {"A": 3, "B": 40}.items()}
+    periods = {"A": 3, "B": 40}
+    prices = {symbol: 50 + 9 * np.sin(days / period) + rng.normal(size=700) for symbol, period in periods.items()}
     bars = numbered([bar for symbol in prices for bar in daily_bars(symbol, prices[symbol])], "bar_id")
     return write_tables(tmp_path_factory.mktemp("cycles"), price_bars=bars, model_store=[])
 
@@ -50,7 +51,8 @@ def test_an_own_step_and_series_model_are_searched_tested_and_staged(spark, cycl
     (result,) = records(training.training_run(spark, cycles_dir, out_dir, run_id=1, **own))
     windows = prepared_examples(cycles_dir, "symbol", "split_name")
     train, test = (np.diff(windows["B", split][:, -2:]) for split in ("train", "test"))
-    assert result["new_mse"] == pytest.approx(np.mean((test - np.median(train)) ** 2) * train_spans(cycles_dir)["B"] ** 2)
+    errors = (test - np.median(train)) * train_spans(cycles_dir)["B"]
+    assert result["new_mse"] == pytest.approx(np.mean(errors**2))
 
     workspace = Workspace(spark, out_dir)
     assert workspace.run("training", 1).table("trials").read().where("eval_mse > 0").count() == 2
@@ -69,7 +71,8 @@ def test_an_own_pooled_regressor_is_searched_and_trained(spark, cycles_dir):
 
 
 def test_the_search_takes_an_own_regressor(spark, cycles_dir):
-    trials = records(modelling.hyperparameter_search(spark, cycles_dir, estimator=LinearRegression(), settings=PENALTIES))
+    own = {"estimator": LinearRegression(), "settings": PENALTIES}
+    trials = records(modelling.hyperparameter_search(spark, cycles_dir, **own))
     windows = prepared_examples(cycles_dir, "split_name")
     (best,) = (trial for trial in trials if trial["is_best"])
     assert len(trials) == 2 and json.loads(best["params"]) == PENALTIES[1]
@@ -102,7 +105,8 @@ def test_retrained_models_are_checked_released_once_and_then_forecast(spark, awk
     assert_same_rows(registry.models(), models)
 
     windows = examples(awkward_dir, f"({RETRAIN_DATASET_BUILD})", "label", "symbol")
-    opens = f"SELECT symbol, list(price ORDER BY pos) AS prices, scaler_min, scaler_max FROM {SCALED_LANDED} GROUP BY ALL"
+    opens = f"""
+        SELECT symbol, list(price ORDER BY pos) AS prices, scaler_min, scaler_max FROM {SCALED_LANDED} GROUP BY ALL"""
     landed, serving_now = by_key(run_sql(awkward_dir, opens), "symbol"), by_key(registry.latest("production"), "symbol")
     bases, champions = (stored_models(awkward_dir, stage) for stage in ("trained", "production"))
     in_line = "FROM model_store WHERE stage IN ('staging', 'production') ORDER BY stored_at, model_id"

@@ -16,8 +16,8 @@ def rows_of(result, *columns):
     return sorted(map(tuple, result.select(*columns).collect()), key=repr)
 
 
-def files(**texts):
-    landed = [{"file_name": name.replace("_", "."), "file_text": text, "landed_at": NOON} for name, text in texts.items()]
+def files(texts):
+    landed = [{"file_name": name, "file_text": text, "landed_at": NOON} for name, text in texts.items()]
     return numbered(landed, "file_id")
 
 
@@ -28,8 +28,9 @@ def model(symbol, stage, weights, intercept=0.0, year=2020):
 
 
 def test_landed_lines_are_read_by_their_own_header(spark, tmp_path):
-    reordered = "\nVolume,Date,Open\r\n7,2023-01-03,1.5\n\n8,2023-02-30,2\n9,2023-01-04\n,2023-01-05,NaN\n1,2023-01-06,1e3"
-    data_dir = write_tables(tmp_path, landed_files=files(A_csv=reordered, B_csv=HEADER, C_CSV=bar_file([1])))
+    lines = ["7,2023-01-03,1.5", "", "8,2023-02-30,2", "9,2023-01-04", ",2023-01-05,NaN", "1,2023-01-06,1e3"]
+    reordered = "\nVolume,Date,Open\r\n" + "\n".join(lines)
+    data_dir = write_tables(tmp_path, landed_files=files({"A.csv": reordered, "B.csv": HEADER, "C.CSV": bar_file([1])}))
     assert rows_of(landing.landed_csv_ingest(spark, data_dir), "line_no", "bar_date", "open_price", "volume") == [
         (3, date(2023, 1, 3), 1.5, 7),
         (7, date(2023, 1, 5), None, None),
@@ -68,7 +69,7 @@ def test_only_a_strictly_better_model_is_staged_charted_and_released(spark, tmp_
         model("TIES", "production", LAST_VALUE),
     ]
     bars = [bar for symbol in ("WINS", "TIES") for bar in daily_bars(symbol, list(map(float, range(260))))]
-    data_dir = write_tables(tmp_path / "in", price_bars=numbered(bars, "bar_id"), model_store=numbered(models, "model_id"))
+    data_dir = write_tables(tmp_path, price_bars=numbered(bars, "bar_id"), model_store=numbered(models, "model_id"))
 
     verdicts = promotion.evaluate_and_promote(spark, data_dir, out_dir)
     assert rows_of(verdicts, "symbol", "window_count", "challenger_mse", "champion_mse", "staged") == [
@@ -90,7 +91,7 @@ def test_eval_and_landed_files_are_held_against_the_training_data(spark, tmp_pat
     data_dir = write_tables(
         tmp_path,
         price_bars=numbered(daily_bars("A", train + held_out + [0.0] * 10), "bar_id"),
-        landed_files=files(A_csv=bar_file([13, 14, 15, ""]), B_csv=""),
+        landed_files=files({"A.csv": bar_file([13, 14, 15, ""]), "B.csv": ""}),
     )
     assert rows_of(drift.anomaly_report(spark, data_dir), "kind", "pos", "observed", "expected") == [
         ("mean_drift", -1, 25.0, 10.0),
@@ -107,7 +108,7 @@ def test_eval_and_landed_files_are_held_against_the_training_data(spark, tmp_pat
 
 def test_the_charts_of_retraining_data(spark, tmp_path):
     """The gap is filled with 20 and 900 is an outlier, which leaves nothing, 10, 20, 20 and 30."""
-    data_dir = write_tables(tmp_path, landed_files=files(A_csv=bar_file(["", 10, 20, "", 900, 30])))
+    data_dir = write_tables(tmp_path, landed_files=files({"A.csv": bar_file(["", 10, 20, "", 900, 30])}))
     (chart,) = charts.retrain_data_charts(spark, data_dir).collect()
     assert (chart.row_count, chart.value_count, chart.line_mean) == (5, 4, [None, 0.0, 0.5, 0.5, 1.0])
     assert {number: count for number, count in enumerate(chart.bin_counts) if count} == {0: 1, 15: 2, 29: 1}
@@ -125,7 +126,8 @@ def test_the_run_log_is_folded_timed_and_searched_for_failures(spark, tmp_path):
     ]
     fields = ("step_name", "attempt", "entry_key", "entry_value")
     log = [dict(zip(fields, event), run_id=1, logged_at=NOON.replace(second=event[-1])) for event in events]
-    data_dir = write_tables(tmp_path, run_log=2 * numbered(log, "entry_id"), train_requests=[{"run_id": 1, "symbol": "A"}])
+    requests = [{"run_id": 1, "symbol": "A"}]
+    data_dir = write_tables(tmp_path, run_log=2 * numbered(log, "entry_id"), train_requests=requests)
 
     assert rows_of(tracking.run_log_latest(spark, data_dir), "step_name", "entry_value", "entry_count") == [
         ("fit", "succeeded", 4),
