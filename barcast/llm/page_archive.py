@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.llm.frames import store
+from barcast.llm.frames import store, uses
 from barcast.llm.warc_source import read_warc, write_warc
 
 _RECORD_ID_PREFIX = "<urn:page:"
@@ -34,11 +34,11 @@ def archive_pages(
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
     rows = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
     copies = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
-    copies = copies.agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id"))
-    repeated = store(copies.where("first_id < last_id").select("digest", "first_id"))
+    copies = copies.agg(F.min("page_id").alias("first_id"), uses())
+    repeated = store(copies.where("uses > 1"))
 
     is_revisit, digest = F.col("page_id") > F.col("first_id"), F.lower(F.hex("digest"))
-    records = rows.join(repeated.lookup(), "digest", "left").select(
+    records = repeated.attach_to(rows, "digest", "left", spread_by=["page_id"]).select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         _record_id(F.coalesce(F.col("page_id").cast("string"), F.concat(F.lit("unknown-"), digest))).alias("record_id"),
         F.lit(f"{(crawled_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}").alias("date"),
@@ -67,10 +67,11 @@ def index_archive(spark: SparkSession, path: str) -> DataFrame:
     responses = store(responses.select(*common, *measures)).rows
 
     revisits = read_warc(spark, path, [*common, "refers_to", "payload_digest"]).where(is_revisit)
-    stated = F.concat(F.lit(_DIGEST_PREFIX), "digest").alias("payload_digest")
-    originals = responses.select(F.col("record_id").alias("refers_to"), stated, "payload_bytes", "digest")
-    originals = store(originals.distinct(), row_size=F.lit(5))
-    revisits = revisits.join(originals.lookup(), ["refers_to", "payload_digest"], "left")
+    revisits = store(revisits.withColumn("original", F.concat("refers_to", "payload_digest"))).rows
+    original = F.concat("record_id", F.lit(_DIGEST_PREFIX), "digest").alias("original")
+    payloads = responses.select(original, "payload_bytes", "digest").distinct()
+    revisited = store(payloads.join(revisits.groupBy("original").agg(uses()), "original"), row_size=F.lit(5))
+    revisits = revisited.attach_to(revisits, "original", "left", spread_by=["record_id"])
 
     return responses.unionByName(revisits, allowMissingColumns=True).select(
         _page_id("record_id").alias("page_id"),

@@ -118,7 +118,7 @@ def test_spark_pushes_filters_down_and_one_query_does_not_inherit_those_of_anoth
     assert records.count() == 5
 
 
-def test_pages_come_back_with_repeated_payloads_as_revisits(spark, tmp_path):
+def test_pages_come_back_with_repeated_payloads_as_revisits(spark, tmp_path, without_broadcasts):
     copied, small, long = "\xe9" * 50, "x" * 99, NESTED.decode() * 50_000
     cases = [
         (7, "https://a.example/\r\nWARC-Type: forged", copied, "revisit", -3),
