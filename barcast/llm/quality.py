@@ -16,7 +16,7 @@ from barcast.llm.frames import store
 from barcast.llm.random_indexing import WordVectors, fit_word_vectors
 from barcast.llm.words import WordSplitter
 
-_STEPS, _BATCH_ROWS, _LEARNING_RATE, _WEIGHT_DECAY = 1500, 128, 0.003, 0.003
+_STEPS, _BATCH_ROWS, _LEARNING_RATE, _WEIGHT_DECAY = 1500, 128, 0.003, 0.0005
 
 # One in this many examples is kept from the network, to choose the temperature.
 _CALIBRATION_STRIDE = 5
@@ -75,7 +75,7 @@ def fit_quality_model(
 
     examples = texts.join(sample.lookup(), "id").withColumn("pooled", pool(as_text("text")))
     examples = examples.groupBy("draw", "id", "label").agg(F.max("pooled").alias("pooled")).toArrow().sort_by("draw")
-    pooled = examples["pooled"].combine_chunks().flatten().to_numpy().reshape(-1, vectors.pooled_size)
+    pooled = examples["pooled"].combine_chunks().flatten().to_numpy().reshape(-1, sum(vectors.block_sizes))
     return _fit(vectors, pooled.astype(float), examples["label"].to_numpy(), hidden_units, seed)
 
 
@@ -114,7 +114,9 @@ def _fit(vectors: WordVectors, pooled: np.ndarray, labels: np.ndarray, hidden_un
     if not len(labels):
         return QualityModel(vectors, np.zeros(features), np.ones(features), layers)
 
-    model = QualityModel(vectors, pooled.mean(axis=0), np.maximum(pooled.std(axis=0), 1e-3), layers)
+    # Each kind of figure gets the same variance in all, so that a long vector does not drown a single number.
+    spread = np.maximum(pooled.std(axis=0), 1e-3) * np.sqrt(np.repeat(vectors.block_sizes, vectors.block_sizes))
+    model = QualityModel(vectors, pooled.mean(axis=0), spread, layers)
     calibrates = np.arange(1, len(labels) + 1) % _CALIBRATION_STRIDE == 0
     _descend(layers, (pooled[~calibrates] - model.centre) / model.spread, labels[~calibrates], random)
     return replace(model, temperature=best_temperature(model.logits(pooled[calibrates]), labels[calibrates]))

@@ -20,6 +20,8 @@ from barcast.llm.words import Words, WordSplitter
 # The entries of an index vector that are not zero.
 _SIGNS = np.array([1, -1, 1, -1])
 
+# A vector counts as a repeat of another by a weight that falls off as their cosine drops this far below 1.
+_ECHO_WIDTH = 0.025
 _WORDS_AT_ONCE = 4096
 
 
@@ -30,29 +32,31 @@ class WordVectors:
     table: np.ndarray
 
     @property
-    def pooled_size(self) -> int:
-        return 2 * self.table.shape[1] + 2
+    def block_sizes(self) -> list[int]:
+        """How many numbers each kind of figure takes in a pooled row."""
+        return [self.table.shape[1], self.table.shape[1], 1, 1]
 
     def pool(self, words: Words) -> np.ndarray:
-        """A row of ``pooled_size`` numbers per text, all zero for a text without words.
+        """A row of figures per text, all zero for a text without words.
 
-        They are the mean and the standard deviation of its words' vectors, the mean cosine of each with the next,
-        which shows repetition, and the log of their number.
+        They are the mean and the standard deviation of its words' vectors, the share of these that one of the next two
+        all but repeats, and the log of their number.
         """
         texts = np.split(_buckets(words, len(self.table)), words.offsets[1:-1])
         return np.array([self._pool_text(buckets) for buckets in texts])
 
     def _pool_text(self, buckets: np.ndarray) -> np.ndarray:
-        (sums, squares), cosines = np.zeros((2, self.table.shape[1])), 0.0
+        (sums, squares), echoes = np.zeros((2, self.table.shape[1])), 0.0
         for start in range(0, len(buckets), _WORDS_AT_ONCE):
-            with_next = self.table.take(buckets[start : start + _WORDS_AT_ONCE + 1], axis=0)
+            with_next = self.table.take(buckets[start : start + _WORDS_AT_ONCE + 2], axis=0)
             vectors = with_next[:_WORDS_AT_ONCE]
             sums += np.einsum("wd->d", vectors)
             squares += np.einsum("wd,wd->d", vectors, vectors)
-            cosines += float(np.vdot(with_next[1:], with_next[:-1]))
+            cosines = [np.einsum("wd,wd->w", with_next[:-2], later) for later in (with_next[1:-1], with_next[2:])]
+            echoes += float(np.exp((np.maximum(*cosines) - 1) / _ECHO_WIDTH).sum())
         count = max(len(buckets), 1)
         deviations = np.sqrt(np.maximum(squares / count - (sums / count) ** 2, 0))
-        return np.concatenate((sums / count, deviations, [cosines / count, np.log1p(len(buckets))]))
+        return np.concatenate((sums / count, deviations, [echoes / count, np.log1p(len(buckets))]))
 
 
 def fit_word_vectors(
