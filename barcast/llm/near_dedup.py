@@ -22,7 +22,7 @@ from barcast.llm.frames import TILE, Stored, join_privately, map_tiles, private_
 from barcast.llm.minhash import SKETCH_WORDS, MinHasher, sketch_distances
 
 # A block of a tile is full with this many documents, or with this many shingles.
-BLOCK_DOCUMENTS = 512
+BLOCK_DOCUMENTS = 128
 BLOCK_SHINGLES = 1_000_000
 
 _SKETCH_SCHEMA = "id long, text_hash long, n_shingles long, fingerprint binary, bands array<long>, sketch array<long>"
