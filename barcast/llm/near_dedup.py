@@ -71,15 +71,22 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """The rows of ``docs``, unchanged, without those that ``near_duplicate_groups`` does not keep.
 
-    Rows with the same id stay or go together, and rows without an id stay.
+    Rows with the same id stay or go together, but only one of those that also have the same text stays. Rows without
+    an id are no near copies of anything.
     """
-    groups = near_duplicate_groups(docs, id_column=id_column, **options)
+    groups = near_duplicate_groups(docs, id_column=id_column, text_column=text_column, **options)
     copies, copy = store(groups.where(~F.col("kept")).select(id_column)), private_name()
     marked = join_privately(docs, copies.lookup(), {id_column: F.col(id_column)}, copy)
-    return marked.where(F.col(copy).isNull()).drop(copy)
+    kept = marked.where(F.col(copy).isNull()).drop(copy)
+
+    repeated = store(docs.groupBy(F.col(id_column).alias("id")).agg(uses()).where("uses > 1"))
+    if not repeated.size:
+        return kept
+    marked, is_unique = join_privately(kept, repeated.lookup(), {"id": F.col(id_column)}, copy), F.col(copy).isNull()
+    return marked.where(is_unique).union(marked.where(~is_unique).dropDuplicates([id_column, text_column])).drop(copy)
 
 
 def _sketch(texts: DataFrame, hasher: MinHasher) -> DataFrame:

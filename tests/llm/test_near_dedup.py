@@ -70,7 +70,8 @@ def test_dropping_keeps_whole_rows_also_with_null_and_repeated_ids(spark):
     text, other = prose(random.Random(2), 80), prose(random.Random(3), 20)
     ids = [1, 1, 2, 2, None, 3, 3, 4, 5]
     docs = with_clashes(documents(spark, [text, text, text, text, text, text, other, None, None], ids))
-    assert_same_rows(near_dedup.drop_near_duplicates(docs), docs.where("doc_id IS NULL OR doc_id NOT IN (2, 3)"))
+    expected = docs.where("doc_id IS NULL OR doc_id NOT IN (2, 3)").distinct()
+    assert_same_rows(near_dedup.drop_near_duplicates(docs), expected)
 
 
 @pytest.mark.parametrize("similarity", [0.85, 0.95])
