@@ -47,7 +47,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of documents whose five-word shingles are at least 80% alike.
 
-    Null and blank texts are like no other, and stay.
+    Null and blank texts are like no other, and stay. Of rows with the same id and text, one stays.
     """
     return drop_near_duplicates(docs)
 
@@ -80,7 +80,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. Each result is written to the shared folder and read again.
 
-    No documents give no rows. Rows with the same id and text stay or go together.
+    No documents give no rows.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
