@@ -16,7 +16,7 @@ from barcast.llm.batches import CharacterTable, as_text, code_points, document_s
 from barcast.llm.frames import join_privately, private_name, store
 from barcast.llm.qgrams import Match, QGramIndex, build_indexes
 
-# The index of a block takes up to about 50 bytes per character, on the driver and in each task.
+# The index of a block takes up to about 50 bytes per character in each task.
 BLOCK_CHARS = 2_000_000
 
 _LEAK_SCHEMA = "id long, item_id long, start long, end long, edits long, coverage double"

@@ -42,7 +42,7 @@ def archive_pages(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         _record_id(F.coalesce(F.col("page_id").cast("string"), F.concat(F.lit("unknown-"), digest))).alias("record_id"),
         F.lit(f"{(crawled_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}").alias("date"),
-        F.col("url").alias("target_uri"),
+        F.make_valid_utf8("url").alias("target_uri"),
         F.concat(F.lit(_DIGEST_PREFIX), digest).alias("payload_digest"),
         F.when(is_revisit, _record_id(F.col("first_id"))).alias("refers_to"),
         F.lit("application/http; msgtype=response").alias("content_type"),

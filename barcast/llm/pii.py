@@ -62,7 +62,7 @@ PATTERNS: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
 def fit_pii_tagger(labelled: DataFrame, max_examples: int = 5_000, cues: Sequence[str] = CUE_GROUPS) -> SpanTagger:
     """Train the tagger on a table of short texts: ``text`` and its ``spans`` of (kind, start, end) in code points.
 
-    At most ``max_examples`` distinct rows, drawn by a hash, reach the driver. Null texts are empty. Null lists, and
+    At most ``max_examples`` distinct rows, drawn by a hash, are collected. Null texts are empty. Null lists, and
     spans that have a null or do not lie within their text, mark nothing. Without any span, the tagger finds nothing.
     """
     examples = labelled.select(as_text("text").alias("text"), "spans").distinct()

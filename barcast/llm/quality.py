@@ -35,7 +35,7 @@ class QualityModel:
 
     def logits(self, pooled: np.ndarray) -> np.ndarray:
         weights, biases, output_weights, output_bias = self.layers
-        # Unlike a matrix product, einsum rounds a row in the same way whichever rows come with it.
+        # Unlike a matrix product, einsum gives a row the same last digits whichever rows come with it.
         hidden = np.maximum(np.einsum("nf,fh->nh", (pooled - self.centre) / self.spread, weights) + biases, 0)
         return (hidden * output_weights).sum(axis=1) + output_bias
 
@@ -56,7 +56,7 @@ def fit_quality_model(
     """Learn word vectors from all of ``docs``, and the network from those that ``labels`` marks 0 or 1.
 
     The network is fitted on at most ``max_examples`` labelled documents, drawn by a hash of their ids; only their
-    pooled vectors reach the driver. Nothing but its text enters a document's features.
+    pooled vectors are collected. Nothing but its text enters a document's features.
 
     Null ids and labels other than 0 and 1 are ignored. An id counts once, however many rows it has, with the mean of
     its labels. Without any example the model gives 0.5 to every text.

@@ -30,7 +30,7 @@ def _byte_alphabet() -> list[str]:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """What encoding and decoding need. Only the driver reads the file; tasks receive this object.
+    """What encoding and decoding need. Tasks receive this object, so executors need not have the file.
 
     ``merges`` has a row of left, right and merged id for each rank. ``byte_ids`` are the tokens of single bytes, and
     ``last_byte_ids`` those of a byte that ends a pre-token. ``spellings`` are the tokens as the file writes them, and
