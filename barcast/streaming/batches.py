@@ -13,7 +13,7 @@ from barcast.constants import POLL_SECONDS
 from barcast.sinks.workspace import Workspace
 from barcast.sources.folders import list_folder, read_files
 
-# The paths of a batch pass through the driver, so a longer backlog of files takes several batches.
+# The paths of a batch are collected, so a longer backlog of files takes several batches.
 _MAX_FILES_PER_BATCH = 100_000
 
 ApplyBatch = Callable[[DataFrame, str], object]
