@@ -28,7 +28,9 @@ _NODE_SCHEMA = (
     "token_start long, token_ids array<int>, position_ids array<long>, loss_mask array<boolean>, "
     "ancestor_intervals array<struct<start: long, end: long>>"
 )
-_TURN_SCHEMA = "conv_ids array<long>, turn_no long, role string, text string, loss_text string, formatted_chars long"
+_TURN_SCHEMA = (
+    "conv_ids array<long>, tree_id long, turn_no long, role string, text string, loss_text string, formatted_chars long"
+)
 
 
 class _Node(NamedTuple):
@@ -57,8 +59,8 @@ def build_chat_trees(
 ) -> DataFrame:
     """Turn rows of (conv_id, turn, role, text) into the nodes of prefix trees, one row per node.
 
-    A node is a ``formatted`` turn, the ``turn_no``-th of all its ``conv_ids``. Nodes are numbered depth first, and
-    ``tree_id`` is the id of the tree's first conversation. ``token_ids`` lie at ``token_start`` in the tree's
+    A node is a ``formatted`` turn, the ``turn_no``-th of all its ``conv_ids``. A tree's nodes follow each other depth
+    first, and ``tree_id`` is the id of its first conversation. ``token_ids`` lie at ``token_start`` in the tree's
     sequence, while ``position_ids`` count from the start of the conversation. A token attends to the earlier tokens of
     its node and to the ranges ``ancestor_intervals`` of the sequence. ``loss_mask`` covers the texts of the assistant.
 
@@ -86,8 +88,9 @@ def build_chat_trees(
 def read_chat_trees(nodes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Recover the turns of all conversations from the tokens and masks of ``build_chat_trees``.
 
-    The columns are ``conv_id``, ``turn_no``, ``role``, ``text``, the unescaped ``loss_text`` under the mask, and
-    ``formatted_chars``. Each node is decoded once, however many conversations share it.
+    The columns are ``conv_id``, ``tree_id``, ``turn_no``, ``role``, ``text``, the unescaped ``loss_text`` under the
+    mask, and ``formatted_chars``. Each node is decoded once, however many conversations share it, and the rows keep the
+    order of the nodes.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,6 +104,7 @@ def read_chat_trees(nodes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield pa.record_batch(
                 {
                     "conv_ids": batch["conv_ids"],
+                    "tree_id": batch["tree_id"],
                     "turn_no": batch["turn_no"],
                     "role": roles,
                     "text": texts,
@@ -109,7 +113,7 @@ def read_chat_trees(nodes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 }
             )
 
-    turns = nodes.select("conv_ids", "turn_no", "token_ids", "loss_mask").mapInArrow(read, _TURN_SCHEMA)
+    turns = nodes.select("conv_ids", "tree_id", "turn_no", "token_ids", "loss_mask").mapInArrow(read, _TURN_SCHEMA)
     return turns.select(F.explode("conv_ids").alias("conv_id"), *turns.columns[1:])
 
 

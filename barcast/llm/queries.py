@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -86,25 +87,37 @@ def chat_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     ``loss_sha256`` cover all text under the loss mask, and ``formatted_chars`` all text of the template.
     """
     vocabulary = load_vocabulary(tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
-    recovered = read_chat_trees(build_chat_trees(turns, vocabulary), vocabulary)
     return map_rows(
-        recovered.repartition("conv_id").sortWithinPartitions("conv_id", "turn_no"),
+        read_chat_trees(build_chat_trees(turns, vocabulary), vocabulary),
         _digest_conversations,
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
     )
 
 
-def _digest_conversations(ordered_turns: Iterator[dict]) -> Iterator[tuple]:
-    for conv_id, turns in groupby(ordered_turns, itemgetter("conv_id")):
-        all_text, loss_text = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
+class _ChatDigest:
+    def __init__(self):
+        self._all_text, self._loss_text = hashlib.sha256(), hashlib.sha256()
+        self._n_turns = self._loss_chars = self._formatted_chars = 0
+
+    def add(self, turn: dict) -> None:
+        self._all_text.update(f"{turn['role']}\n{turn['text']}\n".encode())
+        self._loss_text.update(turn["loss_text"].encode())
+        self._n_turns += 1
+        self._loss_chars += len(turn["loss_text"])
+        self._formatted_chars += turn["formatted_chars"]
+
+    def figures(self) -> tuple:
+        loss = self._loss_chars, self._loss_text.hexdigest()
+        return self._n_turns, self._all_text.hexdigest(), *loss, self._formatted_chars
+
+
+def _digest_conversations(recovered: Iterator[dict]) -> Iterator[tuple]:
+    """Straight from the builder, a tree's turns are together and each conversation's in order, so no sort is needed."""
+    for _, turns in groupby(recovered, itemgetter("tree_id")):
+        digests = defaultdict(_ChatDigest)
         for turn in turns:
-            all_text.update(f"{turn['role']}\n{turn['text']}\n".encode())
-            loss_text.update(turn["loss_text"].encode())
-            n_turns += 1
-            loss_chars += len(turn["loss_text"])
-            formatted_chars += turn["formatted_chars"]
-        yield conv_id, n_turns, all_text.hexdigest(), loss_chars, loss_text.hexdigest(), formatted_chars
+            digests[turn["conv_id"]].add(turn)
+        yield from ((conv_id, *digest.figures()) for conv_id, digest in digests.items())
 
 
 def is_held_out() -> Column:
