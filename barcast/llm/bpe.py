@@ -14,24 +14,28 @@ from barcast.llm.batches import as_text, list_array, offsets_of, slice_bounds, t
 from barcast.llm.transducer import Decoder, Encoder
 from barcast.llm.vocabulary import Vocabulary
 
+_PACKED = "<u4"
+_IDS_TYPES = {False: "array<int>", True: "binary"}
+
 
 def encode_texts(
-    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", ids_column: str = "token_ids"
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    packed: bool = False,
+    text_column: str = "text",
+    ids_column: str = "token_ids",
 ) -> DataFrame:
     """Add the tokens of each whole text as ``ids_column``, in place of any column of that name.
 
     They are those of the ``tokenizers`` library without truncation, padding or added special tokens; the string of a
-    special token within a text becomes that token. Null and empty texts have no tokens. All rows and other columns
-    are kept, repeated rows too.
+    special token within a text becomes that token. They come as a list, or ``packed`` as the bytes of little-endian
+    32-bit integers, the form of a training shard. Null and empty texts have no tokens. All rows and other columns are
+    kept, repeated rows too.
     """
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf(_IDS_TYPES[packed])
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for texts in text_slices(batches):
-            encoder = encoder or Encoder(vocabulary)
-            encoded = [np.frombuffer(encoder.encode(text), np.int32) for text in texts.to_pylist()]
-            yield list_array(offsets_of([len(ids) for ids in encoded]), np.concatenate(encoded))
+        return (_ids_array(sequences, packed) for sequences in _encoded_slices(batches, vocabulary))
 
     return docs.withColumn(ids_column, encode(as_text(text_column)))
 
@@ -43,7 +47,7 @@ def decode_tokens(
     ids_column: str = "token_ids",
     text_column: str = "decoded",
 ) -> DataFrame:
-    """Add the text of each row's tokens as ``text_column``, in place of any column of that name.
+    """Add the text of each row's tokens, listed or packed, as ``text_column``, in place of any column of that name.
 
     It is the text of the ``tokenizers`` library, special tokens included; see ``Decoder`` for ``readable``. Null and
     unknown ids are skipped, and a null or empty list gives the empty text. All rows and other columns are kept.
@@ -51,17 +55,57 @@ def decode_tokens(
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = None
-        for sequences in token_slices(batches):
-            decoder = decoder or Decoder(vocabulary, readable)
-            yield pa.array([decoder.decode(ids) for ids in sequences], pa.string())
+        return (texts for _, texts in _with_texts(_token_slices(batches), vocabulary, readable))
 
     return rows.withColumn(text_column, decode(ids_column))
 
 
-def token_slices(batches: Iterator[pa.Array]) -> Iterator[list[np.ndarray]]:
-    """Lists of ids as arrays, a bounded number of ids at a time. A null list is empty, and a null id is -1."""
-    for lists in batches:
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        for bounds in slice_bounds(lengths):
-            yield np.split(lists[bounds].flatten().fill_null(-1).to_numpy(), offsets_of(lengths[bounds])[1:-1])
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, text_column: str = "text"
+) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, in one Python worker and so with half the memory.
+
+    It adds or replaces the columns ``token_ids`` and ``decoded``.
+    """
+
+    @F.arrow_udf(f"token_ids {_IDS_TYPES[packed]}, decoded string")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sequences, texts in _with_texts(_encoded_slices(batches, vocabulary), vocabulary, readable=False):
+            yield pa.StructArray.from_arrays([_ids_array(sequences, packed), texts], ["token_ids", "decoded"])
+
+    both = docs.withColumn("decoded", round_trip(as_text(text_column)))
+    return both.withColumns({name: F.col("decoded")[name] for name in ("token_ids", "decoded")})
+
+
+def _encoded_slices(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[list[np.ndarray]]:
+    encoder = None
+    for texts in text_slices(batches):
+        encoder = encoder or Encoder(vocabulary)
+        yield [np.frombuffer(encoder.encode(text), np.int32) for text in texts.to_pylist()]
+
+
+def _with_texts(
+    slices: Iterator[list[np.ndarray]], vocabulary: Vocabulary, readable: bool
+) -> Iterator[tuple[list[np.ndarray], pa.Array]]:
+    decoder = None
+    for sequences in slices:
+        decoder = decoder or Decoder(vocabulary, readable)
+        yield sequences, pa.array([decoder.decode(ids) for ids in sequences], pa.string())
+
+
+def _ids_array(sequences: list[np.ndarray], packed: bool) -> pa.Array:
+    if packed:
+        return pa.array([ids.astype(_PACKED).tobytes() for ids in sequences], pa.binary())
+    return list_array(offsets_of([len(ids) for ids in sequences]), np.concatenate(sequences))
+
+
+def _token_slices(batches: Iterator[pa.Array]) -> Iterator[list[np.ndarray]]:
+    """The rows' ids as arrays, a bounded number of ids at a time. A null row is empty, and a null id is -1."""
+    for rows in batches:
+        if pa.types.is_list(rows.type):
+            lengths = pc.list_value_length(rows).fill_null(0).to_numpy()
+            for bounds in slice_bounds(lengths):
+                yield np.split(rows[bounds].flatten().fill_null(-1).to_numpy(), offsets_of(lengths[bounds])[1:-1])
+        else:
+            for part in text_slices([rows.fill_null(b"")]):
+                yield [np.frombuffer(ids, _PACKED) for ids in part.to_pylist()]

@@ -9,12 +9,11 @@ from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.llm.batches import as_text, map_rows
-from barcast.llm.bpe import decode_tokens, encode_texts, token_slices
+from barcast.llm.bpe import encode_and_decode
 from barcast.llm.chat_trees import build_chat_trees, read_chat_trees
 from barcast.llm.decontamination import find_leaks
 from barcast.llm.embedding_dedup import embedding_duplicate_groups
@@ -64,18 +63,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document: its number of tokens, and digests of the tokens and of the decoded text."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for sequences in token_slices(batches):
-            yield pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in sequences])
-
     vocabulary = load_vocabulary(tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
-    encoded = encode_texts(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return decode_tokens(encoded, vocabulary).select(
+    return encode_and_decode(read_corpus_table(spark, data_dir, "documents"), vocabulary, packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import codecs
 import re
+import weakref
 from array import array
 from collections.abc import Callable
 
@@ -110,13 +111,14 @@ class MergeTransducer:
 
 
 class _Memo(dict):
-    """The results of a function for short strings. It starts afresh when it is full."""
+    """The results of a method for short strings. It starts afresh when it is full."""
 
-    def __init__(self, compute: Callable[[str], bytes]):
-        self._compute = compute
+    def __init__(self, method: Callable[[str], bytes]):
+        # Without a cycle to its owner, it is freed when the task ends and not at some later collection.
+        self._method = weakref.WeakMethod(method)
 
     def __missing__(self, key: str) -> bytes:
-        result = self._compute(key)
+        result = self._method()(key)
         if len(key) <= _MEMO_KEY_CHARS:
             if len(self) >= _MEMO_ENTRIES:
                 self.clear()

@@ -1,8 +1,10 @@
 """BPE encoding, decoding and counting, against the ``tokenizers`` library."""
 
+import hashlib
 import json
 import random
 import string
+import struct
 from pathlib import Path
 
 import numpy as np
@@ -11,8 +13,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barcast.llm.bpe import decode_tokens, encode_texts
-from barcast.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from barcast.llm.bpe import decode_tokens, encode_and_decode, encode_texts
+from barcast.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
 from barcast.llm.token_counts import TokenCounter, count_tokens
 from barcast.llm.transducer import Decoder, Encoder, sufficient_lookahead
 from barcast.llm.vocabulary import load_vocabulary, tokenizer_path
@@ -111,13 +113,26 @@ def odd_docs(spark):
     return with_clashes(documents(spark, texts, [None, *[1] * (len(texts) - 1)]), "token_ids", "decoded", "n_tokens")
 
 
-def test_every_row_is_encoded_and_decoded(odd_docs, tokenizer_named):
+@pytest.mark.parametrize("packed", [False, True])
+def test_every_row_is_encoded_and_decoded_in_two_steps_or_in_one(odd_docs, tokenizer_named, packed):
     vocabulary, library = tokenizer_named(WORD_TOKENIZER)
-    rows = records(decode_tokens(encode_texts(odd_docs, vocabulary), vocabulary))
+    rows = records(decode_tokens(encode_texts(odd_docs, vocabulary, packed), vocabulary))
+    assert records(encode_and_decode(odd_docs, vocabulary, packed)) == rows
     assert len(rows) == odd_docs.count() and list(rows[0]) == odd_docs.columns
     for row in rows:
-        assert row["token_ids"] == library_ids(library, row["text"])
-        assert row["decoded"] == library.decode(row["token_ids"], skip_special_tokens=False)
+        ids = library_ids(library, row["text"])
+        assert row["token_ids"] == (struct.pack(f"<{len(ids)}I", *ids) if packed else ids)
+        assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
+
+
+def test_the_report_digests_the_packed_tokens_and_the_decoded_text(spark, tmp_path, tokenizer_named):
+    documents(spark, AWKWARD_TEXTS).write.parquet(str(tmp_path / "documents.parquet"))
+    _, library = tokenizer_named(WORD_TOKENIZER)
+    report = sorted(bpe_round_trip(spark, str(tmp_path)).collect())
+    for (_, *found), text in zip(report, AWKWARD_TEXTS, strict=True):
+        ids = library_ids(library, text)
+        digested = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, skip_special_tokens=False).encode()
+        assert found == [len(ids), *(hashlib.sha256(data).hexdigest() for data in digested)]
 
 
 def test_readable_decoding_skips_nulls_and_turns_word_ends_into_spaces(spark, tokenizer_named):
