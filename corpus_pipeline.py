@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.llm.bpe import decode_tokens, encode_texts
+from barcast.llm.bpe import encode_and_decode
 from barcast.llm.decontamination import drop_contaminated
 from barcast.llm.frames import private_name
 from barcast.llm.line_dedup import remove_boilerplate_lines
@@ -60,7 +60,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's tokens, their number, and a digest of the text they decode to. A null text has no tokens."""
     vocabulary = load_vocabulary(tokenizer_path(WORD_TOKENIZER))
-    return decode_tokens(encode_texts(docs, vocabulary), vocabulary).select(
+    return encode_and_decode(docs, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
