@@ -11,6 +11,7 @@ import re
 import weakref
 from array import array
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +25,23 @@ from barcast.llm.vocabulary import Vocabulary
 
 CHUNK_SIZE = 1 << 16
 
-# Unicode's white space. No pre-token reaches from another character into it, so a word, with the white space before
-# it, can be encoded without its neighbours.
-_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORDS = re.compile(f"[{_SPACES}]*+[^{_SPACES}]++|[{_SPACES}]++")
+# The start of the last word, with the white space before it. No pre-token reaches from another character into white
+# space, so all text before this place can be encoded without knowing what follows.
+_LAST_WORD = regex.compile(r"(?r)(?<=\S)\s")
 
 # The last character that composition can neither join with nor move past the one before it.
 _LAST_STARTER = regex.compile(r"(?r)[^\p{M}\u1160-\u11ff]")
 
-# Before this character nothing combines, and all versions of Unicode agree on case and class.
-_END_OF_LATIN = "\u0300"
+# Latin letters and common punctuation. They never combine, and all versions of Unicode agree on their case and class,
+# so a text of only these can be handled by Python's own tools, which are quicker than the tokenizer's.
+_LATIN = [chr(point) for point in range(0x300) if max(map(ord, chr(point).lower())) < 0x300]
+_PLAIN = "".join([*_LATIN, *map(chr, range(0x2010, 0x2028))])
+_NOT_PLAIN = re.compile(f"[^{re.escape(_PLAIN)}]")
 
 # The patterns decide where a pre-token ends from fewer characters than this.
 _SPLIT_LOOKAHEAD = 4
 _LONG_WORD = 256
-_MEMO_ENTRIES = 1 << 18
+_MEMO_ENTRIES = 1 << 19
 _MEMO_KEY_CHARS = 40
 
 
@@ -65,7 +68,7 @@ class MergeTransducer:
         self.held = b""
         self._vocabulary = vocabulary
         self._merged = vocabulary.merges[:, 2].tolist()
-        self._ranks: list[dict[int, int]] = [{} for _ in vocabulary.spellings]
+        self._ranks: list[dict[int, int]] = [{} for _ in range(len(vocabulary.spellings) + 1)]
         for rank, (left, right, _) in enumerate(vocabulary.merges.tolist()):
             self._ranks[left][right] = rank
 
@@ -77,7 +80,7 @@ class MergeTransducer:
             if len(self.held) < 2 * self.lookahead:
                 continue
             unstable = len(self.held)
-            for token in self._merge(self._vocabulary.byte_ids):
+            for token in self._merge(self.held, self._vocabulary.byte_ids):
                 length = len(self._vocabulary.contents[token])
                 if unstable - length < self.lookahead:
                     break
@@ -86,28 +89,27 @@ class MergeTransducer:
             self.held = self.held[-unstable:]
         return stable.tobytes()
 
-    def finish(self) -> bytes:
-        """End the pre-token, and return its remaining tokens."""
-        tokens = self._merge(self._vocabulary.last_byte_ids) if self.held else []
-        self.held = b""
-        return array("I", tokens).tobytes()
-
-    def _merge(self, last_byte_ids: list[int]) -> list[int]:
-        """The tokens of the held bytes: the leftmost pair of the lowest rank is merged until none is left."""
-        rank_of, merged, byte_ids = self._ranks, self._merged, self._vocabulary.byte_ids
-        never = len(merged)
-        tokens = [byte_ids[byte] for byte in self.held]
-        tokens[-1] = last_byte_ids[self.held[-1]]
-        ranks = [rank_of[left].get(right, never) for left, right in zip(tokens, tokens[1:])]
-        while ranks and (rank := min(ranks)) != never:
+    def finish(self, data: bytes) -> bytes:
+        """Take the last bytes of the pre-token, and return all its remaining tokens."""
+        if len(data) > self.lookahead:
+            return self.feed(data) + self.finish(b"")
+        rest, self.held = self.held + data, b""
+        return array("I", self._merge(rest, self._vocabulary.last_byte_ids)).tobytes()
+
+    def _merge(self, data: bytes, last_byte_ids: list[int]) -> list[int]:
+        """The tokens of some bytes: the leftmost pair of the lowest rank is merged until none is left."""
+        rank_of, merged, byte_ids, never = self._ranks, self._merged, self._vocabulary.byte_ids, len(self._merged)
+        tokens = [byte_ids[byte] for byte in data]
+        # A last token that merges with nothing gives every real one two neighbours, as index -1 is that token.
+        tokens[-1:] = last_byte_ids[data[-1]], -1
+        ranks = [rank_of[left].get(right, never) for left, right in pairwise(tokens)]
+        while (rank := min(ranks)) != never:
             place = ranks.index(rank)
             del ranks[place], tokens[place]
             tokens[place] = token = merged[rank]
-            if place:
-                ranks[place - 1] = rank_of[tokens[place - 1]].get(token, never)
-            if place < len(ranks):
-                ranks[place] = rank_of[token].get(tokens[place + 1], never)
-        return tokens
+            ranks[place - 1] = rank_of[tokens[place - 1]].get(token, never)
+            ranks[place] = rank_of[token].get(tokens[place + 1], never)
+        return tokens[:-1]
 
 
 class _Memo(dict):
@@ -115,10 +117,10 @@ class _Memo(dict):
 
     def __init__(self, method: Callable[[str], bytes]):
         # Without a cycle to its owner, it is freed when the task ends and not at some later collection.
-        self._method = weakref.WeakMethod(method)
+        self._function, self._owner = method.__func__, weakref.ref(method.__self__)
 
     def __missing__(self, key: str) -> bytes:
-        result = self._method()(key)
+        result = self._function(self._owner(), key)
         if len(key) <= _MEMO_KEY_CHARS:
             if len(self) >= _MEMO_ENTRIES:
                 self.clear()
@@ -136,13 +138,13 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, special_tokens: bool = True):
         self._vocabulary = vocabulary
         self._transducer = MergeTransducer(vocabulary)
-        self._pattern = regex.compile(vocabulary.pattern)
+        self._plain_pattern = _for_plain_text(vocabulary.pattern)
         self._splitter = Split(Regex(vocabulary.pattern), "removed", invert=True)
         self._normalizers = [NFC()] * vocabulary.composes + [Lowercase()] * vocabulary.lowercases
         specials = list(vocabulary.special_ids) if special_tokens else []
         self._specials = re.compile(f"({'|'.join(map(re.escape, specials))})") if specials else None
         self._special_chars = max(map(len, specials), default=1)
-        self._words, self._pre_tokens = _Memo(self._encode_word), _Memo(self._end_pre_token)
+        self._pre_tokens = _Memo(self._end_pre_token)
         # The unfinished word: its end as it came, and before that a part that is normalized but not yet split.
         self._raw = self._normalized = ""
 
@@ -157,13 +159,13 @@ class Encoder:
 
     def feed(self, piece: str) -> bytes:
         """Take more of the text, and return the tokens that have become stable."""
-        *closed, rest = self._specials.split(self._raw + piece) if self._specials else [self._raw + piece]
+        *closed, self._raw = self._specials.split(self._raw + piece) if self._specials else [self._raw + piece]
         tokens = []
         for text, special in zip(closed[::2], closed[1::2]):
-            tokens += self._end_words(_WORDS.findall(text)), array("I", [self._vocabulary.special_ids[special]])
-        *words, self._raw = _WORDS.findall(rest) or [""]
-        if words:
-            tokens.append(self._end_words(words))
+            tokens += self._end_words(text), array("I", [self._vocabulary.special_ids[special]])
+        if last_word := _LAST_WORD.search(self._raw):
+            tokens.append(self._end_words(self._raw[: last_word.start()]))
+            self._raw = self._raw[last_word.start() :]
         if len(self._raw) > _LONG_WORD:
             tokens.append(self._advance_in_word())
         return b"".join(tokens)
@@ -171,15 +173,17 @@ class Encoder:
     def finish(self) -> bytes:
         """End the text, and return its remaining tokens."""
         word, self._raw = self._raw, ""
-        return self._end_words([word])
+        return self._end_words(word)
 
-    def _end_words(self, words: list[str]) -> bytes:
+    def _end_words(self, words: str) -> bytes:
         """Encode whole words, of which the first may be the end of one that has been begun."""
-        begun = b""
-        if self._normalized:
-            text, self._normalized = self._normalized + self._normalize("".join(words[:1])), ""
-            begun, words = b"".join(map(self._end_pre_token, self._split(text))), words[1:]
-        return begun + b"".join(map(self._words.__getitem__, words))
+        begun, self._normalized = self._normalized, ""
+        if begun or _NOT_PLAIN.search(words):
+            pre_tokens = [piece for piece, _ in self._splitter.pre_tokenize_str(begun + self._normalize(words))]
+        else:
+            pre_tokens = self._plain_pattern.findall(words.lower() if self._vocabulary.lowercases else words)
+        continued = self._end_pre_token(pre_tokens.pop(0)) if self._transducer.held else b""
+        return continued + b"".join(map(self._pre_tokens.__getitem__, pre_tokens))
 
     def _advance_in_word(self) -> bytes:
         """Pass all but the last few characters of a long word on to the transducer."""
@@ -199,28 +203,22 @@ class Encoder:
         self._normalized = text[cut:]
         return b"".join(tokens)
 
-    def _encode_word(self, word: str) -> bytes:
-        return b"".join(map(self._pre_tokens.__getitem__, self._split(self._normalize(word))))
-
     def _end_pre_token(self, text: str) -> bytes:
-        return self._transducer.feed(text.encode()) + self._transducer.finish()
+        return self._transducer.finish(text.encode())
 
     def _normalize(self, text: str) -> str:
-        if _is_latin(text):
-            return text.lower() if self._vocabulary.lowercases else text
         for normalizer in self._normalizers:
             text = normalizer.normalize_str(text)
         return text
 
-    def _split(self, text: str) -> list[str]:
-        if _is_latin(text):
-            return self._pattern.findall(text, concurrent=False)
-        return [pre_token for pre_token, _ in self._splitter.pre_tokenize_str(text)]
 
+def _for_plain_text(pattern: str) -> re.Pattern:
+    """The pattern with each of its Unicode classes spelled out, as far as the plain characters go."""
+
+    def spelled_out(unicode_class: re.Match) -> str:
+        return f"[{re.escape(''.join(regex.findall(unicode_class[0], _PLAIN)))}]"
 
-def _is_latin(text: str) -> bool:
-    """Whether Python's own Unicode tables, which are quicker to ask, are sure to agree with the tokenizer's."""
-    return text.isascii() or max(text) < _END_OF_LATIN
+    return re.compile(re.sub(r"\[.*?\]|\\p\{\w+\}|\\[sS]", spelled_out, pattern))
 
 
 class Decoder:

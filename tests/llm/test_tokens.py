@@ -75,6 +75,13 @@ def test_memory_stays_constant_within_a_word_of_any_length(coders, alphabet):
     assert np.frombuffer(tokens + encoder.finish(), np.int32).tolist() == library_ids(library, text)
 
 
+def test_every_latin_character_and_common_mark_is_handled_as_in_the_library(coders):
+    encoder, _, library = coders
+    for character in map(chr, [*range(0x370), *range(0x2000, 0x2070)]):
+        text = f"a{character}b !{character}! 1{character}1 {character} {character * 2} end"
+        assert np.frombuffer(encoder.encode(text), np.int32).tolist() == library_ids(library, text)
+
+
 def altered_tokenizer(folder, merges, **changes):
     description = json.loads(Path(tokenizer_path(BYTE_TOKENIZER)).read_text())
     spellings = [*list(description["model"]["vocab"])[:256], *map("".join, merges)]
