@@ -39,7 +39,8 @@ class Series(Groups):
     def single(cls, rows: DataFrame, order: Sequence[str | Column]) -> Self:
         """All ``rows`` as one series, under the constant key ``series``, always spread over many tasks."""
         keyed = rows.withColumn("series", F.lit(0))
-        return cls.divided(keyed, ["series"], LargeKeys.all_of(rows)).in_order(*order)
+        # There are no other rows for a pass to skip, so a copy in scratch would save nothing.
+        return replace(cls.divided(keyed, ["series"], LargeKeys.all_of(rows)), large_is_costly=False).in_order(*order)
 
     def in_order(self, *order: str | Column) -> Self:
         """Give an order to series that were just divided and have none yet."""
