@@ -4,25 +4,29 @@ Each pass sorts the vectors by the signs of 63 random projections and compares e
 (Charikar, "Similarity estimation techniques from rounding algorithms", 2002). Sorting by range spreads any group of
 copies over as many tasks as it needs. The verified pairs of all passes give the components. A window cannot see all
 pairs of a large component, so the links within each component are then counted exactly.
+
+The passes move codes of one byte per component and not the vectors. A code's direction is off by a known angle at
+most, which decides nearly every pair. Only those too near the threshold for that are compared in full precision.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.batches import matrix_rows, slice_bounds
-from barcast.llm.components import connected_components, smallest_reachable
+from barcast.llm.batches import joined_bytes, list_array, matrix_rows, slice_bounds
+from barcast.llm.components import LINK_SCHEMA, connected_components, smallest_reachable
 from barcast.llm.frames import Stored, map_tiles, store, tile_sides, tiles, uses
 from barcast.session import shuffle_width
 
@@ -31,11 +35,18 @@ BLOCK_VECTORS = 1_024
 
 _KEY_BITS = 63
 _ORDER = ("pass_no", "space", "key", "id")
+_CODED_SCHEMA = "id long, space string, code binary, keys array<long>"
 
 # Passes are shuffled this many at a time, which bounds the size of one shuffle.
 _PASSES_PER_SHUFFLE = 16
 _ROWS_PER_PRODUCT = 256
 _ROUNDING = 1e-9
+_CODE_RANGE = 127
+
+# A scan reports links (id, other), the undecided partners of a vector within the block that ``other`` names, and the
+# vectors at the ends of its partition.
+_LINK, _UNDECIDED, _END = range(3)
+_FINDING_SCHEMA = "kind long, pass_no long, id long, other long, partners array<long>"
 
 
 def embedding_duplicate_groups(
@@ -66,21 +77,21 @@ def embedding_duplicate_groups(
     is_usable = is_finite & F.exists(vector, lambda number: number != 0)
     space = F.when(is_usable, F.concat(F.size(vector), F.lit(" "), label.cast("string")))
     rows = embeddings.select(F.col(id_column).cast("long").alias("id"), space.alias("space"), vector.alias("vector"))
-    rows = rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.max(F.struct("space", "vector")).alias("row"))
-    vectors = store(rows.select("id", "row.*"))
+    vectors = _one_per_id(rows.where(F.col("id").isNotNull()))
 
-    usable = vectors.rows.where(F.col("space").isNotNull())
+    usable = vectors.where(F.col("space").isNotNull())
     largest_space = usable.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    passes = range(passes_needed(largest_space, threshold, window, miss_rate))
-    links = []
-    for first in passes[::_PASSES_PER_SHUFFLE]:
-        numbers = passes[first : first + _PASSES_PER_SHUFFLE]
-        keyed = usable.select("*", F.posexplode(_sort_keys(numbers, seed)).alias("pass_no", "key"))
-        partitions = max(shuffle_width(usable), math.ceil(vectors.size * len(numbers) / SORTED_ROWS_PER_TASK))
-        links.append(_neighbour_links(keyed, partitions, threshold, window))
-    components = connected_components(reduce(DataFrame.union, links))
-
-    labelled = vectors.rows.join(_link_counts(usable, components, threshold).lookup(), "id", "left")
+    passes = passes_needed(largest_space, threshold, window, miss_rate)
+    coded = store(usable.mapInArrow(partial(_encode, passes, seed), _CODED_SCHEMA))
+    findings = []
+    for first in range(0, passes, _PASSES_PER_SHUFFLE):
+        count = min(passes - first, _PASSES_PER_SHUFFLE)
+        keys = F.posexplode(F.slice("keys", first + 1, count)).alias("pass_no", "key")
+        partitions = max(shuffle_width(coded.rows), math.ceil(coded.size * count / SORTED_ROWS_PER_TASK))
+        findings += _scan_neighbours(coded.rows.select("id", "space", "code", keys), partitions, threshold, window)
+    components = connected_components(_verified_links(reduce(DataFrame.union, findings), vectors, threshold))
+
+    labelled = vectors.join(_link_counts(vectors, components, threshold).lookup(), "id", "left")
     component = F.coalesce("component", "id")
     return labelled.select(
         F.col("id").alias(id_column),
@@ -98,53 +109,81 @@ def passes_needed(n_vectors: int, threshold: float, window: int, miss_rate: floa
     return math.ceil(math.log(miss_rate) / math.log1p(-(agreement ** math.log2(2 * n_vectors / window))))
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """The greatest vector of each id. Unless an id repeats, the vectors stay where they are."""
+    if rows.groupBy("id").agg(uses()).where("uses > 1").isEmpty():
+        return rows
+    return store(rows.groupBy("id").agg(F.max(F.struct("space", "vector")).alias("row")).select("id", "row.*")).rows
+
+
+def _scaled_rows(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.abs(matrix).max(axis=1, keepdims=True).astype(float)
+
+
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True).astype(float)
+    scaled = _scaled_rows(matrix)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _unit_matrix(vectors: pa.ListArray) -> np.ndarray:
-    return _unit_rows(vectors.flatten().to_numpy().reshape(len(vectors), -1))
+def byte_codes(matrix: np.ndarray) -> np.ndarray:
+    """Each row scaled to fill the range of a signed byte, and rounded."""
+    return np.rint(_scaled_rows(matrix) * _CODE_RANGE).astype(np.int8)
+
+
+def code_directions(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The unit vector of each code, and the widest angle by which rounding can have turned it."""
+    norms = np.linalg.norm(codes, axis=1)
+    rounding = math.sqrt(codes.shape[1]) / 2
+    return codes / norms[:, None], np.arcsin(np.minimum(rounding / norms, 1))
 
 
-def _sort_keys(passes: range, seed: int) -> Column:
-    """For each pass, the signs of the vector's projections as the bits of one number, the first the highest."""
+def _encode(passes: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector's code, and for each pass the signs of its projections as the bits of one number."""
+    place_values = 1 << np.arange(_KEY_BITS)[::-1]
 
-    @F.arrow_udf("array<long>")
-    def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        place_values = 1 << np.arange(_KEY_BITS)[::-1]
-        for vectors in (batch[part] for batch in batches for part in slice_bounds(batch.value_lengths().to_numpy())):
-            lengths, found = vectors.value_lengths().to_numpy(), np.empty((len(vectors), len(passes)), np.int64)
-            for length in np.unique(lengths):
-                units = _unit_matrix(vectors.filter(lengths == length))
-                for column, number in enumerate(passes):
-                    planes = np.random.default_rng([seed, number]).standard_normal((length, _KEY_BITS))
-                    found[lengths == length, column] = (units @ planes > 0) @ place_values
-            yield matrix_rows(found)
+    @lru_cache(maxsize=4)
+    def planes(length: int) -> list[np.ndarray]:
+        return [np.random.default_rng([seed, number]).standard_normal((length, _KEY_BITS)) for number in range(passes)]
 
-    return keys("vector")
+    for batch in batches:
+        lengths = batch["vector"].value_lengths().to_numpy()
+        for part in slice_bounds(lengths):
+            for length in np.unique(lengths[part]).tolist():
+                rows = batch[part].filter(lengths[part] == length)
+                matrix = _scaled_rows(rows["vector"].flatten().to_numpy().reshape(-1, length))
+                keys = np.column_stack([(matrix @ normals > 0) @ place_values for normals in planes(length)])
+                codes = [code.tobytes() for code in byte_codes(matrix)]
+                yield pa.record_batch(
+                    {"id": rows["id"], "space": rows["space"], "code": codes, "keys": matrix_rows(keys)}
+                )
 
 
-def _neighbour_links(keyed: DataFrame, partitions: int, threshold: float, window: int) -> DataFrame:
-    """Links that connect all similar vectors which lie within ``window`` rows of each other in some pass.
+def _scan_neighbours(keyed: DataFrame, partitions: int, threshold: float, window: int) -> list[DataFrame]:
+    """Tables of findings on all vectors which lie within ``window`` rows of each other in some pass.
 
     Neighbours that fall into different partitions are both near an end of theirs. So the rows at the ends are sorted
     again, into fewer partitions, until they fit in one.
     """
     ordered = keyed.repartitionByRange(partitions, *_ORDER).sortWithinPartitions(*_ORDER)
-    scan = partial(_scan_partition, threshold, window)
-    found = store(ordered.drop("key").mapInArrow(scan, "id long, other long, pass_no int")).rows
-    links = found.where(F.col("other").isNotNull()).select(F.col("id").alias("one"), "other")
+    found = store(ordered.drop("key").mapInArrow(partial(_scan_partition, threshold, window), _FINDING_SCHEMA)).rows
     if partitions == 1:
-        return links
-    ends = Stored(found.where(F.col("other").isNull()), size=2 * window * partitions)
+        return [found]
+    ends = Stored(found.where(F.col("kind") == _END), size=2 * window * partitions)
     fewer = min(math.ceil(ends.size / SORTED_ROWS_PER_TASK), partitions // 2)
     border = keyed.join(ends.lookup("id", "pass_no"), ["id", "pass_no"], "left_semi")
-    return links.union(_neighbour_links(border, fewer, threshold, window))
+    return [found, *_scan_neighbours(border, fewer, threshold, window)]
+
+
+def _findings(
+    kind: int, pass_no: ArrayLike, ids: np.ndarray, other: ArrayLike = 0, partners: pa.Array | None = None
+) -> pa.RecordBatch:
+    numbers = {"kind": kind, "pass_no": pass_no, "id": ids, "other": other}
+    columns = {name: np.full(len(ids), value, np.int64) for name, value in numbers.items()}
+    return pa.record_batch(columns | {"partners": partners or pa.nulls(len(ids), pa.list_(pa.int64()))})
 
 
 def _scan_partition(threshold: float, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The links (id, other) within a sorted partition, and then the rows (id, pass_no) at its two ends."""
+    """The findings within a sorted partition, and then the rows at its two ends."""
     head = tail = None
     for batch in batches:
         rows = batch if tail is None else pa.concat_batches([tail, batch])
@@ -153,23 +192,64 @@ def _scan_partition(threshold: float, window: int, batches: Iterator[pa.RecordBa
         tail = rows[-window:]
         runs = [pc.run_end_encode(rows[name]).run_ends.to_numpy() for name in ("pass_no", "space")]
         for start, stop in pairwise([0, *np.union1d(*runs).tolist()]):
-            ids, others = _window_links(rows[start:stop], threshold, window)
-            if len(ids):
-                yield pa.record_batch({"id": ids, "other": others, "pass_no": pa.nulls(len(ids), pa.int32())})
+            if found := list(_scan_run(rows[start:stop], threshold, window)):
+                yield pa.concat_batches(found)
     for end in filter(None, (head, tail)):
-        yield pa.record_batch({"id": end["id"], "other": pa.nulls(len(end), pa.int64()), "pass_no": end["pass_no"]})
+        yield _findings(_END, end["pass_no"].to_numpy(), end["id"].to_numpy())
+
 
+def _scan_run(rows: pa.RecordBatch, threshold: float, window: int) -> Iterator[pa.RecordBatch]:
+    """Compare the neighbours among some rows of one pass and one space, a block at a time.
 
-def _window_links(rows: pa.RecordBatch, threshold: float, window: int) -> np.ndarray:
-    """Links that connect the same vectors as all verified pairs of neighbours do, but only a few per vector."""
-    ids, units, links = rows["id"].to_numpy(), _unit_matrix(rows["vector"]), []
+    Pairs that the codes prove similar are reduced to a link per vector. Those that the codes cannot decide are
+    reported too, unless these links connect them anyway.
+    """
+    ids, pass_no, limit = rows["id"].to_numpy(), rows["pass_no"][0].as_py(), math.acos(threshold)
+    units, errors = code_directions(np.frombuffer(joined_bytes(rows["code"]), np.int8).reshape(len(ids), -1))
+    least_cosine = math.cos(min(limit + 2 * errors.max(), math.pi)) - _ROUNDING
     for start in range(0, len(ids), _ROWS_PER_PRODUCT):
-        reach, stop = max(start - window, 0), start + _ROWS_PER_PRODUCT
-        later, earlier = np.nonzero(units[start:stop] @ units[reach:stop].T >= threshold)
-        later, earlier = later + start, earlier + reach
-        are_neighbours = (earlier < later) & (later - earlier <= window)
-        links.append(np.stack(smallest_reachable(ids[later[are_neighbours]], ids[earlier[are_neighbours]])))
-    return np.hstack(links)
+        block = slice(max(start - window, 0), start + _ROWS_PER_PRODUCT)
+        cosines = units[start : block.stop] @ units[block].T
+        offset = start - block.start
+        later, earlier = np.divmod(np.flatnonzero(cosines >= least_cosine), cosines.shape[1])
+        distances = later + offset - earlier
+        pairs = np.stack((later + offset, earlier))[:, (distances > 0) & (distances <= window)]
+        if not pairs.size:
+            continue
+        excess = np.arccos(cosines[pairs[0] - offset, pairs[1]].clip(-1, 1)) - limit
+        margins = errors[block][pairs].sum(axis=0) + _ROUNDING
+        linked, roots = smallest_reachable(*pairs[:, excess < -margins])
+        yield _findings(_LINK, pass_no, ids[block][linked], ids[block][roots])
+
+        labels = np.arange(cosines.shape[1])
+        labels[linked] = roots
+        undecided = pairs[:, (np.abs(excess) <= margins) & (labels[pairs[0]] != labels[pairs[1]])]
+        if undecided.size:
+            members = np.unique(undecided)
+            offsets = np.append(np.searchsorted(undecided[0], members), undecided.shape[1])
+            partners = list_array(offsets, ids[block][undecided[1]])
+            yield _findings(_UNDECIDED, pass_no, ids[block][members], ids[start], partners)
+
+
+def _verified_links(findings: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The links that the codes proved, and the undecided pairs whose whole vectors reach the threshold.
+
+    A vector is fetched once for a block, however many partners it has there.
+    """
+    tile = F.col("other").alias("group"), F.col("pass_no").alias("low_block"), F.lit(0).alias("high_block")
+    undecided = findings.where(F.col("kind") == _UNDECIDED).select(*tile, "id", "partners")
+    undecided = store(undecided, row_size=1 + F.floor(F.size("partners") / 4))
+    members = vectors.select("id", "vector").join(undecided.lookup(), "id")
+    confirmed = map_tiles(members, partial(_confirm, threshold), LINK_SCHEMA)
+    return confirmed.union(findings.where(F.col("kind") == _LINK).select("id", "other"))
+
+
+def _confirm(threshold: float, members: list[dict]) -> Iterator[tuple[int, int]]:
+    ids, units = np.array([row["id"] for row in members]), _unit_rows(np.array([row["vector"] for row in members]))
+    place_of = {row["id"]: place for place, row in enumerate(members)}
+    pairs = np.array([(place, place_of[other]) for place, row in enumerate(members) for other in row["partners"]]).T
+    are_linked = (units @ units.T)[pairs[0], pairs[1]] >= threshold
+    return zip(*smallest_reachable(*ids[pairs[:, are_linked]]))
 
 
 def _dot(left: str, right: str) -> Column:
@@ -177,13 +257,13 @@ def _dot(left: str, right: str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def _link_counts(usable: DataFrame, components: Stored, threshold: float) -> Stored:
+def _link_counts(vectors: DataFrame, components: Stored, threshold: float) -> Stored:
     """Rows of (id, component, n_links), exact within each component.
 
     Vectors within half the threshold's angle of their component's centre are all linked with each other, so a tight
     group of any size needs no comparisons. Only the vectors further out are compared, with all members, in tiles.
     """
-    members = usable.join(components.lookup("id", F.col("component").alias("group")), "id")
+    members = vectors.join(components.lookup("id", F.col("component").alias("group")), "id")
     centre = vector_to_array(Summarizer.sum(array_to_vector("vector")))
     centres = store(members.groupBy("group").agg(centre.alias("centre"), uses()), row_size=F.ceil(F.size("centre") / 4))
     cosine = F.try_divide(_dot("vector", "centre"), F.sqrt(_dot("vector", "vector") * _dot("centre", "centre")))

@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pytest
 
 from barcast.llm import embedding_dedup
-from barcast.llm.embedding_dedup import embedding_duplicate_groups, passes_needed
+from barcast.llm.embedding_dedup import byte_codes, code_directions, embedding_duplicate_groups, passes_needed
 from barcast.session import small_frame
 from tests.llm.corpus import smallest_connected, with_clashes
 from tests.support import by_key, setting
@@ -48,6 +49,28 @@ def test_windows_far_smaller_than_the_groups_still_give_the_links_of_all_pairs(s
     }
 
 
+@pytest.mark.parametrize("length", [1, 2, 64, 1536, 100_000])
+def test_a_code_is_turned_by_no_more_than_its_stated_angle(length):
+    rng = np.random.default_rng(length)
+    worst = np.append(127, np.full(length - 1, 0.4999))
+    vectors = np.vstack([rng.normal(size=(20, length)), rng.standard_cauchy((20, length)), worst])
+    directions, errors = code_directions(byte_codes(vectors))
+    cosines = (directions * vectors).sum(axis=1) / np.linalg.norm(vectors, axis=1)
+    assert (np.arccos(cosines.clip(max=1)) <= errors).all()
+
+
+def test_pairs_that_codes_cannot_tell_apart_are_decided_by_their_whole_vectors(spark):
+    rng, rows = np.random.default_rng(2), []
+    for pair in range(100):
+        vector = rng.normal(size=64)
+        vector /= np.linalg.norm(vector)
+        rows += [(2 * pair, vector, 0), (2 * pair + 1, turned(rng, vector, 0.93 + (-1) ** pair * 1e-6), 0)]
+    found = by_key(embedding_duplicate_groups(small_frame(spark, rows, SCHEMA.replace("float", "double"))), "vec_id")
+    assert {vec_id: (row["n_links"], row["component_id"]) for vec_id, row in found.items()} == {
+        vec_id: (1, vec_id - vec_id % 2) if vec_id % 4 < 2 else (0, vec_id) for vec_id in range(200)
+    }
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]] * 2
     rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [3e38, 1e37], 1), (3, [1e-44, 0.0], 1), (None, [1.0, 0.0], 1)]
