@@ -2,12 +2,17 @@
 
 A tree's nodes, in the order of ``node_no``, form one training sequence. With its position ids and attention
 intervals, every token sees exactly what it would see in each of its conversations alone.
+
+Which conversations belong together is worked out from hashes, and the texts then travel straight to their trees. Only
+where too many begin alike for a broadcast are those shuffled a second time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +22,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm.batches import as_text, map_rows, offsets_of
 from barcast.llm.chat_template import format_turn, parse_turn, unescape
+from barcast.llm.frames import Stored, store, uses
 from barcast.llm.transducer import Decoder, Encoder
 from barcast.llm.vocabulary import Vocabulary
 
@@ -69,20 +75,38 @@ def build_chat_trees(
     truncated. Turns are streamed, and no conversation has to fit in memory.
 
     Turns are ordered by ``turn`` with nulls last, then by role and text; repeated rows are repeated turns. Null roles
-    and texts are empty. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
+    and texts are empty. Different texts with the same ``turn`` and role may be stored again where they could be shared.
+    Rows without a ``conv_id`` form one conversation. No rows give no nodes. Other columns are ignored.
     """
     if not vocabulary.is_lossless:
         raise ValueError("chats need a vocabulary whose tokens spell their text exactly")
     rows = turns.select(
         F.col("conv_id").cast("long"), "turn", as_text("role").alias("role"), as_text("text").alias("text")
     )
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    opening = F.collect_list(F.when(F.col("turn_no") < _SORTED_TURNS, F.xxhash64("role", "text"))).over(whole)
-    rows = rows.withColumn("turn_no", F.row_number().over(in_order) - 1).withColumn("opening", opening)
-    ordered = rows.repartitionByRange("opening", "conv_id").sortWithinPartitions("opening", "conv_id", "turn_no")
+    # Unlike the id, its hash is never null, so that both joins can share one shuffle where they need any.
+    rows = rows.withColumn("conv_key", F.xxhash64("conv_id"))
+    openings = _shared_openings(rows)
+    in_order = "conv_id", F.asc_nulls_last("turn"), "role", "text"
     grow = partial(_grow_trees, vocabulary, max_tokens, max_conversations)
-    return map_rows(ordered.select("conv_id", "turn_no", "role", "text"), grow, _NODE_SCHEMA)
+
+    def trees(ordered: DataFrame) -> DataFrame:
+        return map_rows(ordered.select("conv_id", "role", "text"), grow, _NODE_SCHEMA)
+
+    alone = rows.join(openings.lookup("conv_key"), "conv_key", "left_anti").repartition("conv_key")
+    related = rows.join(openings.lookup(), "conv_key").repartitionByRange("opening", "conv_id")
+    return trees(alone.sortWithinPartitions(*in_order)).union(trees(related.sortWithinPartitions("opening", *in_order)))
+
+
+def _shared_openings(rows: DataFrame) -> Stored:
+    """For each conversation that begins like another: its ``conv_key``, and as ``opening`` the hashes of its turns."""
+    hashes = rows.select("conv_key", "turn", "role", F.xxhash64("role", "text").alias("hash"))
+    place = F.row_number().over(Window.partitionBy("conv_key").orderBy(F.asc_nulls_last("turn"), "role", "hash"))
+    early = hashes.withColumn("place", place).where(F.col("place") <= _SORTED_TURNS)
+    opening = F.sort_array(F.collect_list(F.struct("place", "hash")))["hash"]
+    openings = store(early.groupBy("conv_key").agg(opening.alias("opening"), opening[0].alias("first"))).rows
+    common = store(openings.groupBy("first").agg(uses()).where("uses > 1"))
+    shared = common.attach_to(openings, "first", spread_by=["conv_key"]).select("conv_key", "opening")
+    return store(shared, row_size=F.ceil(F.size("opening") / 4))
 
 
 def read_chat_trees(nodes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -130,8 +154,8 @@ class _Tree:
     def begins_with(self, turn: dict) -> bool:
         return self._path[0].formatted == "".join(format_turn(turn["role"], turn["text"]))
 
-    def add(self, turn: dict) -> None:
-        depth, parts = turn["turn_no"], format_turn(turn["role"], turn["text"])
+    def add(self, depth: int, turn: dict) -> None:
+        parts = format_turn(turn["role"], turn["text"])
         self.n_conversations += depth == 0
         if depth < len(self._path) and self._path[depth].formatted == "".join(parts):
             self._current = self._path[depth]
@@ -172,14 +196,15 @@ def _grow_trees(
     vocabulary: Vocabulary, max_tokens: int, max_conversations: int, turns: Iterator[dict]
 ) -> Iterator[_Node]:
     encoder = tree = None
-    for turn in turns:
-        if turn["turn_no"] == 0:
+    numbered = (enumerate(conversation) for _, conversation in groupby(turns, itemgetter("conv_id")))
+    for depth, turn in chain.from_iterable(numbered):
+        if depth == 0:
             has_room = tree and tree.n_tokens < max_tokens and tree.n_conversations < max_conversations
             if not (has_room and tree.begins_with(turn)):
                 yield from tree.release() if tree else ()
                 encoder = encoder or Encoder(vocabulary, special_tokens=False)
                 tree = _Tree(turn["conv_id"], encoder)
-        tree.add(turn)
+        tree.add(depth, turn)
         if tree.n_tokens >= max_tokens:
             yield from tree.release()
     yield from tree.release() if tree else ()
