@@ -20,10 +20,12 @@ from barcast.operators.charts import box_plot, histogram, history_chart, line_ch
 from barcast.operators.forecasting import with_models
 from barcast.operators.groups import Groups
 from barcast.operators.series import Series
+from barcast.operators.uploads import check_uploads, refusals, upload_windows
 from barcast.operators.windows import is_complete, series_windows
 from barcast.plans import steps
-from barcast.session import concurrently
+from barcast.session import cached, concurrently
 from barcast.sinks.workspace import Run, Workspace
+from barcast.sources.uploads import read_uploads
 
 _PRODUCTION = ("production_intercept", "production_weights")
 
@@ -51,6 +53,7 @@ def training_run(
     Your own ``step`` changes the bars before they are split. Your own ``model`` is a ``SeriesModel``, fitted for each
     symbol, or an MLlib regressor, fitted on all symbols together. Each of its ``settings`` becomes a row of the table
     ``trials``. Winners that are linear are staged in the model registry, and all others in ``staged_models``.
+    :func:`score_with_run` serves either kind.
     """
     workspace, search = Workspace(spark, out_dir), search_of(model, settings)
     registry, run = Registry(workspace, data_dir), workspace.run("training", run_id)
@@ -83,6 +86,34 @@ def training_run(
     )
 
 
+def score_with_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    run_id: int,
+    model: SeriesModel | Estimator | None = None,
+    settings: Sequence[Setting] | None = None,
+    upload_dir: str | None = None,
+) -> DataFrame:
+    """Forecast along every upload with the winners of a finished :func:`training_run`, linear or not.
+
+    ``model`` and ``settings`` must be those of that run. The run gains the tables ``upload_forecasts`` and
+    ``upload_refusals``. An upload for a symbol without a winner is refused, and a window with a missing value has a
+    null forecast.
+    """
+    run, search = Workspace(spark, out_dir).run("training", run_id), search_of(model, settings)
+    run.require_parameters(model=_name_of(model), trials=search.trials())
+    winners = run.table("verdicts").read().where("staged")
+    with cached(check_uploads(read_uploads(spark, data_dir, upload_dir), winners)) as checked:
+        run.table("upload_refusals").write(refusals(checked))
+        windows = upload_windows(checked, balanced=True)
+        is_whole = F.forall("features", lambda value: value.isNotNull())
+        forecast = unscale(F.col("output")).alias("forecast")
+        forecasts = search.forecast(run, windows.where(is_whole)).select("upload_id", "pos", forecast)
+        gaps = windows.where(~is_whole).select("upload_id", "pos")
+        return run.table("upload_forecasts").write(forecasts.unionByName(gaps, allowMissingColumns=True))
+
+
 def _store_charts(run: Run, bars: DataFrame, train: Groups) -> None:
     scaled = Series.divided(train.rows, train.keys, train.large_keys).in_order("pos")
     run.step("raw_chart", lambda: history_chart(bars))

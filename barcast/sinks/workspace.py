@@ -20,6 +20,7 @@ from barcast.sinks.tables import KeyedTable, Ledger, MergedTable, PartitionedTab
 from barcast.sources.schemas import SCHEMAS
 
 _LOG_FOLDER = "logs"
+_PARAMETERS_FILE = "parameters.json"
 
 
 def new_run_id() -> int:
@@ -80,13 +81,19 @@ class Run(Workspace):
 
     def fix_parameters(self, **parameters: object) -> None:
         """Log the run's parameters, and refuse to resume it with others, which would mix two results."""
-        path, text = self.path("parameters.json"), json.dumps(parameters, sort_keys=True, default=str)
+        path, text = self.path(_PARAMETERS_FILE), json.dumps(parameters, sort_keys=True, default=str)
         if not filesystem.is_file(self.spark, path):
             self.log("parameters", **parameters)
             filesystem.write_text(self.spark, path, text)
         elif (earlier := filesystem.read_text(self.spark, path)) != text:
             raise ValueError(f"run {self.run_id} was started with other parameters: {earlier}")
 
+    def require_parameters(self, **parameters: object) -> None:
+        """Refuse to build on a run that was started with other values for these parameters."""
+        fixed = json.loads(filesystem.read_text(self.spark, self.path(_PARAMETERS_FILE)))
+        if differing := {name: fixed.get(name) for name, value in parameters.items() if fixed.get(name) != value}:
+            raise ValueError(f"run {self.run_id} was started with other parameters: {differing}")
+
     def log(self, step: str, **entries: object) -> None:
         """Append parameters or metrics of ``step`` to the run log."""
         self._log(step, "entries", entries)

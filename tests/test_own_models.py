@@ -61,6 +61,32 @@ def test_an_own_step_and_series_model_are_searched_tested_and_staged(spark, cycl
     assert json.loads(staged["model"]) == {"state": pytest.approx(np.median(train))}
 
 
+@pytest.mark.parametrize("pooled", [False, True])
+def test_own_models_without_weights_answer_uploads(spark, cycles_dir, tmp_path, out_dir, pooled):
+    model, setting = (LinearRegression(), PENALTIES[1]) if pooled else (MedianChange(), {"lag": 1})
+    own = {"out_dir": out_dir, "run_id": 1, "model": model, "settings": [setting]}
+    training.training_run(spark, cycles_dir, symbols=["B"], **own)
+    folder, prices = tmp_path / "uploads", np.linspace(45, 55, 50).round(2)
+    folder.mkdir()
+    for symbol in "AB":
+        (folder / f"{symbol}.csv").write_text("\n".join(["Open", *map(str, prices), "null", "50"]))
+    served = by_key(training.score_with_run(spark, cycles_dir, upload_dir=str(folder), **own), "pos")
+
+    run = Workspace(spark, out_dir).run("training", 1)
+    low, span = run.table("models").read().first().scaler_min, train_spans(cycles_dir)["B"]
+    train, scaled = prepared_examples(cycles_dir, "symbol", "split_name")["B", "train"], (prices - low) / span
+    if pooled:
+        output = np.append(1, scaled) @ np.linalg.lstsq(np.insert(train[:, :-1], 0, 1, axis=1), train[:, -1])[0]
+    else:
+        output = scaled[-1] + np.median(np.diff(train[:, -2:]))
+    assert {pos: row["forecast"] for pos, row in served.items()} == {50: pytest.approx(low + span * output), 51: None}
+    assert [(row["symbol"], row["reason"]) for row in records(run.table("upload_refusals").read())] == [
+        ("A", "no_model")
+    ]
+    with pytest.raises(ValueError, match="other parameters"):
+        training.score_with_run(spark, cycles_dir, out_dir, run_id=1)
+
+
 def test_an_own_pooled_regressor_is_searched_and_trained(spark, cycles_dir):
     results = by_key(training.training_run(spark, cycles_dir, model=LinearRegression(), settings=PENALTIES), "symbol")
     model = ridge(prepared_examples(cycles_dir, "split_name")["train",], penalty=0)
