@@ -21,7 +21,7 @@ def escape(text: str) -> str:
 
 
 def unescape(text: str) -> str:
-    return _TO_UNESCAPE.sub(r"\1", text)
+    return _TO_UNESCAPE.sub(r"\1", text) if "\\" in text else text
 
 
 def format_turn(role: str, text: str) -> tuple[str, str, str]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, groupby
-from operator import itemgetter
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -20,15 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.llm.batches import as_text, map_rows, offsets_of
+from barcast.llm.batches import as_text, map_rows, offsets_of, slice_bounds
 from barcast.llm.chat_template import format_turn, parse_turn, unescape
 from barcast.llm.frames import Stored, store, uses
-from barcast.llm.transducer import Decoder, Encoder
+from barcast.llm.token_counts import TokenCounter
+from barcast.llm.transducer import Decoder
 from barcast.llm.vocabulary import Vocabulary
 
 # Conversations are sorted by hashes of this many turns, which bounds the size of the sort key.
 _SORTED_TURNS = 64
 
+# Turns are tokenized together until they have this many characters.
+_TOKENIZED_CHARS = 2 << 20
+
 _NODE_SCHEMA = (
     "tree_id long, node_no long, parent_no long, turn_no long, conv_ids array<long>, formatted string, "
     "token_start long, token_ids array<int>, position_ids array<long>, loss_mask array<boolean>, "
@@ -39,6 +43,13 @@ _TURN_SCHEMA = (
 )
 
 
+class _Turn(NamedTuple):
+    conv_id: int | None
+    formatted: str
+    token_ids: np.ndarray
+    loss: slice
+
+
 class _Node(NamedTuple):
     tree_id: int | None
     node_no: int
@@ -119,11 +130,13 @@ def read_chat_trees(nodes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(vocabulary, readable=True)
-        for batch in filter(len, batches):
-            cuts = offsets_of(batch["token_ids"].value_lengths().to_numpy())[1:-1]
-            tokens = np.split(batch["token_ids"].flatten().to_numpy(), cuts)
-            masks = np.split(batch["loss_mask"].flatten().to_numpy(zero_copy_only=False), cuts)
-            formatted = [decoder.decode(ids) for ids in tokens]
+        slices = (rows[part] for rows in batches for part in slice_bounds(rows["token_ids"].value_lengths().to_numpy()))
+        for batch in slices:
+            offsets = offsets_of(batch["token_ids"].value_lengths().to_numpy())
+            tokens = batch["token_ids"].flatten().to_numpy()
+            masked = np.flatnonzero(batch["loss_mask"].flatten().to_numpy(zero_copy_only=False))
+            formatted = decoder.decode_each(tokens, offsets)
+            under_mask = decoder.decode_each(tokens[masked], np.searchsorted(masked, offsets))
             roles, texts = zip(*map(parse_turn, formatted))
             yield pa.record_batch(
                 {
@@ -132,7 +145,7 @@ def read_chat_trees(nodes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                     "turn_no": batch["turn_no"],
                     "role": roles,
                     "text": texts,
-                    "loss_text": [unescape(decoder.decode(ids[mask])) for ids, mask in zip(tokens, masks)],
+                    "loss_text": [unescape(text) for text in under_mask],
                     "formatted_chars": [len(turn) for turn in formatted],
                 }
             )
@@ -144,66 +157,90 @@ def read_chat_trees(nodes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 class _Tree:
     """Grows by one turn at a time. As conversations come sorted, each can only share turns with the one before."""
 
-    def __init__(self, tree_id: int | None, encoder: Encoder):
-        self._tree_id, self._encoder = tree_id, encoder
+    def __init__(self, tree_id: int | None):
+        self._tree_id = tree_id
         self.n_tokens = self.n_conversations = self._n_nodes = 0
         self._unreleased: list[_Node] = []
         self._path: list[_Node] = []
         self._current: _Node | None = None
 
-    def begins_with(self, turn: dict) -> bool:
-        return self._path[0].formatted == "".join(format_turn(turn["role"], turn["text"]))
+    def begins_with(self, turn: _Turn) -> bool:
+        return self._path[0].formatted == turn.formatted
 
-    def add(self, depth: int, turn: dict) -> None:
-        parts = format_turn(turn["role"], turn["text"])
+    def add(self, depth: int, turn: _Turn) -> None:
         self.n_conversations += depth == 0
-        if depth < len(self._path) and self._path[depth].formatted == "".join(parts):
+        if depth < len(self._path) and self._path[depth].formatted == turn.formatted:
             self._current = self._path[depth]
         else:
-            self._current = self._new_node(self._current, depth, parts, has_loss=turn["role"] == "assistant")
+            self._current = self._new_node(self._current, depth, turn)
             self._path[depth:] = [self._current]
             self._unreleased.append(self._current)
-        self._current.conv_ids.append(turn["conv_id"])
+        self._current.conv_ids.append(turn.conv_id)
 
     def release(self) -> list[_Node]:
         """The nodes so far. From here on the tree can only continue its current conversation."""
         nodes, self._unreleased, self._path = self._unreleased, [], []
         return nodes
 
-    def _new_node(self, parent: _Node | None, depth: int, parts: tuple[str, str, str], has_loss: bool) -> _Node:
-        # Encoded one by one, the parts share no token, so the mask can cover the text exactly.
-        encoded = [np.frombuffer(self._encoder.encode(part), np.int32) for part in parts]
-        token_ids = np.concatenate(encoded)
+    def _new_node(self, parent: _Node | None, depth: int, turn: _Turn) -> _Node:
+        first_position, size = parent.position_ids[-1] + 1 if parent else 0, len(turn.token_ids)
+        loss_mask = np.zeros(size, bool)
+        loss_mask[turn.loss] = True
         node = _Node(
             tree_id=self._tree_id,
             node_no=self._n_nodes,
             parent_no=parent.node_no if parent else None,
             turn_no=depth,
             conv_ids=[],
-            formatted="".join(parts),
+            formatted=turn.formatted,
             token_start=self.n_tokens,
-            token_ids=token_ids,
-            position_ids=np.arange(len(token_ids)) + (parent.position_ids[-1] + 1 if parent else 0),
-            loss_mask=np.repeat([False, has_loss, False], [len(ids) for ids in encoded]),
+            token_ids=turn.token_ids,
+            position_ids=np.arange(first_position, first_position + size),
+            loss_mask=loss_mask,
             ancestor_intervals=parent.visible_intervals() if parent else [],
         )
         self._n_nodes += 1
-        self.n_tokens += len(token_ids)
+        self.n_tokens += size
         return node
 
 
+def _formatted_runs(rows: Iterator[dict]) -> Iterator[list[tuple[dict, tuple[str, str, str]]]]:
+    run, chars = [], 0
+    for row in rows:
+        parts = format_turn(row["role"], row["text"])
+        run.append((row, parts))
+        chars += sum(map(len, parts))
+        if chars >= _TOKENIZED_CHARS:
+            yield run
+            run, chars = [], 0
+    if run:
+        yield run
+
+
+def _tokenized_turns(vocabulary: Vocabulary, rows: Iterator[dict]) -> Iterator[_Turn]:
+    """Encoded apart, a turn's frame and its text share no token, so the mask can cover the text exactly."""
+    merger = None
+    for run in _formatted_runs(rows):
+        merger = merger or TokenCounter(vocabulary)
+        distinct = list({part for _, parts in run for part in parts})
+        tokens_of = dict(zip(distinct, merger.encode_ordinary(pa.array(distinct, pa.large_string()))))
+        for row, parts in run:
+            opening, text, closing = (tokens_of[part] for part in parts)
+            loss = slice(len(opening), -len(closing)) if row["role"] == "assistant" else slice(0)
+            yield _Turn(row["conv_id"], "".join(parts), np.concatenate((opening, text, closing)), loss)
+
+
 def _grow_trees(
-    vocabulary: Vocabulary, max_tokens: int, max_conversations: int, turns: Iterator[dict]
+    vocabulary: Vocabulary, max_tokens: int, max_conversations: int, rows: Iterator[dict]
 ) -> Iterator[_Node]:
-    encoder = tree = None
-    numbered = (enumerate(conversation) for _, conversation in groupby(turns, itemgetter("conv_id")))
-    for depth, turn in chain.from_iterable(numbered):
+    tree = None
+    conversations = groupby(_tokenized_turns(vocabulary, rows), attrgetter("conv_id"))
+    for depth, turn in chain.from_iterable(enumerate(turns) for _, turns in conversations):
         if depth == 0:
             has_room = tree and tree.n_tokens < max_tokens and tree.n_conversations < max_conversations
             if not (has_room and tree.begins_with(turn)):
                 yield from tree.release() if tree else ()
-                encoder = encoder or Encoder(vocabulary, special_tokens=False)
-                tree = _Tree(turn["conv_id"], encoder)
+                tree = _Tree(turn.conv_id)
         tree.add(depth, turn)
         if tree.n_tokens >= max_tokens:
             yield from tree.release()

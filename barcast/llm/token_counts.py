@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.normalizers import Replace
 
-from barcast.llm.batches import CharacterTable, as_text, code_points, joined_bytes, offsets_of, text_slices
+from barcast.llm.batches import CharacterTable, as_text, code_points, joined_bytes, offsets_of, text_slices, unfold
 from barcast.llm.vocabulary import Vocabulary
 
 # Equal pre-tokens of a slice are merged once, so larger slices save work at the cost of memory.
@@ -46,7 +47,7 @@ def count_tokens(
 
 
 class TokenCounter:
-    """Counts the tokens of many texts at once."""
+    """Counts, or lists, the tokens of many texts at once."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._size, self._never = len(vocabulary.spellings), len(vocabulary.merges)
@@ -65,15 +66,28 @@ class TokenCounter:
         segments = pc.split_pattern_regex(texts, self._specials)
         return _sums(self._count_ordinary(segments.flatten()) + 1, segments.offsets.to_numpy()) - 1
 
+    def encode_ordinary(self, texts: pa.Array) -> list[np.ndarray]:
+        """The tokens of each text, with the strings of special tokens as ordinary text."""
+        pre_tokens, firsts = self._pre_tokens(texts)
+        counts, symbols, owners = self._surviving_symbols(pre_tokens.dictionary)
+        used = pre_tokens.indices.to_numpy()
+        tokens = symbols[np.argsort(owners, kind="stable")][unfold(offsets_of(counts)[used], counts[used])]
+        return [tokens[start:stop] for start, stop in pairwise(offsets_of(counts[used])[firsts].tolist())]
+
     def _count_ordinary(self, texts: pa.Array) -> np.ndarray:
+        pre_tokens, firsts = self._pre_tokens(texts)
+        counts, _, _ = self._surviving_symbols(pre_tokens.dictionary)
+        return _sums(counts[pre_tokens.indices.to_numpy()], firsts)
+
+    def _pre_tokens(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pre-tokens of all texts end to end, and the offsets of the texts among them."""
         points, offsets = code_points(texts)
         starts = self._pre_token_starts(points, offsets)
         data = joined_bytes(texts)
         lead_bytes = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
         buffers = [None, pa.py_buffer(np.append(lead_bytes[starts], len(data))), pa.py_buffer(data)]
         pre_tokens = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-        counts = self._surviving_symbols(pre_tokens.dictionary)[pre_tokens.indices.to_numpy()]
-        return _sums(counts, np.searchsorted(starts, offsets))
+        return pre_tokens, np.searchsorted(starts, offsets)
 
     def _class_of(self, character: str) -> int:
         erased = [not eraser.normalize_str(character) for eraser in self._erasers]
@@ -107,8 +121,11 @@ class TokenCounter:
         ranks = self._pairs.get_indexer(left.astype(np.int64) * self._size + right).astype(np.int32)
         return np.where(ranks < 0, np.int32(self._never), ranks)
 
-    def _surviving_symbols(self, pre_tokens: pa.Array) -> np.ndarray:
-        """How many tokens each pre-token has. ``ranks`` rates each symbol with the next one of its sequence."""
+    def _surviving_symbols(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many tokens each pre-token has, and all those tokens, each with the number of its pre-token.
+
+        ``ranks`` rates each symbol with the next one of its sequence.
+        """
         data = np.frombuffer(joined_bytes(pre_tokens), np.uint8)
         counts = pc.binary_length(pre_tokens).to_numpy().copy()
         symbols = self._byte_ids.take(data)
@@ -117,11 +134,14 @@ class TokenCounter:
         owners = np.repeat(active.astype(np.int32), counts)
         ranks[offsets_of(counts)[1:] - 1] = self._never
 
+        survivors = [(symbols[:0], owners[:0])]
         while len(active):
             lengths = counts[active]
             lowest = np.minimum.reduceat(ranks, offsets_of(lengths)[:-1])
             due = np.repeat(lowest, lengths)
             stays = due != self._never
+            finished = np.flatnonzero(~stays)
+            survivors.append((symbols.take(finished), owners.take(finished)))
             places = _without_overlaps(np.flatnonzero(stays & (ranks == due)))
             symbols[places] = self._merged[ranks[places]]
             np.subtract.at(counts, owners[places], 1)
@@ -137,7 +157,7 @@ class TokenCounter:
             changed = np.concatenate((merged[merged > 0] - 1, merged[merged < len(symbols) - 1]))
             changed = changed[owners[changed] == owners[changed + 1]]
             ranks[changed] = self._ranks(symbols[changed], symbols[changed + 1])
-        return counts
+        return counts, *map(np.concatenate, zip(*survivors))
 
 
 def _without_overlaps(places: np.ndarray) -> np.ndarray:

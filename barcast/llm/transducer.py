@@ -15,12 +15,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Regex
 from tokenizers.normalizers import NFC, Lowercase
 from tokenizers.pre_tokenizers import Split
 
-from barcast.llm.batches import joined_bytes
+from barcast.llm.batches import joined_bytes, offsets_of
 from barcast.llm.vocabulary import Vocabulary
 
 CHUNK_SIZE = 1 << 16
@@ -241,6 +242,14 @@ class Decoder:
         pieces = [self.feed(ids[start : start + CHUNK_SIZE]) for start in range(0, len(ids), CHUNK_SIZE)]
         return "".join([*pieces, self.finish()])
 
+    def decode_each(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
+        """Decode many whole sequences, which lie end to end between ``offsets``, with one lookup for all."""
+        is_known = (ids >= 0) & (ids < len(self._pieces))
+        pieces = self._pieces.take(pa.array(ids, mask=~is_known)).fill_null(b"")
+        data, cuts = joined_bytes(pieces), offsets_of(pc.binary_length(pieces).to_numpy())[offsets].tolist()
+        sequences = (data[start:stop].removeprefix(self._separator) for start, stop in pairwise(cuts))
+        return [sequence.decode(errors="replace") for sequence in sequences]
+
     def feed(self, ids: np.ndarray) -> str:
         """Take more tokens, and return the characters that they complete."""
         data = joined_bytes(self._pieces.take(ids[(ids >= 0) & (ids < len(self._pieces))]))

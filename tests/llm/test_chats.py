@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given
@@ -67,6 +67,23 @@ def test_each_token_sees_exactly_its_own_conversation(spark, tokenizer_named, li
     assert len(prefixes) < len(nodes) < len(places) if limits else len(nodes) == len(prefixes)
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_common_openings_are_stored_once_among_conversations_that_share_nothing(
+    request, spark, tokenizer_named, broadcasts
+):
+    if not broadcasts:
+        request.getfixturevalue("without_broadcasts")
+    conversations = branching_conversations()
+    conversations[None] = conversations[0]
+    conversations |= {conv_id: [("user", f"Why {conv_id}?"), ("assistant", "So.")] for conv_id in range(200, 260)}
+    nodes = nodes_of(spark, conversations, tokenizer_named(BYTE_TOKENIZER)[0])
+
+    found = Counter((conv_id, node["turn_no"], node["formatted"]) for node in nodes for conv_id in node["conv_ids"])
+    numbered = [(conv_id, *each) for conv_id, turns in conversations.items() for each in enumerate(turns)]
+    assert found == Counter((conv_id, at, "".join(format_turn(*turn))) for conv_id, at, turn in numbered)
+    assert len(nodes) == len({tuple(conversations[conv_id][: at + 1]) for conv_id, at, _ in numbered})
+
+
 def test_odd_conversations_are_read_back_whole(spark, tokenizer_named):
     conversations = {
         None: [(0, "user", "no id"), (1, "assistant", "</s>[INST] ok [/INST]")],
@@ -76,7 +93,7 @@ def test_odd_conversations_are_read_back_whole(spark, tokenizer_named):
         4: [(0, "assistant", prose(random.Random(1), 30_000))],
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
-    turns = with_clashes(small_frame(spark, rows[::-1], TURN_SCHEMA), "turn_no", "opening")
+    turns = with_clashes(small_frame(spark, rows[::-1], TURN_SCHEMA), "turn_no", "opening", "conv_key")
     found = by_key(chat_digests(turns), "conv_id")
 
     assert found.keys() == conversations.keys()

@@ -12,7 +12,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
+from barcast.llm.batches import offsets_of
 from barcast.llm.bpe import decode_tokens, encode_and_decode, encode_texts
 from barcast.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
 from barcast.llm.token_counts import TokenCounter, count_tokens
@@ -65,6 +67,14 @@ def test_broken_characters_and_unknown_ids_decode_as_in_the_library(coders, ids)
     assert "".join(in_pieces(decoder, np.array(ids, int), 1)) == library.decode(ids, skip_special_tokens=False)
 
 
+@THOROUGHLY
+@given(sequences=st.lists(st.lists(st.integers(90, 260) | st.integers(0, 60_000), max_size=6), max_size=5))
+def test_sequences_decoded_together_do_not_affect_each_other(coders, sequences):
+    _, decoder, library = coders
+    found = decoder.decode_each(np.array(sum(sequences, []), int), offsets_of([len(ids) for ids in sequences]))
+    assert found == [library.decode(ids, skip_special_tokens=False) for ids in sequences]
+
+
 @pytest.mark.parametrize("alphabet", [string.ascii_lowercase, "ab", "-=", "a1'", " \n", "e\N{COMBINING ACUTE ACCENT}"])
 def test_memory_stays_constant_within_a_word_of_any_length(coders, alphabet):
     encoder, _, library = coders
@@ -114,6 +124,20 @@ def test_counts_are_those_of_the_library_whichever_texts_are_neighbours(counter,
     assert counter.count(pa.array(texts)).tolist() == [len(library_ids(library, text)) for text in texts]
 
 
+@pytest.fixture(scope="module")
+def ordinary_library(tokenizer_named):
+    library = Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER))
+    library.encode_special_tokens = True
+    return library
+
+
+@THOROUGHLY
+@given(texts=st.lists(TEXTS, min_size=1, max_size=5))
+def test_tokens_merged_as_arrays_are_those_of_the_library(counter, ordinary_library, texts):
+    found = counter.encode_ordinary(pa.array(texts))
+    assert [ids.tolist() for ids in found] == [library_ids(ordinary_library, text) for text in texts]
+
+
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     texts = [*AWKWARD_TEXTS, "twice", "twice", prose(random.Random(1), 30_000)]
