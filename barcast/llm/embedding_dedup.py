@@ -2,8 +2,11 @@
 
 Each pass sorts the vectors by the signs of 63 random projections and compares each with those just before it
 (Charikar, "Similarity estimation techniques from rounding algorithms", 2002). Sorting by range spreads any group of
-copies over as many tasks as it needs. The verified pairs of all passes give the components. A window cannot see all
-pairs of a large component, so the links within each component are then counted exactly.
+copies over as many tasks as it needs. The verified pairs of all passes give the components.
+
+The vectors that share their leading signs in a pass are a run, and there are enough passes that a similar pair shares
+a run in one of them. Where vectors are dense, a run is longer than the window, and its pairs are compared in tiles.
+A window cannot see all pairs of a large component either, so the links within each component are counted exactly.
 
 The passes move codes of one byte per component and not the vectors. A code's direction is off by a known angle at
 most, which decides nearly every pair. Only those too near the threshold for that are compared in full precision.
@@ -41,6 +44,8 @@ _CODED_SCHEMA = "id long, space string, code binary, keys array<long>"
 _PASSES_PER_SHUFFLE = 16
 _ROWS_PER_PRODUCT = 256
 _ROUNDING = 1e-9
+# Near a cosine of 1, an error in the cosine is far greater in the angle.
+_ANGLE_ROUNDING = math.acos(1 - _ROUNDING)
 _CODE_RANGE = 127
 
 # A scan reports links (id, other), the undecided partners of a vector within the block that ``other`` names, and the
@@ -63,8 +68,9 @@ def embedding_duplicate_groups(
 
     Vectors of the same label and length are linked if their cosine, in double precision, is at least ``threshold``.
     Without a ``label_column`` all are compared. ``component_id`` is the smallest id that links lead to, and that
-    vector is kept. Each pass compares a vector with ``window`` neighbours on either side, and there are enough passes
-    that a lone pair right at the threshold, among evenly spread vectors, is missed with probability ``miss_rate``.
+    vector is kept. Each pass compares a vector with ``window`` neighbours on either side, and with the rest of its
+    run if that is longer. However the vectors are spread, a pair right at the threshold is missed with a probability
+    of at most ``miss_rate``.
 
     Vectors without a label, and those that are null, empty, zero or hold a null or non-finite number, are linked
     with nothing. Rows with the same id are one vector, the greatest of them. Rows without an id get no result.
@@ -90,6 +96,10 @@ def embedding_duplicate_groups(
         partitions = max(shuffle_width(coded.rows), math.ceil(coded.size * count / SORTED_ROWS_PER_TASK))
         findings += _scan_neighbours(coded.rows.select("id", "space", "code", keys), partitions, threshold, window)
     components = connected_components(_verified_links(reduce(DataFrame.union, findings), vectors, threshold))
+    crowded = _crowded_runs(coded.rows, run_bits(largest_space, window), window)
+    if crowded.size:
+        further = _links_beyond_windows(crowded.rows, usable, components, threshold, window)
+        components = connected_components(further.union(components.rows))
 
     labelled = vectors.join(_link_counts(vectors, components, threshold).lookup(), "id", "left")
     component = F.coalesce("component", "id")
@@ -101,12 +111,17 @@ def embedding_duplicate_groups(
     )
 
 
+def run_bits(n_vectors: int, window: int) -> int:
+    """The leading bits that a run shares: enough to leave at most half a window of evenly spread vectors."""
+    return math.ceil(math.log2(2 * n_vectors / window)) if n_vectors > window + 1 else 0
+
+
 def passes_needed(n_vectors: int, threshold: float, window: int, miss_rate: float) -> int:
-    """A pair meets in a pass if it agrees on enough leading bits to leave only half a window of other vectors."""
+    """A pair meets in a pass if it shares a run, the chance of which depends on nothing but its own angle."""
     if n_vectors <= window + 1:
         return 1
     agreement = 1 - math.acos(threshold) / math.pi
-    return math.ceil(math.log(miss_rate) / math.log1p(-(agreement ** math.log2(2 * n_vectors / window))))
+    return math.ceil(math.log(miss_rate) / math.log1p(-(agreement ** run_bits(n_vectors, window))))
 
 
 def _one_per_id(rows: DataFrame) -> DataFrame:
@@ -257,6 +272,95 @@ def _dot(left: str, right: str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def _cosine(left: str, right: str) -> Column:
+    return F.try_divide(_dot(left, right), F.sqrt(_dot(left, left) * _dot(right, right)))
+
+
+def _centres(members: DataFrame) -> Stored:
+    centre = vector_to_array(Summarizer.sum(array_to_vector("vector")))
+    return store(members.groupBy("group").agg(centre.alias("centre"), uses()), row_size=F.ceil(F.size("centre") / 4))
+
+
+def _crowded_runs(coded: DataFrame, bits: int, window: int) -> Stored:
+    """Rows of (run, space, id) for the runs of all passes whose ends lie further apart than the window."""
+    keyed = coded.select("id", "space", F.posexplode("keys").alias("pass_no", "key"))
+    run = F.concat_ws(" ", "pass_no", F.shiftright("key", _KEY_BITS - bits), "space")
+    members = keyed.select(run.alias("run"), "space", "id")
+    runs = store(members.groupBy("run").agg(uses()).where(F.col("uses") > window + 1))
+    return store(runs.attach_to(members, "run").drop("uses"))
+
+
+def _links_beyond_windows(
+    crowded: DataFrame, vectors: DataFrame, components: Stored, threshold: float, window: int
+) -> DataFrame:
+    """Links that, together with ``components``, connect every similar pair that shares a ``crowded`` run.
+
+    A component larger than the window is a group, whose members need not meet each other again. The other vectors
+    are loose.
+    """
+    grouped = components.rows.withColumnRenamed("component", "group")
+    large = store(grouped.groupBy("group").agg(uses()).where(F.col("uses") > window))
+    groups = store(large.attach_to(grouped, "group").select("id", "group"))
+    crowded, vectors = crowded.join(groups.lookup(), "id", "left"), vectors.select("id", "vector")
+    in_tiles = [_loose_tiles(crowded.where(F.col("group").isNull()), vectors)]
+    if groups.size:
+        in_tiles.append(_group_tiles(crowded, vectors, groups, threshold))
+    return reduce(DataFrame.union, (map_tiles(rows, partial(_link_tile, threshold), LINK_SCHEMA) for rows in in_tiles))
+
+
+def _loose_tiles(loose: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Tiles in which the loose vectors of each run meet, or all those of a space at once if that makes fewer pairs."""
+    in_runs = loose.groupBy("space", "run").count().groupBy("space").agg(F.sum(F.pow("count", 2)).alias("in_runs"))
+    at_once = loose.groupBy("space").agg(F.pow(F.count_distinct("id"), 2).alias("at_once"), uses())
+    costed = store(in_runs.join(at_once, "space")).attach_to(loose, "space")
+    group = F.when(F.col("in_runs") < F.col("at_once"), F.col("run")).otherwise(F.concat(F.lit("all "), "space"))
+    places = store(costed.groupBy("id").agg(F.collect_set(group).alias("groups")), row_size=F.size("groups"))
+    members = vectors.join(places.lookup(), "id").select("id", "vector", F.explode("groups").alias("group"))
+    return tiles(members.withColumn("settled", F.lit(False)), F.lit(1 / BLOCK_VECTORS))
+
+
+def _group_tiles(crowded: DataFrame, vectors: DataFrame, groups: Stored, threshold: float) -> DataFrame:
+    """Tiles in which each group meets, once for all passes, the other vectors that share a run with any member.
+
+    A vector that lies further from a group's centre than the group's radius plus the threshold's angle is linked to
+    no member, and stays away. Of two groups, only one visits the other.
+    """
+    # The products of scaled vectors neither overflow nor vanish.
+    scale = F.array_repeat(F.array_max(F.transform("vector", lambda number: F.abs(number))), F.size("vector"))
+    vectors = vectors.withColumn("scaled", F.zip_with("vector", scale, lambda number, greatest: number / greatest))
+    angle = F.acos(F.greatest(F.least(_cosine("scaled", "centre"), F.lit(1.0)), F.lit(-1.0)))
+    members = vectors.join(groups.lookup(), "id")
+    centres = _centres(members.select("group", F.col("scaled").alias("vector")))
+    radii = store(centres.attach_to(members, "group").groupBy("group").agg(F.max(angle).alias("radius")))
+
+    hosts = store(crowded.groupBy("run").agg(F.collect_set("group").alias("hosts"), uses()), 1 + F.size("hosts"))
+    visits = hosts.attach_to(crowded, "run").select("id", "group", F.explode("hosts").alias("host"))
+    visits = visits.where(F.col("group").isNull() | (F.col("group") > F.col("host")))
+    visits = store(visits.groupBy("id").agg(F.collect_set("host").alias("hosts")), row_size=F.size("hosts"))
+    visitors = vectors.join(visits.lookup(), "id").select(*vectors.columns, F.explode("hosts").alias("group"))
+    visitors = radii.attach_to(centres.select("group", "centre").attach_to(visitors, "group"), "group")
+    within_reach = angle <= F.col("radius") + math.acos(threshold) + _ANGLE_ROUNDING
+    visitors = store(visitors.where(within_reach).select("group", "id", "vector", F.lit(False).alias("settled"))).rows
+    members = members.select("group", "id", "vector", F.lit(True).alias("settled"))
+    return tiles(visitors.union(members), F.lit(1 / BLOCK_VECTORS), across=True)
+
+
+def _link_tile(threshold: float, members: list[dict]) -> Iterator[tuple[int, int]]:
+    left, right = tile_sides(members)
+    if not left or not right:
+        return
+    left_ids, right_ids = (np.array([row["id"] for row in side]) for side in (left, right))
+    ones, others = np.nonzero(_linked_sides(threshold, left, right))
+    yield from zip(*smallest_reachable(left_ids[ones], right_ids[others]))
+
+
+def _linked_sides(threshold: float, left: list[dict], right: list[dict]) -> np.ndarray:
+    """Which pairs of a tile are linked. In a tile of one block, each pair stands once."""
+    left_units, right_units = (_unit_rows(np.array([row["vector"] for row in side])) for side in (left, right))
+    linked = left_units @ right_units.T >= threshold
+    return np.triu(linked, 1) if left[0]["side"] == 0 else linked
+
+
 def _link_counts(vectors: DataFrame, components: Stored, threshold: float) -> Stored:
     """Rows of (id, component, n_links), exact within each component.
 
@@ -264,10 +368,8 @@ def _link_counts(vectors: DataFrame, components: Stored, threshold: float) -> St
     group of any size needs no comparisons. Only the vectors further out are compared, with all members, in tiles.
     """
     members = vectors.join(components.lookup("id", F.col("component").alias("group")), "id")
-    centre = vector_to_array(Summarizer.sum(array_to_vector("vector")))
-    centres = store(members.groupBy("group").agg(centre.alias("centre"), uses()), row_size=F.ceil(F.size("centre") / 4))
-    cosine = F.try_divide(_dot("vector", "centre"), F.sqrt(_dot("vector", "vector") * _dot("centre", "centre")))
-    is_central = cosine.between(math.sqrt((1 + threshold) / 2) + _ROUNDING, 1 + _ROUNDING)
+    centres = _centres(members)
+    is_central = _cosine("vector", "centre").between(math.sqrt((1 + threshold) / 2) + _ROUNDING, 1 + _ROUNDING)
     members = centres.attach_to(members, "group").withColumn("settled", F.coalesce(is_central, F.lit(False)))
     members = store(members.select("group", "id", "settled", "vector")).rows
 
@@ -284,9 +386,6 @@ def _count_tile(threshold: float, members: list[dict]) -> Iterator[tuple[int, in
     left, right = tile_sides(members)
     if not left or not right:
         return
-    left_units, right_units = (_unit_rows(np.array([row["vector"] for row in side])) for side in (left, right))
-    linked = left_units @ right_units.T >= threshold
-    if members[0]["side"] == 0:
-        linked = np.triu(linked, 1)
+    linked = _linked_sides(threshold, left, right)
     for side, counts in ((left, linked.sum(axis=1)), (right, linked.sum(axis=0))):
         yield from ((row["group"], row["id"], count) for row, count in zip(side, counts.tolist()))

@@ -92,13 +92,14 @@ def join_privately(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column]
     return rows.join(packed, [F.col(name)[key].eqNullSafe(value) for key, value in keys.items()], "left")
 
 
-def tiles(members: DataFrame, share: Column) -> DataFrame:
+def tiles(members: DataFrame, share: Column, across: bool = False) -> DataFrame:
     """Copy rows of (group, id, settled, ...) into tiles of bounded size, in which the members of a group meet.
 
     A group is cut into blocks, of which a member fills the fraction ``share``, and a tile is one block or two. Any
     two members meet in exactly one tile, unless both are ``settled``: then they never meet, so that a large group
     with few unsettled members costs time in proportion to its size. ``side`` is 0 in a tile of one block, and
-    otherwise -1 or 1 by block.
+    otherwise -1 or 1 by block. With ``across``, two unsettled members never meet either, and each group must have a
+    settled one.
     """
     settled = F.col("settled")
 
@@ -109,8 +110,9 @@ def tiles(members: DataFrame, share: Column) -> DataFrame:
     open_blocks, closed_blocks, draw = F.col("open"), F.col("closed"), F.xxhash64("id")
     block = F.when(settled, open_blocks + F.pmod(draw, closed_blocks)).otherwise(F.pmod(draw, open_blocks))
     met_blocks = F.when(settled, open_blocks).otherwise(open_blocks + closed_blocks)
+    first_met = F.when(settled, 0).otherwise(open_blocks) if across else F.lit(0)
     placed = store(counts.where(open_blocks > 0)).attach_to(members, "group").select(
-        *members.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), met_blocks - 1)).alias("other")
+        *members.columns, block.alias("block"), F.explode(F.sequence(first_met, met_blocks - 1)).alias("other")
     )
     return placed.select(
         *members.columns,

@@ -49,6 +49,37 @@ def test_windows_far_smaller_than_the_groups_still_give_the_links_of_all_pairs(s
     }
 
 
+def beside_a_large_group(rng, centre):
+    """A tight group, vectors that reach just one member each, and a group of copies that does the same."""
+    group = [turned(rng, centre, 0.99) for _ in range(1500)]
+    angle = math.acos(0.99) + math.acos(0.931)
+    asides = [(member - 0.99 * centre) / math.sqrt(1 - 0.99**2) for member in group[:60]]
+    outside = [math.cos(angle) * centre + math.sin(angle) * aside for aside in asides]
+    return group + outside + outside[:6] * 20
+
+
+def within_a_cluster(rng, centre):
+    """Vectors that are close without being linked, some of which have a partner."""
+    cluster = [turned(rng, centre, 0.93) for _ in range(1500)]
+    return cluster + [turned(rng, vector, 0.931) for vector in cluster[:200]]
+
+
+@pytest.mark.parametrize("dense_vectors", [beside_a_large_group, within_a_cluster])
+def test_runs_longer_than_the_window_lose_no_links(spark, monkeypatch, without_broadcasts, dense_vectors):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 128)
+    rng = np.random.default_rng(3)
+    units = rng.permutation(dense_vectors(rng, np.full(64, 1 / 8)))
+    labels = (np.arange(len(units)) % 9 == 0).astype(int)
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(labels), dtype=bool)
+    roots = smallest_connected(range(len(labels)), np.argwhere(np.triu(linked)).tolist())
+
+    rows = small_frame(spark, list(zip(range(len(labels)), units, labels)), SCHEMA.replace("float", "double"))
+    assert by_key(embedding_duplicate_groups(rows, window=8), "vec_id") == {
+        vec_id: {"vec_id": vec_id, "n_links": linked[vec_id].sum(), "component_id": root, "kept": root == vec_id}
+        for vec_id, root in roots.items()
+    }
+
+
 @pytest.mark.parametrize("length", [1, 2, 64, 1536, 100_000])
 def test_a_code_is_turned_by_no_more_than_its_stated_angle(length):
     rng = np.random.default_rng(length)
