@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ def find_leaks(
     """A row for each document and each item of ``benchmark`` (item_id, text) of which the document holds a part.
 
     Texts are compared in lower case, with each run of characters other than letters and digits as one space. An item
-    is cut into windows of ``window`` characters that start a quarter of a window apart; a shorter item is one window.
+    has a window for every ``window`` consecutive characters, wherever they start; a shorter item is one window.
     It has leaked if a document holds any window with at most ``error_rate`` edits per character. Items of fewer than
     ``min_chars`` characters, null and empty ones among them, would occur by chance and never count.
 
@@ -112,11 +113,12 @@ class _Leak:
     def add(self, match: Match) -> None:
         self.start, self.end = min(self.start, match.end - match.length), max(self.end, match.end)
         self.edits = min(self.edits, match.edits)
-        self.windows.add(range(match.first, match.first + match.length))
+        self.windows.add((match.first, match.first + match.length))
 
     @property
     def covered_chars(self) -> int:
-        return len(set().union(*self.windows))
+        in_order = pairwise([(0, 0), *sorted(self.windows)])
+        return sum(stop - max(first, covered) for (_, covered), (first, stop) in in_order)
 
 
 def _scan(

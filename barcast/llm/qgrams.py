@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from barcast.llm.batches import offsets_of, unfold
+from barcast.llm.batches import offsets_of, slice_bounds, unfold
 
 _MAX_Q = 10
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -60,7 +60,7 @@ def build_indexes(passages: dict[int, np.ndarray], window: int, error_rate: floa
 
 
 class QGramIndex:
-    """Passages laid end to end, their windows, which overlap by three quarters, and the places of their q-grams."""
+    """Passages laid end to end, and the places of their q-grams. A window starts at every place where one fits."""
 
     def __init__(self, numbers: Sequence[int], passages: Sequence[np.ndarray], q: int, window: int, error_rate: float):
         self._q, self._numbers, self._characters = q, np.array(numbers), np.concatenate(passages)
@@ -68,12 +68,7 @@ class QGramIndex:
         self._offsets = offsets_of(sizes)
         self._passage_at = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
 
-        stride, slack = max(window // 4, 1), np.maximum(sizes - window, 0)
-        counts = -(-slack // stride) + 1
-        owners = np.repeat(np.arange(len(sizes)), counts)
-        self._starts = self._offsets[owners] + np.minimum(stride * unfold(0, counts), slack[owners])
-        self._lengths = np.minimum(sizes, window)[owners]
-        self._ends = self._starts + self._lengths
+        self._lengths = np.minimum(sizes, window)
         self._budgets = (error_rate * self._lengths).astype(int)
         self._max_edits = int(self._budgets.max())
         self._min_hits = int((self._lengths + 1 - q * (self._budgets + 1)).min())
@@ -92,10 +87,10 @@ class QGramIndex:
     def search(self, characters: np.ndarray, offsets: np.ndarray) -> Iterator[Match]:
         """Every window that a text holds within its edit budget, at least once. The texts lie end to end."""
         for positions, places in self._hits(characters, 0, len(characters)):
-            windows, starts, texts = self._candidates(positions, places, offsets)
-            for first in range(0, len(windows), _ALIGNMENTS_AT_ONCE):
-                part = slice(first, first + _ALIGNMENTS_AT_ONCE)
-                yield from self._align(characters, offsets, windows[part], starts[part], texts[part])
+            for windows, starts, texts in self._candidates(positions, places, offsets):
+                for first in range(0, len(windows), _ALIGNMENTS_AT_ONCE):
+                    part = slice(first, first + _ALIGNMENTS_AT_ONCE)
+                    yield from self._align(characters, offsets, windows[part], starts[part], texts[part])
 
     def _hits(self, characters: np.ndarray, start: int, stop: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Where shared q-grams lie in the text and in the passages, for stretches that overlap by a whole match."""
@@ -125,31 +120,42 @@ class QGramIndex:
             inside[firsts + step] = True
         return order[inside]
 
-    def _candidates(self, positions: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Windows worth aligning, each with where it would start and in which text.
+    def _candidates(self, positions: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """Windows worth aligning, by their first place, each with where it would start and in which text.
 
         Bands are counted per passage first. That is cheaper, and a band that fails there fails for all its windows.
+        Each hit then proposes the windows that hold it but not the hit before it on its diagonal, so that no window
+        is proposed twice there. A window stays if its own hits fill the band that begins at that diagonal.
         """
-        kept = self._in_full_bands(self._passage_at[places], positions - places)
-        positions, places = positions[kept], places[kept]
-        first_windows = np.searchsorted(self._ends, places + self._q)
-        counts = np.maximum(np.searchsorted(self._starts, places, "right") - first_windows, 0)
-        windows, positions = unfold(first_windows, counts), np.repeat(positions, counts)
-        starts = positions - np.repeat(places, counts) + self._starts[windows]
-
-        kept = self._in_full_bands(windows, starts)
-        found = np.stack((windows[kept], starts[kept], np.searchsorted(offsets, positions[kept], "right") - 1))
-        return found[:, np.diff(found, prepend=-1).any(axis=0)]
+        diagonals = positions - places
+        kept = self._in_full_bands(self._passage_at[places], diagonals)
+        keys = np.sort((diagonals[kept] << 32) + places[kept])
+        diagonals, places = np.divmod(keys, 1 << 32)
+        passages, texts = self._passage_at[places], np.searchsorted(offsets, diagonals + places, "right") - 1
+        lengths = self._lengths[passages]
+        firsts = np.maximum(places + self._q - lengths, self._offsets[passages])
+        lasts = np.minimum(places, self._offsets[passages + 1] - lengths)
+        later = np.flatnonzero((np.diff(diagonals) == 0) & (np.diff(texts) == 0)) + 1
+        firsts[later] = np.maximum(firsts[later], lasts[later - 1] + 1)
+
+        counts = lasts + 1 - firsts
+        for part in slice_bounds(counts):
+            hits = np.repeat(np.arange(part.start, part.stop), counts[part])
+            windows = unfold(firsts[part], counts[part])
+            lowest = ((diagonals[hits] + np.arange(self._max_edits + 1)[:, None]) << 32) + windows
+            shared = np.searchsorted(keys, lowest + lengths[hits] - self._q, "right") - np.searchsorted(keys, lowest)
+            yield np.stack((windows, windows + diagonals[hits], texts[hits]))[:, shared.sum(axis=0) >= self._min_hits]
 
     def _align(
         self, characters: np.ndarray, offsets: np.ndarray, windows: np.ndarray, starts: np.ndarray, texts: np.ndarray
     ) -> Iterator[Match]:
         """Edit distances of all candidates side by side, each within the band around its own diagonal."""
-        lengths, band = self._lengths[windows], np.arange(2 * self._max_edits + 1, dtype=np.int32)[:, None]
+        passages = self._passage_at[windows]
+        lengths, band = self._lengths[passages], np.arange(2 * self._max_edits + 1, dtype=np.int32)[:, None]
         columns = starts - self._max_edits + np.arange(lengths.max() + len(band))[:, None]
         is_own = (columns >= offsets[texts]) & (columns < offsets[texts + 1])
         regions = np.where(is_own, characters.take(columns, mode="clip"), -1)
-        patterns = self._characters.take(self._starts[windows] + np.arange(lengths.max())[:, None], mode="clip")
+        patterns = self._characters.take(windows + np.arange(lengths.max())[:, None], mode="clip")
 
         costs = np.zeros((len(band), len(windows)), np.int32)
         for row, wanted in enumerate(patterns):
@@ -158,7 +164,6 @@ class QGramIndex:
             costs = np.where(row < lengths, np.minimum.accumulate(best - band) + band, costs)
 
         edits, ends = costs.min(axis=0), starts - self._max_edits + lengths + costs.argmin(axis=0)
-        passages = self._passage_at[self._starts[windows]]
-        firsts = self._starts[windows] - self._offsets[passages]
+        firsts = windows - self._offsets[passages]
         matches = np.column_stack((texts, self._numbers[passages], firsts, lengths, edits, ends))
-        return map(Match._make, matches[edits <= self._budgets[windows]].tolist())
+        return map(Match._make, matches[edits <= self._budgets[passages]].tolist())

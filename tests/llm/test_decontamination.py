@@ -45,7 +45,7 @@ def test_the_filter_and_the_band_lose_no_window_and_invent_none(monkeypatch, see
     expected = {}
     for number, passage in enumerate(passages):
         length = min(len(passage), 24)
-        for first in {*range(0, len(passage) - length, 6), len(passage) - length}:
+        for first in range(len(passage) - length + 1):
             for text_no, text in enumerate(texts):
                 if (edits := least_edits(passage[first : first + length], text)) <= int(0.15 * length):
                     expected[text_no, number, first] = edits
@@ -81,6 +81,20 @@ def test_exact_disguised_edited_and_partial_leaks_are_found(spark):
     assert leaks[3]["coverage"] < 0.4
 
 
+def test_an_excerpt_of_one_window_is_found_wherever_it_starts(spark):
+    item = "".join(random.Random(3).choices("abcdefghijklmnopqrstuvwxyz", k=120))
+    # Made up for the test: each excerpt as it is, and corrupted by five and by six zeros.
+    cases = [(first, edits) for first in range(len(item) - 63) for edits in (0, 5, 6)]
+    texts = [
+        "".join("0" if place in range(7, 10 * edits, 10) else item[first + place] for place in range(64))
+        for first, edits in cases
+    ]
+    leaks = by_key(find_leaks(documents(spark, texts), small_frame(spark, [(1, item)], BENCHMARK_SCHEMA)), "doc_id")
+    assert {doc_id: leak["edits"] for doc_id, leak in leaks.items()} == {
+        doc_id: edits for doc_id, (_, edits) in enumerate(cases) if edits <= 5
+    }
+
+
 def test_dropping_keeps_clean_rows_whole_and_an_empty_benchmark_drops_nothing(spark):
     item = prose(random.Random(2), 30)
     docs = with_clashes(documents(spark, [item, item, "clean", "clean", None, item], [1, 1, 2, 2, 3, None]), "item_id")
