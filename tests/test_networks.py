@@ -1,6 +1,7 @@
 """The recurrent network: its arithmetic, and the jobs that train and apply it."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -46,6 +47,15 @@ def stages_in(spark, out_dir):
     return dict(NetworkRegistry(Workspace(spark, out_dir), "unused").stages().select("network_id", "stage").collect())
 
 
+def peak_bytes(action):
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture(scope="module")
 def waves_dir(spark, market, tmp_path_factory):
     """Prices that follow sine waves, which a network can learn and a window's mean cannot follow."""
@@ -79,6 +89,21 @@ def test_a_network_survives_the_trip_through_a_table(spark):
     np.testing.assert_allclose(network.predict(layers, features), network_outputs(records(table), features))
 
 
+def test_forecasting_holds_only_the_current_step_of_each_layer():
+    layers, features = network.new_network(units=32, lstm_layers=4, seed=0), np.ones((128, 50))
+    gates_of_all_steps = 4 * 32 * features.nbytes
+    assert peak_bytes(lambda: network.predict(layers, features)) < gates_of_all_steps / 2
+
+
+@pytest.mark.filterwarnings("error::RuntimeWarning")
+def test_values_far_outside_the_scaler_saturate_the_gates(spark):
+    layers = network.new_network(units=4, lstm_layers=2, seed=5)
+    features = np.random.default_rng(0).normal(scale=1e9, size=(6, 50))
+    found = network.predict(layers, features)
+    with np.errstate(over="ignore"):
+        np.testing.assert_allclose(found, network_outputs(records(network_to_table(spark, layers)), features))
+
+
 def test_drawn_settings_cover_each_range_evenly_and_repeatably():
     drawn = draw_settings(97, seed=3)
     assert sorted(settings.units for settings in drawn) == list(range(32, 129))
