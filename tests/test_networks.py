@@ -81,6 +81,18 @@ def test_gradient_matches_finite_differences_under_dropout():
     np.testing.assert_allclose(loss_and_gradient(weights)[1], np.divide(rises, 2e-6), atol=1e-8)
 
 
+def test_batches_reuse_their_arrays_without_affecting_each_other():
+    layers = network.new_network(units=16, lstm_layers=3, seed=1)
+    first, second = np.random.default_rng(2).uniform(size=(2, 75, 51))
+    tapes = network.new_tapes(layers, first.shape)
+
+    def gradient(windows, tapes=None):
+        return network.loss_and_gradient(layers, windows, 0.3, np.random.default_rng(3), tapes)[1]
+
+    assert peak_bytes(lambda: gradient(first, tapes)) < peak_bytes(lambda: gradient(first)) / 10
+    np.testing.assert_array_equal(gradient(second, tapes), gradient(second))
+
+
 def test_a_network_survives_the_trip_through_a_table(spark):
     layers = network.new_network(units=4, lstm_layers=3, seed=5)
     table = network_to_table(spark, layers)
