@@ -2,12 +2,13 @@
 
 import math
 import tracemalloc
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barcast.models import network
+from barcast.models import network, network_fitting
 from barcast.models.network_fitting import Learner, Schedule, Settings, WindowStore, draw_settings, train_by_epoch
 from barcast.models.network_registry import NetworkRegistry
 from barcast.models.network_tables import network_from_table, network_to_table
@@ -168,6 +169,18 @@ def test_any_number_of_tasks_trains_the_same_weights_on_every_window_once(spark,
     np.testing.assert_array_equal(network.flatten(wide.network), network.flatten(narrow.network))
 
 
+def test_trials_train_in_tasks_of_their_own_and_as_they_would_alone(spark, waves_dir):
+    splits = prepare(price_series(read_table(spark, waves_dir, "price_bars"))).rows
+    store = WindowStore.by_split(splits.where("split_name = 'test'"), Schedule(replicas=2, min_legs=1))["test"]
+    fresh = [Learner.start(Settings(units=units, num_layers=1)) for units in (2, 4, 3)]
+    with mock.patch.object(network_fitting, "add_up", wraps=network_fitting.add_up) as add_up:
+        together = network_fitting.train_one_epoch(fresh, store)
+    assert add_up.call_args.args[0].select(F.spark_partition_id()).distinct().count() == 3 * 2
+    for learner, trained in zip(fresh, together, strict=True):
+        alone = next(train_by_epoch(learner, store))
+        np.testing.assert_array_equal(network.flatten(trained.network), network.flatten(alone.network))
+
+
 def test_a_network_is_staged_only_if_it_beats_the_serving_one(spark, waves_dir, out_dir):
     results = by_key(networks.network_promotion(spark, waves_dir, out_dir, run_id=1), "symbol")
     windows, spans = prepared_examples(waves_dir, "symbol", "split_name"), train_spans(waves_dir)
