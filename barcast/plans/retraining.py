@@ -183,6 +183,6 @@ def history_refit_and_compare(
 def _merged_series(bars: DataFrame, lines: DataFrame) -> Series:
     """The merged opens of the symbols that have landed lines."""
     symbols = lines.select("symbol")
-    large_keys = LargeKeys.find(bars.select("symbol").unionByName(symbols), ["symbol"])
-    history = Groups.divided(bars, ["symbol"], large_keys).join(symbols.distinct(), "left_semi")
-    return Series.divided(merged_opens(history.rows, lines), ["symbol"], large_keys).in_order("bar_time")
+    sizes = LargeKeys.find(bars.select("symbol").unionByName(symbols), ["symbol"])
+    history = Groups.divided(bars, ["symbol"], *sizes).join(symbols.distinct(), "left_semi")
+    return Series.divided(merged_opens(history.rows, lines), ["symbol"], *sizes).in_order("bar_time")

@@ -1,6 +1,7 @@
 """Properties of the physical plans on which the jobs' cost at scale depends."""
 
 import re
+from collections import Counter
 from unittest import mock
 
 import pytest
@@ -10,12 +11,15 @@ from barcast.operators import chunks, groups
 from barcast.operators.bars import price_series
 from barcast.operators.preparation import prepare
 from barcast.operators.windows import series_windows
-from barcast.plans import accuracy, cleaning, datasets, forecasts, history
+from barcast.plans import accuracy, cleaning, datasets, datasets_sql, forecasts, history
 from barcast.sinks.scratch import materialize
 from barcast.sinks.tables import Table
 from barcast.sources.landing import landed_bars
 from barcast.sources.tables import read_table
-from tests.support import AWKWARD_GROUP_ROWS, groups_limited_to
+from tests.market import daily_bars, numbered
+from tests.support import AWKWARD_GROUP_ROWS, assert_same_rows, groups_limited_to, run_sql, write_tables
+
+TASK_ROWS = 1000
 
 
 @pytest.fixture
@@ -28,6 +32,22 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture(scope="module")
+def many_symbols_dir(spark, tmp_path_factory):
+    opens = [10.0 + day % 7 for day in range(100)]
+    bars = [bar for number in range(200) for bar in daily_bars(f"S{number}", opens)]
+    return write_tables(tmp_path_factory.mktemp("many"), price_bars=numbered(bars, "bar_id"))
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(groups, "TASK_ROWS", TASK_ROWS)
+
+
+def most_in_a_task(rows):
+    return max(Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()).values())
+
+
 def count_of(operator, plan):
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
@@ -103,3 +123,11 @@ def test_a_symbol_with_half_of_all_rows_at_one_moment_is_spread_evenly(spark):
     shares = prepared.withColumn("task", F.spark_partition_id()).where("symbol = 'HOT'").groupBy("task").count()
     sizes = [row["count"] for row in shares.collect()]
     assert sum(sizes) == 20_000 and max(sizes) < 20_000 / 4
+
+
+def test_more_series_make_more_tasks_and_not_larger_ones(spark, many_symbols_dir, small_tasks, plan_of):
+    prepared = prepare(price_series(read_table(spark, many_symbols_dir, "price_bars")))
+    assert most_in_a_task(prepared.rows) <= 2 * TASK_ROWS
+    assert count_of("Exchange", plan_of(series_windows(prepared, "scaled").rows)) == 1
+    expected = run_sql(many_symbols_dir, datasets_sql.SUPERVISED_DATASET_BUILD)
+    assert_same_rows(datasets.supervised_dataset_build(spark, many_symbols_dir), expected)
