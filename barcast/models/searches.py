@@ -81,7 +81,9 @@ def _as_json(settings: Sequence[Setting]) -> list[str]:
 
 def _complete_windows(splits: Groups, *names: str) -> Groups:
     """The complete windows of some splits, grouped by symbol."""
-    windows = series_windows(splits.where(in_split(*names)).together().by("split_name"), "scaled")
+    # With the symbol first, they come out in the order that a join with the models needs, and are not sorted again.
+    series = splits.where(in_split(*names)).together().regrouped([*splits.keys, "split_name"])
+    windows = series_windows(series, "scaled")
     return windows.where(is_complete("scaled")).regrouped(splits.keys)
 
 

@@ -115,7 +115,7 @@ def score_with_run(
 
 
 def _store_charts(run: Run, bars: DataFrame, train: Groups) -> None:
-    scaled = Series.divided(train.rows, train.keys, train.large_keys).in_order("pos")
+    scaled = Series.divided(train.rows, train.keys, train.large_keys, train.small_rows).in_order("pos")
     run.step("raw_chart", lambda: history_chart(bars))
     run.step("train_chart", lambda: line_chart(scaled, "bar_time", {"scaled": "scaled"}))
     run.step("train_histogram", lambda: histogram(train, "price"))

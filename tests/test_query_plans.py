@@ -7,13 +7,16 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from barcast.models import searches
 from barcast.operators import chunks, groups
 from barcast.operators.bars import price_series
+from barcast.operators.forecasting import with_models
 from barcast.operators.preparation import prepare
 from barcast.operators.windows import series_windows
-from barcast.plans import accuracy, cleaning, datasets, datasets_sql, forecasts, history
+from barcast.plans import accuracy, cleaning, datasets, datasets_sql, forecasts, history, steps
 from barcast.sinks.scratch import materialize
 from barcast.sinks.tables import Table
+from barcast.sinks.workspace import Workspace
 from barcast.sources.landing import landed_bars
 from barcast.sources.tables import read_table
 from tests.market import daily_bars, numbered
@@ -131,3 +134,11 @@ def test_more_series_make_more_tasks_and_not_larger_ones(spark, many_symbols_dir
     assert count_of("Exchange", plan_of(series_windows(prepared, "scaled").rows)) == 1
     expected = run_sql(many_symbols_dir, datasets_sql.SUPERVISED_DATASET_BUILD)
     assert_same_rows(datasets.supervised_dataset_build(spark, many_symbols_dir), expected)
+
+
+def test_windows_meet_their_models_in_bounded_tasks_and_unsorted(spark, many_symbols_dir, small_tasks, plan_of):
+    splits = steps.store_sized_splits(Workspace(spark).run("job"), read_table(spark, many_symbols_dir, "price_bars"))
+    assert most_in_a_task(splits.together().rows) <= 2 * TASK_ROWS
+    models = materialize(splits.rows.select("symbol").distinct())
+    plan = plan_of(with_models(searches._complete_windows(splits, "train", "eval"), models))
+    assert not re.search(r"\) Sort\nInput .*features", plan)
