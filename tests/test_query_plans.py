@@ -12,6 +12,7 @@ from barcast.operators import chunks, groups
 from barcast.operators.bars import price_series
 from barcast.operators.forecasting import with_models
 from barcast.operators.preparation import prepare
+from barcast.operators.series import Series
 from barcast.operators.windows import series_windows
 from barcast.plans import accuracy, cleaning, datasets, datasets_sql, forecasts, history, steps
 from barcast.sinks.scratch import materialize
@@ -47,6 +48,13 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(groups, "TASK_ROWS", TASK_ROWS)
 
 
+@pytest.fixture
+def long_series(spark, small_tasks):
+    with groups_limited_to(spark, 5 * TASK_ROWS):
+        rows = spark.range(30 * TASK_ROWS).withColumns({"symbol": F.lit("HOT"), "price": F.col("id") % 97.0})
+        return Series.ordered(rows, ["symbol"], ["id"])
+
+
 def most_in_a_task(rows):
     return max(Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()).values())
 
@@ -142,3 +150,7 @@ def test_windows_meet_their_models_in_bounded_tasks_and_unsorted(spark, many_sym
     models = materialize(splits.rows.select("symbol").distinct())
     plan = plan_of(with_models(searches._complete_windows(splits, "train", "eval"), models))
     assert not re.search(r"\) Sort\nInput .*features", plan)
+
+
+def test_a_longer_series_makes_more_chunks_and_not_larger_ones(long_series):
+    assert most_in_a_task(long_series.with_last_known(filled=F.col("price")).rows) <= 2 * TASK_ROWS
