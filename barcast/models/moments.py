@@ -127,7 +127,7 @@ def series_moments(
     a series are summed apart by the tag of their label's row.
     """
     keys = [*series.keys, *carry]
-    small = _partial_moments(strips(series.small, keys, value, tag), keys, tag)
+    small = _partial_moments(strips(series.dealt().small, keys, value, tag), keys, tag)
     if series.large is None:
         return small
     return small.unionByName(add_up(_partial_moments(strips(series.large, keys, value, tag), keys, tag)))

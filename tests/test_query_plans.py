@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barcast.models import searches
+from barcast.models.moments import series_moments
 from barcast.operators import chunks, groups
 from barcast.operators.bars import price_series
 from barcast.operators.forecasting import with_models
@@ -154,3 +155,10 @@ def test_windows_meet_their_models_in_bounded_tasks_and_unsorted(spark, many_sym
 
 def test_a_longer_series_makes_more_chunks_and_not_larger_ones(long_series):
     assert most_in_a_task(long_series.with_last_known(filled=F.col("price")).rows) <= 2 * TASK_ROWS
+
+
+def test_stored_splits_are_profiled_and_fitted_in_bounded_tasks(spark, many_symbols_dir, small_tasks):
+    splits = steps.store_sized_splits(Workspace(spark).run("job"), read_table(spark, many_symbols_dir, "price_bars"))
+    train, most_symbols = splits.where(F.col("split_name") == "train"), 2 * TASK_ROWS / 100
+    assert most_in_a_task(train.aggregate(quartiles=groups.Quartiles(F.col("price")))) <= most_symbols
+    assert most_in_a_task(series_moments(train, "scaled")) <= most_symbols
