@@ -14,7 +14,7 @@ from barcast.operators.bars import price_series
 from barcast.operators.forecasting import with_models
 from barcast.operators.preparation import prepare
 from barcast.operators.series import Series
-from barcast.operators.windows import series_windows
+from barcast.operators.windows import complete_examples, series_windows
 from barcast.plans import accuracy, cleaning, datasets, datasets_sql, forecasts, history, steps
 from barcast.sinks.scratch import materialize
 from barcast.sinks.tables import Table
@@ -162,3 +162,8 @@ def test_stored_splits_are_profiled_and_fitted_in_bounded_tasks(spark, many_symb
     train, most_symbols = splits.where(F.col("split_name") == "train"), 2 * TASK_ROWS / 100
     assert most_in_a_task(train.aggregate(quartiles=groups.Quartiles(F.col("price")))) <= most_symbols
     assert most_in_a_task(series_moments(train, "scaled")) <= most_symbols
+
+
+def test_more_examples_to_forecast_make_more_tasks_and_not_larger_ones(spark, small_tasks):
+    rows = spark.range(40 * TASK_ROWS).selectExpr("id div 100 AS symbol", "id % 100 AS pos", "0.5D AS scaled")
+    assert most_in_a_task(complete_examples(rows, ["symbol"], "scaled", balanced=True)) <= 2 * TASK_ROWS
