@@ -167,3 +167,8 @@ def test_stored_splits_are_profiled_and_fitted_in_bounded_tasks(spark, many_symb
 def test_more_examples_to_forecast_make_more_tasks_and_not_larger_ones(spark, small_tasks):
     rows = spark.range(40 * TASK_ROWS).selectExpr("id div 100 AS symbol", "id % 100 AS pos", "0.5D AS scaled")
     assert most_in_a_task(complete_examples(rows, ["symbol"], "scaled", balanced=True)) <= 2 * TASK_ROWS
+
+
+def test_the_windows_of_a_long_series_are_cut_in_as_many_tasks_as_it_has_chunks(long_series, plan_of):
+    plan = plan_of(series_windows(long_series.numbered(), "price").rows)
+    assert re.search(r"hashpartitioning\(.*block_no#\w+, 30\)", plan)
