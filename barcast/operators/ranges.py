@@ -1,4 +1,4 @@
-"""Date ranges of symbols, matched with bars without ever pairing all of a symbol's ranges with all its bars.
+"""Date ranges of symbols, matched with bars without pairing all of a busy symbol's ranges with all its bars.
 
 A range is a row with ``symbol``, ``start_date`` (inclusive) and ``end_date`` (exclusive).
 """
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from barcast.functions.times import day_of
 from barcast.operators.bars import bar_series
+from barcast.operators.groups import lookup
 from barcast.operators.reshape import with_each_number
-from barcast.session import shuffle_width
 
 RANGE_KEY = ("symbol", "start_date", "end_date")
+# Where a range lies among its symbol's bars.
+RANGE_PLACE = ("first_pos", "bar_count", "symbol_bars")
 
 _BLOCK_ROWS = 1024
 _SUMS = ("bar_count", "open_count", "volume_count", "total_volume")
@@ -28,9 +30,15 @@ def range_totals(ranges: DataFrame, bars: DataFrame) -> DataFrame:
     bars. Every figure is a difference of running totals over days, so a window holds at most two rows per
     day of the calendar, however many bars and ranges a symbol has.
     """
-    days = bars.groupBy("symbol", day_of("bar_time").alias("day")).agg(
+    eve, end = F.date_sub(F.min("start_date"), 1), F.max("end_date")
+    spans = ranges.groupBy("symbol").agg(eve.alias("eve"), end.alias("end"))
+    narrow = bars.select("symbol", "bar_time", "volume", F.col("open_price").isNotNull().alias("has_open"))
+    # The bars before all of a symbol's ranges count as one day, and so do those after them.
+    day = F.least(F.greatest(day_of("bar_time"), "eve"), "end").alias("day")
+    requested = lookup(narrow, spans, ["symbol"], "inner")
+    days = requested.groupBy("symbol", day).agg(
         F.count("*").alias("bar_count"),
-        F.count("open_price").alias("open_count"),
+        F.count_if("has_open").alias("open_count"),
         F.count("volume").alias("volume_count"),
         F.sum("volume").alias("total_volume"),
         F.min("bar_time").alias("first_time"),
@@ -77,22 +85,32 @@ def range_totals(ranges: DataFrame, bars: DataFrame) -> DataFrame:
 def bars_of_ranges(totals: DataFrame, bars: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each range's own copy of its bars, with ``pos`` and ``size`` counted within the range.
 
-    ``totals`` has the ``symbol``, ``first_pos`` and ``bar_count`` from :func:`range_totals` over the same bars,
-    which make a range a run of positions; its other columns are passed on. The join is on blocks of positions,
-    so a busy symbol is spread over as many keys as it has blocks.
+    ``totals`` has the ``symbol``, ``first_pos``, ``bar_count`` and ``symbol_bars`` from :func:`range_totals` over the
+    same bars, which make a range a run of positions; its other columns are passed on. A symbol whose pairs of range
+    and bar fit a task meets its ranges where it was numbered. Any other is joined on blocks of positions, and so is
+    spread over as many keys as it has blocks.
     """
-    runs = totals.where(F.col("bar_count") > 0).withColumnRenamed("bar_count", "size")
-    wanted = with_each_number(runs, "block_no", _block_of("first_pos"), _block_of("first_pos + size - 1") + 1)
+    filled = totals.where(F.col("bar_count") > 0)
+    runs = filled.withColumnRenamed("bar_count", "size").drop("symbol_bars")
+    pairs = bars.select("symbol", F.lit(1).alias("cost")).union(filled.select("symbol", "symbol_bars"))
+    series = bar_series(bars, columns, census=pairs, row_cost=F.col("cost")).numbered().drop("size")
+
+    def by_block(rows: DataFrame) -> DataFrame:
+        wanted = with_each_number(
+            runs.where(series.large_keys.condition),
+            "block_no",
+            _block_of("first_pos"),
+            _block_of("first_pos + size - 1") + 1,
+        )
+        blocks = rows.withColumn("block_no", _block_of("pos"))
+        dealt = blocks.repartition(series.large_keys.chunk_count, "symbol", "block_no")
+        return dealt.join(wanted.hint("merge"), ["symbol", "block_no"]).drop("block_no")
+
     return (
-        bar_series(bars, columns)
-        .numbered()
-        .rows.drop("size")
-        .withColumn("block_no", _block_of("pos"))
-        .repartition(shuffle_width(bars), "symbol", "block_no")
-        .join(wanted.hint("merge"), ["symbol", "block_no"])
-        .withColumn("pos", F.col("pos") - F.col("first_pos"))
+        series.transform(lambda rows: rows.join(runs.hint("merge"), "symbol"), for_large=by_block)
+        .rows.withColumn("pos", F.col("pos") - F.col("first_pos"))
         .where(F.col("pos").between(0, F.col("size") - 1))
-        .drop("block_no", "first_pos")
+        .drop("first_pos")
     )
 
 

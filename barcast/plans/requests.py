@@ -16,7 +16,7 @@ from barcast.models.registry import PARAMETERS
 from barcast.models.regressors import SmoothingRidge
 from barcast.operators.groups import lookup
 from barcast.operators.preparation import prepare
-from barcast.operators.ranges import RANGE_KEY, bars_of_ranges, range_totals
+from barcast.operators.ranges import RANGE_KEY, RANGE_PLACE, bars_of_ranges, range_totals
 from barcast.operators.series import Series
 from barcast.sinks.bar_files import dataset_path, storable_name, write_bar_datasets
 from barcast.sinks.scratch import materialize
@@ -70,7 +70,7 @@ def history_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     datasets = materialize(ranges.join(range_totals(ranges, bars), list(RANGE_KEY)).select(*_names(), "*"))
     folder = write_bar_datasets(
         workspace.table("history_exports"),
-        bars_of_ranges(datasets.select("dataset", "symbol", "first_pos", "bar_count"), bars, VALUE_COLUMNS),
+        bars_of_ranges(datasets.select("dataset", "symbol", *RANGE_PLACE), bars, VALUE_COLUMNS),
         datasets.where(F.col("bar_count") == 0),
     )
     listing = datasets.withColumn("path", dataset_path(folder, F.col("dataset")))
@@ -109,7 +109,7 @@ def requested_training_runs(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def _fit_ranges(ranges: DataFrame, bars: DataFrame) -> DataFrame:
     """A fitted and tested model for each distinct range that has windows."""
-    totals = materialize(range_totals(ranges, bars).select(*RANGE_KEY, "first_pos", "bar_count"))
+    totals = materialize(range_totals(ranges, bars).select(*RANGE_KEY, *RANGE_PLACE))
     opens = bars_of_ranges(totals, bars, ["open_price"]).select(
         *RANGE_KEY, F.col("pos").alias("bar_no"), F.col("open_price").alias("price")
     )

@@ -13,9 +13,11 @@ from barcast.operators import chunks, groups
 from barcast.operators.bars import price_series
 from barcast.operators.forecasting import with_models
 from barcast.operators.preparation import prepare
+from barcast.operators.ranges import bars_of_ranges, range_totals
 from barcast.operators.series import Series
 from barcast.operators.windows import complete_examples, series_windows
 from barcast.plans import accuracy, cleaning, datasets, datasets_sql, forecasts, history, steps
+from barcast.session import small_frame
 from barcast.sinks.scratch import materialize
 from barcast.sinks.tables import Table
 from barcast.sinks.workspace import Workspace
@@ -172,3 +174,15 @@ def test_more_examples_to_forecast_make_more_tasks_and_not_larger_ones(spark, sm
 def test_the_windows_of_a_long_series_are_cut_in_as_many_tasks_as_it_has_chunks(long_series, plan_of):
     plan = plan_of(series_windows(long_series.numbered(), "price").rows)
     assert re.search(r"hashpartitioning\(.*block_no#\w+, 30\)", plan)
+
+
+def test_short_series_are_shuffled_once_on_their_way_into_ranges(spark, many_symbols_dir, plan_of):
+    bars = read_table(spark, many_symbols_dir, "price_bars")
+    days = sorted(row.bar_time.date() for row in bars.where("symbol = 'S1'").collect())
+    wanted = [("S1", days[10], days[30]), ("S1", days[20], days[25])]
+    ranges = small_frame(spark, wanted, "symbol string, start_date date, end_date date")
+    totals = materialize(range_totals(ranges, bars))
+    assert sorted(totals.select("first_pos", "bar_count", "symbol_bars").collect()) == [(10, 20, 100), (20, 5, 100)]
+    copies = bars_of_ranges(totals, bars, ["close_price"])
+    assert len(re.findall(r"\) Exchange\nInput .*close_price", plan_of(copies))) == 1
+    assert sorted(row.bar_time.date() for row in copies.collect()) == sorted(days[10:30] + days[20:25])
