@@ -186,3 +186,8 @@ def test_short_series_are_shuffled_once_on_their_way_into_ranges(spark, many_sym
     copies = bars_of_ranges(totals, bars, ["close_price"])
     assert len(re.findall(r"\) Exchange\nInput .*close_price", plan_of(copies))) == 1
     assert sorted(row.bar_time.date() for row in copies.collect()) == sorted(days[10:30] + days[20:25])
+
+
+def test_a_past_state_of_the_history_takes_one_shuffle_and_one_sort(spark, awkward_dir, plan_of):
+    plan = plan_of(history.bars_as_of(spark, awkward_dir))
+    assert [count_of(operator, plan) for operator in ("Exchange", "Sort")] == [1, 1]
