@@ -7,10 +7,12 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from barcast.constants import VALUE_COLUMNS
 from barcast.models import searches
 from barcast.models.moments import series_moments
 from barcast.operators import chunks, groups
 from barcast.operators.bars import price_series
+from barcast.operators.cleaning import drop_outliers
 from barcast.operators.forecasting import with_models
 from barcast.operators.preparation import prepare
 from barcast.operators.ranges import bars_of_ranges, range_totals
@@ -191,3 +193,14 @@ def test_short_series_are_shuffled_once_on_their_way_into_ranges(spark, many_sym
 def test_a_past_state_of_the_history_takes_one_shuffle_and_one_sort(spark, awkward_dir, plan_of):
     plan = plan_of(history.bars_as_of(spark, awkward_dir))
     assert [count_of(operator, plan) for operator in ("Exchange", "Sort")] == [1, 1]
+
+
+@pytest.mark.parametrize("only", [None, "nullif(bar_id % 3, 2) = 0"])
+def test_several_columns_are_filtered_in_one_visit_as_they_are_one_by_one(spark, awkward_dir, plan_of, only):
+    one_by_one = bars = groups.Groups.of(read_table(spark, awkward_dir, "price_bars"), ["symbol"])
+    rules = {"only": only and F.expr(only), "factor": 0.5, "tolerance": 0.01}
+    for column in VALUE_COLUMNS:
+        one_by_one = drop_outliers(one_by_one, [column], **rules)
+    at_once = drop_outliers(bars, VALUE_COLUMNS, **rules).rows
+    assert count_of("Window", plan_of(at_once)) == 0
+    assert_same_rows(at_once, one_by_one.rows)
