@@ -183,4 +183,5 @@ def _accept(batch: DataFrame, tails: DataFrame | None) -> Series:
             in_tail=F.col("size") - F.col("pos") <= WINDOW_LENGTH,
             pos=F.col("pos") + F.coalesce("first_pos", F.lit(0)),
         )
+        .drop("known_pos", "newest_time", "first_pos", "size")
     )

@@ -25,6 +25,7 @@ from barcast.sinks.tables import Table
 from barcast.sinks.workspace import Workspace
 from barcast.sources.landing import landed_bars
 from barcast.sources.tables import read_table
+from barcast.streaming.bars import stream_lag_windows
 from tests.market import daily_bars, numbered
 from tests.support import AWKWARD_GROUP_ROWS, assert_same_rows, groups_limited_to, run_sql, write_tables
 
@@ -204,3 +205,10 @@ def test_several_columns_are_filtered_in_one_visit_as_they_are_one_by_one(spark,
     at_once = drop_outliers(bars, VALUE_COLUMNS, **rules).rows
     assert count_of("Window", plan_of(at_once)) == 0
     assert_same_rows(at_once, one_by_one.rows)
+
+
+def test_a_stream_caches_its_accepted_bars_without_working_columns(spark, awkward_dir):
+    with mock.patch.object(groups, "cached", wraps=groups.cached) as cached:
+        stream_lag_windows(spark, awkward_dir)
+    needed = {"bar_id", "symbol", "bar_time", "received_at", "price", "pos", "is_new", "in_tail"}
+    assert set(cached.call_args.args[0].columns) == needed
