@@ -1,7 +1,9 @@
 """The recurrent network: its arithmetic, and the jobs that train and apply it."""
 
 import math
+import time
 import tracemalloc
+from contextlib import contextmanager
 from unittest import mock
 
 import numpy as np
@@ -57,6 +59,22 @@ def peak_bytes(action):
         tracemalloc.stop()
 
 
+@contextmanager
+def training_that_waits_for(table, slots):
+    """On a cluster that seems to have so many slots, let no leg begin before ``table`` is written."""
+    train_leg = network_fitting._train_leg
+
+    def waiting(*arguments):
+        deadline = time.monotonic() + 120
+        while not table.exists():
+            assert time.monotonic() < deadline, "nothing was forecast during the training"
+            time.sleep(0.1)
+        return train_leg(*arguments)
+
+    with mock.patch.multiple(network_fitting, _train_leg=waiting, task_slots=lambda spark: slots):
+        yield
+
+
 @pytest.fixture(scope="module")
 def waves_dir(spark, market, tmp_path_factory):
     """Prices that follow sine waves, which a network can learn and a window's mean cannot follow."""
@@ -169,6 +187,19 @@ def test_any_number_of_tasks_trains_the_same_weights_on_every_window_once(spark,
     np.testing.assert_array_equal(network.flatten(wide.network), network.flatten(narrow.network))
 
 
+def test_a_leg_opens_no_file_with_the_windows_of_another(spark, waves_dir):
+    splits = prepare(price_series(read_table(spark, waves_dir, "price_bars"))).rows
+    store = WindowStore.by_split(splits.where("split_name = 'train'"), Schedule(replicas=2, leg_windows=300))["train"]
+    files = store.shares.select("leg", F.input_file_name().alias("file")).collect()
+    assert len({row.leg for row in files}) == store.legs > 1
+    assert len({row.file for row in files}) == len(files)
+
+
+@pytest.mark.parametrize(("slots", "spare"), [(1, 0), (4, 0), (6, 2), (8, 0), (9, 0), (12, 4), (100, 92)])
+def test_slots_are_spared_only_if_eight_replicas_need_no_more_turns(slots, spare):
+    assert network_fitting.spare_slots(slots, replicas=8) == spare
+
+
 def test_trials_train_in_tasks_of_their_own_and_as_they_would_alone(spark, waves_dir):
     splits = prepare(price_series(read_table(spark, waves_dir, "price_bars"))).rows
     store = WindowStore.by_split(splits.where("split_name = 'test'"), Schedule(replicas=2, min_legs=1))["test"]
@@ -201,6 +232,22 @@ def test_a_network_is_staged_only_if_it_beats_the_serving_one(spark, waves_dir,
     assert stages_in(spark, out_dir) == {0: "archived", 1: "production"}
 
 
+def test_the_serving_network_is_tested_on_spare_slots_while_the_new_one_trains(spark, waves_dir, out_dir):
+    served = Workspace(spark, out_dir).run("network", 1).table("outputs_of_0")
+    with training_that_waits_for(served, slots=5):
+        results = by_key(networks.network_promotion(spark, waves_dir, out_dir, run_id=1), "symbol")
+    assert len(served.read().inputFiles()) <= 2
+
+    windows, spans = prepared_examples(waves_dir, "symbol", "split_name"), train_spans(waves_dir)
+    trained, serving = saved_layers(spark, out_dir, 1), records(run_sql(waves_dir, "FROM network_layers"))
+    assert results.keys() == spans.keys()
+    for name, row in results.items():
+        test = windows[name, "test"]
+        assert row["test_windows"] == len(test)
+        assert row["new_mse"] == pytest.approx(network_mse(trained, test) * spans[name] ** 2, rel=1e-9)
+        assert row["production_mse"] == pytest.approx(network_mse(serving, test) * spans[name] ** 2, rel=1e-9)
+
+
 def test_a_trained_network_is_retrained_promoted_released_and_then_serves(spark, waves_dir, tmp_path, out_dir):
     landing_dir = tmp_path / "landing"
     landing_dir.mkdir()
