@@ -59,16 +59,20 @@ def peak_bytes(action):
         tracemalloc.stop()
 
 
+def wait_for(table):
+    deadline = time.monotonic() + 120
+    while not table.exists():
+        assert time.monotonic() < deadline, "the table was not written meanwhile"
+        time.sleep(0.1)
+
+
 @contextmanager
 def training_that_waits_for(table, slots):
     """On a cluster that seems to have so many slots, let no leg begin before ``table`` is written."""
     train_leg = network_fitting._train_leg
 
     def waiting(*arguments):
-        deadline = time.monotonic() + 120
-        while not table.exists():
-            assert time.monotonic() < deadline, "nothing was forecast during the training"
-            time.sleep(0.1)
+        wait_for(table)
         return train_leg(*arguments)
 
     with mock.patch.multiple(network_fitting, _train_leg=waiting, task_slots=lambda spark: slots):
@@ -135,6 +139,16 @@ def test_values_far_outside_the_scaler_saturate_the_gates(spark):
         np.testing.assert_allclose(found, network_outputs(records(network_to_table(spark, layers)), features))
 
 
+@pytest.mark.filterwarnings("error::RuntimeWarning")
+@pytest.mark.parametrize("dtype", [np.float32, np.float64])
+@pytest.mark.parametrize("sign", [-1, 1])
+def test_a_cell_that_grows_at_every_step_saturates_its_output(dtype, sign):
+    open_gates = network.Layer(np.zeros((1, 4)), np.zeros((1, 4)), 1e4 * np.array([1, 1, sign, 1]))
+    layers = [open_gates, network.Layer(np.ones((1, 1)), np.zeros((0, 1)), np.zeros(1))]
+    layers = network.shaped_like(layers, network.flatten(layers).astype(dtype))
+    assert network.predict(layers, np.zeros((1, 500))).tolist() == [sign]
+
+
 def test_drawn_settings_cover_each_range_evenly_and_repeatably():
     drawn = draw_settings(97, seed=3)
     assert sorted(settings.units for settings in drawn) == list(range(32, 129))
@@ -316,6 +330,25 @@ def test_network_retraining(spark, awkward_dir, out_dir):
     assert network_mse(after, pooled) < network_mse(before, pooled)
 
 
+def test_retraining_measures_the_base_network_on_spare_slots_and_does_not_wait_for_it(spark, awkward_dir, out_dir):
+    run, outputs, tasks_of = Workspace(spark, out_dir).run("network", 1), networks._outputs, {}
+
+    def base_ends_last(series, name, layers, tasks):
+        tasks_of[name] = tasks
+        if name == "before":
+            assert not run.table("network").exists()
+            wait_for(run.table("errors_after"))
+        return outputs(series, name, layers, tasks)
+
+    with (
+        mock.patch.object(network_fitting, "task_slots", return_value=6),
+        mock.patch.object(networks, "_outputs", base_ends_last),
+    ):
+        side_by_side = networks.network_retraining(spark, awkward_dir, out_dir, run_id=1)
+    assert tasks_of == {"before": 2, "after": None}
+    assert_same_rows(side_by_side, networks.network_retraining(spark, awkward_dir))
+
+
 def test_the_network_is_one_of_the_exchangeable_forecasters(spark, waves_dir):
     forecasts = records(pooled_forecaster(spark, waves_dir, kind="network"))
     assert len(forecasts) == len(prepared_examples(waves_dir, "split_name")["test",])

@@ -174,6 +174,13 @@ def test_more_examples_to_forecast_make_more_tasks_and_not_larger_ones(spark, sm
     assert most_in_a_task(complete_examples(rows, ["symbol"], "scaled", balanced=True)) <= 2 * TASK_ROWS
 
 
+def test_costly_examples_come_in_several_tasks_per_slot(spark):
+    rows = spark.range(100_000).selectExpr("id div 100 AS symbol", "id % 100 AS pos", "0.5D AS scaled")
+    examples = complete_examples(rows, ["symbol"], "scaled", balanced=True)
+    assert examples.count() == 50_000
+    assert most_in_a_task(examples) < 50_000 / spark.sparkContext.defaultParallelism / 3
+
+
 def test_the_windows_of_a_long_series_are_cut_in_as_many_tasks_as_it_has_chunks(long_series, plan_of):
     plan = plan_of(series_windows(long_series.numbered(), "price").rows)
     assert re.search(r"hashpartitioning\(.*block_no#\w+, 30\)", plan)
