custom_model_run: compile the smoothing of a window

Symptom: Fitting the four alphas took almost half of the job's CPU time.
Evidence: On 6.0 million bars the fitting stage used 131 of 288 CPU seconds; Spark interprets the lambda that folds a window, 49 steps per window and alpha.
Fix: Write the same steps out as one arithmetic expression, which Spark compiles. The levels are equal bit for bit; building the plans takes a few seconds longer at any size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2454 -> 1643 s, shuffle 3.28 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 3.35 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 151 -> 134 MB; at 6 GB of input CPU 11889 -> 5681 s, shuffle 20.10 -> 14.83 GB, spill 0.00 -> 0.00 GB, read 23.29 -> 20.26 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 2880 -> 1509 s, shuffle 3.69 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 4.29 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -35,8 +35,11 @@ class ExponentialSmoothing:
 
     @staticmethod
     def _level(features: Column, alpha: float) -> Column:
-        later = F.slice(features, 2, WINDOW_LENGTH - 1)
-        return F.aggregate(later, features[0], lambda level, feature: alpha * feature + (1 - alpha) * level)
+        # Written out, the steps are compiled, where the lambda of an ``aggregate`` would be interpreted.
+        level = F.get(features, 0)
+        for at in range(1, WINDOW_LENGTH):
+            level = (1 - alpha) * level + alpha * F.get(features, at)
+        return level
 
 
 def custom_model_run(

@@ -1,6 +1,7 @@
 """A caller's own steps and models in the main job, and the way of retrained models to production."""
 
 import json
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -111,6 +112,17 @@ def test_tree_models_follow_the_cycles(spark, cycles_dir, kind):
     assert np.mean((forecasts.actual - forecasts.forecast) ** 2) < forecasts.actual.var() / 5
 
 
+def test_smoothing_is_compiled_and_equals_a_fold_exactly(spark, capsys):
+    plain = np.random.default_rng(0).normal(size=50).tolist()
+    windows = [plain, [None, *plain[1:]], [*plain[1:], None], [np.inf, *plain[1:]], None]
+    rows = spark.createDataFrame([(window,) for window in windows], "values array<double>")
+    levels = rows.select(custom.ExponentialSmoothing().output(F.col("values"), F.lit(0.0), {"alpha": 0.25}))
+    folded = reduce(lambda level, feature: 0.25 * feature + 0.75 * level, plain)
+    assert [level for (level,) in levels.collect()] == [folded, None, None, np.inf, None]
+    levels.explain()
+    assert "*(1) Project" in capsys.readouterr().out
+
+
 def test_an_own_linear_model_is_released_and_served(spark, cycles_dir, tmp_path, out_dir):
     alpha = by_key(custom.custom_model_run(spark, cycles_dir, out_dir, run_id=1), "symbol")["B"]["alpha"]
     model = by_key(Workspace(spark, out_dir).run("training", 1).table("models").read(), "symbol")["B"]
