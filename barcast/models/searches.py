custom_model_run: reuse the figures of the train split

Symptom: The train split was scanned and shuffled four times, twice for figures that an earlier pass already had.
Evidence: On 6.0 million bars the search cut all train windows again only to count them, and the anomaly check computed the profile's mean and deviation again; each read 4,084,067 train rows.
Fix: Count train windows while fitting, and take the drift baseline from the stored profile, also in training_run, so both later steps read only eval. A pandas model still needs its own counting pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2454 -> 1643 s, shuffle 3.28 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 3.35 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 151 -> 134 MB; at 6 GB of input CPU 11889 -> 5681 s, shuffle 20.10 -> 14.83 GB, spill 0.00 -> 0.00 GB, read 23.29 -> 20.26 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 2880 -> 1509 s, shuffle 3.69 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 4.29 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol, runtime_checkable
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,7 +83,8 @@ def _as_json(settings: Sequence[Setting]) -> list[str]:
 def _complete_windows(splits: Groups, *names: str) -> Groups:
     """The complete windows of some splits, grouped by symbol."""
     # With the symbol first, they come out in the order that a join with the models needs, and are not sorted again.
-    series = splits.where(in_split(*names)).together().regrouped([*splits.keys, "split_name"])
+    keys = [*splits.keys, "split_name"] if len(names) > 1 else splits.keys
+    series = splits.where(in_split(*names)).together().regrouped(keys)
     windows = series_windows(series, "scaled")
     return windows.where(is_complete("scaled")).regrouped(splits.keys)
 
@@ -108,7 +110,7 @@ class LinearSearch:
 
 @dataclass(frozen=True)
 class SeriesSearch:
-    """Fits all settings in one pass, measures them in another, and stores them all as the run's ``trials``.
+    """Fits all settings in one pass over train, measures them in one over eval, and stores them as ``trials``.
 
     A symbol without eval windows takes the first setting.
     """
@@ -134,18 +136,31 @@ class SeriesSearch:
         outputs = [self.model.output(F.col("features"), F.col("state"), setting) for setting in self.settings]
         return windows.withColumn("output", self._of_own_trial(outputs))
 
-    def _try_all(self, splits: Groups) -> DataFrame:
+    def _fit_all(self, windows: DataFrame) -> DataFrame:
+        """Each symbol's scaler, its count of train ``windows``, and its state for every setting."""
         features, label = F.col("features"), F.col("scaled")
         fits = [self.model.fit(features, label, each).alias(f"state_{at}") for at, each in enumerate(self.settings)]
-        states = materialize(_complete_windows(splits, "train").rows.groupBy("symbol").agg(*fits))
+        summary = [*(F.first(bound).alias(bound) for bound in SCALER), F.count("*").alias("train_windows")]
+        by_symbol = windows.where(F.col("symbol").isNotNull()).groupBy("symbol")
+        try:
+            return materialize(by_symbol.agg(*summary, *fits))
+        except AnalysisException as error:
+            if error.getCondition() != "INVALID_PANDAS_UDF_PLACEMENT":
+                raise
+        # Spark refuses to plan pandas aggregates beside built-in ones, so these take a pass of their own.
+        return materialize(by_symbol.agg(*summary).join(by_symbol.agg(*fits), "symbol"))
+
+    def _try_all(self, splits: Groups) -> DataFrame:
+        fitted = self._fit_all(_complete_windows(splits, "train").rows)
 
         def loss(number: int, setting: Setting) -> Column:
-            output = self.model.output(features, F.col(f"state_{number}"), setting)
-            return F.avg(F.when(in_split("eval"), (label - output) ** 2))
+            output = self.model.output(F.col("features"), F.col(f"state_{number}"), setting)
+            return F.avg((F.col("scaled") - output) ** 2)
 
         losses = F.array(*(loss(number, setting) for number, setting in enumerate(self.settings))).alias("losses")
-        modelled = with_models(_complete_windows(splits, "train", "eval"), states)
-        measured = modelled.groupBy("symbol", *SCALER).agg(*_window_counts(), losses).join(states, "symbol")
+        modelled = with_models(_complete_windows(splits, "eval"), fitted.drop(*SCALER))
+        errors = modelled.groupBy("symbol").agg(F.count("*").alias("eval_windows"), losses)
+        measured = fitted.join(errors, "symbol", "left").fillna({"eval_windows": 0})
         trials = (
             F.struct(
                 F.lit(number).alias("trial_no"),

@@ -13,6 +13,7 @@ from barcast.constants import HISTOGRAM_BINS
 from barcast.functions.scaling import bin_number
 from barcast.functions.splits import SPLITS, in_split
 from barcast.functions.statistics import fences, has_drifted, is_outlier, mean, sample_std
+from barcast.operators.broadcast import join_null_safe
 from barcast.operators.cleaning import restricted
 from barcast.operators.groups import Groups, Quartiles
 from barcast.operators.reshape import aggregate_columns, one_row_each
@@ -32,8 +33,7 @@ def find_anomalies(groups: Groups, column: str, split: str = "eval", baselines:
         relevant = groups.where(in_split("train", split))
         of_train = {"train_mean": partial(mean, train), "train_std": partial(sample_std, train)}
     else:
-        figures = (F.col(f"{figure}_value").alias(f"train_{figure}") for figure in ("mean", "std"))
-        relevant, of_train = groups.where(in_split(split)).join(baselines.select(*groups.keys, *figures), "left"), {}
+        relevant, of_train = groups.where(in_split(split)), {}
     measured = relevant.with_aggregates(
         first_pos=F.min(restricted("pos", in_split(split))),
         missing=F.count_if(in_split(split) & F.col(column).isNull()),
@@ -62,6 +62,11 @@ def find_anomalies(groups: Groups, column: str, split: str = "eval", baselines:
         "std_drift": drift("std"),
     }
     suspects = measured.where(in_split(split) & (outlying | (place == 0))).rows
+    if baselines is not None:
+        figures = (F.col(f"{figure}_value").alias(f"train_{figure}") for figure in ("mean", "std"))
+        # Only a group's first row needs its baseline, and with the place in the key its outliers are spread out.
+        at_first_row = baselines.select(*groups.keys, F.lit(0).cast("long").alias("_place"), *figures)
+        suspects = join_null_safe(suspects.withColumn("_place", place), at_first_row, [*groups.keys, "_place"], "left")
     return suspects.select(*groups.keys, one_row_each("kind", findings)).where("found").drop("found")
 
 

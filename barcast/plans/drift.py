@@ -39,6 +39,8 @@ def anomaly_report(
             splits, types, baselines = clean_splits(series), TRAINING_SCHEMA, None
         else:
             splits, (types, baselines) = split_in_order(series), published_profile(workspace, profile_run_id)
+            # Bars without a symbol are not taken for the same series in two runs.
+            baselines = baselines.where(F.col("symbol").isNotNull())
         findings = anomaly_findings(splits, schema_findings(spark, data_dir, types), run.run_id, split, baselines)
         report = run.table("anomalies").write(findings, file_format="json")
     return report.where(F.col("symbol").isNotNull()).select("symbol", "kind", "pos", "observed", "expected")

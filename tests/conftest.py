@@ -5,7 +5,7 @@ import pytest
 
 from barcast.session import build_session
 from barcast.sources.schemas import SCHEMAS
-from tests.market import awkward_market
+from tests.market import awkward_market, uneven_bars
 from tests.support import AWKWARD_GROUP_ROWS, groups_limited_to, write_tables
 
 
@@ -43,6 +43,11 @@ def awkward_dir(spark, market, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **market)
 
 
+@pytest.fixture(scope="session")
+def uneven_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("uneven"), price_bars=uneven_bars(), model_store=[])
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, market, tmp_path_factory):
     tables = {name: [] for name in SCHEMAS} | {"network_layers": market["network_layers"]}

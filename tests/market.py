@@ -46,6 +46,24 @@ def numbered(rows: list[dict], id_column: str, rng: random.Random | None = None)
     return [{id_column: number, **row} for number, row in enumerate(shuffled, 1)]
 
 
+def uneven_bars() -> list[dict]:
+    """Rising series with windows in all, some or none of their splits; one has no symbol, and one comes twice."""
+    rising = [10.0 + day + day % 3 for day in range(700)]
+    series = {
+        "WHOLE": rising,
+        None: rising[:490] + [5 * price for price in rising[490:]],
+        "SHORT": rising[:100],
+        "TINY": rising[:30],
+        "BLANK": [None] * 700,
+        "LATE": [None] * 470 + rising[470:],
+        "GAP": [*rising[:530], NAN, *rising[531:]],
+        "ENDLESS": [*rising[:530], math.inf, *rising[531:]],
+        "TWICE": rising[:350],
+    }
+    bars = numbered([bar for symbol, prices in series.items() for bar in daily_bars(symbol, prices)], "bar_id")
+    return bars + [bar for bar in bars if bar["symbol"] == "TWICE"]
+
+
 def _dirty(rng: random.Random, bars: list[dict]) -> list[dict]:
     deliveries = []
     for row in bars:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from barcast.constants import VALUE_COLUMNS
 from barcast.models.registry import Registry
 from barcast.operators.bars import merge_entries
+from barcast.operators.drift import find_anomalies
+from barcast.operators.groups import Groups
 from barcast.plans import (
     charts_sql,
     datasets,
@@ -138,6 +140,14 @@ def test_a_training_run_stores_the_same_reports_as_the_single_jobs(spark, awkwar
     assert stored("raw_chart").agg(F.sum("bar_count")).first()[0] == stored("bars").count()
 
 
+def test_a_runs_profile_gives_the_same_findings_as_its_train_rows(spark, uneven_dir, workspace):
+    training.training_run(spark, uneven_dir, workspace.folder, run_id=1)
+    run = workspace.run("training", 1)
+    expected = find_anomalies(Groups(("symbol",), run.table("splits").read()), "price").toArrow()
+    assert {(None, "mean_drift", -1), ("ENDLESS", "outlier", 41)} <= by_key(expected, "symbol", "kind", "pos").keys()
+    assert_same_rows(run.table("anomalies").read().select(expected.column_names), expected)
+
+
 def test_a_release_is_all_or_nothing_and_a_second_changes_nothing(spark, awkward_dir, workspace):
     registry = Registry(workspace, awkward_dir)
     before = registry.models()

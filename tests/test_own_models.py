@@ -10,9 +10,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from barcast.models.registry import Registry
-from barcast.plans import custom, modelling, promotion, retraining, serving, training
+from barcast.models.searches import SeriesSearch
+from barcast.plans import custom, modelling, promotion, retraining, serving, steps, training
 from barcast.plans.retraining_sql import RETRAIN_DATASET_BUILD, SCALED_LANDED
 from barcast.sinks.workspace import Workspace
+from barcast.sources.tables import read_table
 from tests.brute_force import examples, most, mse, prepared_examples, ridge, stored_models, train_spans
 from tests.market import daily_bars, numbered
 from tests.support import assert_same_rows, by_key, dying_in, records, run_sql, write_tables
@@ -62,6 +64,21 @@ def test_an_own_step_and_series_model_are_searched_tested_and_staged(spark, cycl
     assert json.loads(staged["model"]) == {"state": pytest.approx(np.median(train))}
 
 
+@pytest.mark.parametrize("model", [custom.ExponentialSmoothing(), MedianChange()])
+def test_every_named_symbol_with_train_windows_gets_a_trial_with_its_counts(spark, uneven_dir, model):
+    run = Workspace(spark).run("job")
+    splits = steps.store_sized_splits(run, read_table(spark, uneven_dir, "price_bars"))
+    SeriesSearch(model, [{"alpha": 0.5, "lag": 1}]).fit(run, splits)
+    figures = ("scaler_min", "scaler_max", "train_windows", "eval_windows", F.isnull("eval_mse"))
+    assert sorted(run.table("trials").read().select("symbol", *figures).collect()) == [
+        ("ENDLESS", 10, 500, 439, 21, False),
+        ("GAP", 10, 500, 439, 0, True),
+        ("SHORT", 10, 80, 20, 0, True),
+        ("TWICE", 10, 255, 439, 21, False),
+        ("WHOLE", 10, 500, 439, 21, False),
+    ]
+
+
 @pytest.mark.parametrize("pooled", [False, True])
 def test_own_models_without_weights_answer_uploads(spark, cycles_dir, tmp_path, out_dir, pooled):
     model, setting = (LinearRegression(), PENALTIES[1]) if pooled else (MedianChange(), {"lag": 1})

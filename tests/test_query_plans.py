@@ -5,6 +5,7 @@ from collections import Counter
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barcast.constants import VALUE_COLUMNS
@@ -18,7 +19,7 @@ from barcast.operators.preparation import prepare
 from barcast.operators.ranges import bars_of_ranges, range_totals
 from barcast.operators.series import Series
 from barcast.operators.windows import complete_examples, series_windows
-from barcast.plans import accuracy, cleaning, datasets, datasets_sql, forecasts, history, steps
+from barcast.plans import accuracy, cleaning, custom, datasets, datasets_sql, forecasts, history, steps
 from barcast.session import small_frame
 from barcast.sinks.scratch import materialize
 from barcast.sinks.tables import Table
@@ -42,6 +43,16 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def plans_written_by(plan_of):
+    def explain(job):
+        with mock.patch.object(DataFrameWriter, "__init__", autospec=True, side_effect=DataFrameWriter.__init__) as new:
+            job()
+        return [plan_of(call.args[1]) for call in new.call_args_list]
+
+    return explain
+
+
 @pytest.fixture(scope="module")
 def many_symbols_dir(spark, tmp_path_factory):
     opens = [10.0 + day % 7 for day in range(100)]
@@ -69,6 +80,10 @@ def count_of(operator, plan):
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
 
+def scans_of(split, plans):
+    return sum(len(re.findall(rf"PartitionFilters: .*\b{split}\b", plan)) for plan in plans)
+
+
 def test_preparing_short_series_takes_one_shuffle_and_reads_only_what_it_needs(spark, awkward_dir, plan_of):
     prepared = prepare(datasets.history_series(spark, awkward_dir, "2020-01-01", "2021-01-01"))
     plan = plan_of(prepared.rows)
@@ -158,6 +173,11 @@ def test_windows_meet_their_models_in_bounded_tasks_and_unsorted(spark, many_sym
     assert not re.search(r"\) Sort\nInput .*features", plan)
 
 
+def test_a_run_reads_train_only_to_profile_it_and_to_fit_on_it(spark, uneven_dir, plans_written_by):
+    plans = plans_written_by(lambda: custom.custom_model_run(spark, uneven_dir))
+    assert [scans_of(split, plans) for split in ("train", "eval", "test")] == [2, 2, 1]
+
+
 def test_a_longer_series_makes_more_chunks_and_not_larger_ones(long_series):
     assert most_in_a_task(long_series.with_last_known(filled=F.col("price")).rows) <= 2 * TASK_ROWS
 
