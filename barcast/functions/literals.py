bar_store_upsert: handle bars once on their way into the store

Symptom: Storing bars merged them twice, and the stored history was read twice more before the result was read from it.
Evidence: On 6.0 million bars one scan of 5,958,853 rows only found the new folder's span of time, and another looked for landed lines among the provider's deliveries, where none can be.
Fix: Store merged rows as they are, note the span while they are written, as every table with a time column now does, and look for known entries only among those of their own kind.
Effect: at 1 GB of input CPU 1608 -> 1245 s, shuffle 7.76 -> 6.96 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.03 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 923 -> 705 MB; at 6 GB of input CPU 7664 -> 4891 s, shuffle 47.01 -> 41.92 GB, spill 0.00 -> 0.00 GB, read 22.40 -> 19.58 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 1023 -> 638 MB; with hot keys, at 1 GB of input CPU 1301 -> 999 s, shuffle 6.73 -> 6.20 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.83 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 721 -> 638 MB.

@@ -5,15 +5,30 @@ They travel as text, because Python's dates and times would pass through the mac
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+ObservedSpan = Callable[[], list[str] | None]
+
 
 def span_of(rows: DataFrame, column: str) -> list[str] | None:
     """The least and the greatest value of a column, if it has any."""
-    least, greatest = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return _as_span(*rows.agg(*_bounds(column)).first())
+
+
+def observe_span(rows: DataFrame, column: str) -> tuple[DataFrame, ObservedSpan]:
+    """:func:`span_of` without a pass of its own: the rows to write, and a function that gives their span after that."""
+    observation = Observation()
+    return rows.observe(observation, *_bounds(column)), lambda: _as_span(**observation.get)
+
+
+def _bounds(column: str) -> list[Column]:
+    return [F.min(column).cast("string").alias("least"), F.max(column).cast("string").alias("greatest")]
+
+
+def _as_span(least: str | None, greatest: str | None) -> list[str] | None:
     return None if least is None else [least, greatest]
 
 

@@ -83,8 +83,9 @@ def bar_store_upsert(
     delivered = bar_steps.delivered_entries(read_table(spark, data_dir, "price_bars"))
     landed = bar_steps.landed_entries(landed_bars(read_landed(spark, data_dir, landing_dir)))
     with cached(landed):
-        for entries in (delivered, landed):
-            store.append(store.unseen(bar_steps.merge_entries(entries), ["is_landed", "source_id", "line_no"]))
+        for entries, same_kind in ((delivered, ~F.col("is_landed")), (landed, F.col("is_landed"))):
+            new = store.unseen(bar_steps.merge_entries(entries), ["is_landed", "source_id", "line_no"], among=same_kind)
+            store.append(new, is_combined=True)
 
     origins = {"kept": ~F.col("is_landed"), "updated": F.col("in_history")}
     return store.read().select(

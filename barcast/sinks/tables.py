@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barcast import filesystem
-from barcast.functions.literals import is_within, span_of
+from barcast.functions.literals import ObservedSpan, is_within, observe_span, span_of
 from barcast.functions.times import moment
 from barcast.operators.reshape import last_per_key
 
@@ -88,14 +88,16 @@ class Versions:
         return (self.version + 1) << _RANDOM_REVISION_BITS | secrets.randbits(_RANDOM_REVISION_BITS)
 
     @contextmanager
-    def new_version(self, schema: StructType, file_format: str, label: str | None = None) -> Iterator[str]:
+    def new_version(
+        self, schema: StructType, file_format: str, label: str | None = None, span: ObservedSpan | None = None
+    ) -> Iterator[str]:
         """Yield an unused folder to write into; it becomes a version if the block ends without an error."""
         draft = self._draft(schema, file_format, label)
         yield self._folder(draft.added)
-        added = self._describe(draft)
+        added = self._describe(draft, span)
         self._commit(draft, lambda parts: self._remaining(parts, added) + added)
 
-    def _describe(self, draft: Manifest) -> list[Part]:
+    def _describe(self, draft: Manifest, span: ObservedSpan | None) -> list[Part]:
         """The parts that a write has added."""
         return [Part(draft.added)]
 
@@ -120,12 +122,17 @@ class Versions:
                 return
 
     def _write(
-        self, rows: DataFrame, label: str | None, file_format: str = "parquet", partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        label: str | None,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        span: ObservedSpan | None = None,
     ) -> DataFrame:
         """Add a version unless its label is taken, and return the rows of that write as read back."""
         if label and (earlier := self._labelled(label)):
             return self._load(earlier, [earlier.added])
-        with self.new_version(rows.schema, file_format, label) as folder:
+        with self.new_version(rows.schema, file_format, label, span) as folder:
             rows.write.save(folder, format=file_format, partitionBy=list(partition_by))
         return self.spark.read.load(folder, file_format, rows.schema).select(rows.columns)
 
@@ -193,15 +200,18 @@ class Ledger(Versions):
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` and return them as read back."""
-        appended = self._write(self._for_storage(rows), label)
-        self._compact()
-        return appended
+        return self._append(self._for_storage(rows), label)
 
-    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The ``rows`` whose ``key``, which must imply any ``time``, is not in the table yet."""
+    def unseen(self, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> DataFrame:
+        """The ``rows`` whose ``key``, which must imply any ``time``, is not in the table yet.
+
+        ``among`` says which stored rows can have such a key at all, so that Parquet can skip the others.
+        """
         if not self.exists():
             return rows
         stored = self.appended_around(rows) if self._time else self.appended()
+        if among is not None:
+            stored = stored.where(among)
         return rows.join(stored.select(*key).distinct(), list(key), "left_anti").select(rows.columns)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -232,9 +242,17 @@ class Ledger(Versions):
     def _for_storage(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(self._time) if self._time else rows
 
-    def _describe(self, draft: Manifest) -> list[Part]:
-        span = span_of(self._load(draft, [draft.added]), self._time) if self._time else None
-        return [Part(draft.added, filesystem.size_of(self.spark, self._folder(draft.added)), span)]
+    def _append(self, rows: DataFrame, label: str | None) -> DataFrame:
+        observed, span = self._observed(rows)
+        appended = self._write(observed, label, span=span)
+        self._compact()
+        return appended
+
+    def _observed(self, rows: DataFrame) -> tuple[DataFrame, ObservedSpan | None]:
+        return observe_span(rows, self._time) if self._time else (rows, None)
+
+    def _describe(self, draft: Manifest, span: ObservedSpan | None) -> list[Part]:
+        return [Part(draft.added, filesystem.size_of(self.spark, self._folder(draft.added)), span() if span else None)]
 
     def _remaining(self, parts: list[Part], added: list[Part]) -> list[Part]:
         return parts
@@ -251,8 +269,9 @@ class Ledger(Versions):
         files = math.ceil((sum(part.size for part in merged) + 1) / _FILE_BYTES)
         rows = self._for_storage(self._load(manifest, [part.name for part in merged]).coalesce(files))
         draft = self._draft(rows.schema, manifest.file_format, label=None)
-        rows.write.save(self._folder(draft.added), draft.file_format)
-        added = self._describe(draft)
+        observed, span = self._observed(rows)
+        observed.write.save(self._folder(draft.added), draft.file_format)
+        added = self._describe(draft, span)
 
         def exchange(present: list[Part]) -> list[Part]:
             others = [part for part in present if part not in merged]
@@ -274,6 +293,10 @@ class MergedTable(Ledger):
         super().__init__(spark, path, time)
         self.combine = combine
 
+    def append(self, rows: DataFrame, label: str | None = None, is_combined: bool = False) -> DataFrame:
+        """Add ``rows`` and return them as read back. ``is_combined`` says that they need no further ``combine``."""
+        return self._append(super()._for_storage(rows) if is_combined else self._for_storage(rows), label)
+
     def read(self) -> DataFrame:
         manifest = self._manifest()
         rows = self._load(manifest, [part.name for part in manifest.parts])
@@ -323,7 +346,7 @@ class PartitionedTable(Versions):
         loaded = [self._load(manifest, names, basePath=self._folder(write)) for write, names in by_write.items()]
         return reduce(DataFrame.unionByName, loaded) if loaded else self._load(manifest, [])
 
-    def _describe(self, draft: Manifest) -> list[Part]:
+    def _describe(self, draft: Manifest, span: ObservedSpan | None) -> list[Part]:
         found = filesystem.glob(self.spark, f"{self._folder(draft.added)}/{self.column}=*")
         return [Part(f"{draft.added}/{posixpath.basename(folder)}") for folder in found]
 

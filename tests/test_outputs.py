@@ -253,6 +253,19 @@ def test_files_and_deliveries_can_be_merged_in_any_order_and_across_a_stop(spark
     assert_same_rows(merged, run_sql(data_dir, history_sql.BAR_STORE_UPSERT))
 
 
+def test_repeated_bars_and_those_without_a_symbol_are_stored_once(spark, tmp_path, workspace):
+    opens, later = [(None, 1.0), (None, 2.0), ("A", 3.0), ("B", None)], datetime(2023, 1, 3)
+    bars = numbered([daily_bars(symbol, [price])[0] for symbol, price in opens], "bar_id")
+    # The files are made up for this test.
+    texts = [f"{HEADER}\n2019-06-03,4,4,4,4,4,1\n2019-06-04,5,5,5,5,5,1", "", None]
+    files = numbered([{"file_name": "A.csv", "landed_at": later, "file_text": text} for text in texts], "file_id")
+    data_dir = write_tables(tmp_path / "in", price_bars=2 * bars, landed_files=2 * files)
+    for _ in range(2):
+        stored = by_key(history.bar_store_upsert(spark, data_dir, workspace.folder), "symbol", "open_price", "origin")
+        assert stored.keys() == {(None, 2, "kept"), ("A", 4, "updated"), ("A", 5, "inserted"), ("B", None, "kept")}
+        assert workspace.ledger("bar_store").read().count() == 5
+
+
 def test_one_symbol_and_range_of_the_latest_bars_can_be_read_alone(spark, awkward_dir, out_dir):
     latest = history.latest_bars(spark, awkward_dir, out_dir)
     chosen = history.read_bar_range(spark, out_dir, "ALFA", "2020-01-06", "2020-01-10")

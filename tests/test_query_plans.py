@@ -218,6 +218,12 @@ def test_short_series_are_shuffled_once_on_their_way_into_ranges(spark, many_sym
     assert sorted(row.bar_time.date() for row in copies.collect()) == sorted(days[10:30] + days[20:25])
 
 
+def test_bars_are_merged_once_and_landed_ones_are_not_sought_in_the_history(spark, awkward_dir, plans_written_by):
+    delivered, landed = plans_written_by(lambda: history.bar_store_upsert(spark, awkward_dir))
+    assert [plan.count("partial_max(struct(") for plan in (delivered, landed)] == [1, 1]
+    assert "EqualTo(is_landed,true)" in landed
+
+
 def test_a_past_state_of_the_history_takes_one_shuffle_and_one_sort(spark, awkward_dir, plan_of):
     plan = plan_of(history.bars_as_of(spark, awkward_dir))
     assert [count_of(operator, plan) for operator in ("Exchange", "Sort")] == [1, 1]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barcast import filesystem
 from barcast.functions.times import moment
-from barcast.sinks import scratch
+from barcast.sinks import scratch, tables
 from barcast.sinks.tables import COMPACTION_PARTS
 from barcast.sinks.workspace import Workspace
 from tests.support import assert_same_rows, dying_in
@@ -99,6 +99,17 @@ def test_a_look_around_a_time_opens_only_the_folders_of_that_time(spark, workspa
     assert ids(ledger.unseen(on_day(4), ["id"])) == [4]
 
 
+def test_spans_of_time_are_noted_without_reading_the_written_rows(spark, workspace):
+    ledger, times = workspace.ledger("numbers", time="at"), [None, *(f"2023-01-0{day} 12:00:00" for day in range(1, 8))]
+    with mock.patch.object(tables, "span_of", side_effect=AssertionError("read again")):
+        ledger.append(spark.range(0).withColumn("at", moment(times[-1])))
+        assert ledger.latest_time() is None
+        for number, time in enumerate(times):
+            ledger.append(spark.range(number, number + 1).withColumn("at", moment(time)))
+    compacted, newest = ledger._parts()
+    assert (compacted.span, newest.span) == ([times[1], times[6]], [times[7], times[7]])
+
+
 def test_writers_that_reach_for_the_same_version_both_keep_their_rows(spark, workspace):
     ledger, rows = workspace.ledger("numbers"), spark.range(1)
     write_text, rivals = filesystem.write_text, [spark.range(1, 2)]
