@@ -59,7 +59,8 @@ def supervised_dataset_build(
         )
 
     stored = run.step("windows", windows, partition_by=["split_name"])
-    run.step("scalers", lambda: scalers_of(stored.where(F.col("pos") == length)))
+    # Even without its outliers train is the longest split, so a scaled symbol with any window has one there.
+    run.step("scalers", lambda: scalers_of(stored.where(in_split("train") & (F.col("pos") == length))))
     return stored.drop(*SCALER)
 
 

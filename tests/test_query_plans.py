@@ -15,7 +15,7 @@ from barcast.operators import chunks, groups
 from barcast.operators.bars import price_series
 from barcast.operators.cleaning import drop_outliers
 from barcast.operators.forecasting import with_models
-from barcast.operators.preparation import prepare
+from barcast.operators.preparation import prepare, scalers_of
 from barcast.operators.ranges import bars_of_ranges, range_totals
 from barcast.operators.series import Series
 from barcast.operators.windows import complete_examples, series_windows
@@ -28,7 +28,7 @@ from barcast.sources.landing import landed_bars
 from barcast.sources.tables import read_table
 from barcast.streaming.bars import stream_lag_windows
 from tests.market import daily_bars, numbered
-from tests.support import AWKWARD_GROUP_ROWS, assert_same_rows, groups_limited_to, run_sql, write_tables
+from tests.support import AWKWARD_GROUP_ROWS, assert_same_rows, by_key, groups_limited_to, run_sql, write_tables
 
 TASK_ROWS = 1000
 
@@ -178,6 +178,16 @@ def test_a_run_reads_train_only_to_profile_it_and_to_fit_on_it(spark, uneven_dir
     assert [scans_of(split, plans) for split in ("train", "eval", "test")] == [2, 2, 1]
 
 
+@pytest.mark.parametrize(("length", "too_short"), [(50, ["TINY"]), (4, [])])
+def test_a_datasets_scalers_are_all_found_in_train(spark, uneven_dir, out_dir, plans_written_by, length, too_short):
+    plans = plans_written_by(lambda: datasets.supervised_dataset_build(spark, uneven_dir, out_dir, 1, length=length))
+    run = Workspace(spark, out_dir).run("supervised_dataset", 1)
+    scalers = run.table("scalers").read()
+    assert_same_rows(scalers, scalers_of(run.table("windows").read()))
+    assert {None, "SHORT", "LATE", "TINY", "BLANK"} - by_key(scalers, "symbol").keys() == {"BLANK", *too_short}
+    assert [scans_of(split, plans) for split in ("train", "eval", "test")] == [1, 0, 0]
+
+
 def test_a_longer_series_makes_more_chunks_and_not_larger_ones(long_series):
     assert most_in_a_task(long_series.with_last_known(filled=F.col("price")).rows) <= 2 * TASK_ROWS
 
